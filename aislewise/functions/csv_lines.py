@@ -50,8 +50,9 @@ def raw_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """A field without its quoting. Spaces stay."""
     parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
-    inside = F.replace(F.regexp_replace(field, parts, "$1$2"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    quoted = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    after_closing_quote = F.regexp_extract(field, parts, 2)
+    return F.when(field.startswith('"'), F.concat(quoted, after_closing_quote)).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:

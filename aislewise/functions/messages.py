@@ -1,5 +1,6 @@
 """Encode and decode broker messages whose body is one flat JSON object."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "<end of body>"
 
 # The next NaN or Infinity that stands as a value outside any string, and the text leading up to it.
 _NON_FINITE = "NaN|-?Infinity"
@@ -33,11 +35,17 @@ def parse_json_object(text: Column, keys: Sequence[str]) -> Column:
     compact JSON text. That includes the bare ``NaN`` that pandas writes for a missing value.
     """
     message = StructType([StructField(key, StringType()) for key in keys])
-    # ``from_json`` ignores whatever follows the first value. As the first of two array elements,
-    # the object has to end exactly where the text ends.
-    enclosed = F.concat(F.lit("["), _quote_non_finite(text), F.lit(",null]"))
-    elements = F.from_json(enclosed, ArrayType(message), _STRICT_JSON)
-    return F.transform(F.array(elements), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
+    # ``from_json`` ignores whatever follows the first value. In an array, with a known object after
+    # it, the message has to end exactly where the text ends.
+    suffix = f",{json.dumps({keys[0]: _END_MARK})}]"
+    enclosed = F.concat(F.lit("["), _quote_non_finite(text), F.lit(suffix))
+
+    def first_if_whole(pair: Column) -> Column:
+        return F.when(F.get(pair, 1)[keys[0]] == _END_MARK, pair[0])
+
+    # Passing the array through ``transform`` lets both uses share one parse.
+    parsed = F.from_json(enclosed, ArrayType(message), _STRICT_JSON)
+    return F.transform(F.array(parsed), first_if_whole)[0]
 
 
 def _quote_non_finite(text: Column) -> Column:

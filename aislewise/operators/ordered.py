@@ -28,8 +28,7 @@ def with_running_totals(
     earlier = {name: _sum_of_earlier_slices(name) for name in totals}
     carried = _carry_over(sliced.withColumns(local), group_by, list(totals), earlier)
     return carried.select(
-        *rows.columns,
-        *((F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0))).alias(name) for name in totals),
+        *rows.columns, *(_add(F.col(name), F.col(f"_carry.{name}")).alias(name) for name in totals)
     )
 
 
@@ -93,6 +92,11 @@ def _carry_over(
     return stored.join(F.broadcast(corrections), continues, "left")
 
 
+def _add(left: Column, right: Column) -> Column:
+    """Add as ``sum`` does: skipping nulls."""
+    return F.coalesce(left + right, left, right)
+
+
 def _along_edges() -> WindowSpec:
     return Window.partitionBy("_group").orderBy("_slice", "_is_last")
 

@@ -1,4 +1,4 @@
-"""Check that the broker delivered every message once."""
+"""Check that every message was sent once and delivered once."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,3 +44,23 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
         (F.max("last") - F.min("first") + 1 - received).alias("missing_messages"),
         F.max(F.greatest(gap_before, F.length(F.array_max(gaps_inside)))).alias("longest_gap"),
     )
+
+
+def sender_retries(messages: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """Per storefront, the messages that repeat one of its bodies from moments before.
+
+    A sender's retry is a new message with a sequence number of its own, so only its body and its
+    timing give it away. Broker redeliveries are not counted.
+    """
+    # Bodies are compared by their SHA-256, which is a fraction of their size to shuffle.
+    digest = F.unhex(F.sha2("body", 256)).alias("digest")
+    order = ("enqueued_time", "partition_id", "sequence_number")
+    sent = messages.select("publisher", digest, *order).distinct()
+    linked = with_previous(sent, ["publisher", "digest"], order, "enqueued_time", "sent_before")
+    deadline = F.col("sent_before") + F.make_dt_interval(secs=F.lit(within_seconds))
+    retries = F.count_if(F.col("enqueued_time") <= deadline)
+    return linked.groupBy("publisher").agg(
+        F.count("*").alias("messages"),
+        retries.alias("retries"),
+        (retries / F.count("*")).alias("retry_rate"),
+    )

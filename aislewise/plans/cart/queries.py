@@ -85,5 +85,10 @@ def cart_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.delivery_audit(load_table(spark, data_dir, "cart_events"))
 
 
+def cart_sender_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each storefront's retries inflate the abandonment counts."""
+    return audit.sender_retries(load_table(spark, data_dir, "cart_events"))
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_events(load_table(spark, data_dir, "cart_events"))

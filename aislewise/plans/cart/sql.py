@@ -171,3 +171,14 @@ SELECT partition_id, sum(copies)::BIGINT AS deliveries, count(*) AS messages,
     coalesce(sum(gap), 0)::BIGINT AS missing_messages, coalesce(max(gap), 0) AS longest_gap
 FROM numbered GROUP BY ALL
 """
+
+CART_SENDER_RETRIES_SQL = """
+WITH sent AS (
+    SELECT publisher, epoch_us(enqueued_time)
+        - lag(epoch_us(enqueued_time)) OVER (PARTITION BY publisher, body ORDER BY enqueued_time)
+        AS pause
+    FROM (SELECT DISTINCT * FROM cart_events))
+SELECT publisher, count(*) AS messages, count(*) FILTER (pause <= 60000000) AS retries,
+    retries / count(*) AS retry_rate
+FROM sent GROUP BY publisher
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.plans.landing.checks import check_headers, quarantine_malformed_records
 from aislewise.plans.landing.column_types import infer_column_types
 from aislewise.plans.landing.ingest import ingest_files
+from aislewise.plans.landing.resends import compare_resends
 from aislewise.sinks.lake import Lake
 from aislewise.sources.feeds import SURVEY
 from aislewise.sources.landing import feed_records
@@ -36,5 +37,10 @@ def file_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_malformed_records(_deliveries(spark, data_dir), Lake.fresh(spark))
 
 
+def resent_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which resent files are plain copies, and how many records the others correct."""
+    return compare_resends(_deliveries(spark, data_dir))
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "landing_files")

@@ -102,3 +102,22 @@ SELECT file_id, line_no::INTEGER AS line_no,
     len(names)::INTEGER AS expected_fields, len(fields)::INTEGER AS found_fields, line AS line_text
 FROM records WHERE problem IS NOT NULL
 """
+
+RESENT_FILE_CHANGES_SQL = f"""
+WITH {FILE_TABLES},
+resends AS (
+    SELECT file_id, feed, file_name,
+        lag(file_id) OVER (PARTITION BY feed, file_name ORDER BY arrived_at, file_id) AS replaces
+    FROM landing_files QUALIFY replaces IS NOT NULL),
+copies AS (
+    SELECT file_id AS source, fields, row_number() OVER (PARTITION BY file_id, fields) AS copy
+    FROM records),
+compared AS (
+    SELECT *, (
+        SELECT count(*) FROM copies AS later JOIN copies AS earlier USING (fields, copy)
+        WHERE later.source = file_id AND earlier.source = replaces) AS kept_records
+    FROM resends)
+SELECT *, (SELECT count(*) FROM copies WHERE source = file_id) - kept_records AS added_records,
+    (SELECT count(*) FROM copies WHERE source = replaces) - kept_records AS removed_records
+FROM compared
+"""

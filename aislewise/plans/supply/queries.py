@@ -11,6 +11,7 @@ from aislewise.plans.supply import (
     inventory,
     quality,
     refresh,
+    replenishment,
     suppliers,
     updates,
 )
@@ -87,6 +88,11 @@ def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.status_history(_updates(spark, data_dir))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often orders go from each status to each other one, and how long that takes."""
+    return updates.status_transitions(_updates(spark, data_dir))
+
+
 def delivery_performance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, delay rate and delivery time by region, warehouse and month, with subtotals."""
     return delivery.performance_rollup(_orders(spark, data_dir))
@@ -169,6 +175,17 @@ def open_order_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.order_queue(_orders(spark, data_dir), inventory_current(spark, data_dir))
 
 
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which shortfalls other warehouses' spare stock can fill, before anything is bought."""
+    return replenishment.transfer_plan(inventory_current(spark, data_dir))
+
+
+def reorder_level_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's reorder level beside the one that its last 13 weeks of demand suggest."""
+    lots = inventory_current(spark, data_dir)
+    return replenishment.review_reorder_levels(_orders(spark, data_dir), lots)
+
+
 def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay risk of the last eight weeks' orders, learned from all earlier ones."""
     return delay_risk.backtest_delay_model(_orders(spark, data_dir))

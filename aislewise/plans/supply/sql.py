@@ -325,3 +325,50 @@ SELECT order_id, warehouse, product, order_date, order_qty,
 FROM clean_orders LEFT JOIN stock USING (warehouse, product)
 WHERE status IN ('PENDING', 'DELAYED') AND product IS NOT NULL AND order_qty > 0
 """
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+SELECT status, next_status, count(*) AS transitions,
+    avg(epoch(valid_to - valid_from)) / 3600 AS avg_hours
+FROM (
+    SELECT *, lead(status) OVER (PARTITION BY order_id ORDER BY version_no) AS next_status
+    FROM ({ORDER_STATUS_HISTORY_SQL}))
+WHERE valid_to IS NOT NULL GROUP BY ALL
+"""
+
+STOCK_TRANSFER_PLAN_SQL = f"""
+WITH {INVENTORY_TABLES},
+spans AS (
+    SELECT *, sum(abs(spare)) OVER (
+        PARTITION BY product, sign(spare) ORDER BY abs(spare) DESC, warehouse) AS high,
+        high - abs(spare) AS low
+    FROM (
+        SELECT warehouse, product, sum(stock_level::BIGINT - reorder_level) AS spare
+        FROM current_lots GROUP BY ALL))
+SELECT product, giver.warehouse AS from_warehouse, taker.warehouse AS to_warehouse,
+    (least(giver.high, taker.high) - greatest(giver.low, taker.low))::BIGINT AS units
+FROM spans AS giver JOIN spans AS taker USING (product)
+WHERE giver.spare > 0 AND taker.spare < 0 AND units > 0
+"""
+
+REORDER_LEVEL_REVIEW_SQL = f"""
+WITH {_ORDERS}, {INVENTORY_TABLES},
+recent AS (
+    SELECT *, (SELECT max(order_date) FROM clean_orders) - order_date AS age FROM clean_orders
+    WHERE product IS NOT NULL AND order_qty > 0
+        AND order_date > (SELECT max(order_date) - 91 FROM clean_orders)),
+every_day AS (
+    SELECT warehouse, product, age, coalesce(sum(order_qty), 0) AS units
+    FROM (SELECT *, unnest(range(91)) AS age FROM (SELECT DISTINCT warehouse, product FROM recent))
+    LEFT JOIN recent USING (warehouse, product, age) GROUP BY ALL),
+lead_times AS (
+    SELECT warehouse, avg(delivery_time_days) AS lead_days
+    FROM recent WHERE delivery_time_days > 0 GROUP BY ALL),
+levels AS (
+    SELECT warehouse, product, sum(reorder_level)::BIGINT AS reorder_level
+    FROM current_lots GROUP BY ALL)
+SELECT warehouse, product, reorder_level, avg(units) AS daily_units, lead_days,
+    1.645 * stddev_pop(units) * sqrt(lead_days) AS safety_stock,
+    daily_units * lead_days + safety_stock AS suggested_level
+FROM every_day JOIN levels USING (warehouse, product) JOIN lead_times USING (warehouse)
+GROUP BY warehouse, product, reorder_level, lead_days
+"""

@@ -15,6 +15,7 @@ from aislewise.workspace import materialize
 CURRENT_ORDERS = "current_orders"
 UPDATE_ORDER = ("received_at", "update_id")
 
+_MICROSECONDS_PER_HOUR = 3_600_000_000
 _MONTH = "order_month"
 _STORED_SCHEMA = (
     f"{CURATED_ORDERS_SCHEMA}, update_id bigint, change_kind string, received_at timestamp, "
@@ -100,18 +101,34 @@ def status_history(updates: DataFrame) -> DataFrame:
 
     ``valid_to`` is the start of the next period, and null for the current one.
     """
+    return _status_periods(updates).drop("next_status")
+
+
+def status_transitions(updates: DataFrame) -> DataFrame:
+    """How often each status gave way to each other one, and after how many hours on average."""
+    hours = (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / _MICROSECONDS_PER_HOUR
+    return (
+        _status_periods(updates)
+        .dropna(subset="valid_to")
+        .groupBy("status", "next_status")
+        .agg(F.count("*").alias("transitions"), F.avg(hours).alias("avg_hours"))
+    )
+
+
+def _status_periods(updates: DataFrame) -> DataFrame:
     distinct = updates.select("order_id", *UPDATE_ORDER, "status").distinct()
     numbered = with_run_numbers(distinct, ["order_id"], UPDATE_ORDER, "status", "version_no")
     periods = numbered.groupBy(
         "order_id", F.col("version_no").cast("int").alias("version_no"), "status"
     ).agg(F.min("received_at").alias("valid_from"), F.count("*").alias("updates"))
-    ends = periods.select(
+    following = periods.select(
         "order_id",
         (F.col("version_no") - 1).alias("version_no"),
         F.col("valid_from").alias("valid_to"),
+        F.col("status").alias("next_status"),
     )
-    return periods.join(ends, ["order_id", "version_no"], "left").select(
-        "order_id", "version_no", "status", "valid_from", "valid_to", "updates"
+    return periods.join(following, ["order_id", "version_no"], "left").select(
+        "order_id", "version_no", "status", "valid_from", "valid_to", "updates", "next_status"
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import commonest, sum_where
 from aislewise.functions.text import fold_label
 from aislewise.operators.frames import literal_frame
+from aislewise.operators.joins import Lookup
 from aislewise.sources.feeds import SURVEY
 from aislewise.workspace import materialize
 
@@ -55,6 +56,27 @@ def wave_drift(old_wave: DataFrame, new_wave: DataFrame) -> DataFrame:
     return _for_every_question(drift).fillna(0, drift.drop("drift").columns)
 
 
+def repeated_forms(survey: DataFrame) -> DataFrame:
+    """The responses that repeat an earlier one's time and answers, with its ``original_id``.
+
+    Responses without a time are left alone: many shoppers give the same answers by chance.
+    """
+    answers = F.to_json(F.struct(*SURVEY.columns))
+    form = ["submitted_at", "digest"]
+    forms = survey.dropna(subset="submitted_at").select(
+        "response_id", "submitted_at", F.unhex(F.sha2(answers, 256)).alias("digest")
+    )
+    sent = forms.groupBy(*form).agg(
+        F.min("response_id").alias("original_id"), F.count("*").alias("copies")
+    )
+    return (
+        Lookup.of(sent.where("copies > 1").drop("copies"))
+        .join_to(forms, form, "inner")
+        .where(F.col("response_id") != F.col("original_id"))
+        .select("response_id", "original_id", "submitted_at")
+    )
+
+
 def _answers(survey: DataFrame, keep: list[str]) -> DataFrame:
     return survey.unpivot(keep, list(SURVEY.columns), "question", "label")
 

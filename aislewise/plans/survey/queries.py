@@ -51,6 +51,17 @@ def recommendation_monthly_trend(spark: SparkSession, data_dir: str) -> DataFram
     return recommendations.monthly_trend(recommendation_respondents(waves))
 
 
+def recommendation_wave_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommendation report of the survey beside that of its next wave."""
+    next_wave = recommendation_respondents(_next_wave(spark, data_dir))
+    return recommendations.compare_waves(_respondents(spark, data_dir), next_wave)
+
+
+def survey_repeated_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forms that were sent more than once, and so count twice in every report."""
+    return profiling.repeated_forms(_survey(spark, data_dir))
+
+
 def survey_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, labels and spelling variants of every answer."""
     return profiling.answer_profile(_survey(spark, data_dir))

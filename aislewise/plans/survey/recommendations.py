@@ -28,6 +28,17 @@ def effectiveness(respondents: DataFrame) -> DataFrame:
     return _scored(respondents).groupBy("freq_score").agg(*effect_measures()).drop("respondents")
 
 
+def compare_waves(old_wave: DataFrame, new_wave: DataFrame) -> DataFrame:
+    """Both waves' means side by side, for the frequency scores that occur in both."""
+    old = effectiveness(old_wave).toDF("freq_score", "old_helpfulness", "old_satisfaction")
+    new = effectiveness(new_wave).toDF("freq_score", "new_helpfulness", "new_satisfaction")
+    changes = {
+        f"{measure}_change": F.col(f"new_{measure}") - F.col(f"old_{measure}")
+        for measure in ("helpfulness", "satisfaction")
+    }
+    return old.join(new, "freq_score").withColumns(changes)
+
+
 def respondent_counts(respondents: DataFrame) -> DataFrame:
     """Respondents per frequency score. Answers without a score count under null."""
     return respondents.groupBy("freq_score").count()

@@ -101,6 +101,28 @@ FROM monthly AS this LEFT JOIN monthly AS past
     AND past.survey_month = this.survey_month - INTERVAL 1 MONTH
 """
 
+RECOMMENDATION_WAVE_COMPARISON_SQL = f"""
+SELECT *, new_helpfulness - old_helpfulness AS helpfulness_change,
+    new_satisfaction - old_satisfaction AS satisfaction_change
+FROM (
+    WITH {score_tables("survey_responses")}
+    SELECT freq_score, avg(helpfulness_score) AS old_helpfulness,
+        avg(shopping_satisfaction) AS old_satisfaction
+    FROM answered GROUP BY ALL)
+JOIN (
+    WITH {score_tables("survey_next_wave")}
+    SELECT freq_score, avg(helpfulness_score) AS new_helpfulness,
+        avg(shopping_satisfaction) AS new_satisfaction
+    FROM answered GROUP BY ALL) USING (freq_score)
+"""
+
+SURVEY_REPEATED_FORMS_SQL = f"""
+SELECT response_id,
+    min(response_id) OVER (PARTITION BY submitted_at, {", ".join(SURVEY.columns)}) AS original_id,
+    {utc_sql("submitted_at")} AS submitted_at
+FROM survey_responses WHERE submitted_at IS NOT NULL QUALIFY response_id > original_id
+"""
+
 SURVEY_COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""
 SELECT '{question}' AS question,

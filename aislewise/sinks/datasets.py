@@ -21,7 +21,8 @@ def read_dataset(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def replace_dataset(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace a dataset and return it as stored, so that later steps need not compute it again."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -9,6 +9,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aislewise.functions.quoting import quoted_name, quoted_text
+
 
 class ServingStore(Protocol):
     """A database of serving tables."""
@@ -38,18 +40,17 @@ class CatalogStore:
         blue, green = f"{self.folder}/{table}/blue", f"{self.folder}/{table}/green"
         if self.spark.catalog.tableExists(view):
             definition = self.spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
-            action, idle = "ALTER", green if blue in definition else blue
+            action, idle = "ALTER", green if "/blue`" in definition else blue
         else:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.folder}'"
-            )
+            database, location = quoted_name(self.database), quoted_text(self.folder)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
             action, idle = "CREATE", blue
         rows.write.parquet(idle, mode="overwrite")
-        self.spark.sql(f"{action} VIEW {view} AS SELECT * FROM parquet.`{idle}`")
+        self.spark.sql(f"{action} VIEW {view} AS SELECT * FROM parquet.{quoted_name(idle)}")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The table's rows. Parquet splits by itself, so ``split_by`` has no effect."""
         return self.spark.table(self._qualified(table))
 
     def _qualified(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
+        return f"{quoted_name(self.database)}.{quoted_name(table)}"

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.functions.quoting import quoted_name
 from aislewise.workspace import scratch_folder
 
 # Inner quotes are doubled. A file with another header fails the read rather than shifting columns.
@@ -42,7 +43,7 @@ def select_by_header(
     if missing := [name for name in columns if name not in headers]:
         raise ValueError(f"The header {rows.columns} lacks the columns {missing}")
     present = [name for name in (*optional, *columns) if name in headers]
-    return rows.select(*(F.col(_quoted(headers[name])).alias(name) for name in present))
+    return rows.select(*(F.col(quoted_name(headers[name])).alias(name) for name in present))
 
 
 def export_csv(rows: DataFrame, path: str) -> CsvSource:
@@ -56,7 +57,3 @@ def as_csv_feed(rows: DataFrame) -> Iterator[CsvSource]:
     """Offer a stored table as a CSV feed for the length of a block, to backfill a load job."""
     with scratch_folder(rows.sparkSession, "feed") as folder:
         yield export_csv(rows, f"{folder}/csv")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

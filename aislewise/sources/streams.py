@@ -24,15 +24,15 @@ _CONNECTOR_NAMES = {
 }
 
 
-def subscribe(
-    spark: SparkSession, source: str, options: Mapping[str, str], schema: str | None = None
-) -> DataFrame:
-    """Messages from any installed streaming source, such as ``kafka``.
+def subscribe(spark: SparkSession, source: str, options: Mapping[str, str]) -> DataFrame:
+    """Messages from any installed connector, such as ``kafka``, or from a folder of ``parquet``.
 
-    ``options`` go to the connector unchanged. File sources also need the ``schema`` of their files.
+    ``options`` go to the connector unchanged.
     """
     reader = spark.readStream.format(source).options(**options)
-    return as_messages((reader.schema(schema) if schema else reader).load())
+    if source == "parquet":
+        reader = reader.schema(TABLE_SCHEMAS["cart_events"])
+    return as_messages(reader.load())
 
 
 def as_messages(received: DataFrame) -> DataFrame:

@@ -1,0 +1,75 @@
+import json
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from aislewise.functions.messages import decode_body, encode_body, parse_json_object
+from tests.support.tables import evaluate
+
+
+def parse(body):
+    return parse_json_object(decode_body(body), ["a", "b"])
+
+
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_values_are_read_as_their_text(spark):
+    expected = {
+        b'{"a": " x ", "b": 3}': (" x ", "3"),
+        b'{"a": "", "b": null}': ("", None),
+        b'{"a": "null", "b": "3"}': ("null", "3"),
+        b' {"b":4.0,"a":true}\n': ("true", "4.0"),
+        b'{"a": NaN, "b": -Infinity}': ("NaN", "-Infinity"),
+        b'{"a": "\\"NaN\\"", "b": "\\": NaN,"}': ('"NaN"', '": NaN,'),
+        b'{"\\u0061": "\\u00e9\\ud83d\\ude00"}': ("é😀", None),
+        b'{"a": {"k": [1, 2]}, "c": {"b": 1}}': ('{"k":[1,2]}', None),
+        b'{"a": "first", "a": "last", "b": 1, "b": null}': ("last", None),
+        b'{"a": "caf\xe9", "B": "wrong case"}': ("caf\ufffd", None),
+        b"{}": (None, None),
+    }
+
+    assert evaluate(spark, parse, list(expected), "binary") == list(expected.values())
+
+
+@pytest.mark.usefixtures("either_ansi_mode")
+def test_anything_but_one_whole_object_is_null(spark):
+    # Deliberately corrupted bodies, made up for this test.
+    bodies = [
+        None,
+        b"",
+        b"null",
+        b"42",
+        b"NaN",
+        b'"a"',
+        b'[{"a": "x"}]',
+        b'{"a": "x", "b": "cut o',
+        b'{"a": "x", "b": 1',
+        b'{"a": "x", "b": 01}',
+        b'{"a": "x", "b": 1} and more',
+        b'{"a": "x"}{"a": "y"}',
+        b'{"a": "x"},{"a": "y"}',
+        b'{"a": "x"}]',
+        b'{"a": "x"},null]',
+        b'{"a": "x",}',
+        b"{'a': 'x'}",
+        b"{NaN: 1}",
+        b"\x1f\x8b\x08\xfe",
+    ]
+
+    assert evaluate(spark, parse, bodies, "binary") == [None] * len(bodies)
+
+
+def test_very_long_bodies_are_read_whole(spark):
+    text = 'say "NaN" \\ ' * 100_000
+    body = json.dumps({"a": text, "b": float("nan")}).encode()
+
+    assert evaluate(spark, parse, [body], "binary") == [(text, "NaN")]
+
+
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.none() | st.text(), min_size=40))
+def test_any_text_survives_encoding_and_parsing(spark, texts):
+    def there_and_back(text):
+        return parse(encode_body({"a": text, "b": text}))
+
+    assert evaluate(spark, there_and_back, texts) == [(text, text) for text in texts]

@@ -1,20 +1,13 @@
 """Encode and decode broker messages whose body is one flat JSON object."""
 
-import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "<end of body>"
 
 # The next NaN or Infinity that stands as a value outside any string, and the text leading up to it.
 _NON_FINITE = "NaN|-?Infinity"
-_BARE_NON_FINITE = (
-    rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_NON_FINITE})[^"])*+)({_NON_FINITE})(?!\s*:)'
-)
+_BARE_NON_FINITE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_NON_FINITE})[^"])*+)({_NON_FINITE})(?!\s*:)'
 
 
 def encode_body(fields: Mapping[str, Column]) -> Column:
@@ -24,31 +17,14 @@ def encode_body(fields: Mapping[str, Column]) -> Column:
 
 
 def decode_body(body: Column) -> Column:
-    """Message bytes as text. Bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(body.cast("string"))
+    """Message bytes as UTF-8 text."""
+    return body.cast("string")
 
 
-def parse_json_object(text: Column, keys: Sequence[str]) -> Column:
-    """A struct with the text of the given top-level keys, or null unless ``text`` is one object.
+def quote_non_finite(text: Column) -> Column:
+    """Make JSON valid that holds a bare ``NaN``, as pandas writes for a missing value.
 
-    Keys match exactly, and of repeated keys the last wins. A value that is not a string gives its
-    compact JSON text. That includes the bare ``NaN`` that pandas writes for a missing value.
+    Spark can accept such values itself, but reads them into text with quotes added.
     """
-    message = StructType([StructField(key, StringType()) for key in keys])
-    # ``from_json`` ignores whatever follows the first value. In an array, with a known object after
-    # it, the message has to end exactly where the text ends.
-    suffix = f",{json.dumps({keys[0]: _END_MARK})}]"
-    enclosed = F.concat(F.lit("["), _quote_non_finite(text), F.lit(suffix))
-
-    def first_if_whole(pair: Column) -> Column:
-        return F.when(F.get(pair, 1)[keys[0]] == _END_MARK, pair[0])
-
-    # Passing the array through ``transform`` lets both uses share one parse.
-    parsed = F.from_json(enclosed, ArrayType(message), _STRICT_JSON)
-    return F.transform(F.array(parsed), first_if_whole)[0]
-
-
-def _quote_non_finite(text: Column) -> Column:
-    """Quote bare NaN values. Spark would read them with quotes added, like the string "NaN"."""
     quoted = F.regexp_replace(text, _BARE_NON_FINITE, '$1"$2"')
     return F.when(text.contains("NaN") | text.contains("Infinity"), quoted).otherwise(text)

@@ -32,9 +32,10 @@ def parse_number(text: Column) -> Column:
 def parse_date(text: Column) -> Column:
     """Year-month-day text as a date; any time of day is ignored and a missing part is 1.
 
-    The year must have four digits, so that a stray number such as ``45321`` is not taken for one.
+    Years run from 1 to 9999, so that a stray number such as ``45321`` is not taken for one.
     """
-    return F.when(text.rlike(r"^\s*(?!0000)\d{4}(?!\d)"), F.try_to_date(text))
+    day = F.try_to_date(text)
+    return F.when(day.between(F.to_date(F.lit("0001")), F.to_date(F.lit("9999-12-31"))), day)
 
 
 def parse_wall_time(text: Column) -> Column:

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.scores import any_null
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -37,4 +37,4 @@ class CleaningRules:
 
     def lacks_required(self) -> Column:
         """Whether a raw row has a null in a required column."""
-        return reduce(or_, (F.col(name).isNull() for name in self.required))
+        return any_null(self.required)

@@ -15,10 +15,10 @@ def score_clusterings(points: WeightedPoints, fits: Sequence[Centres]) -> DataFr
     a point to a cluster's members is then its distance to the centre plus the cluster's variance,
     so the exact silhouette takes one pass and no pairs of points.
     """
-    assigned = points.with_distances(fits)
+    assigned = points.assign(fits)
     clusters = assigned.groupBy("fit", "cluster").agg(
         F.sum("weight").alias("size"),
-        F.sum(F.col("weight") * F.col("squared_distance")).alias("cost"),
+        F.sum(F.col("weight") * F.array_min("distances")).alias("cost"),
     )
     # One row per fit, holding its k clusters.
     shapes = clusters.groupBy("fit").agg(

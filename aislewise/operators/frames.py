@@ -15,7 +15,9 @@ def grand_total(rows: DataFrame, column: str) -> Column:
     return rows.select(sum_or_zero(column)).scalar()
 
 
-def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+def literal_frame(
+    spark: SparkSession, rows: Sequence[tuple], schema: StructType | str
+) -> DataFrame:
     """A few literal rows. Passing them as Arrow spares the executors a Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

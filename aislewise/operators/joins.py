@@ -6,15 +6,15 @@ keys themselves and salt just those.
 """
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 from aislewise.functions.arithmetic import sum_or_zero
+from aislewise.session import broadcast_limit, shuffle_partitions
 from aislewise.workspace import materialize
 
 SALT = "_salt"
@@ -36,7 +36,7 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Sample the key columns. Only a few keys per shuffle partition can be hot."""
-        slots = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
         sample = rows.select(F.xxhash64(*key).alias("hash")).sample(_SAMPLE_FRACTION, seed=0)
         largest = sample.rollup("hash").count().orderBy(F.desc("count"), "hash").limit(slots + 1)
         counts = dict(largest.collect())
@@ -71,7 +71,7 @@ class HotKeys:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(table.sparkSession)
+    limit = broadcast_limit(table.sparkSession)
     if limit < 0:
         return False
     row_bytes = F.lit(8 * (len(table.columns) + 1))
@@ -146,9 +146,3 @@ def as_of_join(
         .where(~is_entry)
         .select(*rows.columns, "_known.*")
     )
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

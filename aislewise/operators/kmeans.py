@@ -1,8 +1,8 @@
 """Weighted k-means whose result depends on the data alone.
 
-MLlib's ``KMeans`` draws its starts per partition, so one seed gives different clusters on different
-clusters of machines, and it cannot continue from saved centres. Here the starts follow a fixed rule
-and each iteration is one aggregation, which returns nothing but the new centres.
+MLlib's ``KMeans`` draws its starts per partition, so one seed gives different results under
+different partitionings, and it cannot continue from saved centres. Here the starts follow a fixed
+rule and each iteration is one aggregation, which returns nothing but the new centres.
 
 Callers pass *distinct* points with the number of rows that each stands for. Survey answers have
 few distinct combinations, so the iterations touch a small fraction of the original rows.
@@ -21,29 +21,14 @@ Centre = tuple[float, ...]
 Centres = list[Centre]
 
 
-def centres_literal(centres: Centres) -> Column:
-    """The centres as a constant array of arrays."""
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+def squared_distance(features: Sequence[str], centre: Centre | Column) -> Column:
+    """The row's squared Euclidean distance to a constant centre or to one in an array column."""
+    return reduce(add, (F.pow(F.col(name) - centre[axis], 2) for axis, name in enumerate(features)))
 
 
-def squared_distances(features: Sequence[str], centres: Column) -> Column:
-    """An array with the row's squared Euclidean distance to each centre."""
-
-    def distance_to(centre: Column) -> Column:
-        offsets = [F.col(name) - centre[axis] for axis, name in enumerate(features)]
-        return reduce(add, (offset * offset for offset in offsets))
-
-    return F.transform(centres, distance_to)
-
-
-def nearest_centre(distances: Column) -> Column:
-    """The struct ``(squared_distance, cluster)`` of the nearest centre; ties go to the first."""
-    return F.array_min(
-        F.transform(
-            distances,
-            lambda distance, at: F.struct(distance.alias("squared_distance"), at.alias("cluster")),
-        )
-    )
+def nearest(distances: Column) -> Column:
+    """The position, from 0, of the smallest of an array of distances; ties go to the first."""
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 @dataclass(frozen=True)
@@ -73,37 +58,36 @@ class WeightedPoints:
         """
         fits = [list(centres) for centres in starts]
         moving = [number for number, centres in enumerate(fits) if centres]
-        cluster = nearest_centre(squared_distances(self.features, F.col("centres")))["cluster"]
+        distances, cluster = self._distances(), nearest(F.col("distances"))
         mean = F.array(
             *(F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in self.features)
         )
         for _ in range(max_iterations):
             if not moving:
                 break
-            before = [list(fits[number]) for number in moving]
-            means = self._against(before).groupBy("fit", cluster.alias("cluster")).agg(mean)
-            moved = {(moving[fit], at): tuple(centre) for fit, at, centre in means.collect()}
+            before = [fits[number] for number in moving]
+            measured = self._against(before).withColumn("distances", distances)
+            means = measured.groupBy("fit", cluster).agg(mean).collect()
+            moved = {(moving[fit], at): tuple(centre) for fit, at, centre in means}
             for number in moving:
                 new = [moved.get((number, at)) for at in range(len(fits[number]))]
                 fits[number] = self._replace_empty(new, fits[number], refill_empty)
             moving = [number for number, old in zip(moving, before) if fits[number] != old]
         return fits
 
-    def with_distances(self, fits: Sequence[Centres]) -> DataFrame:
-        """Each point once per ``fit``, with its ``distances``, ``cluster``, ``squared_distance``."""
-        distances = squared_distances(self.features, F.col("centres"))
-        return (
-            self._against(fits)
-            .withColumn("distances", distances)
-            .withColumn("nearest", nearest_centre(F.col("distances")))
-            .select("*", "nearest.*")
-            .drop("nearest")
-        )
+    def assign(self, fits: Sequence[Centres]) -> DataFrame:
+        """Each point once per ``fit``, with the ``centres``, its ``distances`` and ``cluster``."""
+        measured = self._against(fits).withColumn("distances", self._distances())
+        return measured.withColumn("cluster", nearest(F.col("distances")))
 
     def _against(self, fits: Sequence[Centres]) -> DataFrame:
+        """As data, the centres can change without Spark compiling new code for each iteration."""
         all_centres = F.from_json(F.lit(json.dumps(fits)), "array<array<array<double>>>")
         return self.table.select("*", F.posexplode(all_centres).alias("fit", "centres"))
 
+    def _distances(self) -> Column:
+        return F.transform("centres", lambda centre: squared_distance(self.features, centre))
+
     def _replace_empty(self, new: list[Centre | None], old: Centres, refill: bool) -> Centres:
         centres = list(new)
         for at, centre in enumerate(new):
@@ -114,9 +98,7 @@ class WeightedPoints:
 
     def _worst_served(self, centres: Centres) -> Centre | None:
         """The point that adds most to the cost, ties going to the smallest; None if none adds."""
-        cost = F.col("weight")
-        if centres:
-            cost *= F.array_min(squared_distances(self.features, centres_literal(centres)))
-        candidates = self.table.withColumn("cost", cost).where("cost > 0")
-        worst = candidates.orderBy(F.desc("cost"), *self.features).select(*self.features).first()
-        return None if worst is None else tuple(worst)
+        cost = F.col("weight") * (F.array_min(self._distances()) if centres else 1.0)
+        costs = self._against([centres]).select(cost.alias("cost"), *self.features)
+        worst = costs.orderBy(F.desc("cost"), *self.features).first()
+        return worst[1:] if worst and worst.cost > 0 else None

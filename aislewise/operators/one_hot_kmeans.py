@@ -5,105 +5,126 @@ one row per label. A point has a single 1 per column, which makes its squared di
 
     columns - 2 * (sum of its own labels' shares) + (sum of all squared shares)
 
-Each iteration is an aggregation and a lookup per column, whatever the number of labels.
+Each iteration is a lookup per column and an aggregation, whatever the number of labels.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from aislewise.functions.arithmetic import sum_where
+from aislewise.functions.arithmetic import exact_product, sum_where
 from aislewise.operators.joins import Lookup
-from aislewise.operators.kmeans import nearest_centre
+from aislewise.operators.kmeans import nearest
 from aislewise.workspace import materialize
 
 
 def one_hot_kmeans(
-    points: DataFrame, columns: Sequence[str], k: int, max_iterations: int
+    points: DataFrame, columns: Sequence[str], starts: Sequence[Row], max_iterations: int
 ) -> DataFrame:
     """Add ``cluster`` and ``squared_distance`` to distinct label combinations with a ``weight``.
 
-    Iterates until no point changes cluster. All ``k`` clusters have members if there are that many
-    points. Nothing is random, so the result depends on the data alone.
+    Iterates until the centres stop moving. A cluster that loses all its members starts again from
+    the point that is furthest from its own centre.
     """
-    starts = _spread_starts(points, columns, k)
-    assigned = _assign(
-        points.withColumn("cluster", F.lit(-1)), columns, _mismatches(columns, starts)
-    )
-    for _ in range(max_iterations):
-        progress = assigned.groupBy("cluster").agg(F.sum("weight"), F.bool_or("moved")).collect()
-        sizes = {cluster: size for cluster, size, _ in progress}
-        if empty := set(range(len(starts))) - set(sizes):
-            assigned = _refill(assigned, columns, min(empty))
-        elif any(moved for _, _, moved in progress):
-            assigned = _iterate(assigned, columns, [sizes[at] for at in range(len(starts))])
-        else:
+    assigned = _to_nearest(points, _distances_to_points(columns, starts))
+    centres = None
+    for _ in range(max_iterations if starts else 0):
+        earlier, centres = centres, _Centres.of(assigned, columns, len(starts), like=centres)
+        if 0 in centres.sizes:
+            assigned = _restart(centres.assign(points, columns), columns, centres.sizes.index(0))
+        elif earlier and (earlier.sizes, earlier.squares) == (centres.sizes, centres.squares):
+            # These totals give the cost, and any move of a centre lowers it.
             break
-    return assigned.drop("moved")
+        else:
+            assigned = centres.assign(points, columns)
+    return assigned
 
 
-def _spread_starts(points: DataFrame, columns: Sequence[str], count: int) -> list[Row]:
-    """The heaviest point, then each time the one whose weight times distance is greatest."""
+def spread_starts(points: DataFrame, columns: Sequence[str], count: int) -> list[Row]:
+    """Up to ``count`` starts: the heaviest point, then each time the one served worst so far."""
     starts: list[Row] = []
     while len(starts) < count:
-        distance = F.coalesce(F.array_min(_mismatches(columns, starts)), F.lit(1.0))
-        candidates = points.withColumn("cost", F.col("weight") * distance).where("cost > 0")
-        start = candidates.orderBy(F.desc("cost"), *columns).first()
-        if start is None:
+        distance = F.array_min(_distances_to_points(columns, starts)) if starts else 1
+        costs = points.withColumn("cost", F.col("weight") * distance)
+        start = costs.orderBy(F.desc("cost"), *columns).first()
+        if start is None or start.cost == 0:
             break
         starts.append(start)
     return starts
 
 
-def _mismatches(columns: Sequence[str], starts: Sequence[Row]) -> Column:
-    """For each start, the number of columns in which the row differs from it."""
-    counts = (
-        reduce(add, ((F.col(name) != start[name]).cast("int") for name in columns))
-        for start in starts
-    )
-    return F.array(*counts).cast("array<double>")
+@dataclass(frozen=True)
+class _Centres:
+    """Each ``label`` with its ``weights`` by cluster; each cluster's size and squared weights."""
+
+    labels: Lookup
+    sizes: list[int]
+    squares: list[int]
+
+    @classmethod
+    def of(
+        cls, assigned: DataFrame, columns: Sequence[str], k: int, like: "_Centres | None"
+    ) -> "_Centres":
+        """The means of the clusters. ``like`` has the same labels, and so spares measuring them."""
+        weights = F.array(*(sum_where(F.col("cluster") == at, "weight") for at in range(k)))
+        table = (
+            assigned.withColumn("label", F.explode(F.array(*map(_label, columns))))
+            .groupBy("label")
+            .agg(weights.alias("weights"))
+        )
+        labels = Lookup(materialize(table), like.labels.is_small) if like else Lookup.of(table)
+        totals = sorted(
+            labels.table.select(F.posexplode("weights").alias("cluster", "weight"))
+            .groupBy("cluster")
+            .agg(F.sum("weight"), F.sum(exact_product(F.col("weight"), F.col("weight"))))
+            .collect()
+        )
+        sizes = [weight // len(columns) for _, weight, _ in totals]
+        return cls(labels, sizes, [int(square) for _, _, square in totals])
 
+    def assign(self, points: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Each point with its nearest centre among those that have members."""
+        joined = points
+        for name in columns:
+            labelled = self.labels.join_to(joined.withColumn("label", _label(name)), ["label"])
+            joined = labelled.drop("label").withColumnRenamed("weights", f"_{name}")
 
-def _iterate(assigned: DataFrame, columns: Sequence[str], sizes: Sequence[int]) -> DataFrame:
-    """Move the centres to their members' means, and every point to its nearest centre."""
-    shares = (sum_where(F.col("cluster") == at, "weight") / size for at, size in enumerate(sizes))
-    centres = Lookup.of(
-        assigned.unpivot(["cluster", "weight"], list(columns), "column", "label")
-        .groupBy("column", "label")
-        .agg(F.array(*shares).alias("shares"))
-    )
-    clusters = range(len(sizes))
-    norms = centres.table.select(*(F.sum(F.col("shares")[at] ** 2) for at in clusters)).first()
-    for name in columns:
-        of_column = centres.narrowed(
-            F.col("column") == name, F.col("label").alias(name), F.col("shares").alias(f"_{name}")
-        )
-        assigned = of_column.join_to(assigned, [name])
-    distances = (
-        len(columns) + norms[at] - 2 * reduce(add, (F.col(f"_{name}")[at] for name in columns))
-        for at in clusters
+        def distance_to(at: int) -> Column:
+            if not (size := self.sizes[at]):
+                return F.lit(None)
+            shared = reduce(add, (F.col(f"_{name}")[at] for name in columns))
+            return len(columns) + self.squares[at] / size**2 - 2 * shared / size
+
+        assigned = _to_nearest(joined, F.array(*map(distance_to, range(len(self.sizes)))))
+        return assigned.drop(*(f"_{name}" for name in columns))
+
+
+def _label(column: str) -> Column:
+    return F.struct(F.lit(column).alias("column"), F.col(column).alias("text"))
+
+
+def _distances_to_points(columns: Sequence[str], others: Sequence[Row]) -> Column:
+    """Two points differ in two indicators for every column in which their labels differ."""
+    mismatches = (
+        reduce(add, ((F.col(name) != other[name]).cast("int") for name in columns))
+        for other in others
     )
-    return _assign(assigned, columns, F.array(*distances))
-
-
-def _assign(points: DataFrame, columns: Sequence[str], distances: Column) -> DataFrame:
-    placed = points.withColumn("nearest", nearest_centre(distances))
-    moved = F.col("nearest.cluster") != F.col("cluster")
-    return materialize(placed.select(*columns, "weight", moved.alias("moved"), "nearest.*"))
-
-
-def _refill(assigned: DataFrame, columns: Sequence[str], empty_cluster: int) -> DataFrame:
-    """Give an empty cluster the worst placed point of those that are not alone in theirs."""
-    shared = assigned.groupBy("cluster").count().where("count > 1").collect()
-    candidates = assigned.where(F.col("cluster").isin([row.cluster for row in shared]))
-    worst = candidates.orderBy(F.desc("squared_distance"), *columns).first()
-    is_worst = reduce(and_, (F.col(name) == worst[name] for name in columns))
-    return assigned.withColumns(
-        {
-            "cluster": F.when(is_worst, empty_cluster).otherwise(F.col("cluster")),
-            "moved": is_worst | F.col("moved"),
-        }
+    return F.array(*(2 * count for count in mismatches)).cast("array<double>")
+
+
+def _to_nearest(points: DataFrame, distances: Column) -> DataFrame:
+    return points.withColumn("distances", distances).select(
+        *points.columns,
+        nearest(F.col("distances")).alias("cluster"),
+        F.array_min("distances").alias("squared_distance"),
     )
+
+
+def _restart(assigned: DataFrame, columns: Sequence[str], cluster: int) -> DataFrame:
+    furthest = assigned.orderBy(F.desc("squared_distance"), *columns).first()
+    is_furthest = _distances_to_points(columns, [furthest])[0] == 0
+    return assigned.withColumn("cluster", F.when(is_furthest, cluster).otherwise(F.col("cluster")))

@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from aislewise.session import shuffle_partitions
 from aislewise.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -65,7 +66,10 @@ def _cut_into_slices(
 ) -> tuple[DataFrame, WindowSpec]:
     ranged = rows.repartitionByRange(*group_by, *order_by)
     in_slice = Window.partitionBy("_slice", *group_by).orderBy(*order_by)
-    sliced = ranged.withColumn("_slice", F.spark_partition_id())
+    # The window would hash the slices, and so pile several of them onto one task.
+    sliced = ranged.withColumn("_slice", F.spark_partition_id()).repartitionById(
+        shuffle_partitions(rows.sparkSession), "_slice"
+    )
     return sliced.withColumn("_position", F.row_number().over(in_slice)), in_slice
 
 

@@ -1,11 +1,12 @@
 """The cart message: how it is made from a survey response, and how it is read."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.messages import decode_body, encode_body, parse_json_object
+from aislewise.functions.messages import decode_body, encode_body
+from aislewise.operators.json_objects import with_json_object
 from aislewise.sinks.topics import send_messages
 
 REASON = "abandonment_reason"
@@ -18,6 +19,7 @@ MESSAGE_FIELDS = {
     "abandonment_reason": "cart_abandonment_factors",
     "satisfaction": "shopping_satisfaction",
 }
+MESSAGE_KEYS = tuple(MESSAGE_FIELDS)
 
 
 def survey_messages(survey: DataFrame) -> DataFrame:
@@ -31,14 +33,19 @@ def publish_survey(survey: DataFrame, sink: str, options: Mapping[str, str]) ->
     send_messages(survey_messages(survey), sink, options)
 
 
-def with_parsed_body(messages: DataFrame) -> DataFrame:
+def with_parsed_body(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """Add the struct ``fields``, which is null where the body is not one JSON object."""
-    fields = parse_json_object(decode_body(F.col("body")), list(MESSAGE_FIELDS))
-    # Behind a generator the body is parsed once. Spark would copy a plain projection into every
-    # filter that it pushes down, and parse the body again for each.
-    return messages.withColumn("fields", F.explode(F.array(fields)))
+    return with_json_object(messages, decode_body(F.col("body")), keys, "fields")
 
 
-def parse_events(messages: DataFrame) -> DataFrame:
-    """Replace ``body`` by its five text fields, for a batch or a stream. No message is dropped."""
-    return with_parsed_body(messages).select(*messages.drop("body").columns, "fields.*")
+def parse_events(messages: DataFrame, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
+    """Replace ``body`` by its text fields, for a batch or a stream. No message is dropped.
+
+    Parsing is most of the work of every cart job, and asking for fewer ``keys`` shortens it.
+    """
+    return with_parsed_body(messages, keys).select(*messages.drop("body").columns, "fields.*")
+
+
+def parse_reasons(messages: DataFrame) -> DataFrame:
+    """Replace ``body`` by its abandonment reason alone."""
+    return parse_events(messages, [REASON])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.messages import decode_body
 from aislewise.plans.cart import audit, reasons, shoppers, trends
-from aislewise.plans.cart.events import parse_events, publish_survey
+from aislewise.plans.cart.events import parse_events, parse_reasons, publish_survey
 from aislewise.sinks.datasets import replace_dataset
 from aislewise.sinks.lake import Lake
 from aislewise.sources.survey import as_survey_export, read_survey
@@ -30,7 +30,7 @@ def parse_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_abandonment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the served reason counts in one batch, as a backfill or to check the stream."""
-    counts = reasons.reason_counts(_events(spark, data_dir))
+    counts = reasons.reason_counts(_reasons(spark, data_dir))
     return Lake.fresh(spark).serve(reasons.ABANDONMENT_TABLE, counts)
 
 
@@ -41,33 +41,33 @@ def top_abandonment_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_reasons_per_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storefront's three leading reasons, compared with the whole business."""
-    return reasons.publisher_reasons(_events(spark, data_dir))
+    return reasons.publisher_reasons(_reasons(spark, data_dir))
 
 
 def abandonment_reason_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reason counts with the spellings of each reason merged."""
-    return reasons.merged_spellings(_events(spark, data_dir))
+    return reasons.merged_spellings(_reasons(spark, data_dir))
 
 
 def stream_vs_survey_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons that shoppers state in the survey against those in live messages."""
     survey = load_table(spark, data_dir, "survey_responses")
-    return reasons.compare_with_survey(_events(spark, data_dir), survey)
+    return reasons.compare_with_survey(_reasons(spark, data_dir), survey)
 
 
 def abandonment_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reason's daily count, daily share and trailing seven-day count."""
-    return trends.daily_trend(_events(spark, data_dir))
+    return trends.daily_trend(_reasons(spark, data_dir))
 
 
 def abandonment_weekly_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten leading reasons beside their standing of the week before."""
-    return trends.weekly_movers(_events(spark, data_dir))
+    return trends.weekly_movers(_reasons(spark, data_dir))
 
 
 def abandonment_spike_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a reason surged, as after a payment or checkout fault."""
-    return trends.spike_days(_events(spark, data_dir))
+    return trends.spike_days(_reasons(spark, data_dir))
 
 
 def abandonment_shopper_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +82,21 @@ def abandonment_driver_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lost and redelivered messages per broker partition."""
-    return audit.delivery_audit(load_table(spark, data_dir, "cart_events"))
+    return audit.delivery_audit(_messages(spark, data_dir))
 
 
 def cart_sender_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each storefront's retries inflate the abandonment counts."""
-    return audit.sender_retries(load_table(spark, data_dir, "cart_events"))
+    return audit.sender_retries(_messages(spark, data_dir))
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "cart_events")
+
+
+def _reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_reasons(_messages(spark, data_dir))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_events(load_table(spark, data_dir, "cart_events"))
+    return parse_events(_messages(spark, data_dir))

@@ -50,7 +50,8 @@ def association_rules(events: DataFrame, min_support_percent: int = 1) -> DataFr
     if min_support_percent < 1:
         raise ValueError("min_support_percent must be at least 1")
     fields = (*HABITS, "satisfaction")
-    finest = events.dropna(subset=REASON).groupBy(*fields, REASON).agg(F.count("*").alias("support"))
+    explained = events.dropna(subset=REASON)
+    finest = explained.groupBy(*fields, REASON).agg(F.count("*").alias("support"))
     free_fields = reduce(add, (F.col(name).isNull().cast("int") for name in fields))
     counts = materialize(
         _cube_within_reasons(finest, fields, ["support"])
@@ -58,8 +59,9 @@ def association_rules(events: DataFrame, min_support_percent: int = 1) -> DataFr
         .select(F.struct(*fields).alias("condition"), REASON, "support", free_fields.alias("free"))
     )
     unconditional = F.col("free") == len(fields)
+    total = grand_total(counts.where(unconditional), "support")
     # Each subset of the fields has at most a hundred frequent rows, which bounds the broadcasts.
-    frequent = counts.withColumn("total", grand_total(counts.where(unconditional), "support")).where(
+    frequent = counts.withColumn("total", total).where(
         100 * F.col("support") >= min_support_percent * F.col("total")
     )
     reasons = frequent.where(unconditional).select(REASON, F.col("support").alias("with_reason"))
@@ -79,11 +81,12 @@ def association_rules(events: DataFrame, min_support_percent: int = 1) -> DataFr
     )
 
 
-def _cube_within_reasons(counts: DataFrame, fields: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def _cube_within_reasons(
+    counts: DataFrame, fields: Sequence[str], sums: Sequence[str]
+) -> DataFrame:
     """Totals per reason for every subset of the fields, with a ``rolled_up`` bit for the others."""
-    subsets = [
-        [REASON, *subset] for size in range(len(fields) + 1) for subset in combinations(fields, size)
-    ]
+    sizes = range(len(fields) + 1)
+    subsets = [[REASON, *subset] for size in sizes for subset in combinations(fields, size)]
     return counts.groupingSets(subsets, REASON, *fields).agg(
         F.grouping_id().cast("int").alias("rolled_up"), *(F.sum(name).alias(name) for name in sums)
     )

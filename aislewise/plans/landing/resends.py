@@ -18,9 +18,8 @@ def compare_resends(files: DataFrame) -> DataFrame:
     Records are compared by their fields, so quoting and line endings make no difference, and a
     plain copy neither adds nor removes any. Only the files involved are taken apart.
     """
-    in_order = with_previous(
-        files.drop("content"), ["feed", "file_name"], ["arrived_at", "file_id"], "file_id", "replaces"
-    )
+    name, arrival = ["feed", "file_name"], ["arrived_at", "file_id"]
+    in_order = with_previous(files.drop("content"), name, arrival, "file_id", "replaces")
     resends = materialize(in_order.dropna(subset="replaces").drop("arrived_at"))
     roles = resends.select(
         F.col("file_id").alias("resend"), F.explode(F.array("file_id", "replaces")).alias("file_id")

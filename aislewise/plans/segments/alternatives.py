@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.cluster_quality import score_clusterings
 from aislewise.operators.joins import Lookup
-from aislewise.operators.one_hot_kmeans import one_hot_kmeans
+from aislewise.operators.one_hot_kmeans import one_hot_kmeans, spread_starts
 from aislewise.plans.segments.features import (
     CENTRE_COLUMNS,
     HABITS,
@@ -22,7 +22,7 @@ _SETTLING_LIMIT = 1_000
 
 
 def compare_segment_counts(survey: DataFrame, counts: Sequence[int] = range(2, 9)) -> DataFrame:
-    """Fit each number of segments, all in the same passes, and score them by cost and silhouette."""
+    """Fit all numbers of segments in the same passes, and score them by cost and silhouette."""
     _, points = training_points(survey)
     starts = points.spread_starts(max(counts))
     feasible = [starts[:k] for k in counts if k <= len(starts)]
@@ -36,7 +36,8 @@ def compare_segment_counts(survey: DataFrame, counts: Sequence[int] = range(2, 9
 def categorical_segments(survey: DataFrame, k: int = SEGMENT_COUNT) -> DataFrame:
     """Segment the complete responses with all labels of a question equally far apart."""
     responses = complete_responses(survey).select("response_id", *HABITS)
-    clustered = one_hot_kmeans(habit_combinations(responses), HABITS, k, _SETTLING_LIMIT)
+    points = habit_combinations(responses)
+    clustered = one_hot_kmeans(points, HABITS, spread_starts(points, HABITS, k), _SETTLING_LIMIT)
     return (
         Lookup.of(clustered.drop("weight"))
         .join_to(responses, HABITS)

@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aislewise.functions.scores import any_null
 from aislewise.operators.frames import literal_frame
 from aislewise.operators.joins import Lookup, fits_broadcast
-from aislewise.operators.kmeans import Centres, centres_literal, nearest_centre, squared_distances
+from aislewise.operators.kmeans import Centres, nearest, squared_distance
 from aislewise.operators.label_index import LABEL_INDEX_SCHEMA, LabelIndex
 from aislewise.plans.segments.features import (
     HABIT_INDEXES,
@@ -68,14 +69,17 @@ class SegmentModel:
         The outcome is ``scored``, ``incomplete`` or ``unseen_label``; only the first has a segment.
         """
         outcome = (
-            F.when(F.exists(F.array(*HABITS), F.isnull), "incomplete")
-            .when(F.exists(F.array(*INDEXES), F.isnull), "unseen_label")
+            F.when(any_null(HABITS), "incomplete")
+            .when(any_null(INDEXES), "unseen_label")
             .otherwise("scored")
         )
-        encoded = self.labels.encode(rows, HABIT_INDEXES).withColumn("outcome", outcome)
-        nearest = nearest_centre(squared_distances(INDEXES, centres_literal(self.centres)))
-        return encoded.withColumn("nearest", F.when(F.col("outcome") == "scored", nearest)).select(
-            *encoded.columns, F.col("nearest.cluster").alias("segment"), "nearest.squared_distance"
+        distances = F.array(*(squared_distance(INDEXES, centre) for centre in self.centres))
+        encoded = self.labels.encode(rows, HABIT_INDEXES)
+        return encoded.withColumn("distances", distances.cast("array<double>")).select(
+            *encoded.columns,
+            outcome.alias("outcome"),
+            nearest(F.col("distances")).alias("segment"),
+            F.array_min("distances").alias("squared_distance"),
         )
 
 

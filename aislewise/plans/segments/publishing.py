@@ -25,7 +25,7 @@ _SEEDS_TO_TRY = 10
 
 
 def cluster_responses(survey: DataFrame, k: int = SEGMENT_COUNT, seed: int = 1) -> DataFrame:
-    """Each complete response with its three indexes, their vector ``features`` and a ``prediction``.
+    """Each complete response with its indexes, their vector ``features`` and a ``prediction``.
 
     MLlib's starts depend on the partitioning as well as on the seed. For segments that keep their
     numbers from run to run, see ``model.SegmentModel``.

@@ -54,7 +54,7 @@ def score_next_wave(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_refit_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the saved segments on the next wave, keep both models, and count who changes segment."""
+    """Refit the saved segments on the next wave, keep both models, and count who moves."""
     lake, wave = Lake.fresh(spark), _next_wave(spark, data_dir)
     earlier = saved_model(spark, data_dir, lake)
     refitted = earlier.refit(wave)

@@ -104,5 +104,6 @@ def product_variety(sketches: DataFrame) -> DataFrame:
     """
     combined = F.theta_union_agg("products", _SKETCH_LOG_SIZE)
     return sketches.rollup("region", "order_month").agg(
-        F.sum("orders").alias("orders"), F.theta_sketch_estimate(combined).alias("distinct_products")
+        F.sum("orders").alias("orders"),
+        F.theta_sketch_estimate(combined).alias("distinct_products"),
     )

@@ -39,7 +39,7 @@ def forecast_demand(daily: DataFrame, start: Column, horizon_days: int) -> DataF
 
 
 def backtest_forecast(orders: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Forecast the last days of the cleaned orders from the earlier ones, beside the actual units."""
+    """Forecast the last days of cleaned orders from the earlier ones, beside the actual units."""
     daily = materialize(daily_units(orders))
     forecast = forecast_demand(daily, start_of_last_days(daily, horizon_days), horizon_days)
     actual = daily.toDF("warehouse", "forecast_date", "actual_units")

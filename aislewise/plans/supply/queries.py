@@ -47,7 +47,7 @@ def supply_chain_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_table_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the curated orders, replace them while they are live, and return what is then served."""
+    """Serve the curated orders, replace them while they are live, and return what is served."""
     lake = Lake.fresh(spark)
     curated = lake.publish(refresh.ORDERS_TABLE, _orders(spark, data_dir))
     return lake.serve(refresh.ORDERS_TABLE, curated)

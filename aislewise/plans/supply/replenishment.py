@@ -14,7 +14,7 @@ _Z_95_ONE_SIDED = 1.645
 def review_reorder_levels(
     orders: DataFrame, lots: DataFrame, days: int = 91, safety_factor: float = _Z_95_ONE_SIDED
 ) -> DataFrame:
-    """For each stocked item in recent demand, its reorder level beside the one that demand suggests.
+    """The reorder level of each item in recent demand, beside the one that its demand suggests.
 
     The suggestion is the textbook reorder point: demand over the lead time, plus ``safety_factor``
     standard deviations of it. The feeds have no supplier lead times, so the warehouse's mean

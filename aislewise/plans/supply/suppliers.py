@@ -40,7 +40,7 @@ def cost_percentiles(inventory: DataFrame, accuracy: int = 2_000) -> DataFrame:
 
 
 def cost_outliers(inventory: DataFrame, spreads: float = 3.0) -> DataFrame:
-    """The costs more than ``spreads`` interquartile ranges above their supplier's third quartile."""
+    """Costs more than ``spreads`` interquartile ranges above their supplier's third quartile."""
     costs = inventory.where(F.col("supplier").isNotNull() & _has_cost()).select(
         "inventory_id", "supplier", "last_updated", "transport_cost"
     )

@@ -48,7 +48,7 @@ class OrderTable:
             "received_at": F.lit(None).cast("timestamp"),
             _MONTH: _order_month(),
         }
-        replace_dataset(orders.withColumns(origin).hint("rebalance", _MONTH), self._path, _MONTH)
+        replace_dataset(orders.withColumns(origin), self._path, _MONTH)
 
     def read(self) -> DataFrame:
         """The orders, each with its ``update_id`` and ``change_kind``."""

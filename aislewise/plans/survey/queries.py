@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.plans.survey import profiling, recommendations, relationships
 from aislewise.plans.survey.reason_model import ReasonModel
-from aislewise.plans.survey.scoring import SCORED_ANSWERS, recommendation_respondents, with_scores
+from aislewise.plans.survey.scoring import SCORED_ANSWERS, recommendation_respondents
 from aislewise.sinks.lake import Lake
 from aislewise.sources.survey import as_survey_export, read_survey
 from aislewise.sources.tables import load_table
@@ -74,7 +74,7 @@ def survey_wave_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among the recommendation scores and the three ratings."""
-    return relationships.correlations(with_scores(_survey(spark, data_dir)))
+    return relationships.correlations(relationships.measure_counts(_survey(spark, data_dir)))
 
 
 def survey_answer_association(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,8 @@ def satisfaction_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """A linear model that separates the effects on satisfaction of recommendations and reviews."""
     target = "shopping_satisfaction"
     predictors = [name for name in relationships.MEASURES if name != target]
-    return relationships.linear_fit(with_scores(_survey(spark, data_dir)), target, predictors)
+    counts = relationships.measure_counts(_survey(spark, data_dir))
+    return relationships.linear_fit(counts, target, predictors)
 
 
 def abandonment_reason_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def respondent_counts(respondents: DataFrame) -> DataFrame:
 def crosstab(respondents: DataFrame) -> DataFrame:
     """Per frequency score, the respondents and mean satisfaction at each level of helpfulness."""
     helpfulness, satisfaction = F.col("helpfulness_score"), F.col("shopping_satisfaction")
-    cells = {level.lower(): helpfulness == score for score, level in enumerate(RECOMMENDATION_LEVELS)}
+    levels = enumerate(RECOMMENDATION_LEVELS)
+    cells = {level.lower(): helpfulness == score for score, level in levels}
     counts = [F.count_if(in_cell).alias(f"helpful_{level}") for level, in_cell in cells.items()]
     unscored = F.count_if(helpfulness.isNull()).alias("helpful_other")
     means = [

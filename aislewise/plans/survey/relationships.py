@@ -1,7 +1,7 @@
 """How the survey's answers relate to each other."""
 
 from collections.abc import Sequence
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import exact_product
 from aislewise.operators.frames import literal_frame
 from aislewise.operators.joins import Lookup
-from aislewise.plans.survey.scoring import RATINGS, SCORED_ANSWERS
+from aislewise.plans.survey.scoring import RATINGS, SCORED_ANSWERS, with_scores
 from aislewise.workspace import materialize
 
+Pair = tuple[str, str]
+
 MEASURES = (*SCORED_ANSWERS, *RATINGS)
 
 CATEGORICAL_QUESTIONS = (
@@ -25,10 +27,33 @@ CATEGORICAL_QUESTIONS = (
 )
 
 
-def correlations(scored: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """Pearson's coefficient for each two measures, over the responses that have both. One scan."""
-    pairs = [_correlation(first, second) for first, second in combinations(sorted(measures), 2)]
-    return scored.select(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+def measure_counts(survey: DataFrame) -> DataFrame:
+    """Each combination of the five measures with its number of responses as ``weight``.
+
+    There are few combinations, so reading the numbers and all statistics on them cost next to
+    nothing beside this one pass.
+    """
+    answers = survey.groupBy(*SCORED_ANSWERS.values(), *RATINGS).agg(F.count("*").alias("weight"))
+    return materialize(with_scores(answers).select(*MEASURES, "weight"))
+
+
+def correlations(counts: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Pearson's coefficient for each two measures, over the weighted rows that have both."""
+    pairs = list(combinations(sorted(measures), 2))
+    a, b = F.col("a"), F.col("b")
+    values = _pairwise(counts, pairs)
+    one_per_pair = values.groupBy("pair").agg(_mean(a).alias("mean_a"), _mean(b).alias("mean_b"))
+    from_a, from_b = a - F.col("mean_a"), b - F.col("mean_b")
+    coefficient = F.try_divide(_mean(from_a * from_b), F.sqrt(_mean(from_a**2) * _mean(from_b**2)))
+    found = (
+        values.join(F.broadcast(one_per_pair), "pair")
+        .groupBy("pair")
+        .agg(
+            F.sum("weight").alias("responses"),
+            F.when(_varies(a) & _varies(b), coefficient).alias("correlation"),
+        )
+    )
+    return _for_every_pair(found, pairs, "measure").fillna({"responses": 0})
 
 
 def associations(survey: DataFrame, questions: Sequence[str] = CATEGORICAL_QUESTIONS) -> DataFrame:
@@ -44,89 +69,80 @@ def associations(survey: DataFrame, questions: Sequence[str] = CATEGORICAL_QUEST
     expected = margin_product.cast("double") / responses
     unobserved = exact_product(responses, responses) - F.sum(margin_product)
     tables = cells.groupBy("pair", "responses", "labels_a", "labels_b").agg(
-        F.sum((F.col("count") - expected) ** 2 / expected).alias("in_filled_cells"),
+        F.sum((F.col("weight") - expected) ** 2 / expected).alias("in_filled_cells"),
         (unobserved.cast("double") / responses).alias("in_empty_cells"),
     )
     freedom = F.least("labels_a", "labels_b") - 1
     chi_square = F.when(freedom > 0, F.col("in_filled_cells") + F.col("in_empty_cells"))
-    names = literal_frame(
-        survey.sparkSession,
-        [(number, *pair) for number, pair in enumerate(pairs)],
-        "pair int, question_a string, question_b string",
-    )
     sizes = ["responses", "labels_a", "labels_b"]
     return (
-        names.join(F.broadcast(tables), "pair", "left")
+        _for_every_pair(tables, pairs, "question")
         .select("question_a", "question_b", *sizes, chi_square.alias("chi_square"))
         .withColumn("cramers_v", F.sqrt(F.try_divide(F.col("chi_square") / responses, freedom)))
         .fillna(0, sizes)
     )
 
 
-def linear_fit(scored: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
-    """Ordinary least squares with an intercept: one row per term, or none without usable rows.
+def linear_fit(counts: DataFrame, target: str, predictors: Sequence[str]) -> DataFrame:
+    """Least squares on weighted rows, with an intercept: a row per term, or none without data.
 
-    One scan gives the means and covariances, and only that small system is solved locally. If the
+    Spark gives the means and covariances, and only that small system is solved locally. If the
     predictors are collinear, the solution with the smallest standardised coefficients is returned.
     """
-    names = [*predictors, target]
-    cells = list(combinations_with_replacement(range(len(names)), 2))
-    moments = scored.dropna(subset=names).select(
-        F.count("*"),
-        F.array(*(F.avg(name) for name in names)),
-        F.array(*(_varies(F.col(name)) for name in names)),
-        F.array(*(F.covar_pop(names[row], names[column]) for row, column in cells)),
-    )
-    responses, means, varies, entries = moments.first()
-    terms = []
-    if responses:
-        covariance = np.zeros((len(names), len(names)))
-        for (row, column), entry in zip(cells, entries):
-            if varies[row] and varies[column]:
-                covariance[row, column] = covariance[column, row] = entry
-        slopes, r_squared = _solve_normal_equations(covariance)
-        intercept = means[-1] - slopes @ means[:-1]
-        terms = [
-            (term, float(coefficient), responses, r_squared)
-            for term, coefficient in zip(["intercept", *predictors], [intercept, *slopes])
-        ]
     schema = "term string, coefficient double, responses bigint, r_squared double"
-    return literal_frame(scored.sparkSession, terms, schema)
-
-
-def _correlation(first: str, second: str) -> Column:
-    both = F.col(first).isNotNull() & F.col(second).isNotNull()
-    x, y = F.when(both, F.col(first)), F.when(both, F.col(second))
-    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.struct(
-        F.lit(first).alias("measure_a"),
-        F.lit(second).alias("measure_b"),
-        F.count(x).alias("responses"),
-        F.when(_varies(x) & _varies(y), coefficient).alias("correlation"),
-    )
+    usable = counts.dropna(subset=[*predictors, target])
+    values = [F.col(name) for name in (*predictors, target)]
+    exact_means = (F.when(_varies(value), _mean(value)).otherwise(F.min(value)) for value in values)
+    responses, *means = usable.select(F.sum("weight"), *exact_means).first()
+    if not responses:
+        return literal_frame(counts.sparkSession, [], schema)
+    centred = [value - mean for value, mean in zip(values, means)]
+    covariance = usable.select(*(F.array(*(_mean(x * y) for y in centred)) for x in centred))
+    slopes, r_squared = _solve_normal_equations(np.array(list(covariance.first())))
+    coefficients = [means[-1] - slopes @ means[:-1], *slopes]
+    terms = [
+        (term, float(coefficient), responses, r_squared)
+        for term, coefficient in zip(["intercept", *predictors], coefficients)
+    ]
+    return literal_frame(counts.sparkSession, terms, schema)
+
+
+def _mean(value: Column) -> Column:
+    return F.sum(value * F.col("weight")) / F.sum("weight")
 
 
 def _varies(value: Column) -> Column:
-    """The variance cannot tell: merged across tasks, that of a constant is not always exactly 0."""
+    """The variance cannot tell: in floating point, that of a constant is not always exactly 0."""
     return F.min(value) < F.max(value)
 
 
-def _contingency_cells(survey: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+def _pairwise(counts: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Each weighted row once per ``pair`` number, with values ``a`` and ``b`` if it has both."""
+    both = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
+    exploded = counts.select("weight", F.posexplode(both).alias("pair", "values"))
+    return exploded.select("pair", "values.*", "weight").dropna()
+
+
+def _for_every_pair(found: DataFrame, pairs: Sequence[Pair], noun: str) -> DataFrame:
+    """Replace the ``pair`` number by two names, adding a row of nulls for pairs without data."""
+    numbered = [(number, *pair) for number, pair in enumerate(pairs)]
+    schema = f"pair int, {noun}_a string, {noun}_b string"
+    names = literal_frame(found.sparkSession, numbered, schema)
+    return names.join(F.broadcast(found), "pair", "left").drop("pair")
+
+
+def _contingency_cells(survey: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     """The non-empty cells of every pair's table, each with its margins and its table's shape."""
-    answers = F.array(*(F.struct(F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs))
     # Equal responses are merged first, so that only distinct ones are repeated for every pair.
-    distinct = survey.groupBy(*sorted({name for pair in pairs for name in pair})).count()
+    questions = sorted({name for pair in pairs for name in pair})
+    distinct = survey.groupBy(*questions).agg(F.count("*").alias("weight"))
     cells = materialize(
-        distinct.select("count", F.posexplode(answers).alias("pair", "labels"))
-        .select("pair", "labels.*", "count")
-        .dropna()
-        .groupBy("pair", "a", "b")
-        .agg(F.sum("count").alias("count"))
+        _pairwise(distinct, pairs).groupBy("pair", "a", "b").agg(F.sum("weight").alias("weight"))
     )
     margins = Lookup.of(
-        cells.unpivot(["pair", "count"], ["a", "b"], "side", "label")
+        cells.unpivot(["pair", "weight"], ["a", "b"], "side", "label")
         .groupBy("pair", "side", "label")
-        .agg(F.sum("count").alias("total"))
+        .agg(F.sum("weight").alias("total"))
     )
     for side in ("a", "b"):
         margin = margins.narrowed(

@@ -30,5 +30,5 @@ def with_scores(survey: DataFrame) -> DataFrame:
 
 
 def recommendation_respondents(survey: DataFrame) -> DataFrame:
-    """The scored responses that answer both recommendation questions, with a known answer or not."""
+    """The scored responses that answer both recommendation questions, in whatever words."""
     return with_scores(survey.dropna(subset=list(SCORED_ANSWERS.values())))

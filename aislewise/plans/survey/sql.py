@@ -10,7 +10,7 @@ BOTH_WAVES = "(SELECT * FROM survey_responses UNION ALL SELECT * FROM survey_nex
 
 
 def score_tables(source: str = "survey_responses") -> str:
-    """Define ``scored`` as all responses and ``answered`` as those with both recommendation answers."""
+    """``scored`` holds all responses, and ``answered`` those with both recommendation answers."""
     return f"""
 scored AS (
     SELECT * REPLACE (

@@ -1,9 +1,10 @@
-"""A Spark session with the settings that suit these jobs.
+"""Start a Spark session that suits these jobs, and read the limits of any session.
 
-Nothing in the library depends on them for right results: it works in any time zone and with ANSI
-mode on or off, and it never changes the settings of a session that it is given.
+Nothing in the library needs particular settings for right results: it works in any time zone and
+with ANSI mode on or off, and it never changes the settings of a session that it is given.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,3 +27,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a table may have to be broadcast; negative if none may be."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -51,7 +51,7 @@ def replace_partitions(
     emptied = set(losing_rows)
     if emptied:
         emptied -= set(partitions_of(rows.where(F.col(column).isin(*emptied)), column))
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=column)
     for value in emptied:
         nothing = literal_frame(rows.sparkSession, [], rows.drop(column).schema)

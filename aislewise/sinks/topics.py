@@ -6,6 +6,6 @@ from pyspark.sql import DataFrame
 
 
 def send_messages(messages: DataFrame, sink: str, options: Mapping[str, str]) -> None:
-    """Append rows with a binary ``body`` to any installed sink, such as ``kafka`` or ``parquet``."""
+    """Append rows with a binary ``body`` to any Spark sink, such as ``kafka`` or ``parquet``."""
     outgoing = messages.withColumnRenamed("body", "value") if sink == "kafka" else messages
     outgoing.write.format(sink).options(**options).mode("append").save()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.functions.quoting import quoted_name
+from aislewise.sources.tables import rows_per_file
 from aislewise.workspace import scratch_folder
 
 # Inner quotes are doubled. A file with another header fails the read rather than shifting columns.
@@ -48,7 +49,9 @@ def select_by_header(
 
 def export_csv(rows: DataFrame, path: str) -> CsvSource:
     """Write a table as a new CSV feed that reads back with exactly the same text."""
-    rows.write.options(**_STANDARD, **_LOSSLESS_WRITE).csv(path)
+    # A file whose fields may hold line breaks cannot be split between tasks.
+    file_rows = rows_per_file(rows)
+    rows.write.options(**_STANDARD, **_LOSSLESS_WRITE, maxRecordsPerFile=file_rows).csv(path)
     return CsvSource(path, _LOSSLESS_READ)
 
 

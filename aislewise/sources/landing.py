@@ -76,7 +76,8 @@ def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ("file_id",
     The first header name that matches a column wins, and other names are dropped. Empty fields,
     absent columns and fields beyond the end of a short record are null. Values are not trimmed.
     """
-    positions = F.transform(F.lit(list(feed.columns)), lambda name: F.array_position("_names", name))
+    wanted = F.lit(list(feed.columns))
+    positions = F.transform(wanted, lambda name: F.array_position("_names", name))
     of_feed = files.where(F.col("feed") == feed.name).withColumn("_names", header_names())
     lines = record_lines(of_feed, [*keep, positions.cast("array<int>").alias("_positions")])
     fields = lines.withColumn("_fields", csv_lines.raw_fields(F.col("line")))

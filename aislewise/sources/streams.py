@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.sources.tables import TABLE_SCHEMAS
+from aislewise.sources.tables import TABLE_SCHEMAS, rows_per_file
 from aislewise.workspace import scratch_folder
 
 REPLAY_BATCHES = 3
@@ -57,9 +57,10 @@ class Inbox:
     path: str
     schema: StructType | str
 
-    def deliver(self, rows: DataFrame, rows_per_file: int = 0) -> None:
-        """Add rows as new files, of any size unless ``rows_per_file`` is given."""
-        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(self.path)
+    def deliver(self, rows: DataFrame, batches: int = 1) -> None:
+        """Add rows as new files, enough of them to be read in parallel in that many batches."""
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file(rows, batches))
+        writer.parquet(self.path, mode="append")
 
     def stream(self, batches: int | None = None) -> DataFrame:
         """Follow the folder. With ``batches``, spread the files now waiting over that many."""
@@ -81,12 +82,12 @@ def temporary_inbox(rows: DataFrame) -> Iterator[Inbox]:
 def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
     """Offer a whole stored table as a stream of several batches, to backfill a streaming job."""
     with temporary_inbox(rows) as inbox:
-        inbox.deliver(rows, rows_per_file=math.ceil(rows.count() / batches))
+        inbox.deliver(rows, batches)
         yield inbox.stream(batches)
 
 
 def split_by_time(rows: DataFrame, time: str, parts: int = REPLAY_BATCHES) -> list[DataFrame]:
-    """Cut a table into consecutive periods of equal length, for jobs that expect time to advance."""
+    """Cut a table into consecutive periods of equal length, for jobs that need time to advance."""
     seconds = F.unix_seconds(time)
     first, last = rows.select(F.min(seconds), F.max(seconds)).first()
     if first is None:

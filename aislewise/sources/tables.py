@@ -1,9 +1,13 @@
 """The raw tables of a data folder, each a Parquet file or dataset called ``NAME.parquet``."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.sources.feeds import INVENTORY, ORDERS, SURVEY, Feed
 
+_ROWS_WORTH_A_FILE = 10_000
+
 
 def _text_columns(feed: Feed) -> str:
     return ", ".join(f"{name} string" for name in feed.columns)
@@ -30,3 +34,10 @@ TABLE_SCHEMAS = {
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table. Its declared schema saves the job that would infer it."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def rows_per_file(rows: DataFrame, parts: int = 1) -> int:
+    """How to cut a table into files, so that each of its ``parts`` keeps all cores busy."""
+    per_part = rows.count() / parts
+    per_core = per_part / rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(min(per_part, max(per_core, _ROWS_WORTH_A_FILE)))

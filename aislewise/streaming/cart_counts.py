@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.operators.frequent_items import SUMMARY_SCHEMA, add_to_summary, frequent_items
 from aislewise.plans.cart.audit import seen_in_block, sequence_block
-from aislewise.plans.cart.events import MESSAGE_FIELDS, REASON, parse_events
+from aislewise.plans.cart.events import MESSAGE_FIELDS, REASON, parse_events, parse_reasons
 from aislewise.plans.cart.reasons import ABANDONMENT_TABLE, reason_counts
 from aislewise.plans.cart.shoppers import HABITS
 from aislewise.plans.segments.model import SegmentModel
@@ -40,7 +40,7 @@ def start_reason_counts(
             served.orderBy(F.desc("count"), REASON).show(console_rows, truncate=60)
 
     checkpoint = checkpoint or lake.checkpoint(ABANDONMENT_TABLE)
-    counts = reason_counts(parse_events(messages))
+    counts = reason_counts(parse_reasons(messages))
     return for_each_batch(counts, "complete", serve, checkpoint, every)
 
 
@@ -58,7 +58,7 @@ def start_distinct_counts(
         lake.serving.replace(DISTINCT_COUNTS_TABLE, counts)
 
     seen = (
-        parse_events(messages)
+        parse_reasons(messages)
         .groupBy("partition_id", sequence_block().alias("block"), REASON)
         .agg(seen_in_block().alias("seen"))
     )
@@ -98,12 +98,13 @@ def start_frequent_reasons(
     """
     checkpoint = lake.checkpoint(FREQUENT_REASONS_TABLE)
 
-    def serve(reasons: DataFrame, batch_id: int) -> None:
+    def serve(batch: DataFrame, batch_id: int) -> None:
         # Two summaries take turns, so a replayed batch still finds the one that it started from.
         before, after = (f"{checkpoint}/summary/{turn % 2}" for turn in (batch_id - 1, batch_id))
-        earlier = read_dataset(reasons.sparkSession, before, SUMMARY_SCHEMA)
-        summary = replace_dataset(add_to_summary(earlier, reasons, REASON, capacity), after)
+        earlier = read_dataset(batch.sparkSession, before, SUMMARY_SCHEMA)
+        summary = replace_dataset(add_to_summary(earlier, batch, REASON, capacity), after)
         frequent = frequent_items(summary, capacity, min_share)
         lake.serving.replace(FREQUENT_REASONS_TABLE, frequent.toDF(REASON, "estimated_count"))
 
-    return for_each_batch(parse_events(messages).select(REASON), "append", serve, checkpoint, every)
+    reasons = parse_reasons(messages.select("body"))
+    return for_each_batch(reasons, "append", serve, checkpoint, every)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.functions.dates import utc_date, week_start
-from aislewise.plans.cart.events import REASON, parse_events
+from aislewise.plans.cart.events import REASON, parse_reasons
 from aislewise.plans.cart.trends import windowed_counts
 from aislewise.sinks.datasets import partitions_of, read_dataset, replace_partitions
 from aislewise.sinks.lake import Lake
@@ -35,9 +35,9 @@ def start_hourly_trend(messages: DataFrame, lake: Lake, every: str | None = None
                 .groupBy("week", "window_start", "window_end", REASON)
                 .agg(F.max("count").alias("count"))
             )
-            replace_partitions(merged, lake.curated(HOURLY_TREND), "week")
+            replace_partitions(merged.hint("rebalance", "week"), lake.curated(HOURLY_TREND), "week")
 
-    hours = windowed_counts(parse_events(messages))
+    hours = windowed_counts(parse_reasons(messages))
     by_week = hours.withColumn("week", week_start(utc_date(F.col("window_start"))))
     return for_each_batch(by_week, "update", upsert, lake.checkpoint(HOURLY_TREND), every)
 
@@ -54,7 +54,7 @@ def start_closed_hours(
 
     The state holds only the open hours. Messages for an hour that has been closed are dropped.
     """
-    events = parse_events(messages).withWatermark("enqueued_time", allowed_delay)
+    events = parse_reasons(messages).withWatermark("enqueued_time", allowed_delay)
     checkpoint = lake.checkpoint(CLOSED_HOURS)
     writer = checkpointed_writer(windowed_counts(events), "append", checkpoint, every)
     return writer.start(lake.curated(CLOSED_HOURS), format="parquet")

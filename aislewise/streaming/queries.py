@@ -1,6 +1,6 @@
 """The streaming jobs, fed with the raw tables of a data folder.
 
-Each query replays its table in several micro-batches and returns what the job has stored by the end.
+Each query replays its table in several micro-batches and returns what the job has then stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -61,7 +61,8 @@ def start_reorder_alerts(
             stored = _stored_alerts(batch.sparkSession, lake).where(F.col("bucket").isin(touched))
             unchanged = stored.join(counted, "inventory_id", "left_anti")
             alerts = unchanged.unionByName(counted.where(F.col("shortfall") > 0))
-            replace_partitions(alerts, lake.curated(REORDER_ALERTS), "bucket", touched)
+            by_bucket = alerts.hint("rebalance", "bucket")
+            replace_partitions(by_bucket, lake.curated(REORDER_ALERTS), "bucket", touched)
 
     lots = latest_counts(stock_counts(raw_inventory).select(*_LOT_COLUMNS, "counted_at"))
     bucket = F.pmod(F.hash("inventory_id"), F.lit(buckets))

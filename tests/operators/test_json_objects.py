@@ -3,13 +3,18 @@ import json
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from aislewise.functions.messages import decode_body, encode_body, parse_json_object
+from aislewise.functions.messages import decode_body, encode_body
+from aislewise.operators.frames import literal_frame
+from aislewise.operators.json_objects import with_json_object
 from tests.support.tables import evaluate
 
 
-def parse(body):
-    return parse_json_object(decode_body(body), ["a", "b"])
+def parse(spark, bodies):
+    messages = literal_frame(spark, list(enumerate(bodies)), "id int, body binary")
+    parsed = with_json_object(messages, decode_body(F.col("body")), ["a", "b"], "fields")
+    return [row.fields for row in parsed.orderBy("id").collect()]
 
 
 @pytest.mark.usefixtures("either_ansi_mode")
@@ -26,9 +31,10 @@ def test_values_are_read_as_their_text(spark):
         b'{"a": "first", "a": "last", "b": 1, "b": null}': ("last", None),
         b'{"a": "caf\xe9", "B": "wrong case"}': ("caf\ufffd", None),
         b"{}": (None, None),
+        b" { } ": (None, None),
     }
 
-    assert evaluate(spark, parse, list(expected), "binary") == list(expected.values())
+    assert parse(spark, list(expected)) == list(expected.values())
 
 
 @pytest.mark.usefixtures("either_ansi_mode")
@@ -51,25 +57,27 @@ def test_anything_but_one_whole_object_is_null(spark):
         b'{"a": "x"}]',
         b'{"a": "x"},null]',
         b'{"a": "x",}',
+        b'{"a": {"b": "x"}',
+        b'{"a": "x}',
+        b'{"a": "\\q}',
         b"{'a': 'x'}",
         b"{NaN: 1}",
         b"\x1f\x8b\x08\xfe",
     ]
 
-    assert evaluate(spark, parse, bodies, "binary") == [None] * len(bodies)
+    assert parse(spark, bodies) == [None] * len(bodies)
 
 
 def test_very_long_bodies_are_read_whole(spark):
     text = 'say "NaN" \\ ' * 100_000
     body = json.dumps({"a": text, "b": float("nan")}).encode()
 
-    assert evaluate(spark, parse, [body], "binary") == [(text, "NaN")]
+    assert parse(spark, [body]) == [(text, "NaN")]
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.text(), min_size=40))
 def test_any_text_survives_encoding_and_parsing(spark, texts):
-    def there_and_back(text):
-        return parse(encode_body({"a": text, "b": text}))
+    bodies = evaluate(spark, lambda text: encode_body({"a": text, "b": text}), texts)
 
-    assert evaluate(spark, there_and_back, texts) == [(text, text) for text in texts]
+    assert parse(spark, bodies) == [(text, text) for text in texts]

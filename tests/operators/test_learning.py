@@ -1,11 +1,12 @@
 import pytest
-from pyspark.sql import Observation
+from pyspark.sql import Observation, Row
 from pyspark.sql import functions as F
 
 from aislewise.operators.classifier import Classifier
 from aislewise.operators.frames import literal_frame
 from aislewise.operators.kmeans import WeightedPoints
 from aislewise.operators.label_index import LabelIndex
+from aislewise.operators.one_hot_kmeans import one_hot_kmeans
 from tests.support.tables import assert_same_rows, rows_of
 
 
@@ -46,6 +47,15 @@ def test_an_empty_centre_stays_unless_it_is_to_be_refilled(spark):
     assert points.fit(starts, 20, refill_empty=True) == [[(0.0,), (4.0,)]]
 
 
+def test_one_hot_clusters_without_members_start_again(spark):
+    points = literal_frame(spark, [("a", 5), ("b", 3), ("c", 1)], "answer string, weight bigint")
+    useless_starts = [Row(answer="a"), Row(answer="unknown"), Row(answer="unknown")]
+
+    clustered = one_hot_kmeans(points, ["answer"], useless_starts, max_iterations=20)
+
+    assert_same_rows(clustered.drop("weight"), [("a", 0, 0.0), ("c", 1, 0.0), ("b", 2, 0.0)])
+
+
 def predictions(spark, training, labels):
     rows = literal_frame(spark, training, "kind string, outcome int")
     model = Classifier.fit(rows, {"kind": F.col("kind")}, F.col("outcome"), 2, 1.0, 64)

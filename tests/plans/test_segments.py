@@ -32,7 +32,8 @@ def mean_of(responses, measure):
 
 def survey_of(spark, habits):
     others = dict.fromkeys(PUBLISHED_ANSWERS, "3")
-    records = [{"response_id": n, **others, **dict(zip(HABITS, own))} for n, own in enumerate(habits)]
+    answers = [others | dict(zip(HABITS, own)) for own in habits]
+    records = [{"response_id": number, **given} for number, given in enumerate(answers)]
     return raw_table(spark, "survey_responses", records)
 
 

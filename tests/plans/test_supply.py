@@ -174,8 +174,8 @@ def test_a_small_order_never_overtakes_an_earlier_one(spark):
     def pending(order_id, units, day):
         return order(order_id, order_qty=units, order_date=day, status="Pending")
 
-    twice = pending("B", "3", "2024-01-02")
-    orders = orders_of(spark, pending("C", "6", "2024-01-01"), twice, twice, pending("A", "1", None))
+    oldest, twice = pending("C", "6", "2024-01-01"), pending("B", "3", "2024-01-02")
+    orders = orders_of(spark, oldest, twice, twice, pending("A", "1", None))
     lots = counts_of(spark, stock_count("one", "10"), stock_count("two", "-50"))
 
     queue = coverage.order_queue(orders, lots).select("order_id", "queued_units", "covered")

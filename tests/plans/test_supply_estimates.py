@@ -83,8 +83,8 @@ def test_delay_risk_beats_each_warehouses_delay_rate(spark, sample_tables):
 
 def test_delay_risk_never_sees_the_held_out_outcomes(spark, awkward_tables):
     orders = clean_orders(load_table(spark, awkward_tables, "supply_orders_raw"))
-    all_late_since_june = F.when(F.col("order_date") >= "2024-06-01", "Delayed")
-    altered = orders.withColumn("delivery_status", F.coalesce(all_late_since_june, "delivery_status"))
+    late_since_june = F.when(F.col("order_date") >= "2024-06-01", "Delayed")
+    altered = orders.withColumn("delivery_status", F.coalesce(late_since_june, "delivery_status"))
 
     first, second = map(delay_risk.backtest_delay_model, (orders, altered))
 
@@ -120,7 +120,7 @@ def test_a_steady_weekly_pattern_is_forecast_exactly_whatever_follows(spark):
     sales += [("Fridays", day + timedelta(4), 7) for day in mondays]
     sales += [("Closed", date(2023, 1, 1), 5), ("New", date(2024, 3, 3), 5)]
     sales += [("Mondays", date(2024, 3, 3), 999)]
-    records = [order("A", warehouse=w, order_date=str(day), order_qty=str(n)) for w, day, n in sales]
+    records = [order("A", warehouse=w, order_date=str(d), order_qty=str(n)) for w, d, n in sales]
 
     result = forecast.backtest_forecast(
         clean_orders(raw_table(spark, "supply_orders_raw", records)), horizon_days=7

@@ -48,11 +48,12 @@ def test_uplift_needs_a_baseline_and_its_interval_needs_two(spark, baseline, exp
 
 
 def test_a_constant_measure_has_no_correlation(spark):
-    rows = [(0.1, float(n), None) for n in range(1000)]
+    rows = [(0.1, float(n), None, 3) for n in range(100)]
+    counts = literal_frame(spark, rows, "a double, b double, c int, weight bigint")
 
-    found = relationships.correlations(literal_frame(spark, rows, "a double, b double, c int"), "abc")
+    found = relationships.correlations(counts, "abc")
 
-    assert rows_of(found) == [("a", "b", 1000, None), ("a", "c", 0, None), ("b", "c", 0, None)]
+    assert_same_rows(found, [("a", "b", 300, None), ("a", "c", 0, None), ("b", "c", 0, None)])
 
 
 def test_association_runs_from_independent_to_identical(spark):
@@ -73,13 +74,15 @@ def test_the_regression_agrees_with_least_squares_on_all_rows(spark, data_dir):
     coefficients = np.linalg.lstsq(design, target)[0]
     r_squared = 1 - np.var(target - design @ coefficients) / np.var(target)
 
-    expected = [(*term, len(usable), r_squared) for term in zip(["intercept", *terms], coefficients)]
+    fitted = zip(["intercept", *terms], coefficients)
+    expected = [(term, value, len(usable), r_squared) for term, value in fitted]
     assert_same_rows(queries.satisfaction_regression(spark, data_dir), expected)
 
 
 def test_degenerate_regressions_still_give_a_best_fit(spark):
-    rows = [(float(n), 2.0 * n, 0.1, 1.0 + 4 * n) for n in range(50)]
-    table = literal_frame(spark, rows, "x double, twice double, constant double, y double")
+    rows = [(float(n), 2.0 * n, 0.1, 1.0 + 4 * n, 1) for n in range(50)]
+    schema = "x double, twice double, constant double, y double, weight bigint"
+    table = literal_frame(spark, rows, schema)
 
     collinear = relationships.linear_fit(table, "y", ["x", "twice", "constant"])
     flat = relationships.linear_fit(table, "constant", ["x"])

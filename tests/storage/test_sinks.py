@@ -48,7 +48,8 @@ def test_partitions_are_replaced_emptied_or_left_untouched(spark, tmp_path):
 
 
 def test_a_serving_table_is_replaced_whole_even_with_other_columns(spark, store):
-    final = literal_frame(spark, [("é'\"😀", 1, 0.5), (None, None, None)], "t string, n int, x double")
+    values = [("é'\"😀", 1, 0.5), (None, None, None)]
+    final = literal_frame(spark, values, "text string, n int, share double")
 
     for rows in (spark.range(5), spark.range(0), final):
         store.replace("report", rows)

@@ -27,9 +27,8 @@ def test_alerts_open_change_and_close_with_newer_counts_only(spark, lake, stoppi
     job.receive(stock_count("A", "4"), stock_count("B", "9"), stock_count("C", "10"))
     assert_same_rows(alerts(), [("A", 6), ("B", 1)])
 
-    job.receive(
-        stock_count("A", "1", "2024-02"), stock_count("B", "50", "2023"), stock_count("C", "0", None)
-    )
+    older = [stock_count("B", "50", "2023"), stock_count("C", "0", None)]
+    job.receive(stock_count("A", "1", "2024-02"), *older)
     assert_same_rows(alerts(), [("A", 9), ("B", 1)])
 
     job.receive(stock_count("A", "10", "2024-03"), stock_count("B", "99", "2024-03"))

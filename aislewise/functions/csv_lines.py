@@ -40,26 +40,26 @@ def header_line_number(content: Column) -> Column:
     return F.regexp_count(F.regexp_extract(content, _BEFORE_HEADER, 0), F.lit("\n")) + 1
 
 
-def raw_fields(line: Column) -> Column:
-    """A line's fields as written, quotes included."""
+def split_fields(line: Column) -> Column:
+    """A line's fields without their quoting. Spaces stay."""
     # Each match takes the comma before its field, so that empty fields are matched too.
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    as_written = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    quote_aware = F.transform(as_written, _unquote)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field without its quoting. Spaces stay."""
-    parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
-    quoted = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    after_closing_quote = F.regexp_extract(field, parts, 2)
-    return F.when(field.startswith('"'), F.concat(quoted, after_closing_quote)).otherwise(field)
-
-
-def split_fields(line: Column) -> Column:
-    """A line's fields without their quoting."""
-    return F.transform(raw_fields(line), unquote)
+def count_fields(line: Column) -> Column:
+    """A line's number of fields, empty ones included."""
+    return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))
 
 
 def has_open_quote(line: Column) -> Column:
     """Whether the line ends inside a quoted field."""
     return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def _unquote(field: Column) -> Column:
+    parts = rf'(?s)\A"({_QUOTED_TEXT})"?(.*)'
+    quoted = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
+    after_closing_quote = F.regexp_extract(field, parts, 2)
+    return F.when(field.startswith('"'), F.concat(quoted, after_closing_quote)).otherwise(field)

@@ -1,8 +1,6 @@
 """Turn answers into scores and measures into flags."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +19,3 @@ def threshold_flag(value: Column, limit: Column | int, above: str, otherwise: st
 def shortfall_flag(value: Column, level: Column | int, below: str, otherwise: str) -> Column:
     """``below`` where the value is strictly under the level, else ``otherwise``."""
     return F.when(value < level, below).otherwise(otherwise)
-
-
-def any_null(columns: Sequence[str]) -> Column:
-    """Whether any of the named columns is null."""
-    return reduce(or_, map(F.isnull, columns))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.functions.scores import any_null
+from aislewise.functions.nulls import any_null
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
-"""Weighted k-means whose result depends on the data alone.
+"""K-means on weighted points, from a seed or from the data alone.
 
 MLlib's ``KMeans`` draws its starts per partition, so one seed gives different results under
-different partitionings, and it cannot continue from saved centres. Here the starts follow a fixed
-rule and each iteration is one aggregation, which returns nothing but the new centres.
+different partitionings, and it cannot continue from saved centres. Where that matters, the starts
+follow a fixed rule and each iteration is one aggregation, which returns only the new centres.
 
 Callers pass *distinct* points with the number of rows that each stands for. Survey answers have
 few distinct combinations, so the iterations touch a small fraction of the original rows.
@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,16 @@ class WeightedPoints:
     table: DataFrame
     features: Sequence[str]
 
+    def fit_from_seed(self, k: int, seed: int, max_iterations: int) -> Centres:
+        """Fit with MLlib. If that leaves a cluster without members, fit from spread starts."""
+        if self.table.count() > k:
+            assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
+            kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=0.0, weightCol="weight")
+            model = kmeans.fit(assembler.transform(self.table))
+            if all(model.summary.clusterSizes):
+                return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+        return self.fit([self.spread_starts(k)], max_iterations, refill_empty=True)[0]
+
     def spread_starts(self, count: int) -> Centres:
         """Up to ``count`` starts: the heaviest point, then each time the one served worst so far.
 

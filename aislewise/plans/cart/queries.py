@@ -18,7 +18,7 @@ def publish_survey_events(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = new_folder(spark, "topic")
     with as_survey_export(load_table(spark, data_dir, "survey_responses")) as export:
         publish_survey(read_survey(spark, export), "parquet", {"path": topic})
-    return spark.read.parquet(topic).withColumn("body", decode_body(F.col("body")))
+    return spark.read.parquet(topic).select("response_id", decode_body(F.col("body")).alias("body"))
 
 
 def parse_cart_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def malformed_records(files: DataFrame) -> DataFrame:
         .when(found > expected, "too_many_fields")
     )
     return (
-        lines.withColumn("found_fields", F.size(csv_lines.raw_fields(F.col("line"))))
+        lines.withColumn("found_fields", csv_lines.count_fields(F.col("line")))
         .select("file_id", "line_no", problem.alias("problem"), expected, found, "line")
         .where(F.col("problem").isNotNull())
         .withColumnRenamed("line", "line_text")

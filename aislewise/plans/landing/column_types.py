@@ -23,11 +23,11 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     """One row per file and header field: its name, how many records fill it, and their type."""
     names = files.select("file_id", F.posexplode(header_fields()).alias("index", "column_name"))
     fields = record_lines(files, ["file_id"]).select(
-        "file_id", F.posexplode(csv_lines.raw_fields(F.col("line"))).alias("index", "field")
+        "file_id", F.posexplode(csv_lines.split_fields(F.col("line"))).alias("index", "field")
     )
-    values = fields.withColumn("value", csv_lines.unquote(F.col("field"))).where("value != ''")
     columns = (
-        values.withColumn("value", F.trim("value"))
+        fields.where(F.col("field") != "")
+        .withColumn("value", F.trim("field"))
         .groupBy("file_id", "index")
         .agg(F.count("*").alias("filled"), F.bit_and(_fitting_types(F.col("value"))).alias("fits"))
     )

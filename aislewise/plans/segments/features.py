@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.nulls import any_null
 from aislewise.operators.kmeans import WeightedPoints
 from aislewise.operators.label_index import LabelIndex
 from aislewise.workspace import materialize
@@ -32,7 +33,7 @@ PUBLISHED_ANSWERS = (
 
 def complete_responses(survey: DataFrame) -> DataFrame:
     """The responses in which none of the published answers is null."""
-    return survey.dropna(subset=list(PUBLISHED_ANSWERS))
+    return survey.where(~any_null(PUBLISHED_ANSWERS))
 
 
 def habit_combinations(responses: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
-"""Describe segments. Every function takes responses with their indexes and ``segment``."""
+"""Describe segments. Every function takes responses with their ``segment``."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.functions.arithmetic import commonest
+from aislewise.functions.arithmetic import commonest, sum_where
 from aislewise.functions.parsing import parse_number
 from aislewise.operators.frames import grand_total
-from aislewise.plans.segments.features import CENTRE_COLUMNS, INDEXES
+from aislewise.operators.kmeans import Centres
+from aislewise.plans.segments.features import CENTRE_COLUMNS
 from aislewise.plans.survey.recommendations import effect_measures
 from aislewise.plans.survey.scoring import with_scores
 from aislewise.workspace import materialize
 
+_SATISFACTION = "shopping_satisfaction"
 _TOP_ANSWERS = {
     "purchase_frequency": "top_purchase",
     "browsing_frequency": "top_browsing",
@@ -20,23 +22,30 @@ _TOP_ANSWERS = {
 }
 
 
-def profiles(members: DataFrame) -> DataFrame:
-    """Each segment's centre, size, commonest answers and mean satisfaction."""
-    centre = (F.avg(index).alias(name) for index, name in zip(INDEXES, CENTRE_COLUMNS))
-    satisfaction = F.avg(parse_number(F.col("shopping_satisfaction"))).alias("avg_satisfaction")
-    one_per_segment = materialize(
-        members.groupBy("segment").agg(*centre, F.count("*").alias("size"), satisfaction)
-    )
-    top_answers = (
-        members.unpivot("segment", list(_TOP_ANSWERS), "question", "label")
-        .groupBy("segment", "question", "label")
+def profiles(members: DataFrame, centres: Centres) -> DataFrame:
+    """Each segment's centre, size, commonest answers and mean satisfaction, from one pass."""
+    answers = members.unpivot("segment", [*_TOP_ANSWERS, _SATISFACTION], "question", "label")
+    count, is_satisfaction = F.col("count"), F.col("question") == _SATISFACTION
+    rating = F.when(is_satisfaction, parse_number(F.col("label")))
+    mean_rating = F.try_divide(F.sum(rating * count), sum_where(rating.isNotNull(), count))
+    segments = materialize(
+        answers.groupBy("segment", "question", "label")
         .count()
         .groupBy("segment")
-        .agg(*(_top_answer(question).alias(name) for question, name in _TOP_ANSWERS.items()))
+        .agg(
+            sum_where(is_satisfaction, count).alias("size"),
+            *(_top_answer(question).alias(name) for question, name in _TOP_ANSWERS.items()),
+            mean_rating.alias("avg_satisfaction"),
+        )
     )
-    share = (F.col("size") / grand_total(one_per_segment, "size")).alias("share")
-    return top_answers.join(F.broadcast(one_per_segment), "segment").select(
-        "segment", *CENTRE_COLUMNS, "size", share, *_TOP_ANSWERS.values(), "avg_satisfaction"
+    centre = F.get(F.lit([list(each) for each in centres]).cast("array<array<double>>"), "segment")
+    return segments.select(
+        "segment",
+        *(centre[axis].alias(name) for axis, name in enumerate(CENTRE_COLUMNS)),
+        "size",
+        (F.col("size") / grand_total(segments, "size")).alias("share"),
+        *_TOP_ANSWERS.values(),
+        "avg_satisfaction",
     )
 
 

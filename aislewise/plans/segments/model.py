@@ -1,4 +1,4 @@
-"""Segments that come out the same on any cluster, and that can be saved to score later data."""
+"""Fit customer segments, save them, and assign later data to them."""
 
 import math
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewise.functions.scores import any_null
+from aislewise.functions.nulls import any_null
 from aislewise.operators.frames import literal_frame
 from aislewise.operators.joins import Lookup, fits_broadcast
 from aislewise.operators.kmeans import Centres, nearest, squared_distance
@@ -37,11 +37,22 @@ class SegmentModel:
 
     @classmethod
     def fit(cls, survey: DataFrame, k: int = SEGMENT_COUNT) -> "SegmentModel":
-        """Fit on a survey's complete responses. Segments are numbered by ascending centre."""
+        """Fit on a survey's complete responses, with the same result on any cluster.
+
+        Nothing is random, and segments are numbered by ascending centre.
+        """
         labels, points = training_points(survey)
         [centres] = points.fit([points.spread_starts(k)], MAX_ITERATIONS)
         return cls(labels, sorted(centres))
 
+    @classmethod
+    def fit_from_seed(
+        cls, survey: DataFrame, k: int = SEGMENT_COUNT, seed: int = 1
+    ) -> "SegmentModel":
+        """Fit on a survey's complete responses with MLlib's k-means and its random starts."""
+        labels, points = training_points(survey)
+        return cls(labels, points.fit_from_seed(k, seed, MAX_ITERATIONS))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
         """Read a model that ``save`` wrote."""

@@ -1,43 +1,26 @@
-"""Cluster the survey with MLlib's k-means and publish the labelled responses."""
+"""Publish the survey's responses with their customer segments."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.plans.segments.features import (
-    HABIT_INDEXES,
-    INDEXES,
-    MAX_ITERATIONS,
-    PUBLISHED_ANSWERS,
-    SEGMENT_COUNT,
-    complete_responses,
-    training_points,
-)
+from aislewise.plans.segments.features import INDEXES, PUBLISHED_ANSWERS, complete_responses
+from aislewise.plans.segments.model import SegmentModel
 from aislewise.sinks.datasets import replace_dataset
 from aislewise.sinks.lake import Lake
 
 SEGMENTS_DATASET = "customer_segments"
 SEGMENTS_TABLE = "CustomerSegments"
 
-_SEEDS_TO_TRY = 10
 
-
-def cluster_responses(survey: DataFrame, k: int = SEGMENT_COUNT, seed: int = 1) -> DataFrame:
-    """Each complete response with its indexes, their vector ``features`` and a ``prediction``.
-
-    MLlib's starts depend on the partitioning as well as on the seed. For segments that keep their
-    numbers from run to run, see ``model.SegmentModel``.
-    """
-    labels, points = training_points(survey)
-    assembler = VectorAssembler(inputCols=list(INDEXES), outputCol="features")
+def clustered_responses(survey: DataFrame, model: SegmentModel) -> DataFrame:
+    """Each complete response with its indexes, and MLlib's ``features`` and ``prediction``."""
     responses = complete_responses(survey).select("response_id", *PUBLISHED_ANSWERS)
-    vectors = assembler.transform(labels.encode(responses, HABIT_INDEXES))
-    k = min(k, points.table.count())
-    if k < 2:
-        return vectors.withColumn("prediction", F.lit(0))
-    return _fit(assembler.transform(points.table), k, seed).transform(vectors)
+    assembler = VectorAssembler(inputCols=list(INDEXES), outputCol="features")
+    return assembler.transform(model.score(responses)).select(
+        *responses.columns, *INDEXES, "features", F.col("segment").alias("prediction")
+    )
 
 
 def flat_segments(clustered: DataFrame) -> DataFrame:
@@ -49,20 +32,8 @@ def flat_segments(clustered: DataFrame) -> DataFrame:
     )
 
 
-def publish_segments(survey: DataFrame, lake: Lake) -> DataFrame:
-    """Replace the curated segments and their serving table, and return the flat rows."""
-    stored = replace_dataset(cluster_responses(survey), lake.curated(SEGMENTS_DATASET))
-    flat = flat_segments(stored)
-    lake.serving.replace(SEGMENTS_TABLE, flat)
-    return flat
-
-
-def _fit(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    """An unlucky start can leave a cluster without members; the next seed is then tried."""
-    for attempt in range(_SEEDS_TO_TRY):
-        model = KMeans(
-            k=k, seed=seed + attempt, maxIter=MAX_ITERATIONS, tol=0.0, weightCol="weight"
-        ).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+def publish_segments(survey: DataFrame, lake: Lake) -> None:
+    """Cluster the survey, and replace the curated segments and their serving table."""
+    clustered = clustered_responses(survey, SegmentModel.fit_from_seed(survey))
+    stored = replace_dataset(clustered, lake.curated(SEGMENTS_DATASET))
+    lake.serving.replace(SEGMENTS_TABLE, flat_segments(stored))

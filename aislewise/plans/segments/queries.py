@@ -19,8 +19,10 @@ from aislewise.sources.tables import load_table
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the survey's CSV export into three segments, and publish the labelled responses."""
+    lake = Lake.fresh(spark)
     with as_survey_export(_survey(spark, data_dir)) as export:
-        return publishing.publish_segments(read_survey(spark, export), Lake.fresh(spark))
+        publishing.publish_segments(read_survey(spark, export), lake)
+    return lake.serving.read(publishing.SEGMENTS_TABLE, split_by="response_id")
 
 
 def survey_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +34,9 @@ def survey_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer segment's centre, size and commonest answers, so that a person can name it."""
-    clustered = publishing.cluster_responses(_survey(spark, data_dir))
-    return insights.profiles(publishing.flat_segments(clustered))
+    survey = _survey(spark, data_dir)
+    model = SegmentModel.fit_from_seed(survey)
+    return insights.profiles(model.score(complete_responses(survey)), model.centres)
 
 
 def reproducible_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,14 +75,17 @@ class OrderTable:
             .join_to(self._stored(), ["order_id"], "left_semi")
             .groupBy("order_id")
             .agg(
-                F.max(version).alias("held_version"),
+                F.min(version).alias("oldest"),
+                F.max(version).alias("newest"),
                 F.bool_or(F.col("change_kind") != "inserted").alias("in_extract"),
                 F.collect_set(_MONTH).alias("old_months"),
             )
         )
+        # The two differ only if a merge was interrupted between months; repeating it completes it.
+        supersedes = (version > F.col("oldest")) & (version >= F.col("newest"))
         return (
             latest.join(held, "order_id", "left")
-            .where(F.col("held_version").isNull() | (version > F.col("held_version")))
+            .where(F.col("newest").isNull() | supersedes)
             .select(
                 *latest.columns,
                 F.when(F.col("in_extract"), "updated").otherwise("inserted").alias("change_kind"),

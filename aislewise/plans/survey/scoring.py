@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.nulls import any_null
 from aislewise.functions.parsing import parse_number
 from aislewise.functions.scores import ordinal_score
 
@@ -31,4 +32,4 @@ def with_scores(survey: DataFrame) -> DataFrame:
 
 def recommendation_respondents(survey: DataFrame) -> DataFrame:
     """The scored responses that answer both recommendation questions, in whatever words."""
-    return with_scores(survey.dropna(subset=list(SCORED_ANSWERS.values())))
+    return with_scores(survey.where(~any_null(SCORED_ANSWERS.values())))

@@ -4,6 +4,7 @@ Nothing in the library needs particular settings for right results: it works in
 with ANSI mode on or off, and it never changes the settings of a session that it is given.
 """
 
+import os
 import re
 from collections.abc import Mapping
 
@@ -26,9 +27,16 @@ def build_session(
     builder = SparkSession.builder.appName("aislewise")
     if master:
         builder = builder.master(master)
+    if master and is_single_machine(master):
+        builder = builder.config("spark.sql.shuffle.partitions", os.cpu_count())
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_single_machine(master: str) -> bool:
+    """Whether a master URL runs all tasks in the session's own process."""
+    return master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 # How to rename a table, by the scheme of the JDBC URL, where ALTER TABLE does not do it.
@@ -83,17 +84,16 @@ class JdbcStore:
 
     def _exists(self, table: str) -> bool:
         try:
-            self._aggregate(table, "COUNT(*)", where="1 = 0")
-        except Py4JJavaError:
+            self.read(table)
+        except (Py4JJavaError, PySparkException):
             return False
         return True
 
-    def _aggregate(self, table: str, expression: str, where: str = "1 = 1") -> int:
-        with self._transaction() as statement:
-            query = f"SELECT {expression} FROM {self._qualified(table)} WHERE {where}"
-            result = statement.executeQuery(query)
-            result.next()
-            return result.getLong(1)
+    def _aggregate(self, table: str, expression: str) -> int:
+        """Let the database work out a whole number, which is 0 over no rows."""
+        query = f"(SELECT {expression} AS figure FROM {self._qualified(table)}) figures"
+        result = self.spark.read.jdbc(self.url, query, properties=dict(self.properties))
+        return int(result.first()[0] or 0)
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:

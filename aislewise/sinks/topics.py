@@ -3,9 +3,13 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def send_messages(messages: DataFrame, sink: str, options: Mapping[str, str]) -> None:
     """Append rows with a binary ``body`` to any Spark sink, such as ``kafka`` or ``parquet``."""
-    outgoing = messages.withColumnRenamed("body", "value") if sink == "kafka" else messages
+    if sink == "kafka":
+        outgoing = messages.select(F.col("body").alias("value"))
+    else:
+        outgoing = messages.withColumn("enqueued_time", F.current_timestamp())
     outgoing.write.format(sink).options(**options).mode("append").save()

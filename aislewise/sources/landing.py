@@ -80,12 +80,8 @@ def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ("file_id",
     positions = F.transform(wanted, lambda name: F.array_position("_names", name))
     of_feed = files.where(F.col("feed") == feed.name).withColumn("_names", header_names())
     lines = record_lines(of_feed, [*keep, positions.cast("array<int>").alias("_positions")])
-    fields = lines.withColumn("_fields", csv_lines.raw_fields(F.col("line")))
-    as_written = {
-        name: F.get("_fields", F.col("_positions")[at] - 1) for at, name in enumerate(feed.columns)
-    }
-    return (
-        fields.withColumns(as_written)
-        .withColumns({name: csv_lines.unquote(F.col(name)) for name in feed.columns})
-        .select(*keep, *(F.nullif(F.col(name), F.lit("")).alias(name) for name in feed.columns))
+    values = (
+        F.nullif(F.get("_fields", F.col("_positions")[at] - 1), F.lit("")).alias(name)
+        for at, name in enumerate(feed.columns)
     )
+    return lines.withColumn("_fields", csv_lines.split_fields(F.col("line"))).select(*keep, *values)

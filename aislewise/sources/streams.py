@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aislewise.sources.tables import TABLE_SCHEMAS, rows_per_file
+from aislewise.sources.tables import TABLE_SCHEMAS, load_table, rows_per_file, table_path
 from aislewise.workspace import scratch_folder
 
 REPLAY_BATCHES = 3
@@ -79,8 +79,17 @@ def temporary_inbox(rows: DataFrame) -> Iterator[Inbox]:
 
 
 @contextmanager
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
-    """Offer a whole stored table as a stream of several batches, to backfill a streaming job."""
+def replay(
+    spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES
+) -> Iterator[DataFrame]:
+    """Offer a whole raw table as a stream of several batches, to backfill a streaming job.
+
+    A batch consists of whole files, so only a table with too few of them has to be copied first.
+    """
+    rows = load_table(spark, data_dir, table)
+    if len(rows.inputFiles()) > batches:
+        yield Inbox(spark, table_path(data_dir, table), rows.schema).stream(batches)
+        return
     with temporary_inbox(rows) as inbox:
         inbox.deliver(rows, batches)
         yield inbox.stream(batches)

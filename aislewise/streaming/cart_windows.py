@@ -14,6 +14,7 @@ from aislewise.streaming.runner import cached, checkpointed_writer, for_each_bat
 HOURLY_TREND = "abandonment_hourly"
 CLOSED_HOURS = "abandonment_closed_hours"
 
+_TREND_KEY = ("week", "window_start", "window_end", REASON)
 _HOUR_SCHEMA = f"window_start timestamp, window_end timestamp, {REASON} string, count bigint"
 
 
@@ -32,10 +33,11 @@ def start_hourly_trend(messages: DataFrame, lake: Lake, every: str | None = None
                 _stored_trend(batch.sparkSession, lake)
                 .where(in_changed_week)
                 .unionByName(changed)
-                .groupBy("week", "window_start", "window_end", REASON)
+                .repartitionByRange(*_TREND_KEY)
+                .groupBy(*_TREND_KEY)
                 .agg(F.max("count").alias("count"))
             )
-            replace_partitions(merged.hint("rebalance", "week"), lake.curated(HOURLY_TREND), "week")
+            replace_partitions(merged, lake.curated(HOURLY_TREND), "week")
 
     hours = windowed_counts(parse_reasons(messages))
     by_week = hours.withColumn("week", week_start(utc_date(F.col("window_start"))))

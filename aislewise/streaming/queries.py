@@ -26,14 +26,14 @@ from aislewise.workspace import materialize
 def cart_abandonment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of abandonment reasons, as last served."""
     lake = Lake.fresh(spark)
-    with replay(_messages(spark, data_dir)) as messages:
+    with replay(spark, data_dir, "cart_events") as messages:
         cart_counts.start_reason_counts(messages, lake).awaitTermination()
     return lake.serving.read(ABANDONMENT_TABLE)
 
 
 def cart_abandonment_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the served counts when the job stops a week early, and once it resumes."""
-    lake, messages = Lake.fresh(spark), _messages(spark, data_dir)
+    lake, messages = Lake.fresh(spark), load_table(spark, data_dir, "cart_events")
     outage_start = messages.select(F.max("enqueued_time") - F.expr("INTERVAL 168 HOURS")).scalar()
     before_outage = F.col("enqueued_time") < outage_start
     snapshots = []
@@ -53,7 +53,7 @@ def cart_abandonment_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reason counts with each message counted once, however often it was delivered."""
     lake = Lake.fresh(spark)
-    with replay(_messages(spark, data_dir)) as messages:
+    with replay(spark, data_dir, "cart_events") as messages:
         cart_counts.start_distinct_counts(messages, lake).awaitTermination()
     return lake.serving.read(cart_counts.DISTINCT_COUNTS_TABLE)
 
@@ -62,7 +62,7 @@ def cart_segment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reason counts per customer segment, scored with the model saved from the survey."""
     lake = Lake.fresh(spark)
     model = saved_model(spark, data_dir, lake)
-    with replay(_messages(spark, data_dir)) as messages:
+    with replay(spark, data_dir, "cart_events") as messages:
         cart_counts.start_segment_counts(messages, model, lake).awaitTermination()
     return lake.serving.read(cart_counts.SEGMENT_COUNTS_TABLE)
 
@@ -70,7 +70,7 @@ def cart_segment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_reasons_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons with at least 0.2% of the messages, found with bounded state."""
     lake = Lake.fresh(spark)
-    with replay(_messages(spark, data_dir)) as messages:
+    with replay(spark, data_dir, "cart_events") as messages:
         cart_counts.start_frequent_reasons(messages, lake).awaitTermination()
     return lake.serving.read(cart_counts.FREQUENT_REASONS_TABLE)
 
@@ -78,7 +78,7 @@ def frequent_reasons_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def abandonment_hourly_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly reason counts that include every late message."""
     lake = Lake.fresh(spark)
-    with replay(_messages(spark, data_dir)) as messages:
+    with replay(spark, data_dir, "cart_events") as messages:
         cart_windows.start_hourly_trend(messages, lake).awaitTermination()
     return cart_windows.read_hourly_trend(spark, lake)
 
@@ -88,7 +88,7 @@ def abandonment_closed_windows_stream(spark: SparkSession, data_dir: str) -> Dat
 
     The messages are replayed period by period. In the order of their files, most would seem late.
     """
-    lake, messages = Lake.fresh(spark), _messages(spark, data_dir)
+    lake, messages = Lake.fresh(spark), load_table(spark, data_dir, "cart_events")
     with temporary_inbox(messages) as inbox:
         for period in split_by_time(messages, "enqueued_time"):
             inbox.deliver(period)
@@ -99,7 +99,7 @@ def abandonment_closed_windows_stream(spark: SparkSession, data_dir: str) -> Dat
 def cart_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that were set aside because they give no abandonment reason."""
     lake = Lake.fresh(spark)
-    with replay(_messages(spark, data_dir)) as messages:
+    with replay(spark, data_dir, "cart_events") as messages:
         dead_letters.start_message_triage(messages, lake).awaitTermination()
     body_bytes = F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes")
     return dead_letters.read_dead_letters(spark, lake).select(
@@ -110,7 +110,7 @@ def cart_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_effectiveness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation report after the next wave has streamed in on top of the survey."""
     lake, history = Lake.fresh(spark), load_table(spark, data_dir, "survey_responses")
-    with replay(load_table(spark, data_dir, "survey_next_wave")) as responses:
+    with replay(spark, data_dir, "survey_next_wave") as responses:
         recommendations.start_effectiveness_report(history, responses, lake).awaitTermination()
     return lake.serving.read(recommendations.LIVE_EFFECTIVENESS_TABLE)
 
@@ -118,7 +118,7 @@ def recommendation_effectiveness_stream(spark: SparkSession, data_dir: str) -> D
 def order_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of orders per warehouse and status after all updates."""
     lake = Lake.fresh(spark)
-    with replay(load_table(spark, data_dir, "supply_order_updates")) as updates:
+    with replay(spark, data_dir, "supply_order_updates") as updates:
         supply_boards.start_status_board(updates, lake).awaitTermination()
     return lake.serving.read(supply_boards.STATUS_BOARD_TABLE)
 
@@ -126,7 +126,7 @@ def order_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def reorder_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reorder alerts that are open after all stock counts."""
     lake = Lake.fresh(spark)
-    with replay(load_table(spark, data_dir, "inventory_raw")) as counts:
+    with replay(spark, data_dir, "inventory_raw") as counts:
         supply_boards.start_reorder_alerts(counts, lake).awaitTermination()
     return supply_boards.read_reorder_alerts(spark, lake)
 
@@ -134,10 +134,6 @@ def reorder_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def curate_order_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated orders after all order files have landed, corrections included."""
     lake = Lake.fresh(spark)
-    with replay(load_table(spark, data_dir, "landing_files")) as deliveries:
+    with replay(spark, data_dir, "landing_files") as deliveries:
         order_files.start_order_file_curation(deliveries, lake).awaitTermination()
     return order_files.read_delivered_orders(spark, lake)
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "cart_events")

@@ -61,7 +61,7 @@ def start_reorder_alerts(
             stored = _stored_alerts(batch.sparkSession, lake).where(F.col("bucket").isin(touched))
             unchanged = stored.join(counted, "inventory_id", "left_anti")
             alerts = unchanged.unionByName(counted.where(F.col("shortfall") > 0))
-            by_bucket = alerts.hint("rebalance", "bucket")
+            by_bucket = alerts.repartitionByRange("bucket", "inventory_id")
             replace_partitions(by_bucket, lake.curated(REORDER_ALERTS), "bucket", touched)
 
     lots = latest_counts(stock_counts(raw_inventory).select(*_LOT_COLUMNS, "counted_at"))

@@ -60,20 +60,21 @@ def test_customer_segments_are_a_settled_clustering_of_the_indexes(spark, data_d
 
 
 def test_published_segments_keep_their_vectors_in_the_lake_only(spark, lake):
-    flat = publishing.publish_segments(survey_of(spark, ["aaa", "aaa", "bab", "cbc"]), lake)
+    publishing.publish_segments(survey_of(spark, ["aaa", "aaa", "bab", "cbc"]), lake)
 
     curated = spark.read.parquet(lake.curated(publishing.SEGMENTS_DATASET)).orderBy("response_id")
     vectors = [list(row.features.toArray()) for row in curated.collect()]
     assert vectors == [[0, 0, 0], [0, 0, 0], [1, 0, 1], [2, 1, 2]]
     assert curated.select("prediction").distinct().count() == 3
-    assert_same_rows(lake.serving.read(publishing.SEGMENTS_TABLE), flat)
+    served = lake.serving.read(publishing.SEGMENTS_TABLE)
+    assert_same_rows(served.drop("feature"), curated.drop("features"))
 
 
 @pytest.mark.parametrize("habits", [[], ["aaa", "aaa"], ["aaa", "aaa", "aab"]])
 def test_too_few_kinds_of_shopper_give_one_segment_each(spark, habits):
     survey, kinds = survey_of(spark, habits), len(set(habits))
 
-    clustered = publishing.flat_segments(publishing.cluster_responses(survey))
+    clustered = SegmentModel.fit_from_seed(survey).score(survey)
     for members in (clustered, alternatives.categorical_segments(survey)):
         assert {segment for (segment,) in rows_of(members.select("segment"))} == set(range(kinds))
     assert len(SegmentModel.fit(survey).centres) == kinds

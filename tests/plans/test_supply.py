@@ -113,6 +113,17 @@ class TestOrderTable:
 
         assert set(tmp_path.rglob("*")) == files
 
+    def test_repeating_an_interrupted_merge_completes_it(self, spark, table, tmp_path):
+        may = {file: file.read_bytes() for file in Path(tmp_path, "order_month=2024-05").iterdir()}
+        updates = updates_of(spark, update(1, 1, "A"))
+        table.merge(updates)
+        for file, content in may.items():
+            file.write_bytes(content)
+
+        table.merge(updates)
+
+        assert_same_rows(self.state(table), [("A", 1, "updated"), ("B", None, "kept")])
+
     def test_an_order_that_the_extract_lacked_stays_inserted(self, spark, table):
         table.merge(updates_of(spark, update(1, 1, "C")))
         table.merge(updates_of(spark, update(2, 2, "C")))

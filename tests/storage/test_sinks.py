@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -78,6 +79,19 @@ def test_the_old_rows_stay_readable_while_the_new_ones_are_loaded(spark, store):
     assert_same_rows(store.read("report"), spark.range(20, 23))
 
 
+def test_a_reader_sees_the_old_rows_or_the_new_ones_throughout_a_refresh(spark, store):
+    store.replace("report", spark.range(10))
+    seen = set()
+
+    with ThreadPoolExecutor(1) as pool:
+        refresh = pool.submit(store.replace, "report", spark.range(200_000))
+        while not refresh.done():
+            seen.add(store.read("report").count())
+        refresh.result()
+
+    assert seen | {store.read("report").count()} == {10, 200_000}
+
+
 @pytest.mark.parametrize("bad_loads", [1, 3])
 def test_a_load_that_doubled_rows_is_never_served(spark, database, monkeypatch, bad_loads):
     database.replace("report", spark.range(1))

@@ -11,8 +11,10 @@ from aislewise.sources.feeds import SURVEY
 from aislewise.sources.landing import latest_deliveries, read_landing_folder
 from aislewise.sources.streams import as_messages, replay, split_by_time
 from aislewise.sources.survey import EXPORT_HEADERS, read_survey
+from aislewise.sources.tables import table_path
 from aislewise.streaming.runner import for_each_batch
-from tests.support.tables import assert_same_rows, rows_of, utc
+from tests.support.records import message
+from tests.support.tables import assert_same_rows, raw_table, rows_of, utc
 
 
 def csv_source(folder, **files):
@@ -94,14 +96,16 @@ def test_broker_columns_are_recognised(spark):
         as_messages(received.drop("value"))
 
 
-@pytest.mark.parametrize("partitions", [1, 4, 16])
-def test_a_replay_brings_every_row_once_in_several_batches(spark, lake, partitions):
-    table, batches = spark.range(0, 100, numPartitions=partitions), []
+@pytest.mark.parametrize("files", [1, 3, 4, 16])
+def test_a_replay_brings_every_row_once_in_several_batches(spark, lake, tmp_path, files):
+    table = raw_table(spark, "cart_events", [message(number, "price") for number in range(100)])
+    table.repartition(files).write.parquet(table_path(str(tmp_path), "cart_events"))
+    batches = []
 
     def keep(batch, _batch_id):
         batches.append(rows_of(batch))
 
-    with replay(table) as stream:
+    with replay(spark, str(tmp_path), "cart_events") as stream:
         for_each_batch(stream, "append", keep, lake.checkpoint("replay"), None).awaitTermination()
 
     assert len(batches) > 1

@@ -1,10 +1,12 @@
 """Every query whose result SQL can state returns what that SQL does."""
 
+import re
 from importlib import import_module
 
 import pytest
 
 from aislewise.catalog import all_queries
+from tests.support.plans import physical_plan
 from tests.support.tables import assert_same_rows, run_sql
 
 
@@ -21,4 +23,5 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
 
     assert expected.num_rows > 0
     assert result.columns == expected.column_names
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
     assert_same_rows(result, expected)

@@ -8,11 +8,12 @@ memory, and ties follow code points like every other sort in Spark SQL.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.operators.joins import Lookup
 from aislewise.operators.ranking import with_rank
+from aislewise.workspace import materialize
 
 LABEL_INDEX_SCHEMA = "question string, label string, responses bigint, label_index double"
 
@@ -26,15 +27,20 @@ class LabelIndex:
     @classmethod
     def fit(cls, rows: DataFrame, questions: Sequence[str], weight: str) -> "LabelIndex":
         """Rank the labels of all the columns in one pass. Each row counts ``weight`` times."""
-        counts = (
+        counts = Lookup.of(
             rows.unpivot(weight, list(questions), "question", "label")
             .dropna(subset="label")
             .groupBy("question", "label")
             .agg(F.sum(weight).alias("responses"))
         )
-        ranked = with_rank(counts, ["question"], [F.desc("responses"), "label"], "rank")
-        index = (F.col("rank") - 1).cast("double")
-        return cls(Lookup.of(ranked.select(*counts.columns, index.alias("label_index"))))
+        order = [F.desc("responses"), "label"]
+        if counts.is_small:
+            rank = F.row_number().over(Window.partitionBy("question").orderBy(*order))
+            ranked = counts.table.withColumn("rank", rank)
+        else:
+            ranked = with_rank(counts.table, ["question"], order, "rank")
+        entries = ranked.withColumn("label_index", F.col("rank") - 1.0).drop("rank")
+        return cls(Lookup(materialize(entries), counts.is_small))
 
     @property
     def table(self) -> DataFrame:

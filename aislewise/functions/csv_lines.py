@@ -50,7 +50,8 @@ def split_fields(line: Column) -> Column:
 
 def count_fields(line: Column) -> Column:
     """A line's number of fields, empty ones included."""
-    return F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))
+    quote_aware = F.regexp_count(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"))
+    return F.when(line.contains('"'), quote_aware).otherwise(F.size(F.split(line, ",")))
 
 
 def has_open_quote(line: Column) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from aislewise.functions.arithmetic import sum_or_zero
 from aislewise.session import broadcast_limit, shuffle_partitions
@@ -72,15 +72,8 @@ class HotKeys:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = broadcast_limit(table.sparkSession)
-    if limit < 0:
-        return False
-    row_bytes = F.lit(8 * (len(table.columns) + 1))
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            row_bytes += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return table.select(sum_or_zero(row_bytes)).first()[0] <= limit
+    row_bytes = _size_of(F.struct(*table.columns), table.schema)
+    return limit >= 0 and table.select(sum_or_zero(row_bytes)).first()[0] <= limit
 
 
 def salted_join(
@@ -146,3 +139,16 @@ def as_of_join(
         .where(~is_entry)
         .select(*rows.columns, "_known.*")
     )
+
+
+def _size_of(value: Column, kind: DataType) -> Column:
+    """Roughly the bytes that a value takes in memory: a word, and whatever that points to."""
+    size = F.lit(8).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(size + F.octet_length(value), size)
+    if isinstance(kind, StructType):
+        return sum((_size_of(value[field.name], field.dataType) for field in kind), size)
+    if isinstance(kind, ArrayType):
+        whole = F.aggregate(value, size, lambda seen, item: seen + _size_of(item, kind.elementType))
+        return F.coalesce(whole, size)
+    return size

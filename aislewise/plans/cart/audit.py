@@ -1,31 +1,22 @@
 """Check that every message was sent once and delivered once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.ordered import with_previous
 
-# Sequence numbers are tracked 64 to a bigint, one bit each. Setting a bit twice changes nothing,
-# so redeliveries vanish in the partial aggregation, before anything is shuffled or stored.
-_BLOCK_BITS = 6
-
-
-def sequence_block() -> Column:
-    """The block of 64 consecutive sequence numbers that a message belongs to."""
-    return F.shiftright("sequence_number", _BLOCK_BITS)
-
-
-def seen_in_block() -> Column:
-    """Aggregate a block's messages into a bit mask of their sequence numbers."""
-    bit = F.pmod("sequence_number", F.lit(1 << _BLOCK_BITS)).cast("int")
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-
 
 def delivery_audit(messages: DataFrame) -> DataFrame:
-    """Per broker partition: how many messages came again, and the gaps in its sequence numbers."""
-    blocks = messages.groupBy("partition_id", sequence_block().alias("block")).agg(
+    """Per broker partition: how many messages came again, and the gaps in its sequence numbers.
+
+    Each block of 64 sequence numbers becomes one bigint with a bit per number. Setting a bit twice
+    changes nothing, so only blocks are shuffled, however often a message is redelivered.
+    """
+    block = F.shiftright("sequence_number", 6).alias("block")
+    bit = F.expr("shiftleft(1L, int(sequence_number & 63))")
+    blocks = messages.groupBy("partition_id", block).agg(
         F.count("*").alias("deliveries"),
-        seen_in_block().alias("seen"),
+        F.bit_or(bit).alias("seen"),
         F.min("sequence_number").alias("first"),
         F.max("sequence_number").alias("last"),
     )

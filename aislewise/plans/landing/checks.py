@@ -45,16 +45,17 @@ def check_headers(files: DataFrame) -> DataFrame:
 def malformed_records(files: DataFrame) -> DataFrame:
     """The records that a lenient read would pad or cut, with their file, line and problem."""
     expected, found = F.col("expected_fields"), F.col("found_fields")
-    lines = record_lines(files, ["file_id", F.size(header_fields()).alias("expected_fields")])
+    lines = record_lines(files, [F.size(header_fields()).alias("expected_fields")])
+    is_cut_off = csv_lines.has_open_quote(F.col("line"))
     problem = (
-        F.when(csv_lines.has_open_quote(F.col("line")), "open_quote")
+        F.when(is_cut_off, "open_quote")
         .when(found < expected, "too_few_fields")
-        .when(found > expected, "too_many_fields")
+        .otherwise("too_many_fields")
     )
     return (
         lines.withColumn("found_fields", csv_lines.count_fields(F.col("line")))
+        .where(is_cut_off | (found != expected))
         .select("file_id", "line_no", problem.alias("problem"), expected, found, "line")
-        .where(F.col("problem").isNotNull())
         .withColumnRenamed("line", "line_text")
     )
 

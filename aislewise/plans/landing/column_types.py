@@ -22,7 +22,7 @@ _TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 def infer_column_types(files: DataFrame) -> DataFrame:
     """One row per file and header field: its name, how many records fill it, and their type."""
     names = files.select("file_id", F.posexplode(header_fields()).alias("index", "column_name"))
-    fields = record_lines(files, ["file_id"]).select(
+    fields = record_lines(files).select(
         "file_id", F.posexplode(csv_lines.split_fields(F.col("line"))).alias("index", "field")
     )
     columns = (

@@ -24,7 +24,7 @@ def ingest_files(files: DataFrame, lake: Lake) -> DataFrame:
     current = keep_deliveries(files, loaded)
     tallies = []
     for feed in FEEDS:
-        records = feed_records(current, feed, keep=["file_id", "file_name"])
+        records = feed_records(current, feed, keep=["file_name"])
         tallies.append(_tally(replace_dataset(records, lake.processed(feed.name)), feed))
     stored = reduce(DataFrame.unionByName, tallies)
     return loaded.join(stored, "file_id", "left").fillna(0, ["records", "null_fields"])

@@ -24,7 +24,7 @@ def compare_resends(files: DataFrame) -> DataFrame:
     roles = resends.select(
         F.col("file_id").alias("resend"), F.explode(F.array("file_id", "replaces")).alias("file_id")
     )
-    lines = record_lines(Lookup.of(roles).join_to(files, ["file_id"], "inner"), roles.columns)
+    lines = record_lines(Lookup.of(roles).join_to(files, ["file_id"], "inner"), ["resend"])
     is_new = F.col("file_id") == F.col("resend")
     records = lines.groupBy("resend", csv_lines.split_fields(F.col("line")).alias("fields")).agg(
         F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("old")

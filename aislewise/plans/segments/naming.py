@@ -13,9 +13,11 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.functions.arithmetic import sum_where
 from aislewise.operators.frames import literal_frame
 
 UNREMARKABLE = "Mainstream Shopper"
+UNCLASSIFIED = "Unclassified"
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class Trait:
     def applies(self) -> Column:
         """Whether a response shows the trait."""
         matches = (F.col(answer).rlike(f"(?i){words}") for answer, words in self.patterns.items())
-        return F.coalesce(reduce(and_, matches), F.lit(False))
+        return reduce(and_, matches)
 
 
 _OFTEN = "daily|day|week"
@@ -52,8 +54,10 @@ TRAITS = (
 
 def segment_names(members: DataFrame, traits: Sequence[Trait] = TRAITS) -> dict[int, str]:
     """A name for each segment. The clearest excess of a trait is named first, and none twice."""
-    counts = F.array(*(F.count_if(trait.applies()) for trait in traits))
-    segments = members.groupBy("segment").agg(F.count("*"), counts).collect()
+    questions = sorted({question for trait in traits for question in trait.patterns})
+    answers = members.dropna(subset="segment").groupBy("segment", *questions).count()
+    with_trait = F.array(*(sum_where(trait.applies(), "count") for trait in traits))
+    segments = answers.groupBy("segment").agg(F.sum("count"), with_trait).collect()
     everyone = sum(size for _, size, _ in segments)
     overall = [sum(shown[at] for _, _, shown in segments) for at in range(len(traits))]
     excesses = [
@@ -69,7 +73,8 @@ def segment_names(members: DataFrame, traits: Sequence[Trait] = TRAITS) -> dict[
 
 
 def with_segment_names(members: DataFrame, traits: Sequence[Trait] = TRAITS) -> DataFrame:
-    """Add the ``segment_name`` of each response's segment."""
+    """Add each response's ``segment_name``, which is ``UNCLASSIFIED`` if it has no segment."""
     names = list(segment_names(members, traits).items())
     one_per_segment = literal_frame(members.sparkSession, names, "segment int, segment_name string")
-    return members.join(F.broadcast(one_per_segment), "segment", "left")
+    named = members.join(F.broadcast(one_per_segment), "segment", "left")
+    return named.fillna({"segment_name": UNCLASSIFIED})

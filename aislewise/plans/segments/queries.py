@@ -67,17 +67,20 @@ def segment_refit_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommendation_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which segments recommendations go with more helpfulness and satisfaction."""
-    return insights.recommendation_effect(_members(spark, data_dir))
+    survey = _survey(spark, data_dir)
+    members = SegmentModel.fit(survey).score(complete_responses(survey))
+    return insights.recommendation_effect(members)
 
 
 def segment_naming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each respondent's segment under a business name, such as "Frequent Shopper"."""
-    named = naming.with_segment_names(_members(spark, data_dir))
+    survey = _survey(spark, data_dir)
+    named = naming.with_segment_names(SegmentModel.fit(survey).score(survey))
     return named.select("response_id", "segment", "segment_name")
 
 
 def segment_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Segmentations with two to eight segments, to judge whether three is the right number."""
+    """Segmentations with two to eight segments, to see whether three is the right number."""
     return alternatives.compare_segment_counts(_survey(spark, data_dir))
 
 
@@ -92,11 +95,6 @@ def saved_model(spark: SparkSession, data_dir: str, lake: Lake) -> SegmentModel:
     return SegmentModel.load(spark, lake.model(SEGMENT_MODEL))
 
 
-def _members(spark: SparkSession, data_dir: str) -> DataFrame:
-    survey = _survey(spark, data_dir)
-    return SegmentModel.fit(survey).score(complete_responses(survey))
-
-
 def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "survey_responses")
 

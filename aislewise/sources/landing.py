@@ -18,6 +18,10 @@ from aislewise.sources.feeds import Feed
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# A file is a single value, so it has at most 2 GB: sixteen input splits of the usual size.
+_SPLITS_IN_LARGEST_FILE = 16
+_LINES_PER_PIECE = 1_000
+
 
 def read_landing_folder(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """The deliveries in a folder laid out as ``FEED/DELIVERY/FILE_NAME``.
@@ -57,21 +61,25 @@ def header_names() -> Column:
     return F.transform(header_fields(), fold_label)
 
 
-def record_lines(files: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-    """One row per record: the per-file columns ``keep``, then ``line_no`` (from 1) and ``line``."""
+def record_lines(files: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """One row per record: ``file_id``, the per-file columns ``keep``, ``line_no`` and ``line``."""
     content = F.col("content")
-    per_file = files.select(*keep, content, csv_lines.header_line_number(content).alias("_header"))
-    kept = per_file.columns[: len(keep)]
-    lines = F.posexplode(csv_lines.split_lines(content)).alias("_index", "line")
-    return (
-        per_file.select(*kept, "_header", lines)
-        .where((F.col("_index") >= F.col("_header")) & ~csv_lines.is_blank(F.col("line")))
+    header_line = csv_lines.header_line_number(content).alias("_header_line")
+    per_file = files.select("file_id", *keep, header_line, content)
+    kept = per_file.columns[:-2]
+    numbered = F.posexplode(csv_lines.split_lines(content)).alias("_index", "line")
+    records = (
+        per_file.select(*kept, "_header_line", numbered)
+        .where((F.col("_index") >= F.col("_header_line")) & ~csv_lines.is_blank(F.col("line")))
         .select(*kept, (F.col("_index") + 1).alias("line_no"), "line")
     )
+    if _one_file_could_dominate(files):
+        return records.repartition("file_id", F.floor(F.col("line_no") / _LINES_PER_PIECE))
+    return records
 
 
-def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ("file_id",)) -> DataFrame:
-    """The records of a feed's files in the feed's columns, each read by its own file's header.
+def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """A feed's records with their ``file_id``, each read by its own file's header.
 
     The first header name that matches a column wins, and other names are dropped. Empty fields,
     absent columns and fields beyond the end of a short record are null. Values are not trimmed.
@@ -84,4 +92,11 @@ def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ("file_id",
         F.nullif(F.get("_fields", F.col("_positions")[at] - 1), F.lit("")).alias(name)
         for at, name in enumerate(feed.columns)
     )
-    return lines.withColumn("_fields", csv_lines.split_fields(F.col("line"))).select(*keep, *values)
+    fields = lines.withColumn("_fields", csv_lines.split_fields(F.col("line")))
+    return fields.select("file_id", *keep, *values)
+
+
+def _one_file_could_dominate(files: DataFrame) -> bool:
+    """Shuffling the lines pays only while a core's share of the input is less than one file."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.rdd.getNumPartitions() < _SPLITS_IN_LARGEST_FILE * cores

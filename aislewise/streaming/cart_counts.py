@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.operators.frequent_items import SUMMARY_SCHEMA, add_to_summary, frequent_items
-from aislewise.plans.cart.audit import seen_in_block, sequence_block
 from aislewise.plans.cart.events import MESSAGE_FIELDS, REASON, parse_events, parse_reasons
 from aislewise.plans.cart.reasons import ABANDONMENT_TABLE, reason_counts
 from aislewise.plans.cart.shoppers import HABITS
 from aislewise.plans.segments.model import SegmentModel
-from aislewise.sinks.datasets import read_dataset, replace_dataset
 from aislewise.sinks.lake import Lake
-from aislewise.streaming.runner import for_each_batch
+from aislewise.streaming.runner import fold_batch, for_each_batch
 
 LIVE_COUNTS_VIEW = "live_abandonment_counts"
 DISTINCT_COUNTS_TABLE = "distinct_abandonment_counts"
@@ -49,20 +47,29 @@ def start_distinct_counts(
 ) -> StreamingQuery:
     """Serve reason counts in which a message counts once, however late it is delivered again.
 
-    The state is a bit per message instead of a row per message. Unlike ``dropDuplicates``, it is
-    built by an aggregate, so a storm of redeliveries collapses before the shuffle.
+    Nothing bounds that delay, so the state keeps a small row for every message. It is built by an
+    aggregate rather than ``dropDuplicates``, so a storm of redeliveries collapses before the
+    shuffle. Each batch adds only its new messages to the stored counts.
     """
+    checkpoint = lake.checkpoint(DISTINCT_COUNTS_TABLE)
 
-    def serve(blocks: DataFrame, _batch_id: int) -> None:
-        counts = blocks.groupBy(REASON).agg(F.sum(F.bit_count("seen")).alias("count"))
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        def add_batch(counts: DataFrame) -> DataFrame:
+            arrivals = batch.where("is_new").select(REASON, F.lit(1).alias("count"))
+            return counts.unionByName(arrivals).groupBy(REASON).agg(F.sum("count").alias("count"))
+
+        folder, schema = f"{checkpoint}/counts", f"{REASON} string, count bigint"
+        counts = fold_batch(batch.sparkSession, folder, schema, batch_id, add_batch)
         lake.serving.replace(DISTINCT_COUNTS_TABLE, counts)
 
-    seen = (
+    # On a stream the current time is that of the batch, and stays the same if it is replayed.
+    sightings = (
         parse_reasons(messages)
-        .groupBy("partition_id", sequence_block().alias("block"), REASON)
-        .agg(seen_in_block().alias("seen"))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("partition_id", "sequence_number", REASON)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    return for_each_batch(seen, "complete", serve, lake.checkpoint(DISTINCT_COUNTS_TABLE), every)
+    return for_each_batch(sightings, "update", serve, checkpoint, every)
 
 
 def start_segment_counts(
@@ -99,10 +106,11 @@ def start_frequent_reasons(
     checkpoint = lake.checkpoint(FREQUENT_REASONS_TABLE)
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        # Two summaries take turns, so a replayed batch still finds the one that it started from.
-        before, after = (f"{checkpoint}/summary/{turn % 2}" for turn in (batch_id - 1, batch_id))
-        earlier = read_dataset(batch.sparkSession, before, SUMMARY_SCHEMA)
-        summary = replace_dataset(add_to_summary(earlier, batch, REASON, capacity), after)
+        def add_batch(summary: DataFrame) -> DataFrame:
+            return add_to_summary(summary, batch, REASON, capacity)
+
+        folder = f"{checkpoint}/summary"
+        summary = fold_batch(batch.sparkSession, folder, SUMMARY_SCHEMA, batch_id, add_batch)
         frequent = frequent_items(summary, capacity, min_share)
         lake.serving.replace(FREQUENT_REASONS_TABLE, frequent.toDF(REASON, "estimated_count"))
 

@@ -3,9 +3,11 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from aislewise.sinks.datasets import read_dataset, replace_dataset
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -31,3 +33,18 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
+
+
+def fold_batch(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    batch_id: int,
+    update: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``update`` to the table that the batch before left in ``folder``, and store the result.
+
+    Two copies take turns, so a replayed batch still finds the table that it started from.
+    """
+    before, after = (f"{folder}/{turn % 2}" for turn in (batch_id - 1, batch_id))
+    return replace_dataset(update(read_dataset(spark, before, schema)), after)

@@ -52,8 +52,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, facts, names, limit,
         assert_same_rows(lookup.join_to(facts, ["key"]), facts.join(names, "key", "left"))
 
 
-def test_a_few_long_texts_are_too_large_to_broadcast(spark):
-    texts = spark.range(3).withColumn("text", F.repeat(F.lit("x"), 4_000_000))
+@pytest.mark.parametrize("wrap", [F.coalesce, F.struct, F.array])
+def test_a_few_long_texts_are_too_large_to_broadcast(spark, wrap):
+    texts = spark.range(3).withColumn("text", wrap(F.repeat(F.hex("id"), 4_000_000)))
 
     assert not Lookup.of(texts).is_small
 

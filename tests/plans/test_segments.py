@@ -190,10 +190,12 @@ def test_one_hot_segments_are_settled_in_the_space_of_indicators(spark, data_dir
 def test_every_respondent_gets_the_name_of_their_segment(spark, sample_tables):
     rows = rows_of(queries.segment_naming(spark, sample_tables))
 
-    plain = PlainSegments(stored_records(sample_tables, "survey_responses"))
+    survey = stored_records(sample_tables, "survey_responses")
+    plain = PlainSegments(survey)
     names = {segment: name for _, segment, name in rows}
-    segments = {r["response_id"]: plain.place(plain.indexes(r))[0] for r in plain.kept}
-    assert len(set(names.values()) - {None}) == 3
+    segments = {r["response_id"]: plain.place(plain.indexes(r))[0] for r in survey}
+    assert names[None] == naming.UNCLASSIFIED
+    assert len(set(names.values()) & {trait.name for trait in naming.TRAITS}) == 3
     assert_same_rows(rows, [(who, segment, names[segment]) for who, segment in segments.items()])
 
 

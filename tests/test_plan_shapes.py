@@ -31,13 +31,29 @@ def scanned_columns(rows):
     return re.findall(r"(\w+):", schema)
 
 
-def test_curation_and_file_reading_do_not_shuffle(table):
-    for rows in (
-        clean_orders(table("supply_orders_raw")),
-        clean_inventory(table("inventory_raw")),
-        feed_records(table("landing_files"), ORDERS),
-    ):
-        assert "Exchange" not in physical_plan(rows)
+def test_curation_does_not_shuffle(table):
+    assert "Exchange" not in physical_plan(clean_orders(table("supply_orders_raw")))
+    assert "Exchange" not in physical_plan(clean_inventory(table("inventory_raw")))
+
+
+def order_files(spark, count, records):
+    """That many files, each in a partition of its own."""
+    content = F.concat(F.lit("order_id"), F.repeat(F.lit("\nA"), records)).alias("content")
+    files = spark.range(count, numPartitions=count)
+    return files.select(F.col("id").alias("file_id"), F.lit("orders").alias("feed"), content)
+
+
+def test_a_large_landing_zone_is_read_without_a_shuffle(spark):
+    files = order_files(spark, 100 * spark.sparkContext.defaultParallelism, records=1)
+
+    assert "Exchange" not in physical_plan(feed_records(files, ORDERS))
+
+
+def test_one_large_file_is_shared_by_several_tasks(spark):
+    records = feed_records(order_files(spark, 1, records=100_000), ORDERS)
+
+    sizes = records.groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in sizes.collect()) < 25_000
 
 
 def test_the_recommendation_report_is_one_pruned_scan_and_one_shuffle(table):

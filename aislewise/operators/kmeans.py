@@ -1,11 +1,11 @@
-"""K-means on weighted points, from a seed or from the data alone.
+"""K-means on distinct points, each weighted by the number of rows that it stands for.
 
-MLlib's ``KMeans`` draws its starts per partition, so one seed gives different results under
-different partitionings, and it cannot continue from saved centres. Where that matters, the starts
-follow a fixed rule and each iteration is one aggregation, which returns only the new centres.
+Survey answers have few distinct combinations, so the iterations touch a small fraction of the rows.
+Each is one aggregation, which returns nothing but the new centres.
 
-Callers pass *distinct* points with the number of rows that each stands for. Survey answers have
-few distinct combinations, so the iterations touch a small fraction of the original rows.
+MLlib's ``KMeans`` does not suit this. It ignores the weights when it draws its starts, so rare
+misspellings get a cluster of their own; its result depends on the partitioning; and it cannot
+continue from saved centres.
 """
 
 import json
@@ -14,8 +14,6 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,22 +38,13 @@ class WeightedPoints:
     table: DataFrame
     features: Sequence[str]
 
-    def fit_from_seed(self, k: int, seed: int, max_iterations: int) -> Centres:
-        """Fit with MLlib. If that leaves a cluster without members, fit from spread starts."""
-        if self.table.count() > k:
-            assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-            kmeans = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=0.0, weightCol="weight")
-            model = kmeans.fit(assembler.transform(self.table))
-            if all(model.summary.clusterSizes):
-                return [tuple(centre.tolist()) for centre in model.clusterCenters()]
-        return self.fit([self.spread_starts(k)], max_iterations, refill_empty=True)[0]
+    def spread_starts(self, count: int, seed: int | None = None) -> Centres:
+        """Up to ``count`` starts: a first point, then each time the one served worst so far.
 
-    def spread_starts(self, count: int) -> Centres:
-        """Up to ``count`` starts: the heaviest point, then each time the one served worst so far.
-
-        This is the greedy form of k-means++. The starts for a smaller count are a prefix of these.
+        The first is the heaviest point, or with a ``seed`` that of a row drawn at random. The
+        starts for a smaller count are a prefix of these.
         """
-        starts: Centres = []
+        starts = [] if seed is None else self._draw_by_weight(seed)
         while len(starts) < count and (start := self._worst_served(starts)) is not None:
             starts.append(start)
         return starts
@@ -87,6 +76,13 @@ class WeightedPoints:
             moving = [number for number, old in zip(moving, before) if fits[number] != old]
         return fits
 
+    def best(self, fits: Sequence[Centres]) -> Centres:
+        """The fit with the smallest sum of squared distances from the rows to their centres."""
+        if all(centres == fits[0] for centres in fits):
+            return fits[0]
+        cost = F.sum(F.col("weight") * F.array_min("distances")).alias("cost")
+        return fits[self.assign(fits).groupBy("fit").agg(cost).orderBy("cost", "fit").first().fit]
+
     def assign(self, fits: Sequence[Centres]) -> DataFrame:
         """Each point once per ``fit``, with the ``centres``, its ``distances`` and ``cluster``."""
         measured = self._against(fits).withColumn("distances", self._distances())
@@ -108,6 +104,12 @@ class WeightedPoints:
                 centres[at] = (self._worst_served(others) if refill else None) or old[at]
         return centres
 
+    def _draw_by_weight(self, seed: int) -> Centres:
+        """Each point waits an exponential time at the rate of its weight, and the first wins."""
+        uniform = (F.hash(F.lit(seed), *self.features) + 0.5) / 2**32 + 0.5
+        in_order = self.table.orderBy(-F.log(uniform) / F.col("weight"), *self.features)
+        return [tuple(point) for point in in_order.select(*self.features).take(1)]
+
     def _worst_served(self, centres: Centres) -> Centre | None:
         """The point that adds most to the cost, ties going to the smallest; None if none adds."""
         cost = F.col("weight") * (F.array_min(self._distances()) if centres else 1.0)

@@ -10,6 +10,7 @@ from aislewise.workspace import materialize
 
 SEGMENT_COUNT = 3
 MAX_ITERATIONS = 20
+PUBLISHED_SEED = 1
 
 # The three answers that are clustered, each with the name of its index.
 HABIT_INDEXES = {

@@ -36,22 +36,20 @@ class SegmentModel:
     centres: Centres
 
     @classmethod
-    def fit(cls, survey: DataFrame, k: int = SEGMENT_COUNT) -> "SegmentModel":
-        """Fit on a survey's complete responses, with the same result on any cluster.
+    def fit(
+        cls, survey: DataFrame, k: int = SEGMENT_COUNT, seed: int | None = None
+    ) -> "SegmentModel":
+        """Fit on a survey's complete responses, and number the segments by ascending centre.
 
-        Nothing is random, and segments are numbered by ascending centre.
+        The starts follow a fixed rule. A ``seed`` adds random ones, and the better fit is kept.
+        Either way, neither the cluster nor the order of the rows affects the result.
         """
         labels, points = training_points(survey)
-        [centres] = points.fit([points.spread_starts(k)], MAX_ITERATIONS)
-        return cls(labels, sorted(centres))
-
-    @classmethod
-    def fit_from_seed(
-        cls, survey: DataFrame, k: int = SEGMENT_COUNT, seed: int = 1
-    ) -> "SegmentModel":
-        """Fit on a survey's complete responses with MLlib's k-means and its random starts."""
-        labels, points = training_points(survey)
-        return cls(labels, points.fit_from_seed(k, seed, MAX_ITERATIONS))
+        starts = [points.spread_starts(k)]
+        if seed is not None:
+            starts.append(points.spread_starts(k, seed))
+        fits = points.fit(starts, MAX_ITERATIONS, refill_empty=seed is not None)
+        return cls(labels, points.best([sorted(centres) for centres in fits]))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":

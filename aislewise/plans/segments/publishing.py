@@ -5,7 +5,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.plans.segments.features import INDEXES, PUBLISHED_ANSWERS, complete_responses
+from aislewise.plans.segments.features import (
+    INDEXES,
+    PUBLISHED_ANSWERS,
+    PUBLISHED_SEED,
+    SEGMENT_COUNT,
+    complete_responses,
+)
 from aislewise.plans.segments.model import SegmentModel
 from aislewise.sinks.datasets import replace_dataset
 from aislewise.sinks.lake import Lake
@@ -32,8 +38,10 @@ def flat_segments(clustered: DataFrame) -> DataFrame:
     )
 
 
-def publish_segments(survey: DataFrame, lake: Lake) -> None:
+def publish_segments(
+    survey: DataFrame, lake: Lake, k: int = SEGMENT_COUNT, seed: int = PUBLISHED_SEED
+) -> None:
     """Cluster the survey, and replace the curated segments and their serving table."""
-    clustered = clustered_responses(survey, SegmentModel.fit_from_seed(survey))
+    clustered = clustered_responses(survey, SegmentModel.fit(survey, k, seed))
     stored = replace_dataset(clustered, lake.curated(SEGMENTS_DATASET))
     lake.serving.replace(SEGMENTS_TABLE, flat_segments(stored))

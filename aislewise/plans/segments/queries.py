@@ -7,6 +7,7 @@ from aislewise.plans.segments import alternatives, insights, naming, publishing
 from aislewise.plans.segments.features import (
     HABITS,
     INDEXES,
+    PUBLISHED_SEED,
     complete_responses,
     habit_combinations,
 )
@@ -35,7 +36,7 @@ def survey_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer segment's centre, size and commonest answers, so that a person can name it."""
     survey = _survey(spark, data_dir)
-    model = SegmentModel.fit_from_seed(survey)
+    model = SegmentModel.fit(survey, seed=PUBLISHED_SEED)
     return insights.profiles(model.score(complete_responses(survey)), model.centres)
 
 

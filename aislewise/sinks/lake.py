@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aislewise.sinks.datasets import replace_dataset
 from aislewise.sinks.jdbc import JdbcStore
 from aislewise.sinks.serving import CatalogStore, ServingStore
-from aislewise.workspace import new_folder
+from aislewise.workspace import full_uri, new_folder
 
 JDBC_SETTINGS = "spark.aislewise.jdbc."
 
@@ -30,15 +30,15 @@ class Lake:
         ``spark.aislewise.jdbc.schema``, with all other settings of that prefix as connection
         properties. Otherwise they go to ``database`` in Spark's catalog.
         """
-        jdbc = {
+        if not spark.conf.get(f"{JDBC_SETTINGS}url", None):
+            return cls(root, CatalogStore(spark, database, full_uri(spark, f"{root}/serving")))
+        properties = {
             key.removeprefix(JDBC_SETTINGS): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(JDBC_SETTINGS)
         }
-        if url := jdbc.pop("url", None):
-            schema = jdbc.pop("schema", None)
-            return cls(root, JdbcStore(spark, url, jdbc, schema))
-        return cls(root, CatalogStore(spark, database, f"{root}/serving"))
+        url, schema = properties.pop("url"), properties.pop("schema", None)
+        return cls(root, JdbcStore(spark, url, properties, schema))
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":

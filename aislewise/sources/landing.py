@@ -30,7 +30,7 @@ def read_landing_folder(spark: SparkSession, folder: str, streaming: bool = Fals
     its old name without overwriting what landed before.
     """
     reader = spark.readStream if streaming else spark.read
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(f"{folder}/*/*")
+    files = reader.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     parts = F.split("path", "/")
     return files.select(
         F.xxhash64("path").alias("file_id"),

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from aislewise.workspace import scratch_folder
 
 REPLAY_BATCHES = 3
 
+_MICROSECOND = timedelta(microseconds=1)
+
 # What connectors call the parts of a message, where that differs from the name used here.
 _CONNECTOR_NAMES = {
     "sequence_number": ("sequenceNumber", "offset"),
@@ -107,3 +110,10 @@ def split_by_time(rows: DataFrame, time: str, parts: int = REPLAY_BATCHES) -> li
         rows.where((F.col(time) >= start) & (F.col(time) < end))
         for start, end in zip(starts, starts[1:])
     ]
+
+
+def split_off_last(rows: DataFrame, time: str, period: timedelta) -> list[DataFrame]:
+    """Cut a table in two: the rows more than ``period`` before its latest one, and the rest."""
+    latest = rows.select(F.unix_micros(F.max(time))).first()[0]
+    is_early = F.col(time) < F.timestamp_micros(F.lit((latest or 0) - period // _MICROSECOND))
+    return [rows.where(is_early), rows.where(~is_early)]

@@ -3,6 +3,8 @@
 Each query replays its table in several micro-batches and returns what the job has then stored.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from aislewise.plans.cart.events import REASON
 from aislewise.plans.cart.reasons import ABANDONMENT_TABLE
 from aislewise.plans.segments.queries import saved_model
 from aislewise.sinks.lake import Lake
-from aislewise.sources.streams import replay, split_by_time, temporary_inbox
+from aislewise.sources.streams import replay, split_by_time, split_off_last, temporary_inbox
 from aislewise.sources.tables import load_table
 from aislewise.streaming import (
     cart_counts,
@@ -34,11 +36,9 @@ def cart_abandonment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_abandonment_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: the served counts when the job stops a week early, and once it resumes."""
     lake, messages = Lake.fresh(spark), load_table(spark, data_dir, "cart_events")
-    outage_start = messages.select(F.max("enqueued_time") - F.expr("INTERVAL 168 HOURS")).scalar()
-    before_outage = F.col("enqueued_time") < outage_start
     snapshots = []
     with temporary_inbox(messages) as inbox:
-        for arrivals in (messages.where(before_outage), messages.where(~before_outage)):
+        for arrivals in split_off_last(messages, "enqueued_time", timedelta(hours=168)):
             inbox.deliver(arrivals)
             cart_counts.start_reason_counts(inbox.stream(), lake, console_rows=0).awaitTermination()
             snapshots.append(materialize(lake.serving.read(ABANDONMENT_TABLE)))

@@ -7,7 +7,7 @@ from aislewise.session import build_session
 from aislewise.sinks.jdbc import JdbcStore
 from aislewise.sinks.lake import Lake
 from tests.support.awkward_tables import write_awkward_tables
-from tests.support.settings import LARGE_DATA_SETTINGS, session_settings
+from tests.support.settings import LARGE_DATA_SETTINGS, SETTINGS_FOR_TABLES, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -46,15 +46,10 @@ def awkward_tables(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(params=SETTINGS_FOR_TABLES)
 def data_dir(request, spark):
-    """The sample tables in a default session, then awkward ones in an unfriendly session."""
-    if request.param == "sample":
-        yield request.getfixturevalue("sample_tables")
-        return
-    unfriendly = {"spark.sql.session.timeZone": "America/St_Johns", **LARGE_DATA_SETTINGS}
-    with session_settings(spark, unfriendly):
-        yield request.getfixturevalue("awkward_tables")
+    with session_settings(spark, SETTINGS_FOR_TABLES[request.param]):
+        yield request.getfixturevalue(request.param)
 
 
 @pytest.fixture

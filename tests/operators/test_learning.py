@@ -30,6 +30,13 @@ def test_starts_weigh_distance_and_stop_when_points_run_out(spark):
     assert points.spread_starts(5) == [(0.0,), (1.0,), (10.0,)]
 
 
+def test_a_seed_draws_the_first_start_by_weight(spark):
+    rare_points = {float(x): 1 for x in range(2, 50)}
+    points = on_a_line(spark, {0.0: 100_000, 1.0: 100_000, **rare_points})
+
+    assert {points.spread_starts(1, seed)[0] for seed in range(12)} == {(0.0,), (1.0,)}
+
+
 def test_tied_starts_take_the_smallest_point(spark):
     assert on_a_line(spark, {4.0: 1, 2.0: 2, 0.0: 1}).spread_starts(2) == [(2.0,), (0.0,)]
 

@@ -3,10 +3,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from aislewise.plans.segments import alternatives, naming, publishing, queries
-from aislewise.plans.segments.features import HABITS, PUBLISHED_ANSWERS
+from aislewise.plans.segments.features import HABITS, INDEXES, PUBLISHED_ANSWERS
 from aislewise.plans.segments.model import SegmentModel
 from aislewise.plans.survey.sql import score_tables
 from aislewise.sources.tables import load_table
@@ -59,6 +60,17 @@ def test_customer_segments_are_a_settled_clustering_of_the_indexes(spark, data_d
     assert_settled([row[-5:-2] for row in rows], [row[-1] for row in rows])
 
 
+def test_customer_segments_are_as_tight_as_those_of_mllib_on_all_rows(spark, sample_tables, lake):
+    publishing.publish_segments(load_table(spark, sample_tables, "survey_responses"), lake)
+    curated = spark.read.parquet(lake.curated(publishing.SEGMENTS_DATASET))
+
+    points, segments = zip(*rows_of(curated.select(F.array(*INDEXES), "prediction")))
+
+    mllib_cost = KMeans(k=3, seed=1).fit(curated.select("features")).summary.trainingCost
+    assert assert_settled(points, segments).sum() <= 1.05 * mllib_cost
+    assert min(Counter(segments).values()) > 0.1 * len(segments)
+
+
 def test_published_segments_keep_their_vectors_in_the_lake_only(spark, lake):
     publishing.publish_segments(survey_of(spark, ["aaa", "aaa", "bab", "cbc"]), lake)
 
@@ -74,7 +86,7 @@ def test_published_segments_keep_their_vectors_in_the_lake_only(spark, lake):
 def test_too_few_kinds_of_shopper_give_one_segment_each(spark, habits):
     survey, kinds = survey_of(spark, habits), len(set(habits))
 
-    clustered = SegmentModel.fit_from_seed(survey).score(survey)
+    clustered = SegmentModel.fit(survey, seed=1).score(survey)
     for members in (clustered, alternatives.categorical_segments(survey)):
         assert {segment for (segment,) in rows_of(members.select("segment"))} == set(range(kinds))
     assert len(SegmentModel.fit(survey).centres) == kinds

@@ -8,6 +8,12 @@ LARGE_DATA_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# The sample tables are read in a default session, and the awkward ones in an unfriendly one.
+SETTINGS_FOR_TABLES = {
+    "sample_tables": {},
+    "awkward_tables": {"spark.sql.session.timeZone": "America/St_Johns", **LARGE_DATA_SETTINGS},
+}
+
 
 @contextmanager
 def session_settings(spark, settings):

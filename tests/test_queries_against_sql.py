@@ -1,27 +1,47 @@
 """Every query whose result SQL can state returns what that SQL does."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from aislewise.catalog import all_queries
 from tests.support.plans import physical_plan
+from tests.support.settings import SETTINGS_FOR_TABLES, session_settings
 from tests.support.tables import assert_same_rows, run_sql
 
+QUERIES = all_queries()
 
-def _queries_with_sql():
-    for name, query in all_queries().items():
-        beside_it = import_module(query.__module__.removesuffix("queries") + "sql")
-        if sql := getattr(beside_it, f"{name.upper()}_SQL", None):
-            yield pytest.param(query, sql, id=name)
 
+def sql_of(name):
+    beside_it = import_module(QUERIES[name].__module__.removesuffix("queries") + "sql")
+    return getattr(beside_it, f"{name.upper()}_SQL", None)
 
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    result, expected = query(spark, data_dir), run_sql(sql, data_dir)
+
+@pytest.fixture(scope="module", params=SETTINGS_FOR_TABLES)
+def runs(request, spark):
+    """The selected queries, run several at a time: on small tables each leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["runs"] == request.param
+    ]
+
+    def run(name):
+        result = QUERIES[name](spark, data_dir)
+        return result.toArrow(), physical_plan(result), run_sql(sql_of(name), data_dir)
+
+    with session_settings(spark, SETTINGS_FOR_TABLES[request.param]), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in selected}
+
+
+@pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))
+def test_query_matches_its_sql(runs, name):
+    result, plan, expected = runs[name].result()
 
     assert expected.num_rows > 0
-    assert result.columns == expected.column_names
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)

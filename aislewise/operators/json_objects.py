@@ -26,10 +26,6 @@ def with_json_object(rows: DataFrame, text: Column, keys: Sequence[str], name: s
     json, parsed = F.col("_json"), F.col("_parsed")
     # Trimming is slow and hardly ever needed.
     trimmed = F.when(json.endswith("}"), json).otherwise(F.rtrim(json, F.lit(_WHITE_SPACE)))
-    # ``from_json`` ignores whatever follows the first object. A member put in before the last brace
-    # of the text is read only if that brace is the one that closes the object.
-    last_member = F.lit(f',"{_END_MARK}":""}}')
-    marked = F.when(json.endswith("}"), F.overlay(json, last_member, F.length(json)))
     schema = StructType([StructField(key, StringType()) for key in (*keys, _END_MARK, _MALFORMED)])
     is_whole = parsed[_END_MARK].isNotNull() & parsed[_MALFORMED].isNull()
     is_empty_object = F.translate(json, _WHITE_SPACE, "") == "{}"
@@ -37,7 +33,18 @@ def with_json_object(rows: DataFrame, text: Column, keys: Sequence[str], name: s
     return (
         rows.withColumn("_json", quote_non_finite(text))
         .withColumn("_json", trimmed)
-        .withColumn("_parsed", F.from_json(marked, schema, _STRICT_JSON))
+        .withColumn("_parsed", F.from_json(_with_end_mark(json), schema, _STRICT_JSON))
         # Spark copies a projection into every filter that it pushes down, but not a generator.
         .select(*rows.columns, F.explode(F.array(members)).alias(name))
     )
+
+
+def _with_end_mark(json: Column) -> Column:
+    """Put one more member before the closing brace; null if the text does not end in one.
+
+    ``from_json`` ignores whatever follows the first object, so it reads this member only if that
+    object reaches the end of the text. Cutting bytes is much cheaper than cutting characters.
+    """
+    last_member = F.lit(f',"{_END_MARK}":""}}'.encode())
+    marked = F.overlay(json.cast("binary"), last_member, F.octet_length(json))
+    return F.when(json.endswith("}"), marked.cast("string"))

@@ -68,6 +68,31 @@ def test_anything_but_one_whole_object_is_null(spark):
     assert parse(spark, bodies) == [None] * len(bodies)
 
 
+def read_with_json_module(body):
+    try:
+        value = json.loads(body.decode(errors="replace"), parse_constant=str)
+    except ValueError:
+        return None
+    if not isinstance(value, dict):
+        return None
+    members = (value.get("a"), value.get("b"))
+    return tuple(m if m is None or isinstance(m, str) else json.dumps(m) for m in members)
+
+
+def test_every_small_corruption_is_read_as_the_json_module_reads_it(spark):
+    # A made-up body, cut off, thinned out and padded at every position.
+    whole = '{"a": "é\\"N", "c": {"b": [1, NaN]}, "b": NaN}'.encode()
+    extras = [b"", *(bytes([byte]) for byte in b'{}[]",:\\ \n0N\xff')]
+    bodies = [
+        whole[:at] + extra + rest
+        for at in range(len(whole) + 1)
+        for extra in extras
+        for rest in (b"", b"}", whole[at:], whole[at + 1 :])
+    ]
+
+    assert dict(zip(bodies, parse(spark, bodies))) == {b: read_with_json_module(b) for b in bodies}
+
+
 def test_very_long_bodies_are_read_whole(spark):
     text = 'say "NaN" \\ ' * 100_000
     body = json.dumps({"a": text, "b": float("nan")}).encode()

@@ -4,33 +4,62 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.catalog import all_queries
 from aislewise.plans.cart.events import publish_survey
-from aislewise.plans.dashboards.refresh import refresh_shopper_reports
+from aislewise.plans.dashboards.refresh import PROCESSED_SURVEY, refresh_shopper_reports
 from aislewise.plans.landing.checks import quarantine_malformed_records
 from aislewise.plans.landing.ingest import ingest_files
-from aislewise.plans.supply.refresh import refresh_supply_chain, stored_totals
+from aislewise.plans.segments.model import SEGMENT_MODEL, SegmentModel
+from aislewise.plans.supply.refresh import apply_updates, refresh_supply_chain, stored_totals
 from aislewise.session import build_session
 from aislewise.sinks.lake import Lake
 from aislewise.sources.csv_files import CsvSource
 from aislewise.sources.landing import read_landing_folder
-from aislewise.sources.streams import subscribe
+from aislewise.sources.streams import Inbox, subscribe
 from aislewise.sources.survey import read_survey
-from aislewise.streaming import cart_counts, cart_windows, dead_letters, order_files
+from aislewise.sources.tables import TABLE_SCHEMAS
+from aislewise.streaming import (
+    cart_counts,
+    cart_windows,
+    dead_letters,
+    order_files,
+    recommendations,
+    supply_boards,
+)
 
 Command = Callable[[argparse.Namespace], None]
 
+
+def _start_segment_counts(messages: DataFrame, lake: Lake, every: str | None) -> StreamingQuery:
+    model = SegmentModel.load(messages.sparkSession, lake.model(SEGMENT_MODEL))
+    return cart_counts.start_segment_counts(messages, model, lake, every)
+
+
+def _start_effectiveness(responses: DataFrame, lake: Lake, every: str | None) -> StreamingQuery:
+    history = responses.sparkSession.read.parquet(lake.processed(PROCESSED_SURVEY))
+    return recommendations.start_effectiveness_report(history, responses, lake, every)
+
+
 _CART_JOBS = {
     "counts": cart_counts.start_reason_counts,
     "distinct-counts": cart_counts.start_distinct_counts,
+    "segment-counts": _start_segment_counts,
     "frequent-reasons": cart_counts.start_frequent_reasons,
     "hourly-trend": cart_windows.start_hourly_trend,
     "closed-hours": cart_windows.start_closed_hours,
     "triage": dead_letters.start_message_triage,
 }
 
+# The jobs that follow a folder, each with the raw table whose rows it expects there.
+_FOLDER_JOBS = {
+    "status-board": (supply_boards.start_status_board, "supply_order_updates"),
+    "reorder-alerts": (supply_boards.start_reorder_alerts, "inventory_raw"),
+    "recommendations": (_start_effectiveness, "survey_responses"),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
@@ -69,12 +98,25 @@ def _refresh_supply_chain(arguments: argparse.Namespace) -> None:
     stored_totals(spark, lake).show()
 
 
+def _apply_updates(arguments: argparse.Namespace) -> None:
+    """Merge order updates into the current orders."""
+    spark = _session(arguments)
+    apply_updates(spark.read.parquet(arguments.input), Lake.at(spark, arguments.lake))
+
+
 def _refresh_shopper_reports(arguments: argparse.Namespace) -> None:
     """Serve segments, recommendation effectiveness and abandonment counts from a survey export."""
     spark = _session(arguments)
     refresh_shopper_reports(spark, arguments.survey, Lake.at(spark, arguments.lake))
 
 
+def _fit_segments(arguments: argparse.Namespace) -> None:
+    """Fit and save the segment model that scores live cart messages."""
+    spark = _session(arguments)
+    model = SegmentModel.fit(read_survey(spark, arguments.survey))
+    model.save(Lake.at(spark, arguments.lake).model(SEGMENT_MODEL))
+
+
 def _publish_survey(arguments: argparse.Namespace) -> None:
     """Send a survey export as cart messages."""
     survey = read_survey(_session(arguments), arguments.survey)
@@ -85,10 +127,18 @@ def _stream_carts(arguments: argparse.Namespace) -> None:
     """Run a streaming job over the cart messages."""
     spark = _session(arguments)
     messages = subscribe(spark, arguments.format, dict(arguments.option))
-    start = _CART_JOBS[arguments.job]
+    start = _CART_JOBS[arguments.cart_job]
     start(messages, Lake.at(spark, arguments.lake), arguments.every).awaitTermination()
 
 
+def _follow_folder(arguments: argparse.Namespace) -> None:
+    """Run a streaming job over the Parquet files that arrive in a folder."""
+    spark = _session(arguments)
+    start, table = _FOLDER_JOBS[arguments.folder_job]
+    arrivals = Inbox(spark, arguments.input, TABLE_SCHEMAS[table]).stream()
+    start(arrivals, Lake.at(spark, arguments.lake), arguments.every).awaitTermination()
+
+
 def _stream_order_files(arguments: argparse.Namespace) -> None:
     """Curate order files as they land."""
     spark = _session(arguments)
@@ -113,7 +163,9 @@ def _parser() -> argparse.ArgumentParser:
     csv_feed = {"type": CsvSource, "required": True, "help": "a CSV file, folder or glob"}
     arguments = {
         "name": {"choices": all_queries(), "metavar": "NAME", "help": "a name from 'queries'"},
-        "job": {"choices": _CART_JOBS},
+        "cart_job": {"choices": _CART_JOBS},
+        "folder_job": {"choices": _FOLDER_JOBS},
+        "--input": {"required": True, "help": "a Parquet folder with a raw table's columns"},
         "--data": {"required": True, "help": "the folder of raw tables"},
         "--output": {"help": "a new Parquet folder for the result; by default it is shown"},
         "--lake": {"required": True, "help": "the folder that holds the lake's zones"},
@@ -130,9 +182,12 @@ def _parser() -> argparse.ArgumentParser:
         "query": (_run_query, ["name", "--data", "--output"]),
         "ingest": (_ingest, ["--landing", "--lake"]),
         "supply-chain": (_refresh_supply_chain, ["--orders", "--inventory", "--lake"]),
+        "order-updates": (_apply_updates, ["--input", "--lake"]),
         "shopper-reports": (_refresh_shopper_reports, ["--survey", "--lake"]),
+        "fit-segments": (_fit_segments, ["--survey", "--lake"]),
         "publish-survey": (_publish_survey, ["--survey", "--format", "--option"]),
-        "cart-stream": (_stream_carts, ["job", "--format", "--option", "--lake", "--every"]),
+        "cart-stream": (_stream_carts, ["cart_job", "--format", "--option", "--lake", "--every"]),
+        "follow": (_follow_folder, ["folder_job", "--input", "--lake", "--every"]),
         "order-files": (_stream_order_files, ["--landing", "--lake", "--every"]),
     }
     parser = argparse.ArgumentParser(prog="aislewise", description=__doc__)

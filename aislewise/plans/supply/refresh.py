@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.plans.supply.curation import LATE_AFTER_DAYS, clean_inventory, clean_orders
+from aislewise.plans.supply.updates import CURRENT_ORDERS, OrderTable
 from aislewise.sinks.lake import Lake
 from aislewise.sources.csv_files import CsvSource, select_by_header
 from aislewise.sources.feeds import INVENTORY, ORDERS
+from aislewise.workspace import path_exists
 
 ORDERS_TABLE = "supply_chain"
 INVENTORY_TABLE = "inventory"
@@ -36,6 +38,16 @@ def refresh_supply_chain(
     load_inventory(spark, inventory, lake)
 
 
+def apply_updates(raw_updates: DataFrame, lake: Lake) -> DataFrame:
+    """Merge updates into the current orders, which start out as the curated extract."""
+    spark, path = raw_updates.sparkSession, lake.curated(CURRENT_ORDERS)
+    current = OrderTable(spark, path)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        current.create(spark.read.parquet(lake.curated(ORDERS_TABLE)))
+    current.merge(clean_orders(raw_updates))
+    return current.read()
+
+
 def stored_totals(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rows and units per dataset, store and flag, to confirm that lake and database agree."""
     totals = []

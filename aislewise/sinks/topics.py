@@ -1,15 +1,25 @@
 """Send messages in bulk, from all executors at once."""
 
+import secrets
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def send_messages(messages: DataFrame, sink: str, options: Mapping[str, str]) -> None:
     """Append rows with a binary ``body`` to any Spark sink, such as ``kafka`` or ``parquet``."""
     if sink == "kafka":
-        outgoing = messages.select(F.col("body").alias("value"))
-    else:
-        outgoing = messages.withColumn("enqueued_time", F.current_timestamp())
-    outgoing.write.format(sink).options(**options).mode("append").save()
+        messages = messages.select(F.col("body").alias("value"))
+    elif sink == "parquet":
+        messages = messages.withColumns(_envelope())
+    messages.write.format(sink).options(**options).mode("append").save()
+
+
+def _envelope() -> dict[str, Column]:
+    """What a broker would add. Each send is a partition of its own, so no two messages collide."""
+    return {
+        "partition_id": F.lit(secrets.randbits(63)).cast("bigint"),
+        "sequence_number": F.monotonically_increasing_id(),
+        "enqueued_time": F.current_timestamp(),
+    }

@@ -6,7 +6,8 @@ from aislewise.sinks.lake import Lake
 from aislewise.sources.feeds import INVENTORY, ORDERS
 from aislewise.sources.survey import EXPORT_HEADERS
 from aislewise.streaming.order_files import read_delivered_orders
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.records import update
+from tests.support.tables import assert_same_rows, raw_table, rows_of
 
 FILES = {
     "orders": [",".join(ORDERS.columns), "A,W,r,P,2,2024-01-01,2024-01-09,8.0,Pending"],
@@ -58,28 +59,46 @@ def test_ingest(spark, landed, lake):
     assert spark.read.parquet(lake.quarantine("file_records")).first().line_text == "cut off"
 
 
-def test_supply_chain(landed, lake):
+def test_supply_chain_and_its_updates(spark, landed, lake, tmp_path):
     feeds = ["--orders", landed["orders"], "--inventory", landed["inventory"]]
+    updates = ["--input", str(tmp_path / "updates"), "--lake", lake.root]
 
     main(["supply-chain", *feeds, "--lake", lake.root])
+    for number, order_id in enumerate("AB"):
+        arrived = raw_table(spark, "supply_order_updates", [update(number, 1, order_id)])
+        arrived.write.parquet(updates[1], mode="overwrite")
+        main(["order-updates", *updates])
+    main(["follow", "status-board", *updates])
 
     assert rows_of(lake.serving.read("supply_chain").select("delivery_status")) == [("Delayed",)]
     assert rows_of(lake.serving.read("inventory").select("reorder_flag")) == [("Yes",)]
+    current = spark.read.parquet(lake.curated("current_orders")).select("order_id", "change_kind")
+    assert_same_rows(current, [("A", "updated"), ("B", "inserted")])
+    assert rows_of(lake.serving.read("order_status_board")) == [("W", None, 1, 0, 0)]
 
 
-def test_shopper_reports(landed, lake):
+def test_shopper_reports_and_later_responses(spark, landed, lake, tmp_path):
+    later = {"personalized_recommendation_frequency": "No", "recommendation_helpfulness": "?"}
+    raw_table(spark, "survey_responses", [later]).write.parquet(str(tmp_path / "later"))
+
     main(["shopper-reports", "--survey", landed["survey"], "--lake", lake.root])
+    main(["follow", "recommendations", "--input", str(tmp_path / "later"), "--lake", lake.root])
 
     assert rows_of(lake.serving.read("RecommendationEffectiveness")) == [(0, 1.0, 3.0)]
+    assert rows_of(lake.serving.read("live_recommendation_effectiveness")) == [(0, 3, 1.0, 3.0)]
 
 
-def test_published_messages_reach_the_cart_stream(landed, lake, tmp_path):
+def test_published_messages_reach_the_cart_streams(landed, lake, tmp_path):
     topic = ["--format", "parquet", "--option", f"path={tmp_path / 'topic'}"]
 
     main(["publish-survey", "--survey", landed["survey"], *topic])
-    main(["cart-stream", "counts", *topic, "--lake", lake.root])
+    main(["fit-segments", "--survey", landed["survey"], "--lake", lake.root])
+    for job in ("counts", "segment-counts", "distinct-counts"):
+        main(["cart-stream", job, *topic, "--lake", lake.root])
 
-    assert_same_rows(lake.serving.read("CartAbandonmentAnalysis"), [("fee", 1), (None, 1)])
+    for table in ("CartAbandonmentAnalysis", "distinct_abandonment_counts"):
+        assert_same_rows(lake.serving.read(table), [("fee", 1), (None, 1)])
+    assert_same_rows(lake.serving.read("abandonment_by_segment"), [(0, "fee", 1), (None, None, 1)])
 
 
 def test_order_files(spark, landed, lake):

@@ -84,9 +84,10 @@ def salted_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     hot = HotKeys.find(rows, on)
-    if not hot.pieces:
-        return rows.join(table, list(on), how)
-    return hot.scatter(rows).join(hot.replicate(table), [*on, SALT], how).drop(SALT)
+    if hot.pieces:
+        rows, table, on = hot.scatter(rows), hot.replicate(table), [*on, SALT]
+    # Without the hint Spark could still broadcast, going by an estimate from compressed files.
+    return rows.join(table.hint("merge"), list(on), how).drop(SALT)
 
 
 @dataclass(frozen=True)

@@ -76,9 +76,8 @@ def order_queue(orders: DataFrame, lots: DataFrame) -> DataFrame:
     """
     shown = ("order_id", *ITEM, "order_date", "order_qty")
     place = F.struct(F.col("order_date").isNull().alias("undated"), "order_date", "order_id")
-    waiting = demanded(orders.where(F.col("status").isin(*OPEN_STATUSES))).select(
-        *shown, place.alias("place")
-    )
+    still_open = demanded(orders.where(F.col("status").isin(*OPEN_STATUSES)))
+    waiting = materialize(still_open.select(*shown)).withColumn("place", place)
     # An item's stock has no place and so heads its queue, from where a running sum hands it down.
     places = (
         waiting.select(*ITEM, "place", "order_qty")

@@ -61,9 +61,8 @@ class OrderTable:
         months = partitions_of(touched.toDF(_MONTH), _MONTH)
         if not months:
             return
-        unchanged = Lookup.of(changes.select("order_id")).join_to(
-            self._stored(months), ["order_id"], "left_anti"
-        )
+        replaced = Lookup.of(changes.where(F.size("old_months") > 0).select("order_id"))
+        unchanged = replaced.join_to(self._stored(months), ["order_id"], "left_anti")
         rows = unchanged.unionByName(changes.drop("old_months"))
         replace_partitions(rows, self._path, _MONTH, months)
 

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.frames import literal_frame
 from aislewise.operators.joins import SALT, HotKeys, Lookup, as_of_join, salted_join
+from tests.support.plans import physical_plan
 from tests.support.settings import session_settings
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -56,7 +57,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, facts, names, limit,
 def test_a_few_long_texts_are_too_large_to_broadcast(spark, wrap):
     texts = spark.range(3).withColumn("text", wrap(F.repeat(F.hex("id"), 4_000_000)))
 
-    assert not Lookup.of(texts).is_small
+    joined = Lookup.of(texts).join_to(spark.range(1_000), ["id"])
+
+    assert "Broadcast" not in physical_plan(joined)
 
 
 @pytest.mark.usefixtures("like_large_data")

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.sources.feeds import INVENTORY, ORDERS, SURVEY, Feed
 
-_ROWS_WORTH_A_FILE = 10_000
+# Several files per core let Spark pack them into tasks of equal size.
+_FILES_PER_CORE = 4
+_ROWS_WORTH_A_FILE = 20_000
 
 
 def _text_columns(feed: Feed) -> str:
@@ -45,4 +47,4 @@ def rows_per_file(rows: DataFrame, parts: int = 1) -> int:
     """How to cut a table into files, so that each of its ``parts`` keeps all cores busy."""
     per_part = rows.count() / parts
     per_core = per_part / rows.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(min(per_part, max(per_core, _ROWS_WORTH_A_FILE)))
+    return math.ceil(min(per_part, max(per_core / _FILES_PER_CORE, _ROWS_WORTH_A_FILE)))

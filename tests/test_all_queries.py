@@ -1,29 +1,24 @@
 """What holds for every query, with or without SQL."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from aislewise.catalog import all_queries
 from aislewise.sources.tables import TABLE_SCHEMAS, table_path
+from tests.support.parallel import run_selected
 from tests.support.tables import raw_table
 
 GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 
 @pytest.fixture(scope="module")
-def runs_on_empty_tables(spark, tmp_path_factory):
+def runs_on_empty_tables(request, spark, tmp_path_factory):
     data_dir = str(tmp_path_factory.mktemp("empty"))
     for table in TABLE_SCHEMAS:
         raw_table(spark, table, []).write.parquet(table_path(data_dir, table))
-
-    def run(query):
-        return query(spark, data_dir).toArrow()
-
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, query) for name, query in all_queries().items()}
+    return run_selected(request, lambda name: all_queries()[name](spark, data_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", all_queries())

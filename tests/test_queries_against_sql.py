@@ -1,12 +1,12 @@
 """Every query whose result SQL can state returns what that SQL does."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from aislewise.catalog import all_queries
+from tests.support.parallel import run_selected
 from tests.support.plans import physical_plan
 from tests.support.settings import SETTINGS_FOR_TABLES, session_settings
 from tests.support.tables import assert_same_rows, run_sql
@@ -21,20 +21,14 @@ def sql_of(name):
 
 @pytest.fixture(scope="module", params=SETTINGS_FOR_TABLES)
 def runs(request, spark):
-    """The selected queries, run several at a time: on small tables each leaves most cores idle."""
     data_dir = request.getfixturevalue(request.param)
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module and item.callspec.params["runs"] == request.param
-    ]
 
     def run(name):
         result = QUERIES[name](spark, data_dir)
         return result.toArrow(), physical_plan(result), run_sql(sql_of(name), data_dir)
 
-    with session_settings(spark, SETTINGS_FOR_TABLES[request.param]), ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(run, name) for name in selected}
+    with session_settings(spark, SETTINGS_FOR_TABLES[request.param]):
+        return run_selected(request, run)
 
 
 @pytest.mark.parametrize("name", list(filter(sql_of, QUERIES)))

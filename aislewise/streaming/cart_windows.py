@@ -9,7 +9,7 @@ from aislewise.plans.cart.events import REASON, parse_reasons
 from aislewise.plans.cart.trends import windowed_counts
 from aislewise.sinks.datasets import partitions_of, read_dataset, replace_partitions
 from aislewise.sinks.lake import Lake
-from aislewise.streaming.runner import cached, checkpointed_writer, for_each_batch
+from aislewise.streaming.runner import cached, checkpointed_writer, for_each_batch, write_ahead
 
 HOURLY_TREND = "abandonment_hourly"
 CLOSED_HOURS = "abandonment_closed_hours"
@@ -24,8 +24,9 @@ def start_hourly_trend(messages: DataFrame, lake: Lake, every: str | None = None
     Nothing is lost, at the price of state that grows with the hours. Each batch rewrites only the
     weeks in which an hour changed.
     """
+    checkpoint = lake.checkpoint(HOURLY_TREND)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
             in_changed_week = F.col("week").isin(partitions_of(changed, "week"))
             # A running count never falls, so the larger of two versions is the newer.
@@ -37,11 +38,12 @@ def start_hourly_trend(messages: DataFrame, lake: Lake, every: str | None = None
                 .groupBy(*_TREND_KEY)
                 .agg(F.max("count").alias("count"))
             )
-            replace_partitions(merged, lake.curated(HOURLY_TREND), "week")
+            pending = write_ahead(merged, checkpoint, batch_id)
+            replace_partitions(pending, lake.curated(HOURLY_TREND), "week")
 
     hours = windowed_counts(parse_reasons(messages))
     by_week = hours.withColumn("week", week_start(utc_date(F.col("window_start"))))
-    return for_each_batch(by_week, "update", upsert, lake.checkpoint(HOURLY_TREND), every)
+    return for_each_batch(by_week, "update", upsert, checkpoint, every)
 
 
 def read_hourly_trend(spark: SparkSession, lake: Lake) -> DataFrame:

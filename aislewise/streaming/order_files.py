@@ -20,7 +20,7 @@ from aislewise.sinks.datasets import (
 from aislewise.sinks.lake import Lake
 from aislewise.sources.feeds import ORDERS
 from aislewise.sources.landing import feed_records, keep_deliveries, latest_deliveries
-from aislewise.streaming.runner import for_each_batch
+from aislewise.streaming.runner import for_each_batch, write_ahead
 from aislewise.workspace import materialize
 
 DELIVERED_ORDERS = "delivered_orders"
@@ -40,7 +40,7 @@ def start_order_file_curation(
         accepted = materialize(_newer_than_loaded(files, lake, batch_id))
         orders = clean_orders(feed_records(keep_deliveries(files, accepted), ORDERS))
         write_batch(orders, lake.curated(DELIVERED_ORDERS), batch_id)
-        _remove_files(accepted.select("replaces.*").dropna(), lake)
+        _remove_files(accepted.select("replaces.*").dropna(), lake, batch_id)
         write_batch(accepted.drop("replaces"), lake.curated(LOADED_FILES), batch_id)
 
     order_files = deliveries.where(F.col("feed") == ORDERS.name)
@@ -67,13 +67,14 @@ def _newer_than_loaded(files: DataFrame, lake: Lake, batch_id: int) -> DataFrame
     )
 
 
-def _remove_files(replaced: DataFrame, lake: Lake) -> None:
+def _remove_files(replaced: DataFrame, lake: Lake, batch_id: int) -> None:
     batches = partitions_of(replaced, BATCH_COLUMN)
     if not batches:
         return
     held = _stored_orders(replaced.sparkSession, lake).where(F.col(BATCH_COLUMN).isin(batches))
     remaining = Lookup.of(replaced.select("file_id")).join_to(held, ["file_id"], "left_anti")
-    replace_partitions(remaining, lake.curated(DELIVERED_ORDERS), BATCH_COLUMN, batches)
+    pending = write_ahead(remaining, lake.checkpoint(DELIVERED_ORDERS), batch_id)
+    replace_partitions(pending, lake.curated(DELIVERED_ORDERS), BATCH_COLUMN, batches)
 
 
 def _stored_orders(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -4,9 +4,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aislewise.sinks.datasets import read_dataset, replace_dataset
+from aislewise.workspace import path_exists
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -48,3 +50,16 @@ def fold_batch(
     """
     before, after = (f"{folder}/{turn % 2}" for turn in (batch_id - 1, batch_id))
     return replace_dataset(update(read_dataset(spark, before, schema)), after)
+
+
+def write_ahead(rows: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
+    """Store what a batch is about to write over its own input, and return that from then on.
+
+    A crash during such a write can leave the input incomplete, so a replay must not read it again.
+    """
+    spark, folder = rows.sparkSession, f"{checkpoint}/pending"
+    stamped = rows.withColumn("pending_batch", F.lit(batch_id).cast("bigint"))
+    proofs = (f"{folder}/pending_batch={batch_id}", f"{folder}/_SUCCESS")
+    if not all(path_exists(spark, proof) for proof in proofs):
+        replace_dataset(stamped, folder, "pending_batch")
+    return read_dataset(spark, folder, stamped.schema).select(*rows.columns)

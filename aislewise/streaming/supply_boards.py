@@ -9,7 +9,7 @@ from aislewise.plans.supply.inventory import latest_counts, stock_counts
 from aislewise.plans.supply.updates import UPDATE_ORDER, latest_updates
 from aislewise.sinks.datasets import partitions_of, read_dataset, replace_partitions
 from aislewise.sinks.lake import Lake
-from aislewise.streaming.runner import cached, for_each_batch
+from aislewise.streaming.runner import cached, for_each_batch, write_ahead
 
 STATUS_BOARD_TABLE = "order_status_board"
 REORDER_ALERTS = "reorder_alerts"
@@ -54,20 +54,22 @@ def start_reorder_alerts(
     nothing. The table is split into ``buckets`` by lot, and a batch rewrites those that it touches;
     the number must stay the same for as long as the table does.
     """
+    checkpoint = lake.checkpoint(REORDER_ALERTS)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch.repartition("inventory_id")) as counted:
             touched = partitions_of(counted, "bucket")
             stored = _stored_alerts(batch.sparkSession, lake).where(F.col("bucket").isin(touched))
             unchanged = stored.join(counted, "inventory_id", "left_anti")
             alerts = unchanged.unionByName(counted.where(F.col("shortfall") > 0))
             by_bucket = alerts.repartitionByRange("bucket", "inventory_id")
-            replace_partitions(by_bucket, lake.curated(REORDER_ALERTS), "bucket", touched)
+            pending = write_ahead(by_bucket, checkpoint, batch_id)
+            replace_partitions(pending, lake.curated(REORDER_ALERTS), "bucket", touched)
 
     lots = latest_counts(stock_counts(raw_inventory).select(*_LOT_COLUMNS, "counted_at"))
     bucket = F.pmod(F.hash("inventory_id"), F.lit(buckets))
     changes = lots.withColumns({"shortfall": shortfall(), "bucket": bucket})
-    return for_each_batch(changes, "update", merge, lake.checkpoint(REORDER_ALERTS), every)
+    return for_each_batch(changes, "update", merge, checkpoint, every)
 
 
 def read_reorder_alerts(spark: SparkSession, lake: Lake) -> DataFrame:

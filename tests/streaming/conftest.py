@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -24,8 +25,13 @@ class StoppingJob:
         query.awaitTermination()
         return sum(progress.numInputRows for progress in query.recentProgress)
 
-    def redo_last_batch(self):
-        """Resume as after a crash between writing the last batch and recording that it is done."""
+    def redo_last_batch(self, lost_partition=None):
+        """Resume as after a crash between writing the last batch and recording that it is done.
+
+        The crash may also have caught a partition with its old files gone and no new ones yet.
+        """
+        if lost_partition:
+            shutil.rmtree(lost_partition)
         [commits] = Path(self._lake.root, "checkpoints").glob("*/commits")
         last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
         for name in (f"{last}", f".{last}.crc"):

@@ -62,7 +62,7 @@ def test_a_late_message_corrects_its_hour(spark, lake, stopping_job):
 
     job.receive(message(1, None), message(2, "price"), message(3, "price", hour=241))
     job.receive(message(4, None))
-    job.redo_last_batch()
+    job.redo_last_batch(f"{lake.curated(cart_windows.HOURLY_TREND)}/week=2024-10-07")
 
     trend = by_hour(cart_windows.read_hourly_trend(spark, lake))
     assert_same_rows(trend, [(7, 0, None, 2), (7, 0, "price", 1), (17, 1, "price", 1)])

@@ -1,3 +1,5 @@
+from functools import partial
+
 from aislewise.streaming import order_files, supply_boards
 from tests.support.records import stock_count, update
 from tests.support.tables import assert_same_rows, rows_of, utc
@@ -36,6 +38,17 @@ def test_alerts_open_change_and_close_with_newer_counts_only(spark, lake, stoppi
     assert rows_of(alerts()) == []
 
 
+def test_alerts_survive_a_crash_while_their_bucket_is_exchanged(spark, lake, stopping_job):
+    job = stopping_job("inventory_raw", partial(supply_boards.start_reorder_alerts, buckets=1))
+
+    job.receive(stock_count("A", "4"))
+    job.receive(stock_count("B", "9"))
+    job.redo_last_batch(f"{lake.curated(supply_boards.REORDER_ALERTS)}/bucket=0")
+
+    alerts = supply_boards.read_reorder_alerts(spark, lake).select("inventory_id")
+    assert_same_rows(alerts, [("A",), ("B",)])
+
+
 def delivery(file_id, name, day, *order_ids, feed="orders"):
     content = "\n".join(["order_id,warehouse,region", *(f"{key},W,R" for key in order_ids)])
     stamp = {"file_id": file_id, "file_name": name, "arrived_at": utc(2025, 1, day)}
@@ -51,7 +64,7 @@ def test_only_the_latest_delivery_of_a_file_stays_curated(spark, lake, stopping_
     kept = delivery(2, "b.csv", 5, "B", "B")
     job.receive(delivery(1, "a.csv", 5, "A"), kept, delivery(3, "b.csv", 9, "X", feed="survey"))
     job.receive(delivery(4, "a.csv", 6, "A2"), delivery(5, "b.csv", 4, "stale"), kept)
-    job.redo_last_batch()
+    job.redo_last_batch(f"{lake.curated(order_files.DELIVERED_ORDERS)}/batch_id=0")
     assert_same_rows(curated(), [(4, "A2"), (2, "B"), (2, "B")])
 
     job.receive(delivery(6, "a.csv", 7))

@@ -7,7 +7,7 @@ from aislewise.functions import csv_lines
 from aislewise.sinks.datasets import replace_dataset
 from aislewise.sinks.lake import Lake
 from aislewise.sources.feeds import FEEDS
-from aislewise.sources.landing import header_fields, header_names, record_lines
+from aislewise.sources.landing import record_lines, with_header
 
 
 def check_headers(files: DataFrame) -> DataFrame:
@@ -18,11 +18,12 @@ def check_headers(files: DataFrame) -> DataFrame:
     """
     expected, found = F.col("expected"), F.col("found")
     of_feed = (F.when(F.col("feed") == feed.name, F.lit(list(feed.columns))) for feed in FEEDS)
-    headers = files.where(F.col("feed").isin([feed.name for feed in FEEDS])).select(
+    of_known_feeds = files.where(F.col("feed").isin([feed.name for feed in FEEDS]))
+    headers = with_header(of_known_feeds).select(
         "file_id",
         "feed",
         F.coalesce(*of_feed).alias("expected"),
-        F.array_distinct(F.array_remove(header_names(), "")).alias("found"),
+        F.array_distinct(F.array_remove("names", "")).alias("found"),
     )
     missing = F.coalesce(F.array_except(expected, found), expected)
     extra = F.array_except(found, expected)
@@ -45,7 +46,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 def malformed_records(files: DataFrame) -> DataFrame:
     """The records that a lenient read would pad or cut, with their file, line and problem."""
     expected, found = F.col("expected_fields"), F.col("found_fields")
-    lines = record_lines(files, [F.size(header_fields()).alias("expected_fields")])
+    lines = record_lines(with_header(files), [F.size("header").alias("expected_fields")])
     is_cut_off = csv_lines.has_open_quote(F.col("line"))
     problem = (
         F.when(is_cut_off, "open_quote")

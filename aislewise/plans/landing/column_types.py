@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions import csv_lines
 from aislewise.functions.parsing import NUMBER_PATTERN, parse_date
-from aislewise.sources.landing import header_fields, record_lines
+from aislewise.sources.landing import record_lines, with_header
 
 # From narrowest to widest. A value that fits none of them is a string.
 _TYPES = ("int", "bigint", "double", "date", "timestamp")
@@ -21,7 +21,9 @@ _TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """One row per file and header field: its name, how many records fill it, and their type."""
-    names = files.select("file_id", F.posexplode(header_fields()).alias("index", "column_name"))
+    names = with_header(files).select(
+        "file_id", F.posexplode("header").alias("index", "column_name")
+    )
     fields = record_lines(files).select(
         "file_id", F.posexplode(csv_lines.split_fields(F.col("line"))).alias("index", "field")
     )

@@ -51,14 +51,16 @@ def keep_deliveries(files: DataFrame, chosen: DataFrame) -> DataFrame:
     return Lookup.of(chosen.select("file_id")).join_to(files, ["file_id"], "left_semi")
 
 
-def header_fields() -> Column:
-    """A delivery's header as an array of unquoted names; null if the file has no header."""
-    return csv_lines.split_fields(csv_lines.header_line(F.col("content")))
+def with_header(files: DataFrame) -> DataFrame:
+    """Add each file's ``header`` as an array, and its ``names`` trimmed and in lower case.
 
-
-def header_names() -> Column:
-    """A delivery's header with its names trimmed and in lower case."""
-    return F.transform(header_fields(), fold_label)
+    Both are null for a file without a header.
+    """
+    return (
+        files.withColumn("header", csv_lines.header_line(F.col("content")))
+        .withColumn("header", csv_lines.split_fields(F.col("header")))
+        .withColumn("names", F.transform("header", fold_label))
+    )
 
 
 def record_lines(files: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
@@ -73,9 +75,7 @@ def record_lines(files: DataFrame, keep: Sequence[Column | str] = ()) -> DataFra
         .where((F.col("_index") >= F.col("_header_line")) & ~csv_lines.is_blank(F.col("line")))
         .select(*kept, (F.col("_index") + 1).alias("line_no"), "line")
     )
-    if _one_file_could_dominate(files):
-        return records.repartition("file_id", F.floor(F.col("line_no") / _LINES_PER_PIECE))
-    return records
+    return _share_out(records, files.rdd.getNumPartitions())
 
 
 def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
@@ -84,9 +84,8 @@ def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Data
     The first header name that matches a column wins, and other names are dropped. Empty fields,
     absent columns and fields beyond the end of a short record are null. Values are not trimmed.
     """
-    wanted = F.lit(list(feed.columns))
-    positions = F.transform(wanted, lambda name: F.array_position("_names", name))
-    of_feed = files.where(F.col("feed") == feed.name).withColumn("_names", header_names())
+    positions = F.array(*(F.array_position("names", name) for name in feed.columns))
+    of_feed = with_header(files.where(F.col("feed") == feed.name))
     lines = record_lines(of_feed, [*keep, positions.cast("array<int>").alias("_positions")])
     values = (
         F.nullif(F.get("_fields", F.col("_positions")[at] - 1), F.lit("")).alias(name)
@@ -96,7 +95,10 @@ def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Data
     return fields.select("file_id", *keep, *values)
 
 
-def _one_file_could_dominate(files: DataFrame) -> bool:
-    """Shuffling the lines pays only while a core's share of the input is less than one file."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.rdd.getNumPartitions() < _SPLITS_IN_LARGEST_FILE * cores
+def _share_out(records: DataFrame, splits: int) -> DataFrame:
+    """Spread the lines of large files, unless every core has more to read than any one file."""
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if splits >= _SPLITS_IN_LARGEST_FILE * cores:
+        return records
+    piece = F.floor(F.col("line_no") / _LINES_PER_PIECE)
+    return records.repartition(max(splits, cores), "file_id", piece)

@@ -14,7 +14,7 @@ from tests.support.settings import LARGE_DATA_SETTINGS, SETTINGS_FOR_TABLES, ses
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),

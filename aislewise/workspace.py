@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +62,13 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file, on any file system that Spark can write."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a result that several steps read."""
     context = rows.sparkSession.sparkContext

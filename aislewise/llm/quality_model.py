@@ -5,24 +5,25 @@ dictionary saves over the bad one, per byte of text. Platt's method, fitted on l
 the dictionaries never saw, turns the margin into the probability of being good.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewise.llm.columns import spare_name
 from aislewise.llm.shuffles import settle
 from aislewise.llm.tasks import text_bytes, with_text_results
-from aislewise.operators.ranking import top_per_group
 
-# Texts are compressed in pieces, because a dictionary matters only until a text can refer to itself.
-_PIECE_BYTES = 1024
+# Texts are compressed in pieces, as a dictionary matters only until a text can refer to itself.
+_PIECE_BYTES = 512
+# A few bytes prove little, so every text is taken to have this many more, of the usual margin.
+_PRIOR_BYTES = 128
 _LEVEL = 3
-_MARGIN_STEPS = 10_000
+_MARGIN_DECIMALS = 4
 _NEWTON_STEPS = 100
 
 
@@ -32,6 +33,7 @@ class CompressionClassifier:
 
     good: bytes
     bad: bytes
+    usual_margin: float = 0.0
     slope: float = 0.0
     intercept: float = 0.0
 
@@ -41,54 +43,60 @@ class CompressionClassifier:
         documents: DataFrame,
         labels: DataFrame,
         max_rows: int = 20_000,
-        max_pieces_per_class: int = 4000,
+        max_pieces_per_class: int = 8000,
         dictionary_bytes: int = 64 * 1024,
     ) -> "CompressionClassifier":
         """Learn from the documents whose ``doc_id`` has a ``label`` of 1 (good) or 0 (bad).
 
         At most ``max_rows`` labels are used, chosen by hash. Half of each class calibrates. The
-        other half gives a dictionary at most ``max_pieces_per_class`` pieces of 1 kB. Other labels
-        and null ids are ignored, repeats count once, and a text with both labels counts for both.
-        Without a dictionary for each class, every text gets the smoothed share of good ones.
+        other half gives a dictionary at most ``max_pieces_per_class`` pieces of 512 bytes. Other
+        labels and null ids are ignored, repeats count once, and a text with both labels counts for
+        both. Without a dictionary for each class, every text gets the smoothed share of good ones.
         """
         sample = _labelled_sample(documents, labels, max_rows)
         pieces = _pieces(sample.where(~F.col("calibrates")), max_pieces_per_class)
         good, bad = (_dictionary(pieces[label], dictionary_bytes) for label in (1, 0))
         model = cls(good, bad) if good and bad else cls(b"", b"")
         unseen = sample.where("calibrates") if model.good else sample
-        step = F.round(F.col("margin") * _MARGIN_STEPS) / _MARGIN_STEPS
-        histogram = _with_margin(unseen, model, "margin").groupBy(step, "label").count().collect()
-        slope, intercept = _platt(*np.array(sorted(histogram)).reshape(-1, 3).T)
-        return replace(model, slope=slope, intercept=intercept)
+        return model._calibrated(settle(_with_saving(unseen, model, "saving").drop("text")))
 
-    def margins(self, texts: Sequence[str]) -> list[float]:
-        """For each text, the bytes per byte that the good dictionary saves over the bad one."""
-        good, bad = _compressor(self.good), _compressor(self.bad)
-
-        def margin(data: bytes) -> float:
+    def savings(self, texts: Sequence[str]) -> Iterator[tuple[int, int]]:
+        """For each text, the bytes that the good dictionary saves over the bad one, and its size."""
+        good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
+        for data in map(str.encode, texts):
             pieces = (data[at : at + _PIECE_BYTES] for at in range(0, len(data), _PIECE_BYTES))
-            saved = sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in pieces)
-            return saved / max(len(data), 1)
+            yield sum(len(bad(piece)) - len(good(piece)) for piece in pieces), len(data)
+
+    def margin(self, saving: Column) -> Column:
+        """The bytes saved per byte, drawn toward the usual figure for a short text."""
+        saved = saving["saved"] + self.usual_margin * _PRIOR_BYTES
+        return saved / (saving["size"] + _PRIOR_BYTES)
 
-        return [margin(text.encode()) for text in texts]
+    def _calibrated(self, measured: DataFrame) -> "CompressionClassifier":
+        """Fit the curve to a histogram of the margins, whose size is bounded by its steps."""
+        overall = F.try_divide(F.sum("saving.saved"), F.sum("saving.size"))
+        centred = replace(self, usual_margin=measured.select(overall).first()[0] or 0.0)
+        step = F.round(centred.margin(F.col("saving")), _MARGIN_DECIMALS)
+        histogram = sorted(measured.groupBy(step, "label").count().collect())
+        slope, intercept = _platt(*np.array(histogram).reshape(-1, 3).T)
+        return replace(centred, slope=slope, intercept=intercept)
 
 
 def score_quality(documents: DataFrame, model: CompressionClassifier) -> DataFrame:
     """Add ``score``, the probability that the text is good, from the whole text and nothing else.
 
-    A null text counts as empty, and an empty one has a margin of 0. There is no shuffle.
+    A null or empty text gives no evidence, and so scores as a usual one. There is no shuffle.
     """
-    margin = spare_name(documents, "margin")
-    log_odds = F.col(margin) * model.slope + model.intercept
-    measured = _with_margin(documents, model, margin)
-    return measured.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop(margin)
+    saving = spare_name(documents, "saving")
+    log_odds = model.margin(F.col(saving)) * model.slope + model.intercept
+    measured = _with_saving(documents, model, saving)
+    return measured.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop(saving)
 
 
-def _with_margin(documents: DataFrame, model: CompressionClassifier, name: str) -> DataFrame:
+def _with_saving(documents: DataFrame, model: CompressionClassifier, name: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    return with_text_results(
-        documents, lambda texts: zip(shared.value.margins(texts)), f"{name} double"
-    )
+    schema = f"{name} struct<saved bigint, size bigint>"
+    return with_text_results(documents, lambda texts: zip(shared.value.savings(texts)), schema)
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -100,8 +108,9 @@ def _labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) ->
     sample = settle(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id").distinct())
     # Taking every other text of a class leaves even a tiny class with some for both purposes.
     hashed = sample.withColumn("hash", F.xxhash64("text"))
-    ranked = top_per_group(hashed.drop("text"), ["label"], [F.col("hash")], max_rows, "rank")
-    halves = settle(ranked.select("label", "hash", (F.col("rank") % 2 == 0).alias("calibrates")))
+    bounded = hashed.drop("text").orderBy("hash", "label").limit(max_rows)
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    halves = settle(bounded.withColumn("calibrates", rank % 2 == 0))
     return hashed.join(F.broadcast(halves), ["label", "hash"])
 
 

@@ -1,13 +1,28 @@
 """Encode and decode broker messages whose body is one flat JSON object."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
 # The next NaN or Infinity that stands as a value outside any string, and the text leading up to it.
 _NON_FINITE = "NaN|-?Infinity"
-_BARE_NON_FINITE = rf'\G((?:"(?:[^"\\]++|\\.)*+"|(?!{_NON_FINITE})[^"])*+)({_NON_FINITE})(?!\s*:)'
+_BARE_NON_FINITE = rf'\G((?:{_STRING}|(?!{_NON_FINITE})[^"])*+)({_NON_FINITE})(?!\s*:)'
+
+# The same for a number with a fraction or an exponent, or minus zero, that is a top-level value.
+_DEEPEST_NESTING = 16
+_NESTED = reduce(
+    lambda inner, _: rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{inner})*+[\]}}]',
+    range(_DEEPEST_NESTING),
+    "(?!)",
+)
+_DECIMAL = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,}])"
+_SKIPPED = rf'{_STRING}|{_NESTED}|[^":\[\]{{}}]++|:(?!\s*+{_DECIMAL})'
+_TOP_LEVEL_DECIMAL = rf"\G((?:\A\s*+\{{)?+(?:{_SKIPPED})*+:\s*+)({_DECIMAL})"
+_MAY_HAVE_DECIMAL = r":\s*+(?:-|\d++[.eE])"
 
 
 def encode_body(fields: Mapping[str, Column]) -> Column:
@@ -28,3 +43,9 @@ def quote_non_finite(text: Column) -> Column:
     """
     quoted = F.regexp_replace(text, _BARE_NON_FINITE, '$1"$2"')
     return F.when(text.contains("NaN") | text.contains("Infinity"), quoted).otherwise(text)
+
+
+def quote_decimals(text: Column) -> Column:
+    """Quote an object's own decimal numbers, which Spark would respell: ``4.50`` as ``4.5``."""
+    quoted = F.regexp_replace(text, _TOP_LEVEL_DECIMAL, '$1"$2"')
+    return F.when(text.rlike(_MAY_HAVE_DECIMAL), quoted).otherwise(text)

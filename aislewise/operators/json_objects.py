@@ -1,14 +1,17 @@
 """Parse JSON objects strictly: all of an object or nothing, and only once per row."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from aislewise.functions.messages import quote_non_finite
+from aislewise.functions.messages import quote_decimals, quote_non_finite
 
 _END_MARK, _MALFORMED = "__end", "__malformed"
+# No sender can know this value, so no body can bring an end mark of its own.
+_END_VALUE = secrets.token_hex(8)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -20,18 +23,19 @@ _WHITE_SPACE = " \t\r\n"
 def with_json_object(rows: DataFrame, text: Column, keys: Sequence[str], name: str) -> DataFrame:
     """Add a struct with the given top-level keys, which is null unless ``text`` is one object.
 
-    Keys match exactly, and of repeated keys the last wins. A value that is not a string gives its
-    compact JSON text, and bytes that are not UTF-8 become U+FFFD.
+    Keys match exactly, and of repeated keys the last wins. A number gives its text as written, any
+    other value its compact JSON text, and bytes that are not UTF-8 become U+FFFD.
     """
     json, parsed = F.col("_json"), F.col("_parsed")
     # Trimming is slow and hardly ever needed.
     trimmed = F.when(json.endswith("}"), json).otherwise(F.rtrim(json, F.lit(_WHITE_SPACE)))
     schema = StructType([StructField(key, StringType()) for key in (*keys, _END_MARK, _MALFORMED)])
-    is_whole = parsed[_END_MARK].isNotNull() & parsed[_MALFORMED].isNull()
+    is_whole = (parsed[_END_MARK] == _END_VALUE) & parsed[_MALFORMED].isNull()
     is_empty_object = F.translate(json, _WHITE_SPACE, "") == "{}"
     members = F.when(is_whole | is_empty_object, parsed.dropFields(_END_MARK, _MALFORMED))
     return (
         rows.withColumn("_json", quote_non_finite(text))
+        .withColumn("_json", quote_decimals(json))
         .withColumn("_json", trimmed)
         .withColumn("_parsed", F.from_json(_with_end_mark(json), schema, _STRICT_JSON))
         # Spark copies a projection into every filter that it pushes down, but not a generator.
@@ -45,6 +49,6 @@ def _with_end_mark(json: Column) -> Column:
     ``from_json`` ignores whatever follows the first object, so it reads this member only if that
     object reaches the end of the text. Cutting bytes is much cheaper than cutting characters.
     """
-    last_member = F.lit(f',"{_END_MARK}":""}}'.encode())
+    last_member = F.lit(f',"{_END_MARK}":"{_END_VALUE}"}}'.encode())
     marked = F.overlay(json.cast("binary"), last_member, F.octet_length(json))
     return F.when(json.endswith("}"), marked.cast("string"))

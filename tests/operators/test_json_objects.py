@@ -30,6 +30,11 @@ def test_values_are_read_as_their_text(spark):
         b'{"a": {"k": [1, 2]}, "c": {"b": 1}}': ('{"k":[1,2]}', None),
         b'{"a": "first", "a": "last", "b": 1, "b": null}': ("last", None),
         b'{"a": "caf\xe9", "B": "wrong case"}': ("caf\ufffd", None),
+        b'{"a": 4.50, "b":1e2}': ("4.50", "1e2"),
+        b'{"a": 0.0001 , "b": 1e999\n}': ("0.0001", "1e999"),
+        b'{"a": 12345678.5, "b": -0}': ("12345678.5", "-0"),
+        b'{"a": {"b": 1.5, "c": ["}"]}, "b": -2.50E+1}': ('{"b":1.5,"c":["}"]}', "-2.50E+1"),
+        b'{"a": "\\": 1.50,", "b": 1.50}': ('": 1.50,', "1.50"),
         b"{}": (None, None),
         b" { } ": (None, None),
     }
@@ -57,6 +62,10 @@ def test_anything_but_one_whole_object_is_null(spark):
         b'{"a": "x"}]',
         b'{"a": "x"},null]',
         b'{"a": "x",}',
+        b'{"a": 01.5}',
+        b'{"a": 1.}',
+        b'{"a": "x", "__end": "1"} junk}',
+        b'{"a": "x", "__end": ""} junk}',
         b'{"a": {"b": "x"}',
         b'{"a": "x}',
         b'{"a": "\\q}',

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import exact_product
 from aislewise.operators.frames import literal_frame
 from aislewise.operators.joins import Lookup
-from aislewise.plans.survey.scoring import RATINGS, SCORED_ANSWERS, with_scores
+from aislewise.plans.survey.scoring import SCORED_ANSWERS, with_scores
+from aislewise.sources.feeds import RATINGS
 from aislewise.workspace import materialize
 
 Pair = tuple[str, str]

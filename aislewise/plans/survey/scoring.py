@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aislewise.functions.nulls import any_null
 from aislewise.functions.parsing import parse_number
 from aislewise.functions.scores import ordinal_score
+from aislewise.sources.feeds import RATINGS
 
 # The answers to both recommendation questions, in the order of their scores 0, 1 and 2.
 RECOMMENDATION_LEVELS = ("No", "Sometimes", "Yes")
@@ -14,14 +15,10 @@ SCORED_ANSWERS = {
     "freq_score": "personalized_recommendation_frequency",
     "helpfulness_score": "recommendation_helpfulness",
 }
-RATINGS = ("customer_reviews_importance", "rating_accuracy", "shopping_satisfaction")
 
 
 def with_scores(survey: DataFrame) -> DataFrame:
-    """Add both recommendation scores and make the ratings numbers; null where that fails.
-
-    The ratings may be text or, after schema inference, already numeric.
-    """
+    """Add both recommendation scores and make the ratings numbers; null where that fails."""
     scores = {
         score: ordinal_score(F.col(answer).cast("string"), RECOMMENDATION_LEVELS)
         for score, answer in SCORED_ANSWERS.items()

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from aislewise.functions.quoting import quoted_name
 from aislewise.sources.tables import rows_per_file
@@ -30,17 +31,30 @@ class CsvSource:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, infer_types: bool = False) -> DataFrame:
-        """The columns as the header names them: text, or typed at the price of one more scan."""
-        options = {**_STANDARD, "inferSchema": infer_types, **self.options}
-        return spark.read.options(**options).csv(self.path)
+    def read(
+        self, spark: SparkSession, infer_types: bool = False, as_text: Sequence[str] = ()
+    ) -> DataFrame:
+        """The columns as the header names them: text, or typed at the price of one more scan.
+
+        Inference takes words such as ``4d`` for numbers if the rest of their column allows it. The
+        columns whose lower-case names are in ``as_text`` are exempt, for a stricter reading later.
+        """
+        reader = spark.read.options(**{**_STANDARD, "inferSchema": infer_types, **self.options})
+        rows = reader.csv(self.path)
+        if not (infer_types and as_text):
+            return rows
+        columns = [
+            StructField(column.name, StringType()) if _folded(column.name) in as_text else column
+            for column in rows.schema
+        ]
+        return reader.schema(StructType(columns)).csv(self.path)
 
 
 def select_by_header(
     rows: DataFrame, columns: Sequence[str], optional: Sequence[str] = ()
 ) -> DataFrame:
     """Select lower-case column names from a header that may differ in case and outer spaces."""
-    headers = {name.strip(" ").lower(): name for name in reversed(rows.columns)}
+    headers = {_folded(name): name for name in reversed(rows.columns)}
     if missing := [name for name in columns if name not in headers]:
         raise ValueError(f"The header {rows.columns} lacks the columns {missing}")
     present = [name for name in (*optional, *columns) if name in headers]
@@ -60,3 +74,7 @@ def as_csv_feed(rows: DataFrame) -> Iterator[CsvSource]:
     """Offer a stored table as a CSV feed for the length of a block, to backfill a load job."""
     with scratch_folder(rows.sparkSession, "feed") as folder:
         yield export_csv(rows, f"{folder}/csv")
+
+
+def _folded(name: str) -> str:
+    return name.strip(" ").lower()

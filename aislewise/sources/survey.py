@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.sources.csv_files import CsvSource, as_csv_feed, select_by_header
-from aislewise.sources.feeds import SURVEY
+from aislewise.sources.feeds import RATINGS, SURVEY
 
 # How the survey tool spells the answer columns: capitalised, and the last with a trailing space.
 EXPORT_HEADERS = {name: name.title() for name in SURVEY.columns} | {
@@ -16,8 +16,12 @@ EXPORT_HEADERS = {name: name.title() for name in SURVEY.columns} | {
 
 
 def read_survey(spark: SparkSession, source: CsvSource, infer_types: bool = False) -> DataFrame:
-    """A ``response_id`` and the nine answers. An export without ids gets them here."""
-    survey = select_by_header(source.read(spark, infer_types), SURVEY.columns, ["response_id"])
+    """A ``response_id`` and the nine answers. An export without ids gets them here.
+
+    The ratings stay text even where types are inferred, so that one rule says what is a number.
+    """
+    exported = source.read(spark, infer_types, as_text=RATINGS)
+    survey = select_by_header(exported, SURVEY.columns, ["response_id"])
     if "response_id" not in survey.columns:
         return survey.select(F.monotonically_increasing_id().alias("response_id"), "*")
     return survey.withColumn("response_id", F.col("response_id").cast("bigint"))

@@ -125,3 +125,13 @@ def test_the_reason_model_copes_with_one_reason_or_none(spark, awkward_tables, r
 
     guesses = predicted.select("predicted_reason", "probability").distinct()
     assert rows_of(guesses) == [(reason or OTHER_REASON, 1.0)]
+
+
+@pytest.mark.parametrize("ratings", [["1", "4d"], ["1", "4d", "n/a"]])
+def test_inferred_types_do_not_turn_a_word_into_a_rating(spark, tmp_path, ratings):
+    answers = {"personalized_recommendation_frequency": "No", "recommendation_helpfulness": "Yes"}
+    records = [{**answers, "response_id": 0, "shopping_satisfaction": text} for text in ratings]
+    survey = raw_table(spark, "survey_responses", records)
+    survey.write.parquet(str(tmp_path / "survey_responses.parquet"))
+
+    assert rows_of(queries.recommendation_effectiveness(spark, str(tmp_path))) == [(0, 2.0, 1.0)]

@@ -15,7 +15,7 @@ from aislewise.plans.landing.ingest import ingest_files
 from aislewise.plans.segments.model import SEGMENT_MODEL, SegmentModel
 from aislewise.plans.supply.refresh import apply_updates, refresh_supply_chain, stored_totals
 from aislewise.session import build_session
-from aislewise.sinks.lake import Lake
+from aislewise.sinks.lake import Lake, temporary_lakes
 from aislewise.sources.csv_files import CsvSource
 from aislewise.sources.landing import read_landing_folder
 from aislewise.sources.streams import Inbox, subscribe
@@ -75,11 +75,13 @@ def _list_queries(_arguments: argparse.Namespace) -> None:
 
 def _run_query(arguments: argparse.Namespace) -> None:
     """Run a query on a folder of raw tables."""
-    result = all_queries()[arguments.name](_session(arguments), arguments.data)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    spark = _session(arguments)
+    with temporary_lakes(spark):
+        result = all_queries()[arguments.name](spark, arguments.data)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show()
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
@@ -128,7 +130,10 @@ def _stream_carts(arguments: argparse.Namespace) -> None:
     spark = _session(arguments)
     messages = subscribe(spark, arguments.format, dict(arguments.option))
     start = _CART_JOBS[arguments.cart_job]
-    start(messages, Lake.at(spark, arguments.lake), arguments.every).awaitTermination()
+    query = start(messages, Lake.at(spark, arguments.lake), arguments.every)
+    query.awaitTermination()
+    if dropped := cart_windows.dropped_as_late(query):
+        print(f"Dropped {dropped} late rows")
 
 
 def _follow_folder(arguments: argparse.Namespace) -> None:

@@ -113,6 +113,10 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         return salted_join(rows, self.table, on, how)
 
+    def join_to_unique(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """The same for rows with distinct keys, which need no job that looks for hot ones."""
+        return rows.join(self.table.hint("broadcast" if self.is_small else "merge"), list(on), how)
+
 
 def as_of_join(
     rows: DataFrame, history: DataFrame, on: Sequence[str], row_day: str, history_day: str

@@ -1,9 +1,22 @@
 """Check that every message was sent once and delivered once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aislewise.operators.ordered import with_previous
+from aislewise.operators.ordered import with_previous, with_running_totals
+
+# What happens at one instant happens in this order, so that windows include both of their ends.
+_OPENING, _SENDING, _CLOSING = range(3)
+
+
+def sequence_block() -> Column:
+    """The number of the block of 64 sequence numbers that a message belongs to."""
+    return F.shiftright("sequence_number", 6)
+
+
+def sequence_bit() -> Column:
+    """A bigint with only the bit set that stands for a message in its block."""
+    return F.expr("shiftleft(1L, int(sequence_number & 63))")
 
 
 def delivery_audit(messages: DataFrame) -> DataFrame:
@@ -12,11 +25,9 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
     Each block of 64 sequence numbers becomes one bigint with a bit per number. Setting a bit twice
     changes nothing, so only blocks are shuffled, however often a message is redelivered.
     """
-    block = F.shiftright("sequence_number", 6).alias("block")
-    bit = F.expr("shiftleft(1L, int(sequence_number & 63))")
-    blocks = messages.groupBy("partition_id", block).agg(
+    blocks = messages.groupBy("partition_id", sequence_block().alias("block")).agg(
         F.count("*").alias("deliveries"),
-        F.bit_or(bit).alias("seen"),
+        F.bit_or(sequence_bit()).alias("seen"),
         F.min("sequence_number").alias("first"),
         F.max("sequence_number").alias("last"),
     )
@@ -37,21 +48,46 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
     )
 
 
-def sender_retries(messages: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """Per storefront, the messages that repeat one of its bodies from moments before.
+def sender_retries(
+    messages: DataFrame, within_seconds: int = 60, control_lag_seconds: int = 600
+) -> DataFrame:
+    """Per storefront, how many more messages repeat a body from moments before than chance gives.
 
-    A sender's retry is a new message with a sequence number of its own, so only its body and its
-    timing give it away. Broker redeliveries are not counted.
+    A sender's retry has a sequence number of its own, so only body and timing give it away. But on
+    a busy storefront different shoppers send equal bodies too. ``chance_repeats`` measures that, as
+    the repeats from an equally long window that lies too far back for a retry. ``retries`` is the
+    excess, scaled up for the retries that chance would have explained as well. Broker redeliveries
+    are not counted.
     """
     # Bodies are compared by their SHA-256, which is a fraction of their size to shuffle.
     digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    order = ("enqueued_time", "partition_id", "sequence_number")
-    sent = messages.select("publisher", digest, *order).distinct()
-    linked = with_previous(sent, ["publisher", "digest"], order, "enqueued_time", "sent_before")
-    deadline = F.col("sent_before") + F.make_dt_interval(secs=F.lit(within_seconds))
-    retries = F.count_if(F.col("enqueued_time") <= deadline)
-    return linked.groupBy("publisher").agg(
-        F.count("*").alias("messages"),
-        retries.alias("retries"),
-        (retries / F.count("*")).alias("retry_rate"),
+    name = ("partition_id", "sequence_number")
+    sent = messages.select("publisher", digest, "enqueued_time", *name).distinct()
+
+    def event(seconds: int, phase: int, recent: int = 0, control: int = 0) -> Column:
+        instant = F.unix_micros("enqueued_time") + seconds * 1_000_000
+        return F.struct(instant, F.lit(phase), F.lit(recent), F.lit(control))
+
+    # Each message opens and later closes both windows, so running totals say how many are open.
+    events = F.array(
+        event(0, _SENDING, recent=1),
+        event(within_seconds, _CLOSING, recent=-1),
+        event(control_lag_seconds, _OPENING, control=1),
+        event(control_lag_seconds + within_seconds, _CLOSING, control=-1),
+    )
+    timeline = sent.select("*", F.inline(events).alias("instant", "phase", "recent", "control"))
+    totals = {"n_recent": F.col("recent"), "n_control": F.col("control")}
+    counted = with_running_totals(timeline, ["publisher", "digest"], ["instant", "phase", *name], totals)
+    repeats, by_chance = F.count_if(F.col("n_recent") > 1), F.count_if(F.col("n_control") > 0)
+    rate = F.greatest(repeats - by_chance, F.lit(0)) / (F.count("*") - by_chance)
+    return (
+        counted.where(F.col("phase") == _SENDING)
+        .groupBy("publisher")
+        .agg(
+            F.count("*").alias("messages"),
+            repeats.alias("repeats"),
+            by_chance.alias("chance_repeats"),
+            (rate * F.count("*")).alias("retries"),
+            rate.alias("retry_rate"),
+        )
     )

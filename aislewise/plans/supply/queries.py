@@ -47,10 +47,11 @@ def supply_chain_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_table_swap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve the curated orders, replace them while they are live, and return what is served."""
-    lake = Lake.fresh(spark)
-    curated = lake.publish(refresh.ORDERS_TABLE, _orders(spark, data_dir))
-    return lake.serve(refresh.ORDERS_TABLE, curated)
+    """Serve the orders as of a week ago, swap in the current ones, and return what is served."""
+    lake, orders = Lake.fresh(spark), _orders(spark, data_dir)
+    earlier = orders.where(orders["order_date"] < demand.start_of_last_days(orders, 7))
+    lake.serving.replace(refresh.ORDERS_TABLE, earlier)
+    return lake.serve(refresh.ORDERS_TABLE, orders)
 
 
 def supply_rejects_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +78,9 @@ def order_status_vs_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the curated orders, merge the updates into them, and return the stored table."""
-    table = updates.OrderTable(spark, Lake.fresh(spark).curated(updates.CURRENT_ORDERS))
-    table.create(_orders(spark, data_dir))
+    lake = Lake.fresh(spark)
+    lake.publish(refresh.ORDERS_TABLE, _orders(spark, data_dir))
+    table = refresh.current_orders(spark, lake)
     table.merge(_updates(spark, data_dir))
     return table.read()
 

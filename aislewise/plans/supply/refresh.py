@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.plans.supply.curation import LATE_AFTER_DAYS, clean_inventory, clean_orders
-from aislewise.plans.supply.updates import CURRENT_ORDERS, OrderTable
+from aislewise.plans.supply.updates import APPLIED_UPDATES, OrderTable
 from aislewise.sinks.lake import Lake
 from aislewise.sources.csv_files import CsvSource, select_by_header
 from aislewise.sources.feeds import INVENTORY, ORDERS
-from aislewise.workspace import path_exists
 
 ORDERS_TABLE = "supply_chain"
 INVENTORY_TABLE = "inventory"
@@ -38,14 +37,14 @@ def refresh_supply_chain(
     load_inventory(spark, inventory, lake)
 
 
-def apply_updates(raw_updates: DataFrame, lake: Lake) -> DataFrame:
-    """Merge updates into the current orders, which start out as the curated extract."""
-    spark, path = raw_updates.sparkSession, lake.curated(CURRENT_ORDERS)
-    current = OrderTable(spark, path)
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        current.create(spark.read.parquet(lake.curated(ORDERS_TABLE)))
-    current.merge(clean_orders(raw_updates))
-    return current.read()
+def current_orders(spark: SparkSession, lake: Lake) -> OrderTable:
+    """The lake's latest extract of orders, under all the updates that have been merged."""
+    return OrderTable(lake.published(spark, ORDERS_TABLE), lake.curated(APPLIED_UPDATES))
+
+
+def apply_updates(raw_updates: DataFrame, lake: Lake) -> None:
+    """Merge raw updates into the current orders."""
+    current_orders(raw_updates.sparkSession, lake).merge(clean_orders(raw_updates))
 
 
 def stored_totals(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -56,7 +55,7 @@ def stored_totals(spark: SparkSession, lake: Lake) -> DataFrame:
         (INVENTORY_TABLE, "reorder_flag", "stock_level"),
     ):
         stores = {
-            "curated": spark.read.parquet(lake.curated(dataset)),
+            "curated": lake.published(spark, dataset),
             "serving": lake.serving.read(dataset, split_by=units),
         }
         totals += [

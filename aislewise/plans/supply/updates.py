@@ -1,26 +1,20 @@
 """Apply order updates to the stored orders, and trace each order's status through them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.operators.joins import Lookup
 from aislewise.operators.ordered import with_run_numbers
 from aislewise.operators.versions import last_per_key
 from aislewise.plans.supply.curation import CURATED_ORDERS_SCHEMA
-from aislewise.sinks.datasets import partitions_of, replace_dataset, replace_partitions
+from aislewise.sinks.change_log import ChangeLog
 from aislewise.workspace import materialize
 
-CURRENT_ORDERS = "current_orders"
+APPLIED_UPDATES = "applied_order_updates"
 UPDATE_ORDER = ("received_at", "update_id")
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
-_MONTH = "order_month"
-_STORED_SCHEMA = (
-    f"{CURATED_ORDERS_SCHEMA}, update_id bigint, change_kind string, received_at timestamp, "
-    f"{_MONTH} string"
-)
+_UPDATE_SCHEMA = f"{CURATED_ORDERS_SCHEMA}, update_id bigint, received_at timestamp"
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -29,74 +23,39 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 class OrderTable:
-    """Curated orders in a Parquet dataset that updates are merged into.
+    """A stored extract of curated orders, with each order's latest update laid over it.
 
-    The dataset is partitioned by month of order. Updates mostly concern recent orders, so a merge
-    rewrites a few months and reads no more than the keys of the others. Each row remembers which
-    update it came from, which makes merges safe to repeat and to apply out of order.
+    A merge writes only the updates that change something, to a change log at ``path``. The extract
+    is never rewritten, so a crash cannot lose an order, and a newer extract can simply take its
+    place under the same updates.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
+    def __init__(self, extract: DataFrame, path: str):
+        self._extract = extract
+        self.applied = ChangeLog(extract.sparkSession, path, _UPDATE_SCHEMA, ["order_id"])
 
-    def create(self, orders: DataFrame) -> None:
-        """Replace the table with a full extract of cleaned orders."""
-        origin = {
-            "update_id": F.lit(None).cast("bigint"),
-            "change_kind": F.lit("kept"),
-            "received_at": F.lit(None).cast("timestamp"),
-            _MONTH: _order_month(),
-        }
-        replace_dataset(orders.withColumns(origin), self._path, _MONTH)
+    def merge(self, updates: DataFrame) -> None:
+        """Let each order's latest cleaned update replace all its rows, unless those are as new."""
+        latest, version = materialize(latest_updates(updates)), F.struct(*UPDATE_ORDER)
+        held = self.applied.look_up(latest).select("order_id", version.alias("held"))
+        compared = latest.join(held.hint("merge"), "order_id", "left")
+        newer = materialize(compared.where(F.col("held").isNull() | (version > F.col("held"))))
+        if not newer.isEmpty():
+            self.applied.write(newer.drop("held"))
 
     def read(self) -> DataFrame:
         """The orders, each with its ``update_id`` and ``change_kind``."""
-        return self._stored().drop("received_at", _MONTH)
-
-    def merge(self, updates: DataFrame) -> None:
-        """Let each order's latest cleaned update replace all its rows, unless those are as new."""
-        changes = materialize(self._effective(materialize(latest_updates(updates))))
-        touched = changes.select(F.explode(F.array_append("old_months", F.col(_MONTH))))
-        months = partitions_of(touched.toDF(_MONTH), _MONTH)
-        if not months:
-            return
-        replaced = Lookup.of(changes.where(F.size("old_months") > 0).select("order_id"))
-        unchanged = replaced.join_to(self._stored(months), ["order_id"], "left_anti")
-        rows = unchanged.unionByName(changes.drop("old_months"))
-        replace_partitions(rows, self._path, _MONTH, months)
-
-    def _effective(self, latest: DataFrame) -> DataFrame:
-        """The updates that change something, with the ``old_months`` that hold their order now."""
-        version = F.struct(*UPDATE_ORDER)
-        held = (
-            Lookup.of(latest.select("order_id"))
-            .join_to(self._stored(), ["order_id"], "left_semi")
-            .groupBy("order_id")
-            .agg(
-                F.min(version).alias("oldest"),
-                F.max(version).alias("newest"),
-                F.bool_or(F.col("change_kind") != "inserted").alias("in_extract"),
-                F.collect_set(_MONTH).alias("old_months"),
-            )
-        )
-        # The two differ only if a merge was interrupted between months; repeating it completes it.
-        supersedes = (version > F.col("oldest")) & (version >= F.col("newest"))
+        updates = self.applied.read().drop("received_at")
+        updated_ids = Lookup.of(updates.select("order_id"))
+        kept = updated_ids.join_to(self._extract, ["order_id"], "left_anti")
+        replaced = updated_ids.join_to(self._extract.select("order_id"), ["order_id"], "left_semi")
+        kinds = replaced.distinct().withColumn("change_kind", F.lit("updated")).hint("merge")
         return (
-            latest.join(held, "order_id", "left")
-            .where(F.col("newest").isNull() | supersedes)
-            .select(
-                *latest.columns,
-                F.when(F.col("in_extract"), "updated").otherwise("inserted").alias("change_kind"),
-                _order_month().alias(_MONTH),
-                F.coalesce("old_months", F.array()).alias("old_months"),
-            )
+            updates.join(kinds, "order_id", "left")
+            .fillna({"change_kind": "inserted"})
+            .unionByName(kept.withColumn("change_kind", F.lit("kept")), allowMissingColumns=True)
         )
 
-    def _stored(self, months: Sequence[str] | None = None) -> DataFrame:
-        stored = self._spark.read.schema(_STORED_SCHEMA).parquet(self._path)
-        return stored if months is None else stored.where(F.col(_MONTH).isin(months))
-
 
 def status_history(updates: DataFrame) -> DataFrame:
     """One row per period in which an order kept one status, from cleaned updates.
@@ -132,7 +91,3 @@ def _status_periods(updates: DataFrame) -> DataFrame:
     return periods.join(following, ["order_id", "version_no"], "left").select(
         "order_id", "version_no", "status", "valid_from", "valid_to", "updates", "next_status"
     )
-
-
-def _order_month() -> Column:
-    return F.coalesce(F.date_format("order_date", "yyyy-MM"), F.lit("undated"))

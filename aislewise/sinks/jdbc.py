@@ -5,8 +5,6 @@ from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 # How to rename a table, by the scheme of the JDBC URL, where ALTER TABLE does not do it.
@@ -56,6 +54,10 @@ class JdbcStore:
                 statement.execute(f"DROP TABLE {self._qualified(table)}")
             statement.execute(rename.format(old=self._qualified(staging), new=table))
 
+    def expose(self, table: str, path: str) -> None:
+        """Replace the table with a copy of a Parquet dataset."""
+        self.replace(table, self.spark.read.parquet(path))
+
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Recreate a table and insert the rows. Readers can see it missing or half written."""
         options = {"numPartitions": str(self.connections), **self.properties}
@@ -83,11 +85,26 @@ class JdbcStore:
         raise IncompleteLoadError(f"{table} does not hold the {expected} rows that were sent")
 
     def _exists(self, table: str) -> bool:
-        try:
-            self.read(table)
-        except (Py4JJavaError, PySparkException):
-            return False
-        return True
+        """Ask the database's own catalog, so that a failure is never taken for a missing table."""
+        with closing(self._connect()) as connection:
+            metadata = connection.getMetaData()
+
+            def as_stored(name: str) -> str:
+                if metadata.storesUpperCaseIdentifiers():
+                    return name.upper()
+                return name.lower() if metadata.storesLowerCaseIdentifiers() else name
+
+            catalog, schema = connection.getCatalog(), connection.getSchema()
+            if self.schema and metadata.supportsSchemasInTableDefinitions():
+                schema = as_stored(self.schema)
+            elif self.schema:
+                catalog = self.schema
+            # The name is taken as a pattern, in which an underscore matches any character.
+            with closing(metadata.getTables(catalog, schema, as_stored(table), None)) as found:
+                while found.next():
+                    if found.getString("TABLE_NAME").lower() == table.lower():
+                        return True
+        return False
 
     def _aggregate(self, table: str, expression: str) -> int:
         """Let the database work out a whole number, which is 0 over no rows."""
@@ -98,10 +115,7 @@ class JdbcStore:
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         """A JDBC statement whose work is committed if the block succeeds, and else rolled back."""
-        java = self.spark._jvm.java
-        settings = java.util.Properties()
-        settings.putAll(dict(self.properties))
-        with closing(java.sql.DriverManager.getConnection(self.url, settings)) as connection:
+        with closing(self._connect()) as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as statement:
@@ -111,5 +125,11 @@ class JdbcStore:
                 raise
             connection.commit()
 
+    def _connect(self) -> JavaObject:
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        settings.putAll(dict(self.properties))
+        return java.sql.DriverManager.getConnection(self.url, settings)
+
     def _qualified(self, table: str) -> str:
         return f"{self.schema}.{table}" if self.schema else table

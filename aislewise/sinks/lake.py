@@ -1,16 +1,23 @@
 """A data lake with its zones, and the database that serves its results."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aislewise.sinks.datasets import replace_dataset
+from aislewise.functions.quoting import quoted_name
 from aislewise.sinks.jdbc import JdbcStore
 from aislewise.sinks.serving import CatalogStore, ServingStore
-from aislewise.workspace import full_uri, new_folder
+from aislewise.sinks.versioned import VersionedFolder
+from aislewise.workspace import full_uri, new_folder, remove_own_folder
 
 JDBC_SETTINGS = "spark.aislewise.jdbc."
 
+# The folders of the fresh lakes that the innermost ``temporary_lakes`` block will remove.
+_temporary_roots: ContextVar[list[str]] = ContextVar("temporary_roots")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -44,7 +51,8 @@ class Lake:
     def fresh(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the cluster's shared folder, for a run that starts from scratch."""
         root = new_folder(spark, "lake")
-        return cls.at(spark, root, database=root.rpartition("/")[2])
+        _temporary_roots.get([]).append(root)
+        return cls.at(spark, root, _database_of(root))
 
     def processed(self, dataset: str) -> str:
         """Where raw data lies once it is columnar, with its values unchanged."""
@@ -67,12 +75,39 @@ class Lake:
         return f"{self.root}/checkpoints/{job}"
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a curated dataset, then the serving table of that name from the stored rows."""
-        stored = replace_dataset(rows, self.curated(name))
-        self.serving.replace(name, stored)
-        return stored
+        """Write a new version of a curated dataset, and serve it as the table of that name."""
+        versions = VersionedFolder(rows.sparkSession, self.curated(name))
+        version = versions.add(rows)
+        self.serving.expose(name, version.path)
+        versions.retire_all_but([version])
+        return rows.sparkSession.read.schema(rows.schema).parquet(version.path)
+
+    def published(self, spark: SparkSession, name: str) -> DataFrame:
+        """The latest version of a curated dataset that ``publish`` wrote."""
+        return spark.read.parquet(VersionedFolder(spark, self.curated(name)).latest().path)
 
     def serve(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a serving table and return it as dashboards now see it."""
         self.serving.replace(table, rows)
         return self.serving.read(table)
+
+
+@contextmanager
+def temporary_lakes(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the fresh lakes that it made, with their catalog databases.
+
+    The results of queries are read from their lakes, so they must be used inside the block.
+    """
+    roots: list[str] = []
+    outer = _temporary_roots.set(roots)
+    try:
+        yield
+    finally:
+        _temporary_roots.reset(outer)
+        for root in roots:
+            spark.sql(f"DROP DATABASE IF EXISTS {quoted_name(_database_of(root))} CASCADE")
+            remove_own_folder(spark, root)
+
+
+def _database_of(fresh_root: str) -> str:
+    return fresh_root.rpartition("/")[2]

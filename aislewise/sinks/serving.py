@@ -10,6 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.functions.quoting import quoted_name, quoted_text
+from aislewise.sinks.versioned import VersionedFolder
 
 
 class ServingStore(Protocol):
@@ -18,6 +19,9 @@ class ServingStore(Protocol):
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
 
+    def expose(self, table: str, path: str) -> None:
+        """Make a Parquet dataset that will not change the whole content of the table."""
+
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The table's rows. For a large table, ``split_by`` names an integer column to split on."""
 
@@ -26,8 +30,8 @@ class ServingStore(Protocol):
 class CatalogStore:
     """Serves from Spark's own catalog, to whatever queries it through Spark SQL.
 
-    Each table is a view on one of two Parquet folders. A refresh fills the folder that is not in
-    use and repoints the view, so a query that is already running can still finish on the old rows.
+    Each table is a view on one Parquet version. A refresh writes a new version and repoints the
+    view, so a query that is already running finishes on the old rows, however many follow.
     """
 
     spark: SparkSession
@@ -36,17 +40,19 @@ class CatalogStore:
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table, creating it if need be."""
-        view = self._qualified(table)
-        blue, green = f"{self.folder}/{table}/blue", f"{self.folder}/{table}/green"
-        if self.spark.catalog.tableExists(view):
-            definition = self.spark.sql(f"SHOW CREATE TABLE {view}").first()[0]
-            action, idle = "ALTER", green if "/blue`" in definition else blue
-        else:
+        versions = VersionedFolder(self.spark, f"{self.folder}/{table}")
+        version = versions.add(rows)
+        self.expose(table, version.path)
+        versions.retire_all_but([version])
+
+    def expose(self, table: str, path: str) -> None:
+        """Point the table at a Parquet dataset that will not change, without copying it."""
+        view, action = self._qualified(table), "ALTER"
+        if not self.spark.catalog.tableExists(view):
             database, location = quoted_name(self.database), quoted_text(self.folder)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
-            action, idle = "CREATE", blue
-        rows.write.parquet(idle, mode="overwrite")
-        self.spark.sql(f"{action} VIEW {view} AS SELECT * FROM parquet.{quoted_name(idle)}")
+            action = "CREATE"
+        self.spark.sql(f"{action} VIEW {view} AS SELECT * FROM parquet.{quoted_name(path)}")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """The table's rows. Parquet splits by itself, so ``split_by`` has no effect."""

@@ -6,20 +6,27 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The bits of ``monotonically_increasing_id`` that count the rows of one task.
+_ROW_IN_TASK = 2**33 - 1
+
 
 def send_messages(messages: DataFrame, sink: str, options: Mapping[str, str]) -> None:
     """Append rows with a binary ``body`` to any Spark sink, such as ``kafka`` or ``parquet``."""
+    outgoing(messages, sink).write.format(sink).options(**options).mode("append").save()
+
+
+def outgoing(messages: DataFrame, sink: str) -> DataFrame:
+    """The messages in the columns that a sink expects."""
     if sink == "kafka":
-        messages = messages.select(F.col("body").alias("value"))
-    elif sink == "parquet":
-        messages = messages.withColumns(_envelope())
-    messages.write.format(sink).options(**options).mode("append").save()
+        return messages.select(F.col("body").alias("value"))
+    return messages.withColumns(_envelope()) if sink == "parquet" else messages
 
 
 def _envelope() -> dict[str, Column]:
-    """What a broker would add. Each send is a partition of its own, so no two messages collide."""
+    """What a broker would add. Each task of each send is a partition, numbered without gaps."""
+    first_partition = F.lit(secrets.randbits(62)).cast("bigint")
     return {
-        "partition_id": F.lit(secrets.randbits(63)).cast("bigint"),
-        "sequence_number": F.monotonically_increasing_id(),
+        "partition_id": first_partition + F.spark_partition_id(),
+        "sequence_number": F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK),
         "enqueued_time": F.current_timestamp(),
     }

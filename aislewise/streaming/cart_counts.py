@@ -1,16 +1,18 @@
 """Running counts of abandonment reasons over the cart messages."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.operators.frequent_items import SUMMARY_SCHEMA, add_to_summary, frequent_items
+from aislewise.plans.cart.audit import sequence_bit, sequence_block
 from aislewise.plans.cart.events import MESSAGE_FIELDS, REASON, parse_events, parse_reasons
 from aislewise.plans.cart.reasons import ABANDONMENT_TABLE, reason_counts
 from aislewise.plans.cart.shoppers import HABITS
 from aislewise.plans.segments.model import SegmentModel
 from aislewise.sinks.lake import Lake
-from aislewise.streaming.runner import fold_batch, for_each_batch
+from aislewise.streaming.runner import add_to_totals, fold_batch, for_each_batch
+from aislewise.workspace import materialize
 
 LIVE_COUNTS_VIEW = "live_abandonment_counts"
 DISTINCT_COUNTS_TABLE = "distinct_abandonment_counts"
@@ -47,29 +49,23 @@ def start_distinct_counts(
 ) -> StreamingQuery:
     """Serve reason counts in which a message counts once, however late it is delivered again.
 
-    Nothing bounds that delay, so the state keeps a small row for every message. It is built by an
-    aggregate rather than ``dropDuplicates``, so a storm of redeliveries collapses before the
-    shuffle. Each batch adds only its new messages to the stored counts.
+    Nothing bounds that delay, so every message is remembered, but only as one bit in a block of 64
+    sequence numbers. Each batch adds the messages whose bits it is the first to set.
     """
-    checkpoint = lake.checkpoint(DISTINCT_COUNTS_TABLE)
+    checkpoint, key = lake.checkpoint(DISTINCT_COUNTS_TABLE), ["block", "partition_id"]
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        def add_batch(counts: DataFrame) -> DataFrame:
-            arrivals = batch.where("is_new").select(REASON, F.lit(1).alias("count"))
-            return counts.unionByName(arrivals).groupBy(REASON).agg(F.sum("count").alias("count"))
-
-        folder, schema = f"{checkpoint}/counts", f"{REASON} string, count bigint"
-        counts = fold_batch(batch.sparkSession, folder, schema, batch_id, add_batch)
+        located = {"block": sequence_block(), "bit": sequence_bit()}
+        received = materialize(batch.distinct().withColumns(located))
+        blocks = received.groupBy(*key).agg(F.bit_or("bit").alias("value"))
+        changed = advance_state(blocks, key, Column.bitwiseOR, f"{checkpoint}/seen", batch_id)
+        unseen = F.coalesce("before", F.lit(0)).bitwiseAND(F.col("bit")) == 0
+        arrivals = reason_counts(received.join(changed.hint("merge"), key).where(unseen))
+        counts = add_to_totals(arrivals, [REASON], f"{checkpoint}/counts", batch_id)
         lake.serving.replace(DISTINCT_COUNTS_TABLE, counts)
 
-    # On a stream the current time is that of the batch, and stays the same if it is replayed.
-    sightings = (
-        parse_reasons(messages)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("partition_id", "sequence_number", REASON)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return for_each_batch(sightings, "update", serve, checkpoint, every)
+    reasons = parse_reasons(messages.select("partition_id", "sequence_number", "body"))
+    return for_each_batch(reasons, "append", serve, checkpoint, every)
 
 
 def start_segment_counts(
@@ -77,18 +73,19 @@ def start_segment_counts(
 ) -> StreamingQuery:
     """Serve reason counts per segment; the segment is null where the model cannot score.
 
-    Messages are counted by their answers first, so the model scores combinations, not messages.
+    A batch is counted by its answers first, so the model scores that batch's combinations only.
     """
+    checkpoint, group = lake.checkpoint(SEGMENT_COUNTS_TABLE), ["segment", REASON]
 
-    def serve(combinations: DataFrame, _batch_id: int) -> None:
-        scored = model.score(combinations)
-        counts = scored.groupBy("segment", REASON).agg(F.sum("count").alias("count"))
+    def serve(batch: DataFrame, batch_id: int) -> None:
+        scored = model.score(materialize(batch.groupBy(*batch.columns).count()))
+        amounts = scored.select(*group, "count")
+        counts = add_to_totals(amounts, group, f"{checkpoint}/counts", batch_id)
         lake.serving.replace(SEGMENT_COUNTS_TABLE, counts)
 
     answers = [F.col(field).alias(MESSAGE_FIELDS[field]) for field in HABITS]
-    by_answers = parse_events(messages).groupBy(*answers, REASON).count()
-    checkpoint = lake.checkpoint(SEGMENT_COUNTS_TABLE)
-    return for_each_batch(by_answers, "complete", serve, checkpoint, every)
+    events = parse_events(messages).select(*answers, REASON)
+    return for_each_batch(events, "append", serve, checkpoint, every)
 
 
 def start_frequent_reasons(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aislewise.functions.dates import utc_date, week_start
+from aislewise.functions.dates import utc_date
 from aislewise.plans.cart.events import REASON, parse_reasons
 from aislewise.plans.cart.trends import windowed_counts
 from aislewise.sinks.datasets import partitions_of, read_dataset, replace_partitions
@@ -14,7 +14,7 @@ from aislewise.streaming.runner import cached, checkpointed_writer, for_each_bat
 HOURLY_TREND = "abandonment_hourly"
 CLOSED_HOURS = "abandonment_closed_hours"
 
-_TREND_KEY = ("week", "window_start", "window_end", REASON)
+_TREND_KEY = ("day", "window_start", "window_end", REASON)
 _HOUR_SCHEMA = f"window_start timestamp, window_end timestamp, {REASON} string, count bigint"
 
 
@@ -22,33 +22,33 @@ def start_hourly_trend(messages: DataFrame, lake: Lake, every: str | None = None
     """Keep every hour's counts open, and correct the stored hour whenever a late message comes.
 
     Nothing is lost, at the price of state that grows with the hours. Each batch rewrites only the
-    weeks in which an hour changed.
+    days in which an hour changed.
     """
     checkpoint = lake.checkpoint(HOURLY_TREND)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
-            in_changed_week = F.col("week").isin(partitions_of(changed, "week"))
+            in_changed_day = F.col("day").isin(partitions_of(changed, "day"))
             # A running count never falls, so the larger of two versions is the newer.
             merged = (
                 _stored_trend(batch.sparkSession, lake)
-                .where(in_changed_week)
+                .where(in_changed_day)
                 .unionByName(changed)
                 .repartitionByRange(*_TREND_KEY)
                 .groupBy(*_TREND_KEY)
                 .agg(F.max("count").alias("count"))
             )
             pending = write_ahead(merged, checkpoint, batch_id)
-            replace_partitions(pending, lake.curated(HOURLY_TREND), "week")
+            replace_partitions(pending, lake.curated(HOURLY_TREND), "day")
 
     hours = windowed_counts(parse_reasons(messages))
-    by_week = hours.withColumn("week", week_start(utc_date(F.col("window_start"))))
-    return for_each_batch(by_week, "update", upsert, checkpoint, every)
+    by_day = hours.withColumn("day", utc_date(F.col("window_start")))
+    return for_each_batch(by_day, "update", upsert, checkpoint, every)
 
 
 def read_hourly_trend(spark: SparkSession, lake: Lake) -> DataFrame:
     """The counts that ``start_hourly_trend`` has stored so far."""
-    return _stored_trend(spark, lake).drop("week")
+    return _stored_trend(spark, lake).drop("day")
 
 
 def start_closed_hours(
@@ -64,10 +64,19 @@ def start_closed_hours(
     return writer.start(lake.curated(CLOSED_HOURS), format="parquet")
 
 
+def dropped_as_late(query: StreamingQuery) -> int:
+    """How many rows the query's recent batches dropped because their hour was closed.
+
+    Spark counts them once it has added up each batch's messages by hour and reason.
+    """
+    operators = (state for progress in query.recentProgress for state in progress.stateOperators)
+    return sum(state.numRowsDroppedByWatermark for state in operators)
+
+
 def read_closed_hours(spark: SparkSession, lake: Lake) -> DataFrame:
     """The hours that ``start_closed_hours`` has closed so far."""
     return read_dataset(spark, lake.curated(CLOSED_HOURS), _HOUR_SCHEMA)
 
 
 def _stored_trend(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_dataset(spark, lake.curated(HOURLY_TREND), f"{_HOUR_SCHEMA}, week date")
+    return read_dataset(spark, lake.curated(HOURLY_TREND), f"{_HOUR_SCHEMA}, day date")

@@ -3,6 +3,7 @@
 Each query replays its table in several micro-batches and returns what the job has then stored.
 """
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from aislewise.streaming import (
 )
 from aislewise.workspace import materialize
 
+_log = logging.getLogger(__name__)
+
 
 def cart_abandonment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of abandonment reasons, as last served."""
@@ -92,7 +95,9 @@ def abandonment_closed_windows_stream(spark: SparkSession, data_dir: str) -> Dat
     with temporary_inbox(messages) as inbox:
         for period in split_by_time(messages, "enqueued_time"):
             inbox.deliver(period)
-            cart_windows.start_closed_hours(inbox.stream(), lake).awaitTermination()
+            closing = cart_windows.start_closed_hours(inbox.stream(), lake)
+            closing.awaitTermination()
+            _log.info("Dropped %d late rows", cart_windows.dropped_as_late(closing))
     return cart_windows.read_closed_hours(spark, lake)
 
 

@@ -1,6 +1,6 @@
 """Start streaming queries in one uniform way."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,16 @@ def fold_batch(
     return replace_dataset(update(read_dataset(spark, before, schema)), after)
 
 
+def add_to_totals(amounts: DataFrame, group: Sequence[str], folder: str, batch_id: int) -> DataFrame:
+    """Add a batch's other columns, which are bigints, to each group's totals in ``folder``."""
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in group]
+
+    def add_batch(totals: DataFrame) -> DataFrame:
+        return totals.unionByName(amounts).groupBy(*group).agg(*sums)
+
+    return fold_batch(amounts.sparkSession, folder, amounts.schema.toDDL(), batch_id, add_batch)
+
+
 def write_ahead(rows: DataFrame, checkpoint: str, batch_id: int) -> DataFrame:
     """Store what a batch is about to write over its own input, and return that from then on.
 

@@ -6,10 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aislewise.plans.supply.curation import clean_orders, is_delayed, shortfall
 from aislewise.plans.supply.inventory import latest_counts, stock_counts
-from aislewise.plans.supply.updates import UPDATE_ORDER, latest_updates
-from aislewise.sinks.datasets import partitions_of, read_dataset, replace_partitions
+from aislewise.plans.supply.updates import UPDATE_ORDER
+from aislewise.sinks.change_log import ChangeLog
 from aislewise.sinks.lake import Lake
-from aislewise.streaming.runner import cached, for_each_batch, write_ahead
+from aislewise.streaming.keyed_state import advance_state
+from aislewise.streaming.runner import add_to_totals, for_each_batch
 
 STATUS_BOARD_TABLE = "order_status_board"
 REORDER_ALERTS = "reorder_alerts"
@@ -17,7 +18,7 @@ REORDER_ALERTS = "reorder_alerts"
 _LOT_COLUMNS = ("inventory_id", "warehouse", "product", "stock_level", "reorder_level")
 _ALERT_SCHEMA = (
     "inventory_id string, warehouse string, product string, stock_level int, reorder_level int, "
-    "shortfall bigint, bucket int"
+    "shortfall bigint"
 )
 
 
@@ -26,56 +27,54 @@ def start_status_board(
 ) -> StreamingQuery:
     """Serve orders, units and delayed orders per warehouse and current status.
 
-    The state is each order's latest update. The board is totalled from that state where it lies,
-    so an order that changes simply stops counting in its earlier group.
+    The state is each order's latest update. An order that a batch changes is subtracted from its
+    old group and added to its new one, so the board is never totalled from all orders again.
     """
-
-    def serve(orders: DataFrame, _batch_id: int) -> None:
-        board = orders.groupBy("warehouse", "status").agg(
-            F.count("*").alias("orders"),
-            F.sum("order_qty").alias("units"),
-            F.count_if("delayed").alias("delayed_orders"),
+    checkpoint, group = lake.checkpoint(STATUS_BOARD_TABLE), ["warehouse", "status"]
+
+    def serve(updates: DataFrame, batch_id: int) -> None:
+        update = F.struct(*UPDATE_ORDER, *group, "order_qty", "delayed")
+        latest = updates.groupBy("order_id").agg(F.max(update).alias("value"))
+        changes = advance_state(latest, ["order_id"], F.greatest, f"{checkpoint}/orders", batch_id)
+        moves = changes.unpivot("order_id", ["before", "after"], "side", "order").dropna()
+        sign = F.when(F.col("side") == "after", 1).otherwise(-1).cast("bigint")
+        amounts = moves.select(
+            *(f"order.{name}" for name in group),
+            sign.alias("orders"),
+            (sign * F.col("order.order_qty")).alias("units"),
+            (sign * F.col("order.delayed").cast("int")).alias("delayed_orders"),
         )
-        lake.serving.replace(STATUS_BOARD_TABLE, board)
+        board = add_to_totals(amounts, group, f"{checkpoint}/board", batch_id)
+        lake.serving.replace(STATUS_BOARD_TABLE, board.where("orders > 0"))
 
-    updates = clean_orders(raw_updates).select(
-        "order_id", *UPDATE_ORDER, "warehouse", "status", "order_qty", is_delayed().alias("delayed")
+    cleaned = clean_orders(raw_updates).select(
+        "order_id", *UPDATE_ORDER, *group, "order_qty", is_delayed().alias("delayed")
     )
-    checkpoint = lake.checkpoint(STATUS_BOARD_TABLE)
-    return for_each_batch(latest_updates(updates), "complete", serve, checkpoint, every)
+    return for_each_batch(cleaned, "append", serve, checkpoint, every)
 
 
 def start_reorder_alerts(
-    raw_inventory: DataFrame, lake: Lake, every: str | None = None, buckets: int = 8
+    raw_inventory: DataFrame, lake: Lake, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table with one alert for each lot whose latest count is below its reorder level.
 
     The state remembers every lot's latest count, so an older count that arrives late changes
-    nothing. The table is split into ``buckets`` by lot, and a batch rewrites those that it touches;
-    the number must stay the same for as long as the table does.
+    nothing. A batch writes only the lots that it counted: as an alert, or as its deletion.
     """
-    checkpoint = lake.checkpoint(REORDER_ALERTS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.repartition("inventory_id")) as counted:
-            touched = partitions_of(counted, "bucket")
-            stored = _stored_alerts(batch.sparkSession, lake).where(F.col("bucket").isin(touched))
-            unchanged = stored.join(counted, "inventory_id", "left_anti")
-            alerts = unchanged.unionByName(counted.where(F.col("shortfall") > 0))
-            by_bucket = alerts.repartitionByRange("bucket", "inventory_id")
-            pending = write_ahead(by_bucket, checkpoint, batch_id)
-            replace_partitions(pending, lake.curated(REORDER_ALERTS), "bucket", touched)
+
+    def merge(counted: DataFrame, _batch_id: int) -> None:
+        recovered = F.col("shortfall") <= 0
+        _alerts(counted.sparkSession, lake).write(counted.hint("rebalance"), deletes=recovered)
 
     lots = latest_counts(stock_counts(raw_inventory).select(*_LOT_COLUMNS, "counted_at"))
-    bucket = F.pmod(F.hash("inventory_id"), F.lit(buckets))
-    changes = lots.withColumns({"shortfall": shortfall(), "bucket": bucket})
-    return for_each_batch(changes, "update", merge, checkpoint, every)
+    changes = lots.withColumn("shortfall", shortfall())
+    return for_each_batch(changes, "update", merge, lake.checkpoint(REORDER_ALERTS), every)
 
 
 def read_reorder_alerts(spark: SparkSession, lake: Lake) -> DataFrame:
     """The alerts that are open now."""
-    return _stored_alerts(spark, lake).drop("bucket")
+    return _alerts(spark, lake).read()
 
 
-def _stored_alerts(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_dataset(spark, lake.curated(REORDER_ALERTS), _ALERT_SCHEMA)
+def _alerts(spark: SparkSession, lake: Lake) -> ChangeLog:
+    return ChangeLog(spark, lake.curated(REORDER_ALERTS), _ALERT_SCHEMA, ["inventory_id"])

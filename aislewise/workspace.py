@@ -56,6 +56,25 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def list_folder(spark: SparkSession, location: str) -> list[str]:
+    """The names in a folder; none if it does not exist."""
+    file_system, path = _locate(spark, location)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def folder_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run has made under a unique name."""
+    file_system, path = _locate(spark, location)
+    file_system.delete(path, True)
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """A path in the form that means the same from any working directory."""
     file_system, path = _locate(spark, location)

@@ -1,14 +1,18 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock, call
 
 import pytest
 from pyspark.sql import functions as F
 
 from aislewise.operators.frames import literal_frame
+from aislewise.plans.cart.audit import delivery_audit
 from aislewise.sinks.datasets import read_dataset, replace_dataset, replace_partitions, write_batch
 from aislewise.sinks.jdbc import IncompleteLoadError, JdbcStore
-from aislewise.sinks.lake import Lake
+from aislewise.sinks.lake import Lake, temporary_lakes
 from aislewise.sinks.serving import CatalogStore
+from aislewise.sinks.topics import outgoing
+from aislewise.sinks.versioned import RETENTION_SETTING
 from tests.support.settings import session_settings
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -130,3 +134,87 @@ def test_the_catalog_serves_from_a_folder_with_an_odd_name(spark, tmp_path):
     lake.serve("report", spark.range(2))
 
     assert rows_of(lake.serve("report", lake.serving.read("report").where("id > 0"))) == [(1,)]
+
+
+def test_a_reader_survives_three_refreshes_with_other_rows(spark, lake):
+    reader = lake.serve("report", spark.range(2))
+
+    for first in (10, 20, 30):
+        lake.serving.replace("report", spark.range(first, first + 1))
+
+    assert_same_rows(reader, [(0,), (1,)])
+    assert_same_rows(lake.serving.read("report"), [(30,)])
+
+
+def test_only_the_versions_of_this_run_are_removed_after_their_retention(spark, lake):
+    foreign = Path(lake.root, "serving", "report", "000000001_full_earlier")
+    foreign.mkdir(parents=True)
+
+    with session_settings(spark, {RETENTION_SETTING: "0"}):
+        for size in (1, 2, 3):
+            served = lake.serve("report", spark.range(size))
+
+    assert sorted(int(version.name[:9]) for version in foreign.parent.iterdir()) == [1, 4]
+    assert served.count() == 3
+
+
+def test_published_rows_are_written_once(spark, lake):
+    lake.publish("orders", spark.range(3).coalesce(1))
+
+    assert len(list(Path(lake.root).rglob("*.parquet"))) == 1
+    assert lake.serving.read("orders").count() == lake.published(spark, "orders").count() == 3
+
+
+def test_a_block_removes_the_fresh_lakes_that_it_made_and_no_others(spark, lake):
+    with temporary_lakes(spark):
+        temporary = Lake.fresh(spark)
+        for each in (temporary, lake):
+            each.publish("report", spark.range(1))
+
+    assert not Path(temporary.root).exists()
+    assert not spark.catalog.databaseExists(temporary.serving.database)
+    assert lake.serving.read("report").count() == 1
+
+
+@pytest.fixture
+def sql_server(spark, monkeypatch):
+    """A store whose connection only records its calls, and says that the table exists."""
+    connection = Mock()
+    connection.getMetaData().getTables().getString.return_value = "supply_chain"
+    monkeypatch.setattr(JdbcStore, "_connect", lambda self: connection)
+    monkeypatch.setattr(JdbcStore, "_load_checked", Mock())
+    return JdbcStore(spark, "jdbc:sqlserver://db.example", schema="dbo"), connection
+
+
+def test_sql_server_switches_tables_in_one_transaction(spark, sql_server):
+    store, connection = sql_server
+
+    store.replace("supply_chain", spark.range(1))
+
+    assert connection.mock_calls[-7:] == [
+        call.setAutoCommit(False),
+        call.createStatement(),
+        call.createStatement().execute("DROP TABLE dbo.supply_chain"),
+        call.createStatement().execute("EXEC sp_rename 'dbo.supply_chain_staging', 'supply_chain'"),
+        call.createStatement().close(),
+        call.commit(),
+        call.close(),
+    ]
+
+
+def test_a_lost_connection_is_not_taken_for_a_missing_table(spark, sql_server):
+    store, connection = sql_server
+    connection.getMetaData.side_effect = ConnectionError
+
+    with pytest.raises(ConnectionError):
+        store.replace("supply_chain", spark.range(1))
+
+    connection.createStatement.assert_not_called()
+
+
+def test_a_broker_gets_bodies_as_values_and_a_folder_gets_gapless_numbers(spark):
+    messages = spark.range(6, numPartitions=2).withColumn("body", F.lit(b"{}"))
+
+    assert outgoing(messages, "kafka").toArrow().to_pydict() == {"value": [b"{}"] * 6}
+    audit = delivery_audit(outgoing(messages, "parquet")).select("messages", "missing_messages")
+    assert rows_of(audit) == [(3, 0), (3, 0)]

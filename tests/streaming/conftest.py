@@ -14,6 +14,7 @@ class StoppingJob:
     def __init__(self, spark, lake, folder, table, start):
         self._inbox = Inbox(spark, str(folder), TABLE_SCHEMAS[table])
         self._lake, self._table, self._start = lake, table, start
+        self.last_run = None
 
     def receive(self, *records):
         """Deliver the records and run the job; returns how many rows it read."""
@@ -21,9 +22,9 @@ class StoppingJob:
         return self.resume()
 
     def resume(self):
-        query = self._start(self._inbox.stream(), self._lake)
-        query.awaitTermination()
-        return sum(progress.numInputRows for progress in query.recentProgress)
+        self.last_run = self._start(self._inbox.stream(), self._lake)
+        self.last_run.awaitTermination()
+        return sum(progress.numInputRows for progress in self.last_run.recentProgress)
 
     def redo_last_batch(self, lost_partition=None):
         """Resume as after a crash between writing the last batch and recording that it is done.

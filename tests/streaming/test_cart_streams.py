@@ -1,5 +1,6 @@
 from collections import Counter
 from functools import partial
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
@@ -55,6 +56,27 @@ def test_redeliveries_are_recognised_across_restarts(lake, stopping_job):
 
     counts = lake.serving.read(cart_counts.DISTINCT_COUNTS_TABLE)
     assert_same_rows(counts, [("price", 5), (None, 1)])
+    state = spark.read.parquet(f"{lake.checkpoint(cart_counts.DISTINCT_COUNTS_TABLE)}/seen/*")
+    assert "string" not in dict(state.dtypes).values()
+
+
+def test_each_batch_is_scored_once_and_added_to_the_segment_counts(spark, lake, stopping_job):
+    scored = []
+
+    def score(combinations):
+        scored.append(rows_of(combinations.select("abandonment_reason", "count")))
+        return combinations.withColumn("segment", F.lit(0))
+
+    def start(messages, lake):
+        return cart_counts.start_segment_counts(messages, Mock(score=score), lake)
+
+    job = stopping_job("cart_events", start)
+    job.receive(message(1, "price"), message(2, "price"))
+    job.receive(message(3, "price"))
+    assert scored == [[("price", 2)], [("price", 1)]]
+    job.redo_last_batch()
+
+    assert rows_of(lake.serving.read(cart_counts.SEGMENT_COUNTS_TABLE)) == [(0, "price", 3)]
 
 
 def test_a_late_message_corrects_its_hour(spark, lake, stopping_job):
@@ -62,7 +84,7 @@ def test_a_late_message_corrects_its_hour(spark, lake, stopping_job):
 
     job.receive(message(1, None), message(2, "price"), message(3, "price", hour=241))
     job.receive(message(4, None))
-    job.redo_last_batch(f"{lake.curated(cart_windows.HOURLY_TREND)}/week=2024-10-07")
+    job.redo_last_batch(f"{lake.curated(cart_windows.HOURLY_TREND)}/day=2024-10-07")
 
     trend = by_hour(cart_windows.read_hourly_trend(spark, lake))
     assert_same_rows(trend, [(7, 0, None, 2), (7, 0, "price", 1), (17, 1, "price", 1)])
@@ -78,6 +100,7 @@ def test_a_closed_hour_is_final_and_an_open_one_still_takes_late_messages(
 
     closed = by_hour(cart_windows.read_closed_hours(spark, lake))
     assert_same_rows(closed, [(7, 0, "price", 1), (7, 5, "price", 2)])
+    assert cart_windows.dropped_as_late(job.last_run) == 1
 
 
 def test_each_message_reaches_one_of_the_two_datasets_once(spark, lake, stopping_job):

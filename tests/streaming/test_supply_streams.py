@@ -1,4 +1,4 @@
-from functools import partial
+from pathlib import Path
 
 from aislewise.streaming import order_files, supply_boards
 from tests.support.records import stock_count, update
@@ -38,13 +38,17 @@ def test_alerts_open_change_and_close_with_newer_counts_only(spark, lake, stoppi
     assert rows_of(alerts()) == []
 
 
-def test_alerts_survive_a_crash_while_their_bucket_is_exchanged(spark, lake, stopping_job):
-    job = stopping_job("inventory_raw", partial(supply_boards.start_reorder_alerts, buckets=1))
+def test_a_batch_writes_only_its_own_alerts_and_survives_a_crash(spark, lake, stopping_job):
+    job = stopping_job("inventory_raw", supply_boards.start_reorder_alerts)
+    folder = Path(lake.curated(supply_boards.REORDER_ALERTS))
 
     job.receive(stock_count("A", "4"))
+    first_files = set(folder.rglob("*"))
     job.receive(stock_count("B", "9"))
-    job.redo_last_batch(f"{lake.curated(supply_boards.REORDER_ALERTS)}/bucket=0")
+    job.redo_last_batch(max(folder.iterdir()))
 
+    assert first_files < set(folder.rglob("*"))
+    assert spark.read.parquet(f"{folder}/*").count() == 2
     alerts = supply_boards.read_reorder_alerts(spark, lake).select("inventory_id")
     assert_same_rows(alerts, [("A",), ("B",)])
 

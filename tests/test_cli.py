@@ -2,6 +2,7 @@ import pytest
 
 from aislewise.catalog import all_queries
 from aislewise.cli import main
+from aislewise.plans.supply.refresh import current_orders
 from aislewise.sinks.lake import Lake
 from aislewise.sources.feeds import INVENTORY, ORDERS
 from aislewise.sources.survey import EXPORT_HEADERS
@@ -72,7 +73,7 @@ def test_supply_chain_and_its_updates(spark, landed, lake, tmp_path):
 
     assert rows_of(lake.serving.read("supply_chain").select("delivery_status")) == [("Delayed",)]
     assert rows_of(lake.serving.read("inventory").select("reorder_flag")) == [("Yes",)]
-    current = spark.read.parquet(lake.curated("current_orders")).select("order_id", "change_kind")
+    current = current_orders(spark, lake).read().select("order_id", "change_kind")
     assert_same_rows(current, [("A", "updated"), ("B", "inserted")])
     assert rows_of(lake.serving.read("order_status_board")) == [("W", None, 1, 0, 0)]
 

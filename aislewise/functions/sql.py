@@ -26,6 +26,11 @@ def date_sql(text: str) -> str:
         ELSE regexp_extract({text}, '^\s*(\d{{4}}-\d\d?-\d\d?)([ T]|\s*$)', 1) END AS DATE)"""
 
 
+def spelling_sql(text: str) -> str:
+    """The form that all spellings of a text share."""
+    return rf"trim(regexp_replace(lower(nfc_normalize({text})), '[\pZ\t-\r\x85]+', ' ', 'g'), ' ')"
+
+
 def utc_sql(instant: str) -> str:
     """A timestamp as UTC wall time."""
     return f"make_timestamp(epoch_us({instant}))"

@@ -1,6 +1,6 @@
 """What the cart abandonment queries return, as DuckDB SQL over the raw tables."""
 
-from aislewise.functions.sql import number_sql, utc_sql
+from aislewise.functions.sql import number_sql, spelling_sql, utc_sql
 
 EVENT_TABLES = f"""
 bodies AS (
@@ -52,12 +52,11 @@ FROM (SELECT publisher, abandonment_reason, count(*) AS n FROM with_reason GROUP
 QUALIFY reason_rank <= 3
 """
 
-ABANDONMENT_REASON_VARIANTS_SQL = rf"""
+ABANDONMENT_REASON_VARIANTS_SQL = f"""
 WITH {EVENT_TABLES},
 texts AS (
     SELECT abandonment_reason AS text, count(*) AS n FROM with_reason GROUP BY ALL)
-SELECT trim(regexp_replace(lower(nfc_normalize(text)), '[\pZ\t-\r\x85]+', ' ', 'g'), ' ')
-        AS reason_key,
+SELECT {spelling_sql("text")} AS reason_key,
     sum(n)::BIGINT AS count, count(*) AS spellings,
     first(text ORDER BY n DESC, text) AS usual_spelling
 FROM texts WHERE reason_key NOT IN ('', 'nan') GROUP BY ALL
@@ -174,11 +173,13 @@ FROM numbered GROUP BY ALL
 
 CART_SENDER_RETRIES_SQL = """
 WITH sent AS (
-    SELECT publisher, epoch_us(enqueued_time)
-        - lag(epoch_us(enqueued_time)) OVER (PARTITION BY publisher, body ORDER BY enqueued_time)
-        AS pause
-    FROM (SELECT DISTINCT * FROM cart_events))
-SELECT publisher, count(*) AS messages, count(*) FILTER (pause <= 60000000) AS retries,
+    SELECT publisher, instant - lag(instant) OVER same_body AS pause,
+        count(*) OVER (same_body RANGE BETWEEN 660000000 PRECEDING AND 600000000 PRECEDING) AS control
+    FROM (SELECT DISTINCT *, epoch_us(enqueued_time) AS instant FROM cart_events)
+    WINDOW same_body AS (PARTITION BY publisher, body ORDER BY instant))
+SELECT publisher, count(*) AS messages, count(*) FILTER (pause <= 60000000) AS repeats,
+    count(*) FILTER (control > 0) AS chance_repeats,
+    greatest(repeats - chance_repeats, 0) / (1 - chance_repeats / count(*)) AS retries,
     retries / count(*) AS retry_rate
 FROM sent GROUP BY publisher
 """

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.functions.text import spelling_key
 from aislewise.operators.joins import Lookup
 from aislewise.plans.supply.coverage import ITEM
 from aislewise.plans.supply.curation import shortfall
 from aislewise.plans.supply.demand import demanded, start_of_last_days
+from aislewise.workspace import materialize
 
 _Z_95_ONE_SIDED = 1.645
 
@@ -14,11 +16,12 @@ _Z_95_ONE_SIDED = 1.645
 def review_reorder_levels(
     orders: DataFrame, lots: DataFrame, days: int = 91, safety_factor: float = _Z_95_ONE_SIDED
 ) -> DataFrame:
-    """The reorder level of each item in recent demand, beside the one that its demand suggests.
+    """The reorder level of each stocked item, beside the one that its recent demand suggests.
 
     The suggestion is the textbook reorder point: demand over the lead time, plus ``safety_factor``
     standard deviations of it. The feeds have no supplier lead times, so the warehouse's mean
-    delivery time stands in for them.
+    delivery time stands in for them. An item that nobody ordered needs no stock; one in demand at
+    a warehouse without a known delivery time gets no suggestion.
     """
     recent = demanded(orders.where(F.col("order_date") >= start_of_last_days(orders, days)))
     lead_times = (
@@ -36,18 +39,19 @@ def review_reorder_levels(
         .agg(mean.alias("daily_units"), variance.alias("variance"))
     )
     levels = lots.groupBy(*ITEM).agg(F.sum("reorder_level").alias("reorder_level"))
-    lead_days = F.col("lead_days")
-    safety_stock = safety_factor * F.sqrt(F.col("variance") * lead_days)
+    items = levels.join(demand, list(ITEM), "left").fillna(0.0, ["daily_units", "variance"])
+    exposed_days = F.when(F.col("daily_units") > 0, F.col("lead_days")).otherwise(0.0)
+    safety_stock = safety_factor * F.sqrt(F.col("variance") * exposed_days)
     return (
         Lookup.of(lead_times)
-        .join_to(levels.join(demand, list(ITEM)), ["warehouse"], "inner")
+        .join_to(items, ["warehouse"])
         .select(
             *ITEM,
             "reorder_level",
             "daily_units",
-            lead_days,
+            "lead_days",
             safety_stock.alias("safety_stock"),
-            (F.col("daily_units") * lead_days + safety_stock).alias("suggested_level"),
+            (F.col("daily_units") * exposed_days + safety_stock).alias("suggested_level"),
         )
     )
 
@@ -55,25 +59,46 @@ def review_reorder_levels(
 def transfer_plan(lots: DataFrame) -> DataFrame:
     """The transfers that fill shortfalls from other warehouses' spare stock of the same product.
 
-    A product's spares are laid end to end on a line, largest first, and so are its shortfalls. Each
-    stretch between two ends is one transfer, so there are fewer transfers than warehouses and no
-    pairs of warehouses are ever tried. Nobody is taken below their own reorder level.
+    Spellings of one warehouse are netted first, under the shortest. A spare or a shortfall whose
+    warehouse or product is blank cannot be moved: it is listed with the ``outcome``
+    ``unassignable`` and nothing at the other end.
     """
-    balances = (
-        lots.groupBy(*ITEM)
-        .agg(F.sum(shortfall()).alias("lacking"))
+    by_spelling = lots.groupBy(*ITEM).agg(F.sum(shortfall()).alias("lacking"))
+    name = F.min_by("warehouse", F.struct(F.length("warehouse"), "warehouse")).alias("warehouse")
+    balances = materialize(
+        by_spelling.withColumn("site", spelling_key(F.col("warehouse")))
+        .groupBy("site", "product")
+        .agg(name, F.sum("lacking").alias("lacking"))
         .where("lacking != 0")
-        .select(*ITEM, (F.col("lacking") > 0).alias("takes"), F.abs("lacking").alias("units"))
+        .select(
+            *ITEM,
+            (F.col("lacking") > 0).alias("takes"),
+            F.abs("lacking").alias("units"),
+            ((F.col("site") == "") | (spelling_key(F.col("product")) == "")).alias("is_blank"),
+            F.when(F.col("lacking") < 0, F.col("warehouse")).alias("from_warehouse"),
+            F.when(F.col("lacking") > 0, F.col("warehouse")).alias("to_warehouse"),
+        )
+    )
+    transfers = _match_balances(balances.where("NOT is_blank"))
+    unassignable = balances.where("is_blank").select(*transfers.columns)
+    return transfers.withColumn("outcome", F.lit("transfer")).unionByName(
+        unassignable.withColumn("outcome", F.lit("unassignable"))
     )
-    # From here on a product has one row per warehouse.
+
+
+def _match_balances(balances: DataFrame) -> DataFrame:
+    """Pair up each product's spares and shortfalls, of which it has one per warehouse.
+
+    The spares are laid end to end on a line, largest first, and so are the shortfalls. Each stretch
+    between two ends is one transfer, so there are fewer transfers than warehouses and no pairs of
+    warehouses are ever tried. Nobody is taken below their own reorder level.
+    """
     largest_first = Window.partitionBy("product", "takes").orderBy(F.desc("units"), "warehouse")
     backward = Window.partitionBy("product").orderBy(F.desc("end"), "takes")
-    giver = F.when(~F.col("takes"), F.col("warehouse"))
-    taker = F.when(F.col("takes"), F.col("warehouse"))
     stretches = balances.withColumn("end", F.sum("units").over(largest_first)).select(
         "product",
-        F.last(giver, ignorenulls=True).over(backward).alias("from_warehouse"),
-        F.last(taker, ignorenulls=True).over(backward).alias("to_warehouse"),
+        F.last("from_warehouse", ignorenulls=True).over(backward).alias("from_warehouse"),
+        F.last("to_warehouse", ignorenulls=True).over(backward).alias("to_warehouse"),
         (F.col("end") - F.lead("end", default=0).over(backward)).alias("units"),
     )
     return stretches.dropna().where("units > 0")

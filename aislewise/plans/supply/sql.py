@@ -1,6 +1,6 @@
 """What the supply-chain queries return, as DuckDB SQL over the raw tables."""
 
-from aislewise.functions.sql import date_sql, int_sql, number_sql, utc_sql
+from aislewise.functions.sql import date_sql, int_sql, number_sql, spelling_sql, utc_sql
 
 
 def clean_orders_sql(source: str) -> str:
@@ -337,17 +337,25 @@ WHERE valid_to IS NOT NULL GROUP BY ALL
 
 STOCK_TRANSFER_PLAN_SQL = f"""
 WITH {INVENTORY_TABLES},
+balances AS (
+    SELECT {spelling_sql("warehouse")} AS site, product,
+        first(warehouse ORDER BY length(warehouse), warehouse) AS name,
+        sum(stock_level::BIGINT - reorder_level) AS spare
+    FROM current_lots GROUP BY ALL),
 spans AS (
     SELECT *, sum(abs(spare)) OVER (
-        PARTITION BY product, sign(spare) ORDER BY abs(spare) DESC, warehouse) AS high,
+        PARTITION BY product, sign(spare) ORDER BY abs(spare) DESC, name) AS high,
         high - abs(spare) AS low
-    FROM (
-        SELECT warehouse, product, sum(stock_level::BIGINT - reorder_level) AS spare
-        FROM current_lots GROUP BY ALL))
-SELECT product, giver.warehouse AS from_warehouse, taker.warehouse AS to_warehouse,
-    (least(giver.high, taker.high) - greatest(giver.low, taker.low))::BIGINT AS units
+    FROM balances WHERE '' NOT IN (site, {spelling_sql("product")}))
+SELECT product, giver.name AS from_warehouse, taker.name AS to_warehouse,
+    (least(giver.high, taker.high) - greatest(giver.low, taker.low))::BIGINT AS units,
+    'transfer' AS outcome
 FROM spans AS giver JOIN spans AS taker USING (product)
 WHERE giver.spare > 0 AND taker.spare < 0 AND units > 0
+UNION ALL
+SELECT product, if(spare > 0, name, NULL), if(spare < 0, name, NULL), abs(spare)::BIGINT,
+    'unassignable'
+FROM balances ANTI JOIN spans USING (site, product) WHERE spare <> 0
 """
 
 REORDER_LEVEL_REVIEW_SQL = f"""
@@ -358,7 +366,7 @@ recent AS (
         AND order_date > (SELECT max(order_date) - 91 FROM clean_orders)),
 every_day AS (
     SELECT warehouse, product, age, coalesce(sum(order_qty), 0) AS units
-    FROM (SELECT *, unnest(range(91)) AS age FROM (SELECT DISTINCT warehouse, product FROM recent))
+    FROM (SELECT DISTINCT warehouse, product, unnest(range(91)) AS age FROM current_lots)
     LEFT JOIN recent USING (warehouse, product, age) GROUP BY ALL),
 lead_times AS (
     SELECT warehouse, avg(delivery_time_days) AS lead_days
@@ -367,8 +375,8 @@ levels AS (
     SELECT warehouse, product, sum(reorder_level)::BIGINT AS reorder_level
     FROM current_lots GROUP BY ALL)
 SELECT warehouse, product, reorder_level, avg(units) AS daily_units, lead_days,
-    1.645 * stddev_pop(units) * sqrt(lead_days) AS safety_stock,
-    daily_units * lead_days + safety_stock AS suggested_level
-FROM every_day JOIN levels USING (warehouse, product) JOIN lead_times USING (warehouse)
+    if(daily_units = 0, 0, 1.645 * stddev_pop(units) * sqrt(lead_days)) AS safety_stock,
+    if(daily_units = 0, 0, daily_units * lead_days + safety_stock) AS suggested_level
+FROM every_day JOIN levels USING (warehouse, product) LEFT JOIN lead_times USING (warehouse)
 GROUP BY warehouse, product, reorder_level, lead_days
 """

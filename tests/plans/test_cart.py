@@ -1,4 +1,7 @@
-from datetime import date
+import random
+from datetime import date, timedelta
+
+import pytest
 
 from aislewise.plans.cart import audit, trends
 from aislewise.plans.cart.events import MESSAGE_FIELDS, parse_events, survey_messages
@@ -66,4 +69,20 @@ def test_a_retry_repeats_a_body_within_a_minute_under_a_new_number(spark):
 
     retries = audit.sender_retries(raw_table(spark, "cart_events", records))
 
-    assert rows_of(retries) == [(None, 4, 1, 0.25)]
+    assert rows_of(retries) == [(None, 4, 1, 0, 1, 0.25)]
+
+
+@pytest.mark.parametrize("true_retries", [0, 1000])
+def test_equal_bodies_of_different_shoppers_are_not_taken_for_retries(spark, true_retries):
+    draw = random.Random(0)
+    sent = [(str(draw.randrange(100)), draw.uniform(0, 86_400)) for _ in range(20_000)]
+    sent += [(body, second + 2) for body, second in sent[:true_retries]]
+    records = [
+        message(number, body, enqueued_time=utc(2024, 1, 1) + timedelta(seconds=second))
+        for number, (body, second) in enumerate(sent)
+    ]
+
+    found = audit.sender_retries(raw_table(spark, "cart_events", records)).first()
+
+    assert found.repeats > 2000 + true_retries
+    assert found.retries == pytest.approx(true_retries, abs=200)

@@ -85,23 +85,20 @@ class TestOrderTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
         january, may = {"order_date": "2024-01-05"}, {"order_date": "2024-05-05"}
-        table = OrderTable(spark, str(tmp_path))
-        table.create(orders_of(spark, order("A", **may), order("A"), order("B", **january)))
-        return table
+        extract = orders_of(spark, order("A", **may), order("A"), order("B", **january))
+        return OrderTable(extract, str(tmp_path))
 
     @staticmethod
     def state(table):
         return table.read().select("order_id", "update_id", "change_kind")
 
-    def test_an_update_replaces_all_rows_of_its_order_and_no_other_month(
+    def test_an_update_replaces_all_rows_of_its_order_and_writes_no_other(
         self, spark, table, tmp_path
     ):
-        january = set(Path(tmp_path, "order_month=2024-01").iterdir())
-
         table.merge(updates_of(spark, update(1, 1, "A", order_date="2024-06-01")))
 
         assert_same_rows(self.state(table), [("A", 1, "updated"), ("B", None, "kept")])
-        assert set(Path(tmp_path, "order_month=2024-01").iterdir()) == january
+        assert spark.read.parquet(f"{tmp_path}/*").count() == 1
 
     def test_repeated_and_older_updates_write_nothing(self, spark, table, tmp_path):
         applied = [update(5, 2, "A"), update(6, 2, "C")]
@@ -114,11 +111,11 @@ class TestOrderTable:
         assert set(tmp_path.rglob("*")) == files
 
     def test_repeating_an_interrupted_merge_completes_it(self, spark, table, tmp_path):
-        may = {file: file.read_bytes() for file in Path(tmp_path, "order_month=2024-05").iterdir()}
         updates = updates_of(spark, update(1, 1, "A"))
         table.merge(updates)
-        for file, content in may.items():
-            file.write_bytes(content)
+        for file in [*tmp_path.rglob("_SUCCESS"), *tmp_path.rglob("*.parquet")]:
+            file.unlink()
+        assert_same_rows(self.state(table), [(key, None, "kept") for key in "AAB"])
 
         table.merge(updates)
 
@@ -131,6 +128,16 @@ class TestOrderTable:
         assert rows_of(self.state(table).where("order_id = 'C'")) == [("C", 2, "inserted")]
 
 
+def test_a_newer_extract_reaches_the_current_orders(spark, lake):
+    for extract, change in [("A", update(1, 1, "A")), ("AB", update(2, 2, "C"))]:
+        lake.publish(refresh.ORDERS_TABLE, orders_of(spark, *map(order, extract)))
+        refresh.apply_updates(raw_table(spark, "supply_order_updates", [change]), lake)
+
+    current = refresh.current_orders(spark, lake).read().select("order_id", "change_kind")
+
+    assert_same_rows(current, [("A", "updated"), ("B", "kept"), ("C", "inserted")])
+
+
 def test_a_lot_stands_at_its_latest_count_and_ties_go_to_the_lowest(spark):
     counts = counts_of(
         spark,
@@ -198,6 +205,6 @@ def test_transfers_take_only_what_is_spare(spark):
     stock = {"A": "17", "B": "13", "C": "10", "D": "2", "E": "5"}
     lots = counts_of(spark, *(stock_count(at, units, warehouse=at) for at, units in stock.items()))
 
-    transfers = replenishment.transfer_plan(lots).drop("product")
+    transfers = replenishment.transfer_plan(lots).drop("product", "outcome")
 
     assert_same_rows(transfers, [("A", "D", 7), ("B", "D", 1), ("B", "E", 2)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from aislewise.sinks.datasets import replace_dataset
 from aislewise.sinks.lake import Lake
 from aislewise.sources.feeds import FEEDS, Feed
-from aislewise.sources.landing import feed_records, keep_deliveries, latest_deliveries
+from aislewise.sources.landing import feed_records, latest_deliveries, only_deliveries
 from aislewise.workspace import materialize
 
 
@@ -21,10 +21,10 @@ def ingest_files(files: DataFrame, lake: Lake) -> DataFrame:
     """
     of_known_feeds = files.where(F.col("feed").isin([feed.name for feed in FEEDS]))
     loaded = materialize(latest_deliveries(of_known_feeds).select("file_id", "feed", "file_name"))
-    current = keep_deliveries(files, loaded)
+    current = only_deliveries(files, loaded)
     tallies = []
     for feed in FEEDS:
-        records = feed_records(current, feed, keep=["file_name"])
+        records = feed_records(files, feed, ["file_name"], current)
         tallies.append(_tally(replace_dataset(records, lake.processed(feed.name)), feed))
     stored = reduce(DataFrame.unionByName, tallies)
     return loaded.join(stored, "file_id", "left").fillna(0, ["records", "null_fields"])

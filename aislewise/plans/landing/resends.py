@@ -1,12 +1,12 @@
 """What changes when a file is delivered again under the same name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions import csv_lines
 from aislewise.operators.joins import Lookup
 from aislewise.operators.ordered import with_previous
-from aislewise.sources.landing import record_lines
+from aislewise.sources.landing import record_lines, with_header
 from aislewise.workspace import materialize
 
 _CHANGES = ("kept_records", "added_records", "removed_records")
@@ -15,8 +15,9 @@ _CHANGES = ("kept_records", "added_records", "removed_records")
 def compare_resends(files: DataFrame) -> DataFrame:
     """For each delivery that replaces another, how many records it keeps, adds and removes.
 
-    Records are compared by their fields, so quoting and line endings make no difference, and a
-    plain copy neither adds nor removes any. Only the files involved are taken apart.
+    A record is the values that it has under each header name, as loading reads it. So quoting,
+    line endings and the order of columns make no difference, but a corrected header does. A plain
+    copy neither adds nor removes any. Only the files involved are taken apart.
     """
     name, arrival = ["feed", "file_name"], ["arrived_at", "file_id"]
     in_order = with_previous(files.drop("content"), name, arrival, "file_id", "replaces")
@@ -24,9 +25,16 @@ def compare_resends(files: DataFrame) -> DataFrame:
     roles = resends.select(
         F.col("file_id").alias("resend"), F.explode(F.array("file_id", "replaces")).alias("file_id")
     )
-    lines = record_lines(Lookup.of(roles).join_to(files, ["file_id"], "inner"), ["resend"])
+    involved = Lookup.of(roles)
+    lines = record_lines(
+        files,
+        ["resend", _named_positions().alias("columns")],
+        lambda deliveries: with_header(involved.join_to_unique(deliveries, ["file_id"], "inner")),
+    )
+    # A generator keeps Spark from splitting the line again for each of its columns.
+    fields = lines.withColumn("fields", F.explode(F.array(csv_lines.split_fields(F.col("line")))))
     is_new = F.col("file_id") == F.col("resend")
-    records = lines.groupBy("resend", csv_lines.split_fields(F.col("line")).alias("fields")).agg(
+    records = fields.groupBy("resend", _named_values().alias("record")).agg(
         F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("old")
     )
     kept = F.least("new", "old")
@@ -35,3 +43,19 @@ def compare_resends(files: DataFrame) -> DataFrame:
         *(F.sum(amount).alias(name) for amount, name in zip(amounts, _CHANGES))
     )
     return resends.join(changes, "file_id", "left").fillna(0, list(_CHANGES))
+
+
+def _named_positions() -> Column:
+    """A header's distinct names in alphabetical order, each with its first position from 0."""
+
+    def located(name: Column) -> Column:
+        position = (F.array_position("names", name) - 1).cast("int")
+        return F.struct(name.alias("name"), position.alias("position"))
+
+    return F.transform(F.sort_array(F.array_distinct("names")), located)
+
+
+def _named_values() -> Column:
+    """A record's pairs of name and value, without the empty and absent fields."""
+    pairs = F.transform("columns", lambda at: F.array(at["name"], F.get("fields", at["position"])))
+    return F.filter(pairs, lambda pair: pair[1] != "")

@@ -111,7 +111,11 @@ resends AS (
     FROM landing_files QUALIFY replaces IS NOT NULL),
 copies AS (
     SELECT file_id AS source, fields, row_number() OVER (PARTITION BY file_id, fields) AS copy
-    FROM records),
+    FROM (
+        SELECT file_id, [[name, fields[list_position(names, name)]]
+            FOR name IN list_sort(list_distinct(names))
+            IF fields[list_position(names, name)] <> ''] AS fields
+        FROM records)),
 compared AS (
     SELECT *, (
         SELECT count(*) FROM copies AS later JOIN copies AS earlier USING (fields, copy)

@@ -5,7 +5,7 @@ concerns a header is worked out once per file, before its lines are exploded, so
 needs neither a window nor a join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from aislewise.operators.joins import Lookup
 from aislewise.operators.versions import last_per_key
 from aislewise.sources.feeds import Feed
 
+Selection = Callable[[DataFrame], DataFrame]
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A file is a single value, so it has at most 2 GB: sixteen input splits of the usual size.
@@ -46,9 +48,14 @@ def latest_deliveries(files: DataFrame) -> DataFrame:
     return last_per_key(files.drop("content"), ["feed", "file_name"], ["arrived_at", "file_id"])
 
 
-def keep_deliveries(files: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The files whose ids are in ``chosen``. No content is shuffled while the ids fit in memory."""
-    return Lookup.of(chosen.select("file_id")).join_to(files, ["file_id"], "left_semi")
+def only_deliveries(files: DataFrame, chosen: DataFrame) -> Selection:
+    """The selection of those of the files whose ids are in ``chosen``.
+
+    It excludes the others, as they are usually far fewer. No content is shuffled while their ids
+    fit in memory.
+    """
+    others = Lookup.of(files.select("file_id").subtract(chosen.select("file_id")))
+    return lambda deliveries: others.join_to_unique(deliveries, ["file_id"], "left_anti")
 
 
 def with_header(files: DataFrame) -> DataFrame:
@@ -63,11 +70,17 @@ def with_header(files: DataFrame) -> DataFrame:
     )
 
 
-def record_lines(files: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """One row per record: ``file_id``, the per-file columns ``keep``, ``line_no`` and ``line``."""
+def record_lines(
+    files: DataFrame, keep: Sequence[Column | str] = (), select: Selection | None = None
+) -> DataFrame:
+    """One row per record: ``file_id``, the per-file columns ``keep``, ``line_no`` and ``line``.
+
+    ``files`` should be a bare scan, whose splits can be counted without running anything. A join
+    that picks some of the files belongs in ``select``.
+    """
     content = F.col("content")
     header_line = csv_lines.header_line_number(content).alias("_header_line")
-    per_file = files.select("file_id", *keep, header_line, content)
+    per_file = (select(files) if select else files).select("file_id", *keep, header_line, content)
     kept = per_file.columns[:-2]
     numbered = F.posexplode(csv_lines.split_lines(content)).alias("_index", "line")
     records = (
@@ -78,7 +91,9 @@ def record_lines(files: DataFrame, keep: Sequence[Column | str] = ()) -> DataFra
     return _share_out(records, files.rdd.getNumPartitions())
 
 
-def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+def feed_records(
+    files: DataFrame, feed: Feed, keep: Sequence[str] = (), select: Selection | None = None
+) -> DataFrame:
     """A feed's records with their ``file_id``, each read by its own file's header.
 
     The first header name that matches a column wins, and other names are dropped. Empty fields,
@@ -86,7 +101,7 @@ def feed_records(files: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> Data
     """
     positions = F.array(*(F.array_position("names", name) for name in feed.columns))
     of_feed = with_header(files.where(F.col("feed") == feed.name))
-    lines = record_lines(of_feed, [*keep, positions.cast("array<int>").alias("_positions")])
+    lines = record_lines(of_feed, [*keep, positions.cast("array<int>").alias("_positions")], select)
     values = (
         F.nullif(F.get("_fields", F.col("_positions")[at] - 1), F.lit("")).alias(name)
         for at, name in enumerate(feed.columns)

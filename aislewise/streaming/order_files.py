@@ -19,7 +19,7 @@ from aislewise.sinks.datasets import (
 )
 from aislewise.sinks.lake import Lake
 from aislewise.sources.feeds import ORDERS
-from aislewise.sources.landing import feed_records, keep_deliveries, latest_deliveries
+from aislewise.sources.landing import feed_records, latest_deliveries, only_deliveries
 from aislewise.streaming.runner import for_each_batch, write_ahead
 from aislewise.workspace import materialize
 
@@ -38,7 +38,7 @@ def start_order_file_curation(
 
     def load(files: DataFrame, batch_id: int) -> None:
         accepted = materialize(_newer_than_loaded(files, lake, batch_id))
-        orders = clean_orders(feed_records(keep_deliveries(files, accepted), ORDERS))
+        orders = clean_orders(feed_records(files, ORDERS, select=only_deliveries(files, accepted)))
         write_batch(orders, lake.curated(DELIVERED_ORDERS), batch_id)
         _remove_files(accepted.select("replaces.*").dropna(), lake, batch_id)
         write_batch(accepted.drop("replaces"), lake.curated(LOADED_FILES), batch_id)

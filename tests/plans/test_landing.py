@@ -103,3 +103,11 @@ def test_each_resend_is_compared_with_the_delivery_before_it(spark):
     changes = compare_resends(files).drop("feed", "file_name")
 
     assert_same_rows(changes, [(1, 0, 3, 0, 0), (2, 1, 1, 1, 2), (3, 2, 0, 0, 2)])
+
+
+def test_resends_are_compared_by_their_header_names(spark):
+    files = order_files(spark, "id,qty\na,1", " QTY,note,id\n1,,a", "id,note,qty\n1,,a")
+
+    changes = compare_resends(files).drop("feed", "file_name")
+
+    assert_same_rows(changes, [(1, 0, 1, 0, 0), (2, 1, 0, 1, 1)])

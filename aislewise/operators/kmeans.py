@@ -21,6 +21,10 @@ Centre = tuple[float, ...]
 Centres = list[Centre]
 
 
+class UnsettledFitError(RuntimeError):
+    """A fit that had to settle was still moving after its last iteration."""
+
+
 def squared_distance(features: Sequence[str], centre: Centre | Column) -> Column:
     """The row's squared Euclidean distance to a constant centre or to one in an array column."""
     return reduce(add, (F.pow(F.col(name) - centre[axis], 2) for axis, name in enumerate(features)))
@@ -50,12 +54,16 @@ class WeightedPoints:
         return starts
 
     def fit(
-        self, starts: Sequence[Centres], max_iterations: int, refill_empty: bool = False
+        self,
+        starts: Sequence[Centres],
+        max_iterations: int,
+        refill_empty: bool = False,
+        must_settle: bool = False,
     ) -> list[Centres]:
         """Run Lloyd's algorithm from several sets of starts at once, sharing each pass.
 
         A centre without members stays where it is, or with ``refill_empty`` moves to the point
-        that the other centres serve worst.
+        that the other centres serve worst. With ``must_settle``, running out of iterations raises.
         """
         fits = [list(centres) for centres in starts]
         moving = [number for number, centres in enumerate(fits) if centres]
@@ -74,6 +82,8 @@ class WeightedPoints:
                 new = [moved.get((number, at)) for at in range(len(fits[number]))]
                 fits[number] = self._replace_empty(new, fits[number], refill_empty)
             moving = [number for number, old in zip(moving, before) if fits[number] != old]
+        if moving and must_settle:
+            raise UnsettledFitError(f"Centres still move after {max_iterations} iterations")
         return fits
 
     def best(self, fits: Sequence[Centres]) -> Centres:

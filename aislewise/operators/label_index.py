@@ -27,20 +27,24 @@ class LabelIndex:
     @classmethod
     def fit(cls, rows: DataFrame, questions: Sequence[str], weight: str) -> "LabelIndex":
         """Rank the labels of all the columns in one pass. Each row counts ``weight`` times."""
-        counts = Lookup.of(
-            rows.unpivot(weight, list(questions), "question", "label")
-            .dropna(subset="label")
-            .groupBy("question", "label")
-            .agg(F.sum(weight).alias("responses"))
-        )
+        counts = Lookup.of(_label_counts(rows, questions, weight))
+        return cls._of_counts(counts.table, counts.is_small)
+
+    @classmethod
+    def fit_small(cls, rows: DataFrame, questions: Sequence[str], weight: str) -> "LabelIndex":
+        """The same in a single job, for rows that have been measured to fit in memory."""
+        return cls._of_counts(_label_counts(rows, questions, weight, in_one_task=True), True)
+
+    @classmethod
+    def _of_counts(cls, counts: DataFrame, is_small: bool) -> "LabelIndex":
         order = [F.desc("responses"), "label"]
-        if counts.is_small:
+        if is_small:
             rank = F.row_number().over(Window.partitionBy("question").orderBy(*order))
-            ranked = counts.table.withColumn("rank", rank)
+            ranked = counts.withColumn("rank", rank)
         else:
-            ranked = with_rank(counts.table, ["question"], order, "rank")
+            ranked = with_rank(counts, ["question"], order, "rank")
         entries = ranked.withColumn("label_index", F.col("rank") - 1.0).drop("rank")
-        return cls(Lookup(materialize(entries), counts.is_small))
+        return cls(Lookup(materialize(entries), is_small))
 
     @property
     def table(self) -> DataFrame:
@@ -49,12 +53,18 @@ class LabelIndex:
 
     def encode(self, rows: DataFrame, outputs: Mapping[str, str]) -> DataFrame:
         """Add each question's index under its name in ``outputs``; null for an unknown label."""
-        encoded = rows
+        encoded, entry = rows, F.struct("question", "label").alias("_entry")
         for question, output in outputs.items():
-            dictionary = self.entries.narrowed(
-                F.col("question") == question,
-                F.col("label").alias(question),
-                F.col("label_index").alias(output),
-            )
-            encoded = dictionary.join_to(encoded, [question])
+            # With the question in the key, all joins share one broadcast of the dictionaries.
+            dictionary = self.entries.narrowed(F.lit(True), entry, F.col("label_index").alias(output))
+            asked = F.struct(F.lit(question).alias("question"), F.col(question).alias("label"))
+            encoded = dictionary.join_to(encoded.withColumn("_entry", asked), ["_entry"])
         return encoded.select(*rows.columns, *outputs.values())
+
+
+def _label_counts(
+    rows: DataFrame, questions: Sequence[str], weight: str, in_one_task: bool = False
+) -> DataFrame:
+    labels = rows.unpivot(weight, list(questions), "question", "label").dropna(subset="label")
+    gathered = labels.coalesce(1) if in_one_task else labels
+    return gathered.groupBy("question", "label").agg(F.sum(weight).alias("responses"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aislewise.functions.arithmetic import exact_product, sum_where
 from aislewise.operators.joins import Lookup
-from aislewise.operators.kmeans import nearest
+from aislewise.operators.kmeans import UnsettledFitError, nearest
 from aislewise.workspace import materialize
 
 
@@ -27,21 +27,23 @@ def one_hot_kmeans(
 ) -> DataFrame:
     """Add ``cluster`` and ``squared_distance`` to distinct label combinations with a ``weight``.
 
-    Iterates until the centres stop moving. A cluster that loses all its members starts again from
-    the point that is furthest from its own centre.
+    Iterates until the centres stop moving, and raises if ``max_iterations`` are too few. A cluster
+    that loses all its members starts again from the point that is furthest from its own centre.
     """
     assigned = _to_nearest(points, _distances_to_points(columns, starts))
+    if not starts:
+        return assigned
     centres = None
-    for _ in range(max_iterations if starts else 0):
+    for _ in range(max_iterations):
         earlier, centres = centres, _Centres.of(assigned, columns, len(starts), like=centres)
         if 0 in centres.sizes:
             assigned = _restart(centres.assign(points, columns), columns, centres.sizes.index(0))
         elif earlier and (earlier.sizes, earlier.squares) == (centres.sizes, centres.squares):
             # These totals give the cost, and any move of a centre lowers it.
-            break
+            return assigned
         else:
             assigned = centres.assign(points, columns)
-    return assigned
+    raise UnsettledFitError(f"Centres still move after {max_iterations} iterations")
 
 
 def spread_starts(points: DataFrame, columns: Sequence[str], count: int) -> list[Row]:

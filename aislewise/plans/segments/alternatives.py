@@ -17,7 +17,7 @@ from aislewise.plans.segments.features import (
     training_points,
 )
 
-# Fits stop as soon as no point moves. This only guards against endless ties.
+# Fits stop as soon as no point moves. One that reaches this many iterations raises an error.
 _SETTLING_LIMIT = 1_000
 
 
@@ -26,7 +26,7 @@ def compare_segment_counts(survey: DataFrame, counts: Sequence[int] = range(2, 9
     _, points = training_points(survey)
     starts = points.spread_starts(max(counts))
     feasible = [starts[:k] for k in counts if k <= len(starts)]
-    fits = points.fit(feasible, _SETTLING_LIMIT, refill_empty=True)
+    fits = points.fit(feasible, _SETTLING_LIMIT, refill_empty=True, must_settle=True)
     centre = (F.col("centre")[axis].alias(name) for axis, name in enumerate(CENTRE_COLUMNS))
     return score_clusterings(points, fits).select(
         "k", F.col("cluster").alias("segment"), *centre, "size", "cost", "silhouette"

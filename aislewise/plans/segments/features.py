@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.functions.nulls import any_null
+from aislewise.operators.joins import fits_broadcast
 from aislewise.operators.kmeans import WeightedPoints
 from aislewise.operators.label_index import LabelIndex
 from aislewise.workspace import materialize
@@ -54,5 +55,9 @@ def indexed_points(combinations: DataFrame, labels: LabelIndex) -> WeightedPoint
 def training_points(survey: DataFrame) -> tuple[LabelIndex, WeightedPoints]:
     """The label dictionaries of a survey's complete responses, and their points."""
     combinations = habit_combinations(complete_responses(survey))
-    labels = LabelIndex.fit(combinations, HABITS, "weight")
-    return labels, indexed_points(combinations, labels)
+    if not fits_broadcast(combinations):
+        labels = LabelIndex.fit(combinations, HABITS, "weight")
+        return labels, indexed_points(combinations, labels)
+    # What fits in one task needs no shuffle there, so that each pass of the fit is a single job.
+    labels = LabelIndex.fit_small(combinations, HABITS, "weight")
+    return labels, WeightedPoints(indexed_points(combinations, labels).table.coalesce(1), INDEXES)

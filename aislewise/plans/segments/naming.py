@@ -1,8 +1,8 @@
 """Give segments names that a business reader understands.
 
 A segment's number says nothing, and neither does its centre, since an index only ranks a label by
-how common it is. A segment is therefore named after the trait that sets its members furthest apart
-from all respondents.
+how common it is. A segment is therefore named after a trait that most of its members have, and
+clearly more of them than in any other segment. Without such a trait it gets a neutral name.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,9 +16,14 @@ from pyspark.sql import functions as F
 from aislewise.functions.arithmetic import sum_where
 from aislewise.operators.frames import literal_frame
 
+NAMED_SEGMENTS_TABLE = "CustomerSegmentNames"
+
 UNREMARKABLE = "Mainstream Shopper"
 UNCLASSIFIED = "Unclassified"
 
+_MIN_SHARE = 0.5
+_MIN_LEAD = 0.1
+
 
 @dataclass(frozen=True)
 class Trait:
@@ -34,7 +39,7 @@ class Trait:
 
 
 _OFTEN = "daily|day|week"
-_RARELY = "hardly|rarely|seldom|never|few months|less than"
+_RARELY = "hardly|rarely|seldom|never|not once|few months|less than"
 
 TRAITS = (
     Trait("Frequent Shopper", {"purchase_frequency": _OFTEN}),
@@ -47,34 +52,41 @@ TRAITS = (
     ),
     Trait("Occasional Shopper", {"purchase_frequency": _RARELY}),
     Trait("Decisive Buyer", {"cart_completion_frequency": "always|every time|usually|often"}),
-    Trait("Hesitant Buyer", {"cart_completion_frequency": "half|sometimes"}),
+    Trait("Hesitant Buyer", {"cart_completion_frequency": f"half|sometimes|{_RARELY}"}),
+    Trait("Regular Browser", {"browsing_frequency": _OFTEN}),
     Trait("Rare Visitor", {"browsing_frequency": f"month|{_RARELY}"}),
 )
 
 
-def segment_names(members: DataFrame, traits: Sequence[Trait] = TRAITS) -> dict[int, str]:
-    """A name for each segment. The clearest excess of a trait is named first, and none twice."""
+def segment_names(
+    members: DataFrame, traits: Sequence[Trait] = TRAITS
+) -> dict[int, tuple[str, float | None]]:
+    """Each segment's name, and the share of its members that have the trait it is named after.
+
+    Of several traits, that with the greatest lead over the other segments wins.
+    """
     questions = sorted({question for trait in traits for question in trait.patterns})
     answers = members.dropna(subset="segment").groupBy("segment", *questions).count()
-    with_trait = F.array(*(sum_where(trait.applies(), "count") for trait in traits))
-    segments = answers.groupBy("segment").agg(F.sum("count"), with_trait).collect()
-    everyone = sum(size for _, size, _ in segments)
-    overall = [sum(shown[at] for _, _, shown in segments) for at in range(len(traits))]
-    excesses = [
-        (shown[at] / size - overall[at] / everyone, segment, trait.name)
-        for segment, size, shown in segments
-        for at, trait in enumerate(traits)
-    ]
-    names: dict[int, str] = {}
-    for excess, segment, name in sorted(excesses, reverse=True):
-        if excess > 0 and segment not in names and name not in names.values():
-            names[segment] = name
-    return {segment: names.get(segment, UNREMARKABLE) for segment, _, _ in segments}
+    with_trait = F.array(*(sum_where(trait.applies(), "count") / F.sum("count") for trait in traits))
+    shares = dict(answers.groupBy("segment").agg(with_trait).collect())
+
+    def named(segment: int) -> tuple[str, float | None]:
+        others = [theirs for other, theirs in shares.items() if other != segment]
+        leads = {
+            (trait.name, share): share - max((theirs[at] for theirs in others), default=1.0)
+            for at, (trait, share) in enumerate(zip(traits, shares[segment]))
+            if share >= _MIN_SHARE
+        }
+        distinctive = [name for name, lead in leads.items() if lead >= _MIN_LEAD]
+        return max(distinctive, key=leads.get, default=(UNREMARKABLE, None))
+
+    return {segment: named(segment) for segment in shares}
 
 
 def with_segment_names(members: DataFrame, traits: Sequence[Trait] = TRAITS) -> DataFrame:
-    """Add each response's ``segment_name``, which is ``UNCLASSIFIED`` if it has no segment."""
-    names = list(segment_names(members, traits).items())
-    one_per_segment = literal_frame(members.sparkSession, names, "segment int, segment_name string")
+    """Add ``segment_name`` and ``trait_share``. A response without a segment is unclassified."""
+    names = [(segment, *name) for segment, name in segment_names(members, traits).items()]
+    schema = "segment int, segment_name string, trait_share double"
+    one_per_segment = literal_frame(members.sparkSession, names, schema)
     named = members.join(F.broadcast(one_per_segment), "segment", "left")
     return named.fillna({"segment_name": UNCLASSIFIED})

@@ -15,6 +15,7 @@ from aislewise.plans.segments.features import (
 from aislewise.plans.segments.model import SegmentModel
 from aislewise.sinks.datasets import replace_dataset
 from aislewise.sinks.lake import Lake
+from aislewise.workspace import materialize
 
 SEGMENTS_DATASET = "customer_segments"
 SEGMENTS_TABLE = "CustomerSegments"
@@ -42,6 +43,8 @@ def publish_segments(
     survey: DataFrame, lake: Lake, k: int = SEGMENT_COUNT, seed: int = PUBLISHED_SEED
 ) -> None:
     """Cluster the survey, and replace the curated segments and their serving table."""
-    clustered = clustered_responses(survey, SegmentModel.fit(survey, k, seed))
+    # Fitting and labelling both read the responses, and a CSV export should be parsed only once.
+    responses = materialize(complete_responses(survey).select("response_id", *PUBLISHED_ANSWERS))
+    clustered = clustered_responses(responses, SegmentModel.fit(responses, k, seed))
     stored = replace_dataset(clustered, lake.curated(SEGMENTS_DATASET))
     lake.serving.replace(SEGMENTS_TABLE, flat_segments(stored))

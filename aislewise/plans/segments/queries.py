@@ -74,10 +74,11 @@ def recommendation_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_naming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each respondent's segment under a business name, such as "Frequent Shopper"."""
+    """Serve each respondent's published segment under a name such as "Decisive Buyer"."""
     survey = _survey(spark, data_dir)
-    named = naming.with_segment_names(SegmentModel.fit(survey).score(survey))
-    return named.select("response_id", "segment", "segment_name")
+    named = naming.with_segment_names(SegmentModel.fit(survey, seed=PUBLISHED_SEED).score(survey))
+    rows = named.select("response_id", "segment", "segment_name", "trait_share")
+    return Lake.fresh(spark).serve(naming.NAMED_SEGMENTS_TABLE, rows)
 
 
 def segment_count_selection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from aislewise.operators.classifier import Classifier
 from aislewise.operators.frames import literal_frame
-from aislewise.operators.kmeans import WeightedPoints
+from aislewise.operators.kmeans import UnsettledFitError, WeightedPoints
 from aislewise.operators.label_index import LabelIndex
 from aislewise.operators.one_hot_kmeans import one_hot_kmeans
 from tests.support.tables import assert_same_rows, rows_of
@@ -83,3 +83,14 @@ def test_a_classifier_scores_null_and_unseen_labels_neutrally(spark):
 @pytest.mark.parametrize(("training", "prior"), [([("a", 1)], [0.0, 1.0]), ([], [0.5, 0.5])])
 def test_a_classifier_with_nothing_to_tell_apart_gives_the_prior(spark, training, prior):
     assert predictions(spark, training, ["a"]) == {"a": prior}
+
+
+def test_a_fit_that_must_settle_raises_when_its_iterations_run_out(spark):
+    points = on_a_line(spark, {0.0: 1, 1.0: 1, 10.0: 1})
+    labels = literal_frame(spark, [("a", 2), ("b", 1)], "answer string, weight bigint")
+
+    assert points.fit([[(0.0,), (1.0,)]], 3, must_settle=True) == [[(0.5,), (10.0,)]]
+    with pytest.raises(UnsettledFitError):
+        points.fit([[(0.0,), (1.0,)]], 2, must_settle=True)
+    with pytest.raises(UnsettledFitError):
+        one_hot_kmeans(labels, ["answer"], [Row(answer="a")], 1)

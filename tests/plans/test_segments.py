@@ -199,28 +199,35 @@ def test_one_hot_segments_are_settled_in_the_space_of_indicators(spark, data_dir
     assert distances == pytest.approx(assert_settled(indicators, segments))
 
 
-def test_every_respondent_gets_the_name_of_their_segment(spark, sample_tables):
+def test_every_respondent_gets_the_name_of_their_published_segment(spark, sample_tables):
     rows = rows_of(queries.segment_naming(spark, sample_tables))
 
-    survey = stored_records(sample_tables, "survey_responses")
-    plain = PlainSegments(survey)
-    names = {segment: name for _, segment, name in rows}
-    segments = {r["response_id"]: plain.place(plain.indexes(r))[0] for r in survey}
-    assert names[None] == naming.UNCLASSIFIED
-    assert len(set(names.values()) & {trait.name for trait in naming.TRAITS}) == 3
-    assert_same_rows(rows, [(who, segment, names[segment]) for who, segment in segments.items()])
+    published = queries.customer_segments(spark, sample_tables).select("response_id", "segment")
+    names = {row[1:] for row in rows}
+    assert len(rows) == len(stored_records(sample_tables, "survey_responses"))
+    assert set(rows_of(published)) <= {row[:2] for row in rows}
+    assert len(names) == 4 and (None, naming.UNCLASSIFIED, None) in names
+    assert min(share for *_, share in names if share is not None) >= 0.5
 
 
-def test_segments_are_named_after_what_sets_them_apart(spark):
+def test_segments_are_named_only_after_what_sets_them_apart(spark):
     bargain_hunter = {"browsing_frequency": "Daily", "cart_abandonment_factors": "Found it cheaper"}
-    shoppers = [{"purchase_frequency": "Weekly"}, bargain_hunter, {"purchase_frequency": "Monthly"}]
-    records = [{"response_id": number, **answers} for number, answers in enumerate(shoppers)]
+    segments = [
+        [{"purchase_frequency": "Weekly"}, {}],
+        [bargain_hunter],
+        [{"cart_completion_frequency": label} for label in ("Seldom", "Not once", "Seldom", None)],
+        [{"cart_completion_frequency": "Usually"}, {}, {}],
+        [{"purchase_frequency": "Hardly ever"}],
+        [{"purchase_frequency": "Hardly ever"}] * 19 + [{}],
+    ]
+    records = [{"response_id": n, **answers} for n, own in enumerate(segments) for answers in own]
     members = raw_table(spark, "survey_responses", records).withColumnRenamed(
         "response_id", "segment"
     )
 
     assert naming.segment_names(members) == {
-        0: "Frequent Shopper",
-        1: "Price-Sensitive Browser",
-        2: naming.UNREMARKABLE,
+        0: ("Frequent Shopper", 0.5),
+        1: ("Price-Sensitive Browser", 1.0),
+        2: ("Hesitant Buyer", 0.75),
+        **dict.fromkeys([3, 4, 5], (naming.UNREMARKABLE, None)),
     }

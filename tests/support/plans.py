@@ -1,10 +1,24 @@
-"""Look at the physical plan of a DataFrame."""
+"""Look at the physical plan of a DataFrame, and at the jobs that some code starts."""
 
 import io
-from contextlib import redirect_stdout
+import uuid
+from contextlib import contextmanager, redirect_stdout
 
 
 def physical_plan(rows, mode="simple"):
     with redirect_stdout(io.StringIO()) as text:
         rows.explain(mode=mode)
     return text.getvalue()
+
+
+@contextmanager
+def started_jobs(spark):
+    """A list that holds, once the block has ended, the ids of the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)

@@ -9,14 +9,16 @@ from aislewise.operators.ordered import with_previous
 from aislewise.operators.ranking import top_per_group
 from aislewise.plans.cart.events import REASON, parse_events
 from aislewise.plans.cart.reasons import reason_counts
+from aislewise.plans.segments.queries import customer_segments
 from aislewise.plans.supply.curation import clean_inventory, clean_orders
 from aislewise.plans.supply.queries import inventory_current, stock_at_order_time
 from aislewise.plans.survey.recommendations import effectiveness
 from aislewise.plans.survey.scoring import recommendation_respondents
 from aislewise.sources.feeds import ORDERS
-from aislewise.sources.landing import feed_records
+from aislewise.sources.landing import feed_records, latest_deliveries, only_deliveries
 from aislewise.sources.tables import load_table
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, started_jobs
+from tests.support.settings import session_settings
 
 pytestmark = pytest.mark.usefixtures("like_large_data")
 
@@ -56,6 +58,27 @@ def test_one_large_file_is_shared_by_several_tasks(spark):
     assert max(size for _, size in sizes.collect()) < 25_000
 
 
+def test_planning_the_records_of_chosen_files_starts_no_job(spark, table):
+    files = table("landing_files")
+    latest = only_deliveries(files, latest_deliveries(files))
+
+    with started_jobs(spark) as jobs:
+        records = feed_records(files, ORDERS, select=latest)
+
+    assert jobs == []
+    assert "LeftAnti" in physical_plan(records)
+
+
+def test_segmenting_a_survey_with_few_combinations_takes_few_jobs(spark, small_tables):
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}),
+        started_jobs(spark) as jobs,
+    ):
+        customer_segments(spark, small_tables)
+
+    assert 0 < len(jobs) <= 32
+
+
 def test_the_recommendation_report_is_one_pruned_scan_and_one_shuffle(table):
     report = effectiveness(recommendation_respondents(table("survey_responses")))
 

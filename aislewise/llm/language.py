@@ -3,23 +3,21 @@
 The kernel is the cosine of two texts' sets of character n-grams of all lengths up to four: the
 blended-spectrum presence kernel. The Nyström method expresses each language's one-versus-rest
 regression by the kernel values to a few landmark texts. Tasks sum the normal equations, so only
-matrices of the size of the landmarks reach the Spark application's own process.
+matrices of the size of the landmarks are ever collected.
 """
 
-import sys
-import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aislewise.llm.characters import LETTER, character_classes, code_points, folded_case
 from aislewise.llm.shuffles import settle
 from aislewise.llm.tasks import decode, map_rows, text_bytes, with_text_results
-from aislewise.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -29,6 +27,7 @@ _N_FEATURES = 2**_FEATURE_BITS
 _FEATURES_AT_A_TIME = 8192
 _TEXTS_AT_A_TIME = 64
 _TRAINING_TASKS = 8
+_OVERSAMPLING = 1.25
 _SPACE = ord(" ")
 # The 32-bit multiplier of Fibonacci hashing.
 _MIX = np.uint32(0x9E3779B1)
@@ -59,12 +58,14 @@ class LanguageModel:
         hash. The landmarks are shared equally among the languages.
         """
         usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        languages = sorted(row.lang for row in usable.select("lang").distinct().take(n_landmarks + 1))
+        hashed = usable.select("lang", text_bytes().alias("text"), F.xxhash64("text").alias("hash"))
+        sizes = hashed.groupBy("lang").agg(F.approx_count_distinct("hash")).take(n_landmarks + 1)
+        languages = sorted(dict(sizes))
         if len(languages) > n_landmarks:
             raise ValueError(f"{n_landmarks} landmarks are too few for all the languages")
         if not languages:
             return cls([], np.zeros((_N_FEATURES, 0)))
-        sample = _sample(usable, max_texts_per_language)
+        sample = _sample(hashed, dict(sizes), max_texts_per_language)
         landmarks = _Landmarks.of(sample.where(F.col("rank") <= n_landmarks // len(languages)))
         gram, moments = _normal_equations(sample, landmarks, languages)
         system = gram + ridge * landmarks.own_kernel()
@@ -160,13 +161,18 @@ class _Landmarks:
             yield part, rows.astype(np.float32)
 
 
-def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Choose by hashes first, so that only the chosen texts are shuffled."""
-    hashed = labelled.select("lang", text_bytes().alias("text"), F.xxhash64("text").alias("hash"))
-    hashes = hashed.select("lang", "hash").distinct()
-    chosen = settle(top_per_group(hashes, ["lang"], [F.col("hash")], size, "rank"))
-    texts = hashed.join(F.broadcast(chosen), ["lang", "hash"]).distinct()
-    return settle(texts.repartition(_TRAINING_TASKS, "hash").sortWithinPartitions("hash", "lang"))
+def _sample(hashed: DataFrame, n_texts: Mapping[str, int], size: int) -> DataFrame:
+    """Each language's ``size`` distinct texts of least hash, with their ``rank``.
+
+    Hashes are uniform, so its number of texts tells below which hash they lie. Only somewhat more
+    than the sample is therefore shuffled, however large the language.
+    """
+    shares = [_OVERSAMPLING * (size + 20) / max(count, 1) for count in n_texts.values()]
+    share = F.map_from_arrays(F.lit(list(n_texts)), F.lit(shares))[F.col("lang")]
+    texts = hashed.where(F.col("hash") / 2.0**64 + 0.5 <= share).distinct()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = texts.withColumn("rank", rank).where(F.col("rank") <= size)
+    return settle(chosen.repartition(_TRAINING_TASKS, "hash").sortWithinPartitions("hash", "lang"))
 
 
 def _normal_equations(
@@ -191,7 +197,7 @@ def _normal_equations(
 
 def _hashed_grams(text: str) -> np.ndarray:
     """The n-grams of a text's lower-case letters, with one space for each run of anything else."""
-    codes = _folded_letters()[np.frombuffer(f" {text} ".encode("utf-32-le"), np.uint32)]
+    codes = _folded_letters()[code_points(f" {text} ")]
     codes = codes[np.append(True, (codes[1:] != _SPACE) | (codes[:-1] != _SPACE))]
     hashes = [codes * _MIX]
     for length in range(1, _LONGEST_GRAM):
@@ -208,6 +214,4 @@ def _norms(presence: np.ndarray) -> np.ndarray:
 @cache
 def _folded_letters() -> np.ndarray:
     """For each code point: its lower case if it is a letter or a mark, and otherwise a space."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    folded = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in characters)
-    return np.fromiter(map(ord, folded), np.uint32)
+    return np.where(character_classes() == LETTER, folded_case(), np.uint32(_SPACE))

@@ -78,7 +78,8 @@ def _prefix_tree(examples: Sequence[str], depth: int) -> _State:
             state.counts[_END, _END] += 1
             continue
         symbol = example[depth]
-        edge, members = (symbol, symbol) if symbol in fixed else (_ANY, _CLASS_OF.get(symbol, symbol))
+        edge = symbol if symbol in fixed else _ANY
+        members = symbol if symbol in fixed else _CLASS_OF.get(symbol, symbol)
         state.counts[edge, members] += 1
         onward.setdefault(edge, []).append(example)
     state.edges = {edge: _prefix_tree(rest, depth + 1) for edge, rest in onward.items()}

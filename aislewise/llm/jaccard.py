@@ -40,8 +40,8 @@ def jaccard_classes(
     probability of the order of the hasher's tolerance.
 
     Texts are compared whole. One that is shorter than a shingle is linked only to the same words,
-    so null, empty and blank texts form one class. Repeated rows count as copies. Null ids are linked
-    like any other, and a class of nothing else has a null id.
+    so null, empty and blank texts form one class. Repeated rows count as copies. Null ids are
+    linked like any other, and a class of nothing else has a null id.
     """
 
     def columns(found: Column) -> dict[str, Column]:

@@ -64,7 +64,8 @@ class MinHasher:
         """For two stacks of signatures, the matrix of which pairs are candidates."""
         weights = odd_multipliers("band", self.band_size)
         ours, theirs = (
-            side.reshape(len(side), self.n_bands, self.band_size) @ weights for side in (left, right)
+            side.reshape(len(side), self.n_bands, self.band_size) @ weights
+            for side in (left, right)
         )
         return (ours[:, None] == theirs).any(axis=2)
 

@@ -61,7 +61,7 @@ class CompressionClassifier:
         return model._calibrated(settle(_with_saving(unseen, model, "saving").drop("text")))
 
     def savings(self, texts: Sequence[str]) -> Iterator[tuple[int, int]]:
-        """For each text, the bytes that the good dictionary saves over the bad one, and its size."""
+        """Per text, the bytes that the good dictionary saves over the bad one, and its size."""
         good, bad = _compressor(self.good).compress, _compressor(self.bad).compress
         for data in map(str.encode, texts):
             pieces = (data[at : at + _PIECE_BYTES] for at in range(0, len(data), _PIECE_BYTES))

@@ -102,8 +102,8 @@ def apply_quality_rules(documents: DataFrame, rules: QualityRules = QualityRules
     ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier line)
     and ``n_repeat_words`` (words inside a run of five that occurs more than once). ``base_failed``
     marks too few words or too many repeated ones. A document is kept if it neither fails so nor
-    loses more than the allowed share. A single notice, such as a licence line under a short text, is
-    never too much to lose.
+    loses more than the allowed share. A single notice, such as a licence line under a short text,
+    is never too much to lose.
 
     Each row is judged alone and whole, whatever its id and length. A null text counts as empty:
     it measures 0 throughout and is not kept.

@@ -86,7 +86,7 @@ class CredentialGrammar:
         return cls(formats, _background(corpus))
 
     def score(self, candidate: str) -> tuple[str | None, float | None]:
-        """The likeliest format, and its log2 odds against an ordinary string; nulls if none fits."""
+        """The likeliest format and its log2 odds against an ordinary string, if any fits."""
         best_kind, best = None, -math.inf
         for kind, automaton in self.formats.items():
             if (likelihood := automaton.log_likelihood(candidate)) > best:
@@ -97,7 +97,7 @@ class CredentialGrammar:
 
 
 def credentials_by_rule(documents: DataFrame) -> DataFrame:
-    """The ``kind`` and ``secret`` of what the rules find, to learn from when nothing is labelled."""
+    """The ``kind`` and ``secret`` of what the rules find, to learn from in want of labels."""
 
     def found(kind: str, rule: Rule) -> Column:
         matches = F.regexp_extract_all(text_or_empty(), F.lit(rule.pattern), rule.group)

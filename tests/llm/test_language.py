@@ -41,7 +41,8 @@ def test_odd_rows(spark):
     rows += [(None, "xx"), ("123", "xx"), ("unlabelled", None), *rows[:1] * 50]
     model = fitted(spark, rows, max_texts_per_language=50, n_landmarks=30)
     greek = prose(99, 30, ALPHABETS["el"])
-    texts = [None, "", "12 + 3 😀", greek.upper(), "1 " * 500_000 + greek, "漢字" + prose(0, 30, "жзикл")]
+    foreign = "漢字" + prose(0, 30, "жзикл")
+    texts = [None, "", "12 + 3 😀", greek.upper(), "1 " * 500_000 + greek, foreign]
 
     found = by_id(identify_languages(documents_of(spark, texts), model), "lang_pred", "score")
 

@@ -24,7 +24,8 @@ def labels_of(spark, rows):
 def test_held_out_scores_are_accurate_and_calibrated(spark, sample_tables):
     found = by_id(quality_scores(spark, sample_tables), "held_out", "score", "predicted")
 
-    labelled = [(row["quality"], *found[row["doc_id"]]) for row in stored_records(sample_tables, "labels")]
+    rows = stored_records(sample_tables, "labels")
+    labelled = [(row["quality"], *found[row["doc_id"]]) for row in rows]
     labels, _, scores, predicted = np.array([row for row in labelled if row[1]]).T
     assert [row[0] for row in found] == [zlib.crc32(b"%d" % n) % 5 == 0 for n in range(len(found))]
     assert all(0 <= score <= 1 and good == (score >= 0.3) for _, score, good in found)
@@ -36,9 +37,11 @@ def test_odd_rows_and_a_long_text_whose_start_misleads(spark):
     training = documents_of(spark, [*(text_of(n % 2, n) for n in range(80)), None, (None, "x")])
     labels = [*((n, n % 2) for n in range(81)), (0, 0), (1, None), (None, 1), (2, 7), (999, 1)]
     model = CompressionClassifier.fit(training, labels_of(spark, labels), max_rows=60)
-    texts = [text_of(1, 99), text_of(0, 99), f"{text_of(1, 99, 2000)} {text_of(0, 99, 100_000)}", None, ""]
+    misleading = f"{text_of(1, 99, 2000)} {text_of(0, 99, 100_000)}"
+    texts = [text_of(1, 99), text_of(0, 99), misleading, None, ""]
 
-    good, bad, mostly_bad, null, empty = by_id(score_quality(documents_of(spark, texts), model), "score")
+    scored = score_quality(documents_of(spark, texts), model)
+    good, bad, mostly_bad, null, empty = by_id(scored, "score")
 
     assert good > 0.8 and bad < 0.2 and mostly_bad < 0.2
     assert 0 < null == empty < 1

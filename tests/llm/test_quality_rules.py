@@ -82,7 +82,8 @@ def test_the_query_agrees_with_the_labels_without_python_or_a_shuffle(spark, sam
     result = quality_rules(spark, sample_tables)
 
     verdicts = by_id(result, "kept", "base_failed")
-    labelled = [(row["quality"], *verdicts[row["doc_id"]]) for row in stored_records(sample_tables, "labels")]
+    rows = stored_records(sample_tables, "labels")
+    labelled = [(row["quality"], *verdicts[row["doc_id"]]) for row in rows]
     assert all(kept or base_failed for good, kept, base_failed in labelled if good)
     assert sum(kept for good, kept, _ in labelled if not good) <= 1
     assert not re.search("Python|Exchange", physical_plan(result))

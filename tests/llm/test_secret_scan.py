@@ -16,7 +16,11 @@ from tests.llm.corpus import by_id, documents_of, prose
 
 HEX, BASE62 = "0123456789abcdef", string.digits + string.ascii_letters
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PATTERNS = [("assign", ASSIGNED, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+PATTERNS = [
+    ("assign", ASSIGNED, 2, 6),
+    ("access", "AKIA[A-Z0-9]+", 0, 20),
+    ("hex", "[0-9a-f]+", 0, 24),
+]
 
 
 def invented(prefix, alphabet, length, count, seed=0):
@@ -35,7 +39,8 @@ def rule_spans(text):
 
 
 def test_formats_with_one_body_share_states_and_keep_their_length():
-    automaton = Automaton.infer(invented("live_", BASE62, 20, 200) + invented("demo_", BASE62, 20, 200))
+    examples = invented("live_", BASE62, 20, 200) + invented("demo_", BASE62, 20, 200)
+    automaton = Automaton.infer(examples)
     [unseen] = invented("demo_", BASE62, 20, 1, seed=1)
 
     assert len(automaton.moves) == 1 + 2 * 3 + 1 + 21
@@ -60,11 +65,13 @@ def test_held_out_credentials_are_found_and_lookalikes_are_not(spark):
     labelled = [(kind, secret) for kind, form in formats.items() for secret in invented(*form, 100)]
     labelled += [(None, "no kind"), ("shop", None), ("rare", "only_one_example_of_it")]
     unseen = [(kind, secret) for kind, form in formats.items() for secret in invented(*form, 30, 1)]
-    harmless = ["internationalization", "shop_opening_hours_on_sundays", *invented("", BASE62, 29, 30)]
+    harmless = ["internationalization", "shop_opening_hours_on_sundays"]
+    harmless += invented("", BASE62, 29, 30)
     texts = [f"😀 use {word}." for word in (*(secret for _, secret in unseen), *harmless)]
     documents = documents_of(spark, [*texts, " ".join(invented("", BASE62, 40, 2000))])
 
-    grammar = CredentialGrammar.fit(literal_frame(spark, labelled, "kind string, secret string"), documents)
+    credentials = literal_frame(spark, labelled, "kind string, secret string")
+    grammar = CredentialGrammar.fit(credentials, documents)
     found = by_id(scan_secrets(documents, grammar), "secrets")
 
     spans = [[(span["format"], span["start"], span["end"]) for span in own] for own in found]
@@ -85,7 +92,8 @@ def test_the_query_matches_the_rules_and_adds_a_bare_password(spark, tmp_path):
     ]
     documents_of(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
 
-    found = by_id(secret_scan(spark, str(tmp_path)), "n_assign", "n_access", "n_hex", "base_sha256", "spans")
+    result = secret_scan(spark, str(tmp_path))
+    found = by_id(result, "n_assign", "n_access", "n_hex", "base_sha256", "spans")
 
     for text, (*counts, digest, spans) in zip(texts[1:], found[1:], strict=True):
         assert spans == ",".join(rule_spans(text or ""))

@@ -19,7 +19,11 @@ TRICKY = [*" \n\t\r\x1c\x85  'sa1²é́漢😀!-]", "'ll", "'S", "  ", "<|end
 def both(file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     tokenizer = Tokenizer.from_file(path)
-    return TokenCounter.load(path), lambda text: len(tokenizer.encode(text, add_special_tokens=False))
+
+    def library_count(text):
+        return len(tokenizer.encode(text, add_special_tokens=False))
+
+    return TokenCounter.load(path), library_count
 
 
 @pytest.fixture(scope="module", params=[TOKENIZER_FILE, "word_bpe_49k.json"])
@@ -45,7 +49,8 @@ def test_characters_from_all_over_unicode_are_cut_as_the_library_does():
 
 def test_odd_rows_with_a_table_that_most_words_miss(spark):
     counter, library_count = both(TOKENIZER_FILE)
-    texts = [None, "", "a the the the", "a the the the", "x" * 5000, "é<|endoftext|> ", prose(0, 170_000)]
+    texts = [None, "", "a the the the", "a the the the", "x" * 5000, "é<|endoftext|> "]
+    texts.append(prose(0, 170_000))
     documents = documents_of(spark, texts)
 
     tuned = counter.tuned_to(documents.where("doc_id < 4"), table_size=1)

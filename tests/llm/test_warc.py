@@ -19,7 +19,8 @@ def pages_of(spark, rows):
 
 
 def resource(block):
-    return b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: %d\r\n\r\n%b\r\n\r\n" % (len(block), block)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: %d" % len(block)
+    return b"%b\r\n\r\n%b\r\n\r\n" % (header, block)
 
 
 def test_the_query_matches_its_sql(spark, small_tables, tmp_path, like_large_data):
@@ -51,7 +52,8 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, compressed):
     write_warc(with_clashing_columns(pages_of(spark, rows)), folder, 1, compressed)
     found = sorted(records(read_warc(spark, folder, 9000)), key=lambda row: row["page_id"] or 9)
 
-    assert [(row["page_id"], row["record_type"], row["refers_to"], row["payload"]) for row in found] == [
+    columns = ("page_id", "record_type", "refers_to", "payload")
+    assert [tuple(map(row.get, columns)) for row in found] == [
         (1, "response", None, nested.encode()),
         (2, "response", None, b""),
         (3, "response", None, b""),
@@ -61,7 +63,8 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, compressed):
         (None, "revisit", 4, None),
     ]
     digest = base64.b32encode(hashlib.sha1(long.encode()).digest()).decode()
-    assert {(row["payload_bytes"], row["payload_digest"]) for row in found[3:]} == {(len(long), digest)}
+    for row in found[3:]:
+        assert (row["payload_bytes"], row["payload_digest"]) == (len(long), digest)
     assert dict(found[5]["fields"])["warc-refers-to"] == found[3]["record_id"]
     assert found[0]["url"] == "http://a.example/%0D%0AContent-Length:%200"
     assert found[1]["url"] == found[2]["url"] == "about:invalid"
@@ -71,7 +74,7 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, compressed):
 def test_records_inside_payloads_are_rejected_wherever_splits_fall(spark, tmp_path, split_bytes):
     # The second block's false record ends where the true one does, so its chain joins the true one.
     inner = resource(b"false")
-    blocks = [inner * 3, inner[:-4], b"WARC/1.1\r\nno header", gzip.compress(inner), b"", b"\xff\x00"]
+    blocks = [inner * 3, inner[:-4], b"WARC/1.1\r\nno header", gzip.compress(inner), b"", b"\xff\0"]
     (tmp_path / "plain.warc").write_bytes(b"".join(map(resource, blocks)))
     stored = (gzip.compress(resource(block), compresslevel=0) for block in blocks)
     (tmp_path / "members.warc.gz").write_bytes(b"".join(stored))
@@ -87,7 +90,8 @@ def test_a_cut_archive_raises_unless_its_start_is_asked_for(spark, tmp_path):
 
     with pytest.raises(DamagedArchiveError, match=f"offset {len(first)}"):
         read_warc(spark, str(tmp_path))
-    assert [row.payload for row in read_warc(spark, str(tmp_path), strict=False).collect()] == [b"whole"]
+    start = read_warc(spark, str(tmp_path), strict=False)
+    assert [row.payload for row in start.collect()] == [b"whole"]
 
 
 def test_an_existing_folder_is_never_written_to(spark, tmp_path):

@@ -4,9 +4,10 @@ Two lines within k edits become equal when at most k characters are deleted from
 emit their deletion variants as hashed keys, equal variants are joined, the edit distance is
 verified, and the later line goes. Everything is a Spark SQL function; no Python runs in tasks.
 
-A variant for each character of a corpus would be many times its size. For one edit, the same idea
-is therefore first applied to whole blocks: a line has a partner only if, with one block left out,
-it equals another line. Variants of other blocks could join nothing, so no match is lost.
+A variant for each character of a corpus would be many times its size, and nearly all would join
+nothing. For one edit these are left out, which loses no match: a line can have a partner only if
+another line has the same first or last half, and the edit can lie only in a block without which
+the line equals another.
 """
 
 from collections.abc import Callable
@@ -19,8 +20,9 @@ from aislewise.llm.shuffles import attach, join_groups, settle
 
 _FIRST_BLOCKS = 4
 # Blocks are laid out for a line's length rounded down to a multiple of this, so that lines whose
-# lengths differ by one nearly always have the same layout.
-_LENGTH_STEP = 8
+# lengths differ by an edit mostly have the same layout.
+_LENGTH_STEP = 16
+_LONGEST_CHARACTER_BYTES = 4
 
 
 def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -38,9 +40,11 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     if max_edits < 0:
         raise ValueError("max_edits must not be negative")
-    lines = _lines(documents)
-    repeats = _exact_repeats(lines).withColumn("is_exact", F.lit(True))
+    digests = [fingerprint(F.col("line")).alias("variant"), _halves(F.col("line")).alias("halves")]
+    copies = settle(_lines(documents).select("place", *digests))
+    repeats = _exact_repeats(copies).withColumn("is_exact", F.lit(True))
     if max_edits:
+        lines = _sharing_a_half(documents, copies) if max_edits == 1 else _lines(documents)
         near = _near_repeats(lines, max_edits).withColumn("is_exact", F.lit(False))
         repeats = repeats.unionByName(near)
     per_document = repeats.groupBy(F.col("place.document").alias("key")).agg(
@@ -63,17 +67,17 @@ def dedup_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
 
 def _lines(documents: DataFrame) -> DataFrame:
     """Each line that is not blank, with its ``place`` in the order of the corpus."""
+    # Without a generator of its own, the key would hash the whole text again for every line.
     return (
-        documents.select(document_key().alias("document"), "text")
+        documents.select(F.explode(F.array(document_key())).alias("document"), "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.btrim("line", F.lit(" \t\r\f\v")) != "")
+        .where(F.col("line").rlike(r"\S"))
         .select(F.struct("document", "line_no").alias("place"), "line")
     )
 
 
-def _exact_repeats(lines: DataFrame) -> DataFrame:
+def _exact_repeats(copies: DataFrame) -> DataFrame:
     """The places of all but the first copy of each line: the variants without a deletion."""
-    copies = settle(lines.select(fingerprint(F.col("line")).alias("variant"), "place"))
     repeated = (
         copies.groupBy("variant")
         .agg(F.min("place").alias("earliest"), F.count("*").alias("n_rows"))
@@ -83,6 +87,43 @@ def _exact_repeats(lines: DataFrame) -> DataFrame:
     return matched.where(F.col("place") > F.col("earliest")).select("place").distinct()
 
 
+def _halves(line: Column) -> Column:
+    """Hashes of a line's first and last bytes, of which one edit leaves at least one as it is."""
+    data, size, hashes = line.cast("binary"), F.octet_length(line), []
+    for layout in _layouts(size, _LONGEST_CHARACTER_BYTES):
+        half = F.greatest((layout - _LONGEST_CHARACTER_BYTES) / 2, F.lit(0)).cast("int")
+        for side, start in enumerate((F.lit(1), size - half + 1)):
+            hashes.append(F.xxhash64(layout, F.lit(side), data.substr(start, half)))
+    return F.array_distinct(F.array(*hashes))
+
+
+def _layouts(length: Column, edit_length: int) -> list[Column]:
+    """The rounded lengths of a text and of its shortest partner: two meet in that of the shorter."""
+    return [n - n % _LENGTH_STEP for n in (length, F.greatest(length - edit_length, F.lit(0)))]
+
+
+def _sharing_a_half(documents: DataFrame, copies: DataFrame) -> DataFrame:
+    """The first copy of each line that begins or ends like a different line."""
+    halves = copies.select(F.explode("halves").alias("half"), "variant", "place")
+    sharing = join_groups(halves, _shared_keys(halves, "half", "variant"), "half", "left_semi")
+    places = sharing.groupBy("variant").agg(F.min("place").alias("place"))
+    wanted = places.groupBy("place.document").agg(F.collect_list("place").alias("places"))
+
+    def picked(lines: Column) -> Column:
+        return F.transform("places", lambda place: F.struct(place, lines[place["line_no"]]))
+
+    texts = documents.select(document_key().alias("document"), "text")
+    found = texts.join(settle(wanted).hint("merge"), "document")
+    return settle(found.select(F.inline(let(F.split("text", "\n"), picked)).alias("place", "line")))
+
+
+def _shared_keys(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The keys under which there are different values, with their ``n_rows``."""
+    differ = F.min(F.xxhash64(value)) != F.max(F.xxhash64(value))
+    keys = rows.groupBy(key).agg(F.count("*").alias("n_rows"), differ.alias("differ"))
+    return settle(keys.where("differ").drop("differ"))
+
+
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     """The places of the first copies that are within the edit bound of an earlier line.
 
@@ -115,8 +156,7 @@ def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
 def _shared_blocks(stretches: DataFrame, block_count: Callable[[Column], Column]) -> DataFrame:
     """Narrow the stretches to those of their blocks outside which they equal another stretch."""
     stretch, length, layout = F.col("stretch"), F.col("length"), F.col("layout")
-    # Two stretches meet in the layout of the shorter one.
-    layouts = F.array(*(n - n % _LENGTH_STEP for n in (length, F.greatest(length - 1, F.lit(0)))))
+    layouts = F.array(*_layouts(length, 1))
     n_blocks = F.when(layout == 0, 1).otherwise(block_count(layout))
     before = F.floor(F.col("block") * layout / n_blocks).cast("int")
     after = (layout - F.floor((F.col("block") + 1) * layout / n_blocks)).cast("int")
@@ -131,9 +171,7 @@ def _shared_blocks(stretches: DataFrame, block_count: Callable[[Column], Column]
             "place",
         )
     )
-    differ = F.min(F.xxhash64(stretch)) != F.max(F.xxhash64(stretch))
-    contexts = blocks.groupBy("context").agg(F.count("*").alias("n_rows"), differ.alias("differ"))
-    shared = settle(contexts.where("differ").drop("differ"))
+    shared = _shared_keys(blocks, "context", "stretch")
     return _first_copies(join_groups(blocks, shared, "context", "left_semi"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aislewise.llm.columns import document_key, let, spare_name, text_or_empty
-from aislewise.llm.shuffles import attach, settle
+from aislewise.llm.shuffles import join_few_groups, settle
 from aislewise.session import shuffle_partitions
 
 Weights = Callable[[Column, Column], Column]
@@ -73,20 +73,18 @@ def mix_sources(
     rates = repetition_rates(documents, weights, epochs)
     # Unlike the bare source, a struct of it joins when it is null.
     source = F.struct(F.col("source").alias("source"))
-    by_source = settle(rates.select(source.alias("key"), "n_rows", "repetition_rate"))
-    draw = spare_name(documents, "draw")
-
-    def drawn(found: Column) -> dict[str, Column]:
-        seeded = F.xxhash64(F.lit(seed), document_key())
-        return {"repetition_rate": found["repetition_rate"], draw: seeded}
-
+    key, rate, draw = (spare_name(documents, name) for name in ("key", "rate", "draw"))
+    facts = F.struct("n_rows", "repetition_rate").alias(rate)
+    by_source = settle(rates.select(source.alias(key), facts))
+    keyed = documents.withColumns({key: source, draw: F.xxhash64(F.lit(seed), document_key())})
+    rated = join_few_groups(keyed, by_source, key, size=f"{rate}.n_rows")
     count = poisson_quantile(_fraction(F.col(draw)), F.col("repetition_rate"))
     numbers = let(count, lambda n: F.when(n > 0, F.sequence(F.lit(0), n - 1)))
     copies = (
-        attach(documents, source, by_source, drawn)
+        rated.withColumn("repetition_rate", F.col(rate)["repetition_rate"])
         .withColumn("copy_no", F.explode(numbers))
         .withColumn("shuffle_key", _fraction(F.xxhash64(draw, "copy_no")))
-        .drop(draw)
+        .drop(key, rate, draw)
     )
     # The keys are uniform, so even ranges are known without the extra pass that a sort samples in.
     ranges = shuffle_partitions(documents.sparkSession)

@@ -31,17 +31,24 @@ def join_groups(
 ) -> DataFrame:
     """Join ``rows`` to a stored table that has one row per key and counts that key's rows.
 
-    The table is broadcast if it measures small enough. If not, the counts tell which keys are hot,
+    Such a table grows with the corpus, so it is never broadcast. Its counts tell which keys are hot,
     and their rows are salted by input partition, which a task that runs again does alike.
     """
-    if fits_broadcast(groups):
-        return rows.join(F.broadcast(groups), key, how)
     salt, pieces = spare_name(rows, "salt"), _pieces_per_key(groups, key, size)
     scattered = rows.withColumn(salt, F.spark_partition_id() % pieces)
     replicated = groups.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return scattered.join(replicated.hint("merge"), [key, salt], how).drop(salt)
 
 
+def join_few_groups(
+    rows: DataFrame, groups: DataFrame, key: str, how: str = "inner", size: str = "n_rows"
+) -> DataFrame:
+    """The same for a table that is often small, and is broadcast if it measures so."""
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), key, how)
+    return join_groups(rows, groups, key, how, size)
+
+
 def attach(
     rows: DataFrame,
     key: Column,

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aislewise.llm.columns import fingerprint
-from aislewise.llm.shuffles import join_groups, settle
+from aislewise.llm.shuffles import join_few_groups, settle
 from aislewise.llm.tasks import map_rows, text_bytes
 from aislewise.llm.warc_records import (
     GZIP_MAGIC,
@@ -86,7 +86,7 @@ def write_warc(
         .where(F.col("n_rows") > 1)
     )
     refers_to = F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id"))
-    planned = join_groups(payloads, settle(repeated), "content", "left")
+    planned = join_few_groups(payloads, settle(repeated), "content", "left")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     archives = map_rows(
         planned.select("page_id", "url", "payload", "content", refers_to),

@@ -92,7 +92,9 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the lines that cleaning removes, and whether it is kept."""
     documents = load_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return apply_quality_rules(documents).drop("text", "clean_text")
+    judged = apply_quality_rules(documents).drop("text", "clean_text")
+    details = ("n_boilerplate_lines", "n_navigation_lines", "n_punctuation_lines", "lost_share")
+    return judged.select(*judged.drop(*details).columns, *details)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,8 @@ QUERY_COLUMNS = {
     "benchmark_contamination": "doc_id contaminated n_items item_id matched_words reparameterised",
     "language_id": "doc_id held_out lang_pred score",
     "quality_rules": (
-        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed "
-        "n_boilerplate_lines n_navigation_lines n_punctuation_lines lost_share kept"
+        "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed kept "
+        "n_boilerplate_lines n_navigation_lines n_punctuation_lines lost_share"
     ),
     "token_counts": "doc_id n_bytes n_tokens over_limit",
     "jaccard_join": "doc_id class_id n_links",

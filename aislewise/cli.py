@@ -13,15 +13,18 @@ from aislewise.plans.dashboards.refresh import PROCESSED_SURVEY, refresh_shopper
 from aislewise.plans.landing.checks import quarantine_malformed_records
 from aislewise.plans.landing.ingest import ingest_files
 from aislewise.plans.segments.model import SEGMENT_MODEL, SegmentModel
+from aislewise.plans.supply import catch_up, star_schema
 from aislewise.plans.supply.refresh import apply_updates, refresh_supply_chain, stored_totals
 from aislewise.session import build_session
 from aislewise.sinks.lake import Lake, temporary_lakes
-from aislewise.sources.csv_files import CsvSource
+from aislewise.sources.csv_files import CsvSource, select_by_header
+from aislewise.sources.feeds import INVENTORY, ORDERS
 from aislewise.sources.landing import read_landing_folder
 from aislewise.sources.streams import Inbox, subscribe
 from aislewise.sources.survey import read_survey
 from aislewise.sources.tables import TABLE_SCHEMAS
 from aislewise.streaming import (
+    cart_archive,
     cart_counts,
     cart_windows,
     dead_letters,
@@ -58,6 +61,7 @@ _FOLDER_JOBS = {
     "status-board": (supply_boards.start_status_board, "supply_order_updates"),
     "reorder-alerts": (supply_boards.start_reorder_alerts, "inventory_raw"),
     "recommendations": (_start_effectiveness, "survey_responses"),
+    "cart-deliveries": (cart_archive.start_appending, "cart_deliveries"),
 }
 
 
@@ -106,6 +110,32 @@ def _apply_updates(arguments: argparse.Namespace) -> None:
     apply_updates(spark.read.parquet(arguments.input), Lake.at(spark, arguments.lake))
 
 
+def _catch_up(arguments: argparse.Namespace) -> None:
+    """Take in new order updates and landed files, and serve the warehouse summary."""
+    spark = _session(arguments)
+    lake = Lake.at(spark, arguments.lake)
+    if arguments.extracts:
+        feeds = zip(arguments.extracts, (ORDERS, INVENTORY))
+        extracts = (select_by_header(source.read(spark), feed.columns) for source, feed in feeds)
+        catch_up.store_extracts(*extracts, lake)
+    deliveries = read_landing_folder(spark, arguments.landing)
+    catch_up.catch_up(spark.read.parquet(arguments.input), deliveries, lake).show()
+
+
+def _load_star_schema(arguments: argparse.Namespace) -> None:
+    """Serve facts and dimensions from the orders and lots as catch-up left them."""
+    spark = _session(arguments)
+    lake = Lake.at(spark, arguments.lake)
+    orders, lots = catch_up.caught_up_orders(spark, lake), catch_up.caught_up_lots(spark, lake)
+    star_schema.load_star_schema(orders, lots, lake)
+
+
+def _compact_archive(arguments: argparse.Namespace) -> None:
+    """Compact the appended cart deliveries into the daily archive."""
+    spark = _session(arguments)
+    cart_archive.compact_archive(spark, Lake.at(spark, arguments.lake))
+
+
 def _refresh_shopper_reports(arguments: argparse.Namespace) -> None:
     """Serve segments, recommendation effectiveness and abandonment counts from a survey export."""
     spark = _session(arguments)
@@ -178,6 +208,12 @@ def _parser() -> argparse.ArgumentParser:
         "--orders": csv_feed,
         "--inventory": csv_feed,
         "--survey": csv_feed,
+        "--extracts": {
+            "type": CsvSource,
+            "nargs": 2,
+            "metavar": ("ORDERS", "INVENTORY"),
+            "help": "new CSV extracts; by default the stored ones stay",
+        },
         "--format": {"required": True, "help": "a Spark connector, such as kafka or parquet"},
         "--option": {**settings, "help": "an option for the connector"},
         "--every": {"help": "keep running at an interval such as '1 minute'"},
@@ -188,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
         "ingest": (_ingest, ["--landing", "--lake"]),
         "supply-chain": (_refresh_supply_chain, ["--orders", "--inventory", "--lake"]),
         "order-updates": (_apply_updates, ["--input", "--lake"]),
+        "catch-up": (_catch_up, ["--extracts", "--input", "--landing", "--lake"]),
+        "star-schema": (_load_star_schema, ["--lake"]),
+        "compact-archive": (_compact_archive, ["--lake"]),
         "shopper-reports": (_refresh_shopper_reports, ["--survey", "--lake"]),
         "fit-segments": (_fit_segments, ["--survey", "--lake"]),
         "publish-survey": (_publish_survey, ["--survey", "--format", "--option"]),

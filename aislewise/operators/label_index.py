@@ -56,7 +56,8 @@ class LabelIndex:
         encoded, entry = rows, F.struct("question", "label").alias("_entry")
         for question, output in outputs.items():
             # With the question in the key, all joins share one broadcast of the dictionaries.
-            dictionary = self.entries.narrowed(F.lit(True), entry, F.col("label_index").alias(output))
+            index = F.col("label_index").alias(output)
+            dictionary = self.entries.narrowed(F.lit(True), entry, index)
             asked = F.struct(F.lit(question).alias("question"), F.col(question).alias("label"))
             encoded = dictionary.join_to(encoded.withColumn("_entry", asked), ["_entry"])
         return encoded.select(*rows.columns, *outputs.values())

@@ -1,9 +1,13 @@
-"""Check that every message was sent once and delivered once."""
+"""Check that every message was sent once, delivered once and on time."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.operators.frames import grand_total
 from aislewise.operators.ordered import with_previous, with_running_totals
+from aislewise.workspace import materialize
+
+_SECONDS_PER_HOUR = 3600
 
 # What happens at one instant happens in this order, so that windows include both of their ends.
 _OPENING, _SENDING, _CLOSING = range(3)
@@ -77,7 +81,8 @@ def sender_retries(
     )
     timeline = sent.select("*", F.inline(events).alias("instant", "phase", "recent", "control"))
     totals = {"n_recent": F.col("recent"), "n_control": F.col("control")}
-    counted = with_running_totals(timeline, ["publisher", "digest"], ["instant", "phase", *name], totals)
+    in_order = ["instant", "phase", *name]
+    counted = with_running_totals(timeline, ["publisher", "digest"], in_order, totals)
     repeats, by_chance = F.count_if(F.col("n_recent") > 1), F.count_if(F.col("n_control") > 0)
     rate = F.greatest(repeats - by_chance, F.lit(0)) / (F.count("*") - by_chance)
     return (
@@ -91,3 +96,28 @@ def sender_retries(
             rate.alias("retry_rate"),
         )
     )
+
+
+def arrival_lateness(deliveries: DataFrame) -> DataFrame:
+    """For each delay that occurs: how much arrives that late, and how much allowing it would lose.
+
+    A delay is the clock hours from a message's own hour to that of its arrival. A message is lost
+    only if its first delivery is dropped. Rows that arrive before they were sent are ignored.
+    """
+    seconds = (F.unix_seconds(time) for time in ("arrived_at", "enqueued_time"))
+    hours = [F.floor(second / _SECONDS_PER_HOUR) for second in seconds]
+    timed = deliveries.where(F.col("arrived_at") >= F.col("enqueued_time")).withColumn(
+        "delay_hours", hours[0] - hours[1]
+    )
+    arrival = F.struct("arrived_at", "delivery_id")
+    first_delay = F.min_by("delay_hours", arrival).alias("delay_hours")
+    firsts = timed.groupBy("partition_id", "sequence_number").agg(first_delay)
+    messages = firsts.groupBy("delay_hours").agg(F.count("*").alias("messages"))
+    all_rows = timed.groupBy("delay_hours").agg(F.count("*").alias("deliveries"))
+    by_delay = materialize(all_rows.join(messages, "delay_hours", "left").fillna(0))
+    totals = {"dropped_deliveries": F.col("deliveries"), "lost_messages": F.col("messages")}
+    return (
+        with_running_totals(by_delay, [], [F.desc("delay_hours")], totals)
+        .withColumns({name: F.col(name) - own for name, own in totals.items()})
+        .withColumn("lost_share", F.col("lost_messages") / grand_total(by_delay, "messages"))
+    )

@@ -90,6 +90,11 @@ def cart_sender_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.sender_retries(_messages(spark, data_dir))
 
 
+def cart_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late messages reach the consumer, and how many each allowed delay would lose."""
+    return audit.arrival_lateness(load_table(spark, data_dir, "cart_deliveries"))
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "cart_events")
 

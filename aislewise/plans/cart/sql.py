@@ -2,11 +2,14 @@
 
 from aislewise.functions.sql import number_sql, spelling_sql, utc_sql
 
-EVENT_TABLES = f"""
+
+def event_tables(source: str) -> str:
+    """The bodies and the parsed fields of a table with the columns of cart messages."""
+    return f"""
 bodies AS (
     SELECT *, TRY(decode(body)) AS text,
         CASE WHEN json_valid(text) AND regexp_matches(text, '^\\s*[{{]') THEN text END AS object
-    FROM cart_events),
+    FROM {source}),
 parsed AS (
     SELECT partition_id, sequence_number, {utc_sql("enqueued_time")} AS enqueued_time, publisher,
         object ->> 'purchase_frequency' AS purchase_frequency,
@@ -17,6 +20,9 @@ parsed AS (
     FROM bodies),
 with_reason AS (SELECT * FROM parsed WHERE abandonment_reason IS NOT NULL)"""
 
+
+EVENT_TABLES = event_tables("cart_events")
+
 PUBLISH_SURVEY_EVENTS_SQL = """
 SELECT response_id, json_object(
     'purchase_frequency', purchase_frequency,
@@ -174,7 +180,8 @@ FROM numbered GROUP BY ALL
 CART_SENDER_RETRIES_SQL = """
 WITH sent AS (
     SELECT publisher, instant - lag(instant) OVER same_body AS pause,
-        count(*) OVER (same_body RANGE BETWEEN 660000000 PRECEDING AND 600000000 PRECEDING) AS control
+        count(*) OVER (same_body RANGE BETWEEN 660000000 PRECEDING AND 600000000 PRECEDING)
+            AS control
     FROM (SELECT DISTINCT *, epoch_us(enqueued_time) AS instant FROM cart_events)
     WINDOW same_body AS (PARTITION BY publisher, body ORDER BY instant))
 SELECT publisher, count(*) AS messages, count(*) FILTER (pause <= 60000000) AS repeats,
@@ -183,3 +190,19 @@ SELECT publisher, count(*) AS messages, count(*) FILTER (pause <= 60000000) AS r
     retries / count(*) AS retry_rate
 FROM sent GROUP BY publisher
 """
+
+CART_ARRIVAL_LATENESS_SQL = f"""
+WITH timed AS (
+    SELECT date_diff('hour', {utc_sql("enqueued_time")}, {utc_sql("arrived_at")}) AS delay,
+        row_number() OVER (
+            PARTITION BY partition_id, sequence_number ORDER BY arrived_at, delivery_id) AS copy
+    FROM cart_deliveries WHERE arrived_at >= enqueued_time),
+delays AS (
+    SELECT delay AS delay_hours, count(*) AS deliveries, count(*) FILTER (copy = 1) AS messages
+    FROM timed GROUP BY delay),
+losses AS (
+    SELECT *, (SELECT count(*) FROM timed WHERE delay > delay_hours) AS dropped_deliveries,
+        (SELECT count(*) FROM timed WHERE delay > delay_hours AND copy = 1) AS lost_messages
+    FROM delays)
+SELECT *, lost_messages / sum(messages) OVER () AS lost_share FROM losses
+"""

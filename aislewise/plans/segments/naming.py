@@ -67,7 +67,8 @@ def segment_names(
     """
     questions = sorted({question for trait in traits for question in trait.patterns})
     answers = members.dropna(subset="segment").groupBy("segment", *questions).count()
-    with_trait = F.array(*(sum_where(trait.applies(), "count") / F.sum("count") for trait in traits))
+    size = F.sum("count")
+    with_trait = F.array(*(sum_where(trait.applies(), "count") / size for trait in traits))
     shares = dict(answers.groupBy("segment").agg(with_trait).collect())
 
     def named(segment: int) -> tuple[str, float | None]:

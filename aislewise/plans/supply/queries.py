@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from aislewise.plans.supply import (
+    catch_up,
     coverage,
     delay_risk,
     delivery,
@@ -12,6 +13,7 @@ from aislewise.plans.supply import (
     quality,
     refresh,
     replenishment,
+    star_schema,
     suppliers,
     updates,
 )
@@ -85,6 +87,21 @@ def supply_orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def supply_chain_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both extracts, take in updates and landed files, and serve a warehouse summary."""
+    lake = Lake.fresh(spark)
+    catch_up.store_extracts(_raw_orders(spark, data_dir), _raw_inventory(spark, data_dir), lake)
+    raw_updates = load_table(spark, data_dir, "supply_order_updates")
+    return catch_up.catch_up(raw_updates, load_table(spark, data_dir, "landing_files"), lake)
+
+
+def supply_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load order and lot facts with their shared dimensions, and total the facts per member."""
+    lake = Lake.fresh(spark)
+    star_schema.load_star_schema(_orders(spark, data_dir), inventory_current(spark, data_dir), lake)
+    return star_schema.member_totals(spark, lake)
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each updated order held each status."""
     return updates.status_history(_updates(spark, data_dir))

@@ -1,6 +1,8 @@
 """What the supply-chain queries return, as DuckDB SQL over the raw tables."""
 
 from aislewise.functions.sql import date_sql, int_sql, number_sql, spelling_sql, utc_sql
+from aislewise.plans.landing.sql import FILE_TABLES, feed_records_sql
+from aislewise.sources.feeds import INVENTORY, ORDERS
 
 
 def clean_orders_sql(source: str) -> str:
@@ -33,7 +35,10 @@ latest_updates AS (
 _LATEST_FIRST = """counted_at DESC NULLS LAST, stock_level, reorder_level, warehouse, product,
     supplier NULLS FIRST, transport_cost"""
 
-INVENTORY_TABLES = f"""
+
+def inventory_tables(source: str) -> str:
+    """The cleaned counts and the current lots of a table with the inventory feed's columns."""
+    return f"""
 counts AS (
     SELECT * REPLACE (
         CASE WHEN last_updated IS NOT NULL THEN coalesce(counted_at, last_updated) END
@@ -46,13 +51,16 @@ counts AS (
             upper(trim(supplier, ' ')) AS supplier,
             {date_sql("last_updated")} AS last_updated,
             coalesce({number_sql("transport_cost")}, 0) AS transport_cost,
-            TRY_CAST(inventory_raw.last_updated AS TIMESTAMP) AS counted_at
-        FROM inventory_raw
+            TRY_CAST({source}.last_updated AS TIMESTAMP) AS counted_at
+        FROM {source}
         WHERE inventory_id IS NOT NULL AND warehouse IS NOT NULL AND product IS NOT NULL)),
 current_lots AS (
     SELECT * EXCLUDE (counted_at) FROM counts
     QUALIFY row_number() OVER (PARTITION BY inventory_id ORDER BY {_LATEST_FIRST}) = 1)"""
 
+
+INVENTORY_TABLES = inventory_tables("inventory_raw")
+
 CURATE_SUPPLY_ORDERS_SQL = f"WITH {_ORDERS} SELECT * FROM clean_orders"
 
 SERVING_TABLE_SWAP_SQL = CURATE_SUPPLY_ORDERS_SQL
@@ -380,3 +388,44 @@ SELECT warehouse, product, reorder_level, avg(units) AS daily_units, lead_days,
 FROM every_day JOIN levels USING (warehouse, product) LEFT JOIN lead_times USING (warehouse)
 GROUP BY warehouse, product, reorder_level, lead_days
 """
+
+SUPPLY_CHAIN_CATCH_UP_SQL = f"""
+WITH {_ORDERS}, {UPDATE_TABLES}, {FILE_TABLES},
+delivered AS (
+    SELECT records.*, arrived_at FROM ({feed_records_sql(ORDERS)}) AS records
+    JOIN landing_files USING (file_id) SEMI JOIN latest_files USING (file_id)),
+all_counts AS (
+    SELECT * FROM inventory_raw UNION ALL BY NAME
+    SELECT * FROM ({feed_records_sql(INVENTORY)}) SEMI JOIN latest_files USING (file_id)),
+{inventory_tables("all_counts")},
+statements AS (
+    SELECT *, NULL AS stated_at FROM clean_orders
+    UNION ALL BY NAME SELECT *, epoch_us(received_at) AS stated_at FROM latest_updates
+    UNION ALL BY NAME
+    SELECT *, epoch_us(arrived_at) AS stated_at FROM ({clean_orders_sql("delivered")})),
+current_orders AS (
+    SELECT * FROM statements QUALIFY rank() OVER (
+        PARTITION BY order_id ORDER BY stated_at DESC NULLS LAST, file_id DESC NULLS LAST) = 1)
+SELECT warehouse, count(order_id) AS orders, coalesce(sum(order_qty), 0)::BIGINT AS units,
+    count(*) FILTER (delivery_status = 'Delayed') AS delayed_orders, count(inventory_id) AS lots,
+    coalesce(sum(stock_level), 0)::BIGINT AS stock_units,
+    count(*) FILTER (reorder_flag = 'Yes') AS short_lots
+FROM (SELECT * FROM current_orders UNION ALL BY NAME SELECT * FROM current_lots) GROUP BY warehouse
+"""
+
+SUPPLY_STAR_SCHEMA_SQL = f"""
+WITH {_ORDERS}, {INVENTORY_TABLES},
+mentions AS (
+    SELECT unnest(['warehouse', 'product', 'region']) AS dimension,
+        unnest([warehouse, product, region]) AS member, order_qty
+    FROM clean_orders
+    UNION ALL BY NAME
+    SELECT unnest(['warehouse', 'product', 'supplier']) AS dimension,
+        unnest([warehouse, product, supplier]) AS member, stock_level
+    FROM current_lots)
+SELECT dimension, member,
+    row_number() OVER (PARTITION BY dimension ORDER BY member NULLS FIRST) AS member_key,
+    count(order_qty) AS orders, coalesce(sum(order_qty), 0)::BIGINT AS units,
+    count(stock_level) AS lots, coalesce(sum(stock_level), 0)::BIGINT AS stock_units
+FROM mentions GROUP BY dimension, member
+"""

@@ -2,7 +2,8 @@
 
 Every write adds a *delta* with the new rows and the deleted keys. Readers lay the deltas over the
 last *snapshot*. When deltas become many they are merged into one *digest*, and only when they have
-grown to half of the snapshot is that written anew. No file is ever changed, so a crash loses nothing.
+grown to half of the snapshot is that written anew. No file is ever changed, so a crash loses
+nothing.
 """
 
 from collections.abc import Sequence

@@ -60,7 +60,7 @@ class VersionedFolder:
         return Version(number, kind, path)
 
     def retire_all_but(self, live: Iterable[Version]) -> None:
-        """Note which of this run's versions are superseded, and remove those that long have been."""
+        """Note which of this run's versions are superseded, and remove the expired ones."""
         now, retention = time.monotonic(), float(self.spark.conf.get(RETENTION_SETTING, "3600"))
         for version in set(self._attempts()) - set(live):
             if version.path in _superseded_at:

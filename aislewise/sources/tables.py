@@ -16,6 +16,10 @@ def _text_columns(feed: Feed) -> str:
 
 
 _SURVEY_SCHEMA = f"response_id bigint, submitted_at timestamp, {_text_columns(SURVEY)}"
+_MESSAGE_SCHEMA = (
+    "sequence_number bigint, partition_id bigint, enqueued_time timestamp, "
+    "publisher string, body binary"
+)
 
 TABLE_SCHEMAS = {
     "supply_orders_raw": _text_columns(ORDERS),
@@ -23,10 +27,8 @@ TABLE_SCHEMAS = {
     "inventory_raw": _text_columns(INVENTORY),
     "survey_responses": _SURVEY_SCHEMA,
     "survey_next_wave": _SURVEY_SCHEMA,
-    "cart_events": (
-        "sequence_number bigint, partition_id bigint, enqueued_time timestamp, "
-        "publisher string, body binary"
-    ),
+    "cart_events": _MESSAGE_SCHEMA,
+    "cart_deliveries": f"delivery_id bigint, arrived_at timestamp, {_MESSAGE_SCHEMA}",
     "landing_files": (
         "file_id bigint, feed string, file_name string, arrived_at timestamp, content string"
     ),

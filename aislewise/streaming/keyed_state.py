@@ -35,7 +35,8 @@ def advance_state(
     before, value = F.col("before"), F.col("value")
     changes = materialize(
         arrivals.join(log.look_up(arrivals).hint("merge"), list(key), "left")
-        .withColumn("before", F.when(F.col("batch_id") == batch_id, before).otherwise(F.col("after")))
+        .withColumn("is_replay", F.col("batch_id") == batch_id)
+        .withColumn("before", F.when(F.col("is_replay"), before).otherwise(F.col("after")))
         .withColumn("after", F.when(before.isNull(), value).otherwise(combine(before, value)))
         .where(~before.eqNullSafe(F.col("after")))
         .select(*key, "before", "after")

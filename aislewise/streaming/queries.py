@@ -16,6 +16,7 @@ from aislewise.sinks.lake import Lake
 from aislewise.sources.streams import replay, split_by_time, split_off_last, temporary_inbox
 from aislewise.sources.tables import load_table
 from aislewise.streaming import (
+    cart_archive,
     cart_counts,
     cart_windows,
     dead_letters,
@@ -112,6 +113,19 @@ def cart_dead_letter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cart_archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily archive of messages, compacted a week before the last arrival and at the end."""
+    lake, deliveries = Lake.fresh(spark), load_table(spark, data_dir, "cart_deliveries")
+    earlier, last_week = split_off_last(deliveries, "arrived_at", timedelta(hours=168))
+    with temporary_inbox(deliveries) as inbox:
+        for periods in (split_by_time(earlier, "arrived_at"), [last_week]):
+            for period in periods:
+                inbox.deliver(period)
+                cart_archive.start_appending(inbox.stream(), lake).awaitTermination()
+            cart_archive.compact_archive(spark, lake)
+    return cart_archive.read_archive(spark, lake)
+
+
 def recommendation_effectiveness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommendation report after the next wave has streamed in on top of the survey."""
     lake, history = Lake.fresh(spark), load_table(spark, data_dir, "survey_responses")

@@ -52,7 +52,9 @@ def fold_batch(
     return replace_dataset(update(read_dataset(spark, before, schema)), after)
 
 
-def add_to_totals(amounts: DataFrame, group: Sequence[str], folder: str, batch_id: int) -> DataFrame:
+def add_to_totals(
+    amounts: DataFrame, group: Sequence[str], folder: str, batch_id: int
+) -> DataFrame:
     """Add a batch's other columns, which are bigints, to each group's totals in ``folder``."""
     sums = [F.sum(name).alias(name) for name in amounts.columns if name not in group]
 

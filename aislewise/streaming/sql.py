@@ -1,7 +1,7 @@
 """What the streaming jobs hold once they have seen all rows, as DuckDB SQL over the raw tables."""
 
 from aislewise.functions.sql import utc_sql
-from aislewise.plans.cart.sql import CART_ABANDONMENT_BATCH_SQL, EVENT_TABLES
+from aislewise.plans.cart.sql import CART_ABANDONMENT_BATCH_SQL, EVENT_TABLES, event_tables
 from aislewise.plans.landing.sql import FILE_TABLES, feed_records_sql
 from aislewise.plans.supply.sql import INVENTORY_TABLES, UPDATE_TABLES, clean_orders_sql
 from aislewise.plans.survey.sql import BOTH_WAVES, score_tables
@@ -72,3 +72,15 @@ WITH {FILE_TABLES},
 delivered AS (SELECT * FROM ({feed_records_sql(ORDERS)}) SEMI JOIN latest_files USING (file_id))
 {clean_orders_sql("delivered")}
 """
+
+CART_ARCHIVE_COMPACTION_SQL = f"""
+WITH firsts AS (
+    SELECT * FROM cart_deliveries QUALIFY row_number() OVER (
+        PARTITION BY partition_id, sequence_number ORDER BY arrived_at, delivery_id) = 1),
+{event_tables("firsts")}
+SELECT partition_id, sequence_number, parsed.enqueued_time::DATE AS event_date,
+    parsed.enqueued_time,
+    {utc_sql("arrived_at")} AS arrived_at,
+    parsed.* EXCLUDE (partition_id, sequence_number, enqueued_time)
+FROM parsed JOIN firsts USING (partition_id, sequence_number)
+"""

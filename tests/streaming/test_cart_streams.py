@@ -46,7 +46,7 @@ def test_a_job_with_an_interval_keeps_running(spark, lake):
             query.stop()
 
 
-def test_redeliveries_are_recognised_across_restarts(lake, stopping_job):
+def test_redeliveries_are_recognised_across_restarts(spark, lake, stopping_job):
     job = stopping_job("cart_events", cart_counts.start_distinct_counts)
     early = [message(number, "price") for number in (-1, 0, 63, 64)]
 

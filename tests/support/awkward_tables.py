@@ -111,6 +111,10 @@ class _Maker:
             "body": self.pick([text], [*broken, b'{"abandonment_reason": NaN}']),
         }
 
+    def arrival(self, number, message):
+        delay = timedelta(minutes=self.pick([0, 29, 30], [-1, 90, 3 * 24 * 60, 9 * 24 * 60]))
+        return {"delivery_id": number, "arrived_at": message["enqueued_time"] + delay, **message}
+
     def delivery(self, number):
         feed = self.random.choice(FEEDS)
         make = {ORDERS: self.order, INVENTORY: self.stock_count, SURVEY: self.answers}[feed]
@@ -161,5 +165,6 @@ def write_awkward_tables(folder):
     tables["survey_next_wave"][0]["purchase_frequency"] = "A label that is new"
     sent_again = [(5000 + n, tables["survey_responses"][n % 20]) for n in range(50)]
     tables["survey_responses"] += [{**form, "response_id": new_id} for new_id, form in sent_again]
+    tables["cart_deliveries"] = [make.arrival(*sent) for sent in enumerate(tables["cart_events"])]
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows), folder / f"{name}.parquet")

@@ -78,6 +78,18 @@ def test_supply_chain_and_its_updates(spark, landed, lake, tmp_path):
     assert rows_of(lake.serving.read("order_status_board")) == [("W", None, 1, 0, 0)]
 
 
+def test_catch_up_and_its_star_schema(spark, landed, lake, tmp_path):
+    updates = str(tmp_path / "updates")
+    raw_table(spark, "supply_order_updates", [update(1, 1, "B")]).write.parquet(updates)
+    sources = ["--input", updates, "--landing", landed["folder"], "--lake", lake.root]
+
+    main(["catch-up", "--extracts", landed["orders"], landed["inventory"], *sources])
+    main(["star-schema", "--lake", lake.root])
+
+    assert rows_of(lake.serving.read("warehouse_summary")) == [("W", 2, 2, 1, 1, 3, 1)]
+    assert lake.serving.read("fact_orders").count() == 2
+
+
 def test_shopper_reports_and_later_responses(spark, landed, lake, tmp_path):
     later = {"personalized_recommendation_frequency": "No", "recommendation_helpfulness": "?"}
     raw_table(spark, "survey_responses", [later]).write.parquet(str(tmp_path / "later"))

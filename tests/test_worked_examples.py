@@ -141,6 +141,16 @@ EXAMPLES = {
         },
         [(None, None, None, "1", "a", 2, 1.0, 2.0)],
     ),
+    # All were sent at half past midnight, so the first row cannot be right.
+    "cart_arrival_lateness": Example(
+        {
+            "cart_deliveries": [
+                message(number, "", delivery_id=n, arrived_at=utc(2024, 10, 7, *time))
+                for n, (number, *time) in enumerate([(2, 0, 29), (1, 0, 59), (2, 1, 0), (1, 5, 0)])
+            ]
+        },
+        [(0, 1, 1, 2, 1, 0.5), (1, 1, 1, 1, 0, 0.0), (5, 1, 0, 0, 0, 0.0)],
+    ),
     "product_abc_classes": Example(
         {ORDERS: [ordered(n, product=p) for p, n in zip("bacdef", (40, 40, 15, 4, 1, -9))]},
         [
@@ -232,7 +242,11 @@ EXAMPLES = {
             ],
             STOCK: [stock_count("1", "7"), stock_count("2", "-3", product="idle")],
         },
-        [("W", "P", 1, 7, 14, 14.0), ("W", "unstocked", 0, 0, 1, 0.0), ("W", "idle", 1, -3, 0, None)],
+        [
+            ("W", "P", 1, 7, 14, 14.0),
+            ("W", "unstocked", 0, 0, 1, 0.0),
+            ("W", "idle", 1, -3, 0, None),
+        ],
     ),
     "reorder_list": Example(
         {
@@ -359,7 +373,8 @@ EXAMPLES = {
     ),
     "recommendation_wave_comparison": Example(
         {
-            SURVEY: [response("No", "No", "2"), response("No", "?", "4"), response("?"), response("Yes")],
+            SURVEY: [response("No", "No", "2"), response("No", "?", "4")]
+            + [response("?"), response("Yes")],
             NEXT_WAVE: [response("No", "Yes", "2.5"), response("?"), response("Sometimes")],
         },
         [(0, 0.0, 3.0, 2.0, 2.5, 2.0, -0.5)],
@@ -373,7 +388,7 @@ EXAMPLES = {
         where="old_answers > 0",
     ),
     "survey_column_profile": Example(
-        {SURVEY: [{"purchase_frequency": label} for label in ["a", "a", "A ", "A ", "", " ", None]]},
+        {SURVEY: [{"purchase_frequency": text} for text in ["a", "a", "A ", "A ", "", " ", None]]},
         [("purchase_frequency", 1, 2, 4, 2, "A ", 2), ("rating_accuracy", 7, 0, 0, 0, None, 0)],
         where="question IN ('purchase_frequency', 'rating_accuracy')",
     ),

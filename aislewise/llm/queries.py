@@ -21,6 +21,7 @@ from aislewise.llm.secret_scan import (
 )
 from aislewise.llm.tables import load_corpus_table
 from aislewise.llm.token_counts import TokenCounter, count_tokens
+from aislewise.llm.token_formats import specimen_credentials
 from aislewise.llm.warc import read_warc, write_warc
 from aislewise.workspace import new_folder
 
@@ -30,9 +31,10 @@ GOOD_FROM_SCORE = 0.3
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's credentials: those that the rules find, and others in the same formats."""
+    """Each document's credentials: those that the rules find, and others in a learned format."""
     documents = load_corpus_table(spark, data_dir, "documents")
-    grammar = CredentialGrammar.fit(credentials_by_rule(documents), documents)
+    labelled = credentials_by_rule(documents).union(specimen_credentials(spark))
+    grammar = CredentialGrammar.fit(labelled, documents)
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))

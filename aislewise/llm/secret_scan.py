@@ -12,6 +12,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -88,13 +89,21 @@ class CredentialGrammar:
     def score(self, candidate: str) -> tuple[str | None, float | None]:
         """The likeliest format and its log2 odds against an ordinary string, if any fits."""
         best_kind, best = None, -math.inf
-        for kind, automaton in self.formats.items():
+        for kind, automaton in self._formats_by_initial.get(candidate[:1], ()):
             if (likelihood := automaton.log_likelihood(candidate)) > best:
                 best_kind, best = kind, likelihood
         if best_kind is None:
             return None, None
         return best_kind, best - float(self.background[_bigrams([candidate])].sum())
 
+    @cached_property
+    def _formats_by_initial(self) -> dict[str, list[tuple[str, Automaton]]]:
+        possible = defaultdict(list)
+        for kind, automaton in self.formats.items():
+            for initial in automaton.moves[0]:
+                possible[initial].append((kind, automaton))
+        return possible
+
 
 def credentials_by_rule(documents: DataFrame) -> DataFrame:
     """The ``kind`` and ``secret`` of what the rules find, to learn from in want of labels."""

@@ -78,11 +78,12 @@ def test_held_out_credentials_are_found_and_lookalikes_are_not(spark):
     assert spans == [[(kind, 6, 6 + len(secret))] for kind, secret in unseen] + [[]] * 33
 
 
-def test_the_query_matches_the_rules_and_adds_a_bare_password(spark, tmp_path):
+def test_the_query_matches_the_rules_and_adds_bare_credentials(spark, tmp_path):
     *passwords, bare = invented("", HEX, 18, 40)
     [access] = invented("AKIA", string.ascii_uppercase, 16, 1)
+    [token] = invented("npm_", BASE62, 36, 1)
     texts = [
-        f"it is {bare}",
+        f"it is {bare} or {token}.",
         None,
         "",
         f"😀 API_KEY' : '{'ab' * 12}' {access} {access[:-1]} {'a' * 23}",
@@ -99,5 +100,5 @@ def test_the_query_matches_the_rules_and_adds_a_bare_password(spark, tmp_path):
         assert spans == ",".join(rule_spans(text or ""))
         assert digest == hashlib.sha256(spans.encode()).hexdigest()
         assert counts == [spans.count(kind) for kind, *_ in PATTERNS]
-    assert found[0] == (0, 0, 0, hashlib.sha256().hexdigest(), "inferred:6:24")
+    assert found[0] == (0, 0, 0, hashlib.sha256().hexdigest(), "inferred:6:24,inferred:28:68")
     assert found[3][-1] == "assign:14:38,hex:14:38,access:40:60"

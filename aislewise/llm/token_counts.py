@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache, cached_property, lru_cache
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,7 @@ _LONGEST_REMEMBERED = 48
 _CACHED_PER_WORKER = 300_000
 _SAMPLING_TASKS = 8
 _CHARS_AT_A_TIME = 1_000_000
+_CONTEXT_RULES = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,8 @@ class TokenCounter:
         """Read a ``tokenizers`` JSON file. Executors get its content, and need no copy of it."""
         definition = Path(path).read_text(encoding="utf-8")
         parts = json.loads(definition)
+        if any(token[rule] for token in parts["added_tokens"] for rule in _CONTEXT_RULES):
+            raise ValueError(f"{path} has special tokens that depend on the text around them")
         cutter = parts["pre_tokenizer"] or {}
         is_byte_level = (
             parts["normalizer"] is None
@@ -76,12 +80,9 @@ class TokenCounter:
 
     def count(self, text: str) -> int:
         """The tokens of a text, without any that the tokenizer would add around it."""
-        normalizer = self._tokenizer.normalizer
-        forms = (text, normalizer.normalize_str(text)) if normalizer else (text,)
-        # How a special string joins its neighbours is the tokenizer's own affair.
-        if any(special in form for special in self._special_strings for form in forms):
-            return len(self._tokenizer.encode(text, add_special_tokens=False))
-        return sum(map(self._lengths.__getitem__, self.pre_tokens(text)))
+        stretches = self._special_strings.split(text)
+        pieces = chain.from_iterable(map(self.pre_tokens, stretches))
+        return sum(map(self._lengths.__getitem__, pieces)) + len(stretches) - 1
 
     def pre_tokens(self, text: str) -> Iterable[str]:
         """Cut a text as the tokenizer does before it merges anything."""
@@ -115,8 +116,9 @@ class TokenCounter:
         return self._tokenizer.model
 
     @cached_property
-    def _special_strings(self) -> list[str]:
-        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+    def _special_strings(self) -> re.Pattern:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        return re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
 
     @cached_property
     def _lengths(self) -> "_TwoTiers":

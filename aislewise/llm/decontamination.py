@@ -150,7 +150,7 @@ def _item_windows(benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
                     slots = view.slots(at, width)
                     # A window that is mostly placeholders would match any table or list of names.
                     if 2 * len(slots) <= width:
-                        words = starts[at], starts[at + width] - 1, len(view.words)
+                        words = starts[at], starts[at + width] - 1, starts[-1]
                         yield is_template, int(window), at, slots, item, width, *words
 
     item = F.struct(F.col("item_id").cast("bigint").alias("item_id"), F.xxhash64("text").alias("hash"))

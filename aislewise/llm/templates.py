@@ -1,12 +1,12 @@
 """Reduce a text to a template, with typed placeholders for its numbers, names and units."""
 
-import re
 from dataclasses import dataclass
-from itertools import repeat
+from functools import cache
 
 import numpy as np
 
-from aislewise.llm.hashing import word_hashes
+from aislewise.llm.characters import DIGIT, character_classes, code_points, folded_case
+from aislewise.llm.hashing import odd_multipliers, word_hashes
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
@@ -30,14 +30,52 @@ FUNCTION_WORDS = """
     their then there these they this to was we what when where which while who why with you
 """.split()
 
-_NOT_A_NAME = 4
 _LISTED_KINDS = {
-    **dict.fromkeys(FUNCTION_WORDS, _NOT_A_NAME),
+    **dict.fromkeys(FUNCTION_WORDS, WORD),
     **dict.fromkeys(NUMBER_WORDS, NUMBER),
     **dict.fromkeys(UNIT_WORDS, UNIT),
 }
 _PLACEHOLDERS = word_hashes(["<word>", "<number>", "<name>", "<unit>"])
-_TOKEN = re.compile(r"([^\W\d_]+|\d+(?:[.,:/]\d+)*)")
+_INSIDE_NUMBERS = code_points(".,:/")
+_PLACES = 64
+
+
+@dataclass(frozen=True)
+class Words:
+    """The runs of letters and of digits in a text: where they lie, and their caseless hashes."""
+
+    text: str
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    is_numeral: np.ndarray
+    is_capitalised: np.ndarray
+
+    @classmethod
+    def of(cls, text: str) -> "Words":
+        """Cut and hash a text with array operations, without making a string of any word."""
+        text = f" {text} ".replace("ß", "ss")
+        codes = code_points(text)
+        classes, folded = character_classes()[codes], folded_case()[codes]
+        between = np.flatnonzero((classes[:-2] == DIGIT) & (classes[2:] == DIGIT)) + 1
+        classes[between[(codes[between, None] == _INSIDE_NUMBERS).any(axis=1)]] = DIGIT
+        edges = np.concatenate(([0], np.flatnonzero(classes[1:] != classes[:-1]) + 1, [len(text)]))
+        places = np.arange(len(text)) - edges[:-1].repeat(edges[1:] - edges[:-1])
+        weighted = odd_multipliers("place", _PLACES)[places & (_PLACES - 1)] * folded
+        runs = np.flatnonzero(classes[edges[:-1]])
+        starts, ends, sums = edges[runs], edges[runs + 1], np.add.reduceat(weighted, edges[:-1])[runs]
+        is_upper = folded != codes
+        capitalised = is_upper[starts] & (~is_upper[ends - 1] | (ends - starts == 1))
+        return cls(text, starts, ends, sums ^ (sums >> 29), classes[starts] == DIGIT, capitalised)
+
+    def spelled(self, first: int, stop: int) -> str:
+        """Some consecutive words, without case and with single spaces."""
+        spans = zip(self.starts[first:stop], self.ends[first:stop])
+        return " ".join(self.text[start:end] for start, end in spans).casefold()
+
+    def gap_before(self, index: int) -> str:
+        """What stands between a word and the one before it."""
+        return self.text[self.ends[index - 1] : self.starts[index]]
 
 
 @dataclass(frozen=True)
@@ -47,7 +85,7 @@ class View:
     ``starts`` has the index of each token's first word, and at its end the number of words.
     """
 
-    words: list[str]
+    words: Words
     hashes: np.ndarray
     kinds: np.ndarray
     starts: np.ndarray
@@ -55,8 +93,8 @@ class View:
     def slots(self, position: int, width: int) -> list[tuple[int, int, str]]:
         """The position, kind and value of each slot in a window of tokens."""
         return [
-            (index, int(kind), " ".join(self.words[self.starts[index] : self.starts[index + 1]]))
-            for index, kind in enumerate(self.kinds[position : position + width], position)
+            (index, kind, self.words.spelled(self.starts[index], self.starts[index + 1]))
+            for index, kind in enumerate(self.kinds[position : position + width].tolist(), position)
             if kind != WORD
         ]
 
@@ -68,20 +106,25 @@ def canonical_views(text: str) -> tuple[View, View]:
     names, it is the plain words that recognise it. Neighbours of one kind, such as ``Mary Ann`` or
     ``twenty-five``, fill a single slot.
     """
-    parts = _TOKEN.split(text)
-    gaps, spelled = parts[::2], parts[1::2]
-    words = list(map(str.casefold, spelled))
-    hashes, everywhere = word_hashes(words), np.arange(len(words) + 1)
-
-    kinds = np.fromiter(map(_LISTED_KINDS.get, words, repeat(WORD)), np.uint8, len(words))
-    kinds[~np.fromiter(map(str.isalpha, spelled), bool, len(words))] = NUMBER
-    kinds[np.fromiter(map(str.istitle, spelled), bool, len(words)) & (kinds == WORD)] = NAME
-    kinds[kinds == _NOT_A_NAME] = WORD
+    words, (listed, listed_kinds) = Words.of(text), _listed_words()
+    nearest = listed[:-1].searchsorted(words.hashes)
+    unlisted = words.is_numeral * NUMBER + words.is_capitalised * NAME
+    kinds = np.where(listed[nearest] == words.hashes, listed_kinds[nearest], unlisted)
 
     alike = np.flatnonzero((kinds[1:] == kinds[:-1]) & (kinds[1:] != WORD)) + 1
-    starts = np.delete(everywhere, [index for index in alike.tolist() if gaps[index] in (" ", "-")])
-    masked = np.where(kinds == WORD, hashes, _PLACEHOLDERS[kinds])
+    begins = np.ones(len(kinds) + 1, bool)
+    begins[alike] = [words.gap_before(index) not in (" ", "-") for index in alike]
+    starts = np.flatnonzero(begins)
+    masked = np.where(kinds == WORD, words.hashes, _PLACEHOLDERS[kinds])
     return (
-        View(words, hashes, np.zeros_like(kinds), everywhere),
+        View(words, words.hashes, np.zeros_like(kinds), np.arange(len(begins))),
         View(words, masked[starts[:-1]], kinds[starts[:-1]], starts),
     )
+
+
+@cache
+def _listed_words() -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the listed words in ascending order, and their kinds."""
+    hashes = Words.of(" ".join(_LISTED_KINDS)).hashes
+    order = hashes.argsort()
+    return hashes[order], np.array(list(_LISTED_KINDS.values()))[order]

@@ -32,9 +32,9 @@ class OverlapRules:
     """When a document holds an item.
 
     Matching windows of ``window_tokens`` must cover ``min_words`` of the item's words, or else
-    ``min_share`` of them. A shorter item is one window, unless it has fewer than ``min_item_tokens``
-    and so cannot be told from ordinary text. In a run of template windows, at least
-    ``min_consistency`` of the slots that repeat a value on either side must do so on both.
+    ``min_share`` of them. A shorter item is one window, unless it has fewer than
+    ``min_item_tokens`` and so cannot be told from ordinary text. In a run of template windows, at
+    least ``min_consistency`` of the slots that repeat a value on either side must do so on both.
     """
 
     window_tokens: int = 8
@@ -49,16 +49,16 @@ def find_overlaps(
 ) -> DataFrame:
     """One row per ``document`` key and item (``item_id``, ``text``) that it holds.
 
-    ``matched_words`` of the item's ``item_words`` were found. ``verbatim`` says that the plain words
-    suffice, so that the item was not re-parameterised.
+    ``matched_words`` of the item's ``item_words`` were found. ``verbatim`` says that the plain
+    words suffice, so that the item was not re-parameterised.
     """
     index = Lookup.of(_item_windows(benchmark, rules))
     windows = settle(_document_windows(documents, index.table))
     hits = index.join_to(windows, ["is_template", "window"], "inner")
     pair = ["document", "item", "item_words"]
     runs = hits.groupBy(*pair, "is_template", F.col("position") - F.col("item_position")).agg(
-        F.array_distinct(F.flatten(F.collect_set(F.sequence("first_word", "last_word")))).alias("words"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("filled"),
+        _union(F.sequence("first_word", "last_word")).alias("words"),
+        _union(F.arrays_zip("item_slots", "slots")).alias("filled"),
     )
     consistent = runs.where(_consistency(F.col("filled")) >= rules.min_consistency)
     covered = (
@@ -66,7 +66,7 @@ def find_overlaps(
         .groupBy(*pair)
         .agg(
             F.size(F.collect_set("word")).alias("matched_words"),
-            F.size(F.collect_set(F.when(~F.col("is_template"), F.col("word")))).alias("plain_words"),
+            F.size(F.collect_set(F.expr("if(is_template, null, word)"))).alias("plain_words"),
         )
     )
     needed = F.least(F.lit(rules.min_words), F.col("item_words") * rules.min_share)
@@ -85,11 +85,12 @@ def flag_contamination(
     ``reparameterised`` if only its template gave it away.
 
     Every row is returned, and texts of any length are searched whole. A null or empty text holds no
-    item, and a null or empty item is in no text. Null and repeated ids on either side are told apart
-    by their texts; rows equal in both count once and get the same result.
+    item, and a null or empty item is in no text. Null and repeated ids on either side are told
+    apart by their texts; rows equal in both count once and get the same result.
     """
     worst_first = F.struct(-F.col("matched_words"), "item_id", "matched_words", "verbatim")
-    per_document = find_overlaps(documents, benchmark, rules).groupBy(F.col("document").alias("key"))
+    overlaps = find_overlaps(documents, benchmark, rules)
+    per_document = overlaps.groupBy(F.col("document").alias("key"))
     found = per_document.agg(
         F.count("*").alias("n_items"), F.min(worst_first).alias("best"), F.lit(1).alias("n_rows")
     )
@@ -153,7 +154,8 @@ def _item_windows(benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
                         words = starts[at], starts[at + width] - 1, starts[-1]
                         yield is_template, int(window), at, slots, item, width, *words
 
-    item = F.struct(F.col("item_id").cast("bigint").alias("item_id"), F.xxhash64("text").alias("hash"))
+    item_id = F.col("item_id").cast("bigint").alias("item_id")
+    item = F.struct(item_id, F.xxhash64("text").alias("hash"))
     found = map_rows(
         benchmark.select(item.alias("item"), text_bytes().alias("text")).distinct(),
         windows,
@@ -186,6 +188,11 @@ def _document_windows(documents: DataFrame, item_windows: DataFrame) -> DataFram
     )
 
 
+def _union(arrays: Column) -> Column:
+    """Aggregate arrays to their distinct elements, of which a run has no more than its item."""
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
 def _consistency(filled: Column) -> Column:
     """Of the slots that repeat a value in item or document, the share that repeats it in both."""
 

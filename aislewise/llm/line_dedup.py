@@ -98,7 +98,7 @@ def _halves(line: Column) -> Column:
 
 
 def _layouts(length: Column, edit_length: int) -> list[Column]:
-    """The rounded lengths of a text and of its shortest partner: two meet in that of the shorter."""
+    """The rounded lengths of a text and its shortest partner: two meet in the shorter one's."""
     return [n - n % _LENGTH_STEP for n in (length, F.greatest(length - edit_length, F.lit(0)))]
 
 

@@ -67,8 +67,8 @@ def mix_sources(
     which depends on the seed and not on how the input is partitioned.
 
     The null source is a source like any other, and a weight for an absent source is ignored. A null
-    or empty text counts as one character. Draws hash id and text, so null and repeated ids are drawn
-    independently, and rows that are equal in both get the same count.
+    or empty text counts as one character. Draws hash id and text, so null and repeated ids are
+    drawn independently, and rows that are equal in both get the same count.
     """
     rates = repetition_rates(documents, weights, epochs)
     # Unlike the bare source, a struct of it joins when it is null.

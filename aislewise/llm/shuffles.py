@@ -31,8 +31,8 @@ def join_groups(
 ) -> DataFrame:
     """Join ``rows`` to a stored table that has one row per key and counts that key's rows.
 
-    Such a table grows with the corpus, so it is never broadcast. Its counts tell which keys are hot,
-    and their rows are salted by input partition, which a task that runs again does alike.
+    Such a table grows with the corpus, so it is never broadcast. Its counts tell which keys are
+    hot, and their rows are salted by input partition, which a task that runs again does alike.
     """
     salt, pieces = spare_name(rows, "salt"), _pieces_per_key(groups, key, size)
     scattered = rows.withColumn(salt, F.spark_partition_id() % pieces)

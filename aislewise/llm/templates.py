@@ -63,7 +63,8 @@ class Words:
         places = np.arange(len(text)) - edges[:-1].repeat(edges[1:] - edges[:-1])
         weighted = odd_multipliers("place", _PLACES)[places & (_PLACES - 1)] * folded
         runs = np.flatnonzero(classes[edges[:-1]])
-        starts, ends, sums = edges[runs], edges[runs + 1], np.add.reduceat(weighted, edges[:-1])[runs]
+        starts, ends = edges[runs], edges[runs + 1]
+        sums = np.add.reduceat(weighted, edges[:-1])[runs]
         is_upper = folded != codes
         capitalised = is_upper[starts] & (~is_upper[ends - 1] | (ends - starts == 1))
         return cls(text, starts, ends, sums ^ (sums >> 29), classes[starts] == DIGIT, capitalised)

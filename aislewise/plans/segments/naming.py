@@ -91,3 +91,9 @@ def with_segment_names(members: DataFrame, traits: Sequence[Trait] = TRAITS) ->
     one_per_segment = literal_frame(members.sparkSession, names, schema)
     named = members.join(F.broadcast(one_per_segment), "segment", "left")
     return named.fillna({"segment_name": UNCLASSIFIED})
+
+
+def shopper_type(traits: Sequence[Trait] = TRAITS) -> Column:
+    """The first trait that a response itself shows, which its segment's name need not be."""
+    shown = (F.when(trait.applies(), trait.name) for trait in traits)
+    return F.coalesce(*shown, F.lit(UNREMARKABLE))

@@ -74,10 +74,11 @@ def recommendation_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_naming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Serve each respondent's published segment under a name such as "Decisive Buyer"."""
+    """Serve each respondent's published segment by name, and their own type of shopper."""
     survey = _survey(spark, data_dir)
     named = naming.with_segment_names(SegmentModel.fit(survey, seed=PUBLISHED_SEED).score(survey))
-    rows = named.select("response_id", "segment", "segment_name", "trait_share")
+    own_type = naming.shopper_type().alias("shopper_type")
+    rows = named.select("response_id", "segment", "segment_name", "trait_share", own_type)
     return Lake.fresh(spark).serve(naming.NAMED_SEGMENTS_TABLE, rows)
 
 

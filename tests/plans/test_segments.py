@@ -203,7 +203,7 @@ def test_every_respondent_gets_the_name_of_their_published_segment(spark, sample
     rows = rows_of(queries.segment_naming(spark, sample_tables))
 
     published = queries.customer_segments(spark, sample_tables).select("response_id", "segment")
-    names = {row[1:] for row in rows}
+    names = {row[1:4] for row in rows}
     assert len(rows) == len(stored_records(sample_tables, "survey_responses"))
     assert set(rows_of(published)) <= {row[:2] for row in rows}
     assert len(names) == 4 and (None, naming.UNCLASSIFIED, None) in names
@@ -231,3 +231,7 @@ def test_segments_are_named_only_after_what_sets_them_apart(spark):
         2: ("Hesitant Buyer", 0.75),
         **dict.fromkeys([3, 4, 5], (naming.UNREMARKABLE, None)),
     }
+    assert_same_rows(
+        members.where("segment < 2").select(naming.shopper_type()),
+        [("Frequent Shopper",), (naming.UNREMARKABLE,), ("Price-Sensitive Browser",)],
+    )

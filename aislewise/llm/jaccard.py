@@ -27,6 +27,8 @@ from aislewise.llm.tasks import decode, map_groups, text_bytes, with_text_result
 
 _TILE = ["block_a", "block_b"]
 _CHARS_PER_BLOCK = 1_000_000
+# A block's id is its family's anchor, with this many low bits given over to its number there.
+_NUMBER_BITS = 20
 
 
 def jaccard_classes(
@@ -85,6 +87,7 @@ def _classified_texts(documents: DataFrame, hasher: MinHasher, texts_per_block:
     hopeful = map_groups(
         _tiles(texts, hasher, texts_per_block).select(*_TILE, "block", "node", "signature"),
         _TILE,
+        _tile_number(),
         partial(_prune_tile, hasher),
         "block_a bigint, block_b bigint, node binary, slot int, partners binary",
     )
@@ -92,6 +95,7 @@ def _classified_texts(documents: DataFrame, hasher: MinHasher, texts_per_block:
         map_groups(
             _with_text(settle(hopeful), texts, documents),
             _TILE,
+            _tile_number(),
             partial(_verify_tile, hasher),
             "node binary, neighbour binary, n_linked bigint",
         )
@@ -147,7 +151,9 @@ def _blocks(texts: DataFrame, collisions: DataFrame, texts_per_block: int) -> Da
         F.count("*").alias("n_rows"), F.ceil(n_blocks).alias("n_blocks")
     )
     large = settle(families.where(F.col("n_blocks") > 1))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
+    number = F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1)))
+    family = F.shiftleft(F.shiftright("anchor", _NUMBER_BITS), _NUMBER_BITS)
+    block = family.bitwiseXOR(number).alias("block")
     return settle(join_groups(anchored, large, "anchor", "left").select(block, "node", "signature"))
 
 
@@ -162,6 +168,13 @@ def _tiles(texts: DataFrame, hasher: MinHasher, texts_per_block: int) -> DataFra
     return sides.join(blocks, "block")
 
 
+def _tile_number() -> Column:
+    """Numbers the tiles of one family consecutively, since a hash would pile up some full ones."""
+    one, other = (F.col(name).bitwiseAND(2**_NUMBER_BITS - 1) for name in _TILE)
+    families = F.hash(*(F.shiftright(name, _NUMBER_BITS) for name in _TILE))
+    return families + F.shiftright(other * (other + 1), 1) + one
+
+
 def _with_text(hopeful: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch the text for each tile in which it still has a partner."""
     copies = texts.select("node", "doc_id", "n_rows").hint("merge")

@@ -77,12 +77,14 @@ def map_rows(
 def map_groups(
     rows: DataFrame,
     key: Sequence[str],
+    number: Column,
     compute: Callable[[tuple, list[tuple]], Iterable[tuple]],
     schema: str,
 ) -> DataFrame:
     """Call a function with each key and the other columns of its rows; groups must be bounded.
 
     Unlike ``applyInArrow`` this sends many groups in one batch, which suits mostly tiny groups.
+    They are dealt to tasks by ``number``, a function of the key, so consecutive ones never meet.
     """
     width = len(key)
 
@@ -91,7 +93,8 @@ def map_groups(
             yield from compute(group, [row[width:] for row in members])
 
     arranged = rows.select(*key, *(name for name in rows.columns if name not in key))
-    grouped = arranged.repartition(shuffle_partitions(rows.sparkSession), *key)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    grouped = arranged.repartitionById(n_tasks, F.pmod(number, n_tasks).cast("int"))
     return map_rows(grouped.sortWithinPartitions(*key), per_group, schema)
 
 

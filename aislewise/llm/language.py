@@ -190,7 +190,9 @@ def _normal_equations(
             total += kernel.T @ np.hstack([kernel, targets])
         yield (total.tobytes(),)
 
-    parts = map_rows(sample.select("text", "lang"), summed, "sums binary").collect()
+    # Each task returns a whole matrix, so their number must not follow that of the partitions.
+    in_few_tasks = sample.select("text", "lang").coalesce(_TRAINING_TASKS)
+    parts = map_rows(in_few_tasks, summed, "sums binary").collect()
     total = sum(np.frombuffer(part.sums).reshape(shape) for part in parts)
     return total[:, : shape[0]], total[:, shape[0] :]
 

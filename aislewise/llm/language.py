@@ -90,8 +90,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, which depend on the whole text alone.
 
     The score is low for very short or mixed texts and for languages that were not learned. Ties go
-    to the first language by name. A null text, one without a letter, and any text under a model that
-    learned nothing are ``und`` with a score of 0. There is no shuffle.
+    to the first language by name. A null text, one without a letter, and any text under a model
+    that learned nothing are ``und`` with a score of 0. There is no shuffle.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     return with_text_results(
@@ -128,7 +128,8 @@ class _Landmarks:
                 occurs = np.bincount(_hashed_grams(decode(text)), minlength=_N_FEATURES) > 0
                 yield (np.packbits(occurs).tobytes(),)
 
-        found = sorted(row.bits for row in map_rows(texts.select("text"), bit_sets, "bits binary").collect())
+        packed = map_rows(texts.select("text"), bit_sets, "bits binary")
+        found = sorted(row.bits for row in packed.collect())
         sets = np.frombuffer(b"".join(found), np.uint8).reshape(len(found), -1)
         eights = (np.unpackbits(sets[at : at + 8], axis=1) for at in range(0, len(sets), 8))
         bits = np.stack([np.packbits(eight, axis=0)[0] for eight in eights], axis=1)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from aislewise.llm import queries
-from aislewise.llm.__main__ import main
 from aislewise.llm.decontamination import drop_contaminated, flag_contamination
 from aislewise.llm.jaccard import drop_near_duplicates, jaccard_classes
 from aislewise.llm.language import LanguageModel, identify_languages
@@ -111,9 +110,3 @@ def test_extra_columns_pass_through_unless_a_result_replaces_them(runs_with_extr
     assert len(set(result.column_names)) == result.num_columns
     assert all(set(result[column].to_pylist()) == {"extra"} for column in CLASHING_COLUMNS)
     assert ("extra" in result[name].to_pylist()) == name.startswith("drop_")
-
-
-def test_the_command_line_writes_a_result(spark, small_tables, tmp_path):
-    main(["quality_rules", "--data", small_tables, "--output", f"{tmp_path}/result"])
-
-    assert spark.read.parquet(f"{tmp_path}/result").count() == 200

@@ -123,10 +123,9 @@ def _pieces(sample: DataFrame, most: int) -> dict[int, list[bytes]]:
         .select("label", F.substring("text", F.col("start"), _PIECE_BYTES).alias("piece"))
         .orderBy(F.xxhash64("piece"))
     )
-    return {
-        label: [row.piece for row in pieces.where(F.col("label") == label).take(most)]
-        for label in (0, 1)
-    }
+    # Storing the choice first spares collecting the best pieces of every partition.
+    chosen = {label: settle(pieces.where(F.col("label") == label).limit(most)) for label in (0, 1)}
+    return {label: [row.piece for row in own.collect()] for label, own in chosen.items()}
 
 
 def _dictionary(pieces: list[bytes], size: int) -> bytes:

@@ -6,6 +6,7 @@ regression by the kernel values to a few landmark texts. Tasks sum the normal eq
 matrices of the size of the landmarks are ever collected.
 """
 
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -24,7 +25,7 @@ UNDETERMINED = "und"
 _LONGEST_GRAM = 4
 _FEATURE_BITS = 18
 _N_FEATURES = 2**_FEATURE_BITS
-_FEATURES_AT_A_TIME = 8192
+_FEATURES_AT_A_TIME = 2048
 _TEXTS_AT_A_TIME = 64
 _TRAINING_TASKS = 8
 _OVERSAMPLING = 1.25
@@ -121,19 +122,21 @@ class _Landmarks:
 
     @classmethod
     def of(cls, texts: DataFrame) -> "_Landmarks":
-        """Collect each landmark as a bit set, whose size does not depend on that of its text."""
+        """Collect each landmark as a compressed bit set, of at most 32 kB however long it is."""
 
         def bit_sets(rows: Iterator[tuple]) -> Iterator[tuple]:
             for (text,) in rows:
                 occurs = np.bincount(_hashed_grams(decode(text)), minlength=_N_FEATURES) > 0
-                yield (np.packbits(occurs).tobytes(),)
+                yield (zlib.compress(np.packbits(occurs)),)
 
         packed = map_rows(texts.select("text"), bit_sets, "bits binary")
         found = sorted(row.bits for row in packed.collect())
-        sets = np.frombuffer(b"".join(found), np.uint8).reshape(len(found), -1)
-        eights = (np.unpackbits(sets[at : at + 8], axis=1) for at in range(0, len(sets), 8))
-        bits = np.stack([np.packbits(eight, axis=0)[0] for eight in eights], axis=1)
-        return cls(bits, np.sqrt(np.bitwise_count(sets).sum(axis=1)))
+        bits, sizes = np.zeros((_N_FEATURES, (len(found) + 7) // 8), np.uint8), []
+        for number, own in enumerate(found):
+            grams = np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(own), np.uint8)))
+            bits[grams, number // 8] |= 0x80 >> number % 8
+            sizes.append(len(grams))
+        return cls(bits, np.sqrt(sizes))
 
     def kernel(self, texts: Sequence[str]) -> np.ndarray:
         """The kernel value of each text with each landmark."""

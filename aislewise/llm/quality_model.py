@@ -1,7 +1,7 @@
 """Score quality by whether a text compresses better like good text or like bad text.
 
 A Zstandard dictionary is built from each class. A text's margin is the bytes that the good
-dictionary saves over the bad one, per byte of text. Platt's method, fitted on labelled texts that
+dictionary saves over the bad one, per byte of text. A calibration, fitted on labelled texts that
 the dictionaries never saw, turns the margin into the probability of being good.
 """
 
@@ -9,12 +9,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
-import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aislewise.llm.columns import spare_name
+from aislewise.llm.calibration import Calibration
 from aislewise.llm.shuffles import settle
 from aislewise.llm.tasks import text_bytes, with_text_results
 
@@ -24,18 +23,16 @@ _PIECE_BYTES = 512
 _PRIOR_BYTES = 128
 _LEVEL = 3
 _MARGIN_DECIMALS = 4
-_NEWTON_STEPS = 100
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """A dictionary per class, and the slope and intercept that turn a margin into log odds."""
+    """A dictionary per class, and the calibration of the margin between the two."""
 
     good: bytes
     bad: bytes
     usual_margin: float = 0.0
-    slope: float = 0.0
-    intercept: float = 0.0
+    calibration: Calibration = Calibration()
 
     @classmethod
     def fit(
@@ -58,7 +55,7 @@ class CompressionClassifier:
         good, bad = (_dictionary(pieces[label], dictionary_bytes) for label in (1, 0))
         model = cls(good, bad) if good and bad else cls(b"", b"")
         unseen = sample.where("calibrates") if model.good else sample
-        return model._calibrated(settle(_with_saving(unseen, model, "saving").drop("text")))
+        return model._calibrated(unseen)
 
     def savings(self, texts: Sequence[str]) -> Iterator[tuple[int, int]]:
         """Per text, the bytes that the good dictionary saves over the bad one, and its size."""
@@ -67,19 +64,27 @@ class CompressionClassifier:
             pieces = (data[at : at + _PIECE_BYTES] for at in range(0, len(data), _PIECE_BYTES))
             yield sum(len(bad(piece)) - len(good(piece)) for piece in pieces), len(data)
 
-    def margin(self, saving: Column) -> Column:
+    def margin(self, saved: Column | int, size: Column | int) -> Column | float:
         """The bytes saved per byte, drawn toward the usual figure for a short text."""
-        saved = saving["saved"] + self.usual_margin * _PRIOR_BYTES
-        return saved / (saving["size"] + _PRIOR_BYTES)
+        return (saved + self.usual_margin * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
-    def _calibrated(self, measured: DataFrame) -> "CompressionClassifier":
+    def scores(self, texts: Sequence[str]) -> list[float]:
+        """Each text's chance of being good."""
+        margins = [self.margin(*saving) for saving in self.savings(texts)]
+        return self.calibration.chances(margins).tolist()
+
+    def _calibrated(self, labelled: DataFrame) -> "CompressionClassifier":
         """Fit the curve to a histogram of the margins, whose size is bounded by its steps."""
-        overall = F.try_divide(F.sum("saving.saved"), F.sum("saving.size"))
+        shared = labelled.sparkSession.sparkContext.broadcast(self)
+        savings = with_text_results(
+            labelled, lambda texts: shared.value.savings(texts), "saved bigint, size bigint"
+        )
+        measured = settle(savings.drop("text"))
+        overall = F.try_divide(F.sum("saved"), F.sum("size"))
         centred = replace(self, usual_margin=measured.select(overall).first()[0] or 0.0)
-        step = F.round(centred.margin(F.col("saving")), _MARGIN_DECIMALS)
-        histogram = sorted(measured.groupBy(step, "label").count().collect())
-        slope, intercept = _platt(*np.array(histogram).reshape(-1, 3).T)
-        return replace(centred, slope=slope, intercept=intercept)
+        step = F.round(centred.margin(F.col("saved"), F.col("size")), _MARGIN_DECIMALS)
+        histogram = measured.groupBy(step).agg(F.count("*"), F.sum("label")).collect()
+        return replace(centred, calibration=Calibration.fit(histogram))
 
 
 def score_quality(documents: DataFrame, model: CompressionClassifier) -> DataFrame:
@@ -87,16 +92,10 @@ def score_quality(documents: DataFrame, model: CompressionClassifier) -> DataFra
 
     A null or empty text gives no evidence, and so scores as a usual one. There is no shuffle.
     """
-    saving = spare_name(documents, "saving")
-    log_odds = model.margin(F.col(saving)) * model.slope + model.intercept
-    measured = _with_saving(documents, model, saving)
-    return measured.withColumn("score", 1 / (1 + F.exp(-log_odds))).drop(saving)
-
-
-def _with_saving(documents: DataFrame, model: CompressionClassifier, name: str) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = f"{name} struct<saved bigint, size bigint>"
-    return with_text_results(documents, lambda texts: zip(shared.value.savings(texts)), schema)
+    return with_text_results(
+        documents, lambda texts: zip(shared.value.scores(texts)), "score double"
+    )
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -140,23 +139,3 @@ def _dictionary(pieces: list[bytes], size: int) -> bytes:
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     loaded = zstandard.ZstdCompressionDict(dictionary)
     return zstandard.ZstdCompressor(_LEVEL, loaded, write_dict_id=False)
-
-
-def _platt(margins: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
-    """Fit a logistic curve by Newton's method. Platt's softened targets keep it finite."""
-    n_good, n_bad = counts[labels == 1].sum(), counts[labels == 0].sum()
-    targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
-    inputs = np.column_stack([margins, np.ones_like(margins)])
-
-    def loss(line: np.ndarray) -> float:
-        return counts @ (np.logaddexp(0, inputs @ line) - targets * (inputs @ line))
-
-    line = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        chances = np.exp(-np.logaddexp(0, -inputs @ line))
-        curvature = inputs.T * (counts * chances * (1 - chances)) @ inputs
-        step = np.linalg.pinv(curvature) @ inputs.T @ (counts * (chances - targets))
-        while loss(line - step) > loss(line):
-            step /= 2
-        line -= step
-    return float(line[0]), float(line[1])

@@ -8,8 +8,7 @@ frequent pre-tokens, and behind it a bounded cache per worker that encodes what
 import json
 import re
 import sys
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache, cached_property, lru_cache
 from itertools import chain
@@ -19,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from aislewise.llm.tasks import decode, map_rows, text_bytes, with_text_results
+from aislewise.llm.frequent import commonest_strings
+from aislewise.llm.tasks import text_bytes, with_text_results
 
 _LONGEST_REMEMBERED = 48
 _CACHED_PER_WORKER = 300_000
-_SAMPLING_TASKS = 8
 _CHARS_AT_A_TIME = 1_000_000
 _CONTEXT_RULES = ("single_word", "lstrip", "rstrip", "normalized")
 
@@ -52,31 +51,19 @@ class TokenCounter:
         )
         return cls(definition, _byte_level_pattern() if is_byte_level else None)
 
-    def tuned_to(
-        self, documents: DataFrame, table_size: int = 200_000, sample_rows: int = 20_000
-    ) -> "TokenCounter":
-        """Fill the table with the commonest pre-tokens of about ``sample_rows`` documents.
+    def tuned_to(self, documents: DataFrame, table_size: int = 200_000) -> "TokenCounter":
+        """Fill the table with at most ``table_size`` of the commonest pre-tokens of all documents.
 
         The table only saves work. Counts are exact whatever it holds.
         """
         shared = documents.sparkSession.sparkContext.broadcast(replace(self, frequent={}))
 
-        def commonest(rows: Iterator[tuple]) -> Iterator[tuple]:
-            counts = Counter()
-            for (text,) in rows:
-                counts.update(shared.value.pre_tokens(decode(text)))
-                if len(counts) > 4 * table_size:
-                    counts = Counter(dict(counts.most_common(table_size)))
-            for piece, count in counts.most_common(table_size):
-                if count > 1 and len(piece) <= _LONGEST_REMEMBERED:
-                    yield piece, shared.value.encoded_length(piece), count
-
-        share = min(sample_rows / max(documents.count(), 1), 1.0)
-        sample = documents.select(text_bytes()).sample(share, seed=0).repartition(_SAMPLING_TASKS)
-        lists = map_rows(sample, commonest, "piece string, length int, count bigint").toArrow()
-        merged = lists.group_by(["piece", "length"]).aggregate([("count", "sum")])
-        table = merged.sort_by([("count_sum", "descending")])[:table_size].to_pydict()
-        return replace(self, frequent=dict(zip(table["piece"], table["length"])))
+        def worth_remembering(word: str) -> Iterable[str]:
+            pieces = shared.value.pre_tokens(word)
+            return (piece for piece in pieces if len(piece) <= _LONGEST_REMEMBERED)
+
+        commonest = commonest_strings(documents, worth_remembering, table_size)
+        return replace(self, frequent={piece: self.encoded_length(piece) for piece in commonest})
 
     def count(self, text: str) -> int:
         """The tokens of a text, without any that the tokenizer would add around it."""
@@ -91,8 +78,8 @@ class TokenCounter:
             normal = normalizer.normalize_str(text) if normalizer else text
             return [piece for piece, _ in cutter.pre_tokenize_str(normal)] if cutter else [normal]
         if len(text) > _CHARS_AT_A_TIME:
-            return map(re.Match.group, re.finditer(self.pattern, text))
-        return re.findall(self.pattern, text)
+            return map(re.Match.group, self._cutter.finditer(text))
+        return self._cutter.findall(text)
 
     def encoded_length(self, piece: str) -> int:
         """Encode one pre-token."""
@@ -115,6 +102,10 @@ class TokenCounter:
     def _model(self) -> models.Model:
         return self._tokenizer.model
 
+    @cached_property
+    def _cutter(self) -> re.Pattern:
+        return re.compile(self.pattern)
+
     @cached_property
     def _special_strings(self) -> re.Pattern:
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from aislewise.llm.queries import TOKENIZER_FILE, token_counts
 from aislewise.llm.token_counts import TokenCounter, count_tokens
-from tests.llm.corpus import by_id, documents_of, prose
+from tests.llm.corpus import by_id, documents_of, prose, words
 from tests.support.plans import physical_plan
 from tests.support.tables import stored_records
 
@@ -61,6 +61,16 @@ def test_odd_rows_with_a_table_that_most_words_miss(spark):
     assert by_id(counted, "n_bytes", "n_tokens") == expected
 
 
+def test_the_table_adds_up_the_words_of_all_partitions(spark):
+    counter, _ = both(TOKENIZER_FILE)
+    texts = [f"{f'{word} ' * 5}everywhere everywhere" for word in words(0, 40)]
+    documents = documents_of(spark, [*texts, " ".join(["concentrated"] * 60)])
+
+    tuned = counter.tuned_to(documents.repartitionById(41, documents.doc_id.cast("int")), 2)
+
+    assert list(tuned.frequent) == [" everywhere", " concentrated"]
+
+
 def test_the_query_matches_the_library_without_a_shuffle(spark, small_tables):
     _, library_count = both(TOKENIZER_FILE)
     counts = [library_count(row["text"]) for row in stored_records(small_tables, "documents")]

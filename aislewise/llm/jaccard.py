@@ -4,14 +4,15 @@ Exact copies are collapsed first. Texts that share a MinHash band are candidates
 values are compared step by step until the posterior rules them out, and the rest are verified on
 their actual shingles.
 
-No step has a row per pair of texts. Texts that collide are gathered into bounded *blocks*, and two
-blocks with a band in common form a *tile*. Each pair belongs to exactly one tile, which reports
+No step has a row per pair of texts. Each pair belongs to exactly one bounded *tile*, which reports
 only a link count and a spanning edge per text. A large family of near copies is thus spread over
-many tasks, although counting all its links still takes work that grows with its square.
+many tasks. Counting all its links takes work that grows with its square; merely finding its class
+does not, because texts that are known to be connected need no comparing.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import count
 
@@ -19,16 +20,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewise.llm import tiles
 from aislewise.llm.columns import fingerprint, spare_name, text_or_empty
 from aislewise.llm.components import connected_components, least_connected
 from aislewise.llm.minhash import VALUE_TYPE, MinHasher
 from aislewise.llm.shuffles import attach, join_groups, settle
 from aislewise.llm.tasks import decode, map_groups, text_bytes, with_text_results
-
-_TILE = ["block_a", "block_b"]
-_CHARS_PER_BLOCK = 1_000_000
-# A block's id is its family's anchor, with this many low bits given over to its number there.
-_NUMBER_BITS = 20
+from aislewise.llm.tiles import TILE
 
 
 def jaccard_classes(
@@ -52,7 +50,8 @@ def jaccard_classes(
             "n_links": F.coalesce(found["n_links"], F.lit(0)),
         }
 
-    texts = _classified_texts(documents, hasher, texts_per_block).where(F.col("n_links") > 0)
+    search = _LinkSearch.of(documents, hasher, texts_per_block)
+    texts = _classified_texts(search.texts, search.all_links()).where(F.col("n_links") > 0)
     linked = texts.select(F.col("node").alias("key"), "n_rows", "class_id", "n_links")
     return attach(documents, _node(), settle(linked), columns)
 
@@ -66,12 +65,72 @@ def drop_near_duplicates(
     that are equal in id and text.
     """
     key = spare_name(documents, "key")
-    leaders = _classified_texts(documents, hasher, texts_per_block).where("leads_class")
+    search = _LinkSearch.of(documents, hasher, texts_per_block)
+    leaders = _classified_texts(search.texts, search.spanning_links()).where("leads_class")
     wanted = settle(leaders.select(_row_key(F.col("node")).alias(key)))
     distinct = documents.withColumn(key, _row_key(_node())).dropDuplicates([key])
     return distinct.join(wanted.hint("merge"), key, "left_semi").drop(key)
 
 
+@dataclass(frozen=True)
+class _LinkSearch:
+    """A corpus's distinct texts, the buckets that they share, and the families that these give."""
+
+    documents: DataFrame
+    hasher: MinHasher
+    texts_per_block: int
+    texts: DataFrame
+    buckets: DataFrame
+    families: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame, hasher: MinHasher, texts_per_block: int) -> "_LinkSearch":
+        texts = _distinct_texts(documents, hasher)
+        buckets = tiles.shared_buckets(texts, hasher)
+        families = tiles.in_families(texts, buckets)
+        return cls(documents, hasher, texts_per_block, texts, buckets, families)
+
+    def all_links(self) -> DataFrame:
+        """Compare every candidate pair once."""
+        blocks = tiles.in_blocks(self.families, self.texts_per_block)
+        return self._links_in(tiles.all_tiles(blocks, self.buckets), blocks)
+
+    def spanning_links(self) -> DataFrame:
+        """Enough links to give the same classes as all of them would.
+
+        Comparing each block of a large family with just the next one connects most of its near
+        copies into a *core*. Then every candidate pair is compared that is not within one core.
+        """
+        blocks = tiles.in_blocks(self.families, self.texts_per_block)
+        chain = settle(tiles.chained_tiles(blocks))
+        if chain.isEmpty():
+            return self._links_in(tiles.all_tiles(blocks, self.buckets), blocks)
+        along_chain = self._links_in(chain, blocks)
+        components = connected_components(along_chain.select("node", "neighbour"))
+        families = tiles.with_cores_apart(self.families, components, self.texts_per_block)
+        blocks = tiles.in_blocks(families, self.texts_per_block)
+        remaining = tiles.tiles_outside_cores(blocks, self.buckets)
+        return along_chain.union(self._links_in(remaining, blocks))
+
+    def _links_in(self, chosen: DataFrame, blocks: DataFrame) -> DataFrame:
+        """Prune the pairs of some tiles by their signatures, and verify the rest on their texts."""
+        hopeful = map_groups(
+            tiles.with_signatures(chosen, blocks),
+            TILE,
+            tiles.tile_number(),
+            partial(_prune_tile, self.hasher),
+            "block_a bigint, block_b bigint, node binary, slot int, partners binary",
+        )
+        verified = map_groups(
+            _with_text(settle(hopeful), self.texts, self.documents),
+            TILE,
+            tiles.tile_number(),
+            partial(_verify_tile, self.hasher),
+            "node binary, neighbour binary, n_linked bigint",
+        )
+        return settle(verified)
+
+
 def _node() -> Column:
     return fingerprint(text_or_empty())
 
@@ -81,25 +140,8 @@ def _row_key(node: Column) -> Column:
     return F.concat(node, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
 
 
-def _classified_texts(documents: DataFrame, hasher: MinHasher, texts_per_block: int) -> DataFrame:
-    """One row per distinct text, with its first ``doc_id``, its class and its links."""
-    texts = _distinct_texts(documents, hasher)
-    hopeful = map_groups(
-        _tiles(texts, hasher, texts_per_block).select(*_TILE, "block", "node", "signature"),
-        _TILE,
-        _tile_number(),
-        partial(_prune_tile, hasher),
-        "block_a bigint, block_b bigint, node binary, slot int, partners binary",
-    )
-    verified = settle(
-        map_groups(
-            _with_text(settle(hopeful), texts, documents),
-            _TILE,
-            _tile_number(),
-            partial(_verify_tile, hasher),
-            "node binary, neighbour binary, n_linked bigint",
-        )
-    )
+def _classified_texts(texts: DataFrame, verified: DataFrame) -> DataFrame:
+    """One row per distinct text, with its first ``doc_id``, its class and its verified links."""
     copies = texts.select("node", "doc_id", "n_rows").hint("merge")
     links = verified.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
     components = connected_components(verified.select("node", "neighbour")).hint("merge")
@@ -129,59 +171,13 @@ def _distinct_texts(documents: DataFrame, hasher: MinHasher) -> DataFrame:
     )
 
 
-def _collisions(texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The members of each ``bucket`` of two or more equal bands, with the least as ``anchor``."""
-    width, band = hasher.band_size * VALUE_TYPE.itemsize, F.col("band")
-    bucket = F.xxhash64(band, F.substring("signature", band * width + 1, width)).alias("bucket")
-    numbers = F.sequence(F.lit(0), F.lit(hasher.n_bands - 1))
-    bands = texts.withColumn("band", F.explode(numbers)).select(bucket, "node")
-    buckets = bands.groupBy("bucket").agg(
-        F.count("*").alias("n_rows"), F.min(F.xxhash64("node")).alias("anchor")
-    )
-    shared = settle(buckets.where(F.col("n_rows") > 1))
-    return settle(join_groups(bands, shared, "bucket").drop("n_rows"))
-
-
-def _blocks(texts: DataFrame, collisions: DataFrame, texts_per_block: int) -> DataFrame:
-    """Put each colliding text into one ``block``, with others that have the same least anchor."""
-    anchors = collisions.groupBy("node").agg(F.min("anchor").alias("anchor"))
-    anchored = settle(texts.drop("doc_id", "n_rows").join(anchors.hint("merge"), "node"))
-    n_blocks = F.greatest(F.count("*") / texts_per_block, F.sum("n_chars") / _CHARS_PER_BLOCK)
-    families = anchored.groupBy("anchor").agg(
-        F.count("*").alias("n_rows"), F.ceil(n_blocks).alias("n_blocks")
-    )
-    large = settle(families.where(F.col("n_blocks") > 1))
-    number = F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1)))
-    family = F.shiftleft(F.shiftright("anchor", _NUMBER_BITS), _NUMBER_BITS)
-    block = family.bitwiseXOR(number).alias("block")
-    return settle(join_groups(anchored, large, "anchor", "left").select(block, "node", "signature"))
-
-
-def _tiles(texts: DataFrame, hasher: MinHasher, texts_per_block: int) -> DataFrame:
-    """The signatures of both blocks of each tile. A block also forms a tile with itself."""
-    collisions = _collisions(texts, hasher)
-    blocks = _blocks(texts, collisions, texts_per_block).hint("merge")
-    present = collisions.join(blocks, "node").select("bucket", "block").distinct().hint("merge")
-    one, other = (present.withColumnRenamed("block", name) for name in _TILE)
-    tiles = one.join(other, "bucket").where("block_a <= block_b").select(*_TILE).distinct()
-    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array(*_TILE))))
-    return sides.join(blocks, "block")
-
-
-def _tile_number() -> Column:
-    """Numbers the tiles of one family consecutively, since a hash would pile up some full ones."""
-    one, other = (F.col(name).bitwiseAND(2**_NUMBER_BITS - 1) for name in _TILE)
-    families = F.hash(*(F.shiftright(name, _NUMBER_BITS) for name in _TILE))
-    return families + F.shiftright(other * (other + 1), 1) + one
-
-
 def _with_text(hopeful: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
     """Fetch the text for each tile in which it still has a partner."""
     copies = texts.select("node", "doc_id", "n_rows").hint("merge")
     wanted = hopeful.join(copies, "node").withColumn("key", _row_key(F.col("node")))
     stored = documents.select(_row_key(_node()).alias("key"), text_bytes().alias("text"))
     fetched = wanted.join(stored.dropDuplicates(["key"]).hint("merge"), "key")
-    return fetched.select(*_TILE, "slot", "partners", "node", "n_rows", "text")
+    return fetched.select(*TILE, "slot", "partners", "node", "n_rows", "text")
 
 
 def _prune_tile(hasher: MinHasher, tile: tuple, members: list[tuple]) -> Iterator[tuple]:

@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from aislewise.llm import tiles
 from aislewise.llm.components import connected_components
 from aislewise.llm.jaccard import drop_near_duplicates, jaccard_classes
 from aislewise.llm.minhash import VALUE_TYPE, MinHasher
@@ -47,8 +48,30 @@ def test_a_large_family_split_into_tiles_loses_no_link(spark, like_large_data):
     draw.shuffle(texts)
 
     result = jaccard_classes(documents_of(spark, texts), texts_per_block=16)
+    kept = drop_near_duplicates(documents_of(spark, texts), texts_per_block=16)
 
-    assert by_id(result, "class_id", "n_links") == brute_force(texts)
+    expected = brute_force(texts)
+    assert by_id(result, "class_id", "n_links") == expected
+    assert by_id(kept, "doc_id") == sorted({class_id for class_id, _ in expected})
+
+
+def test_dropping_near_copies_takes_about_one_tile_per_block(spark, monkeypatch):
+    original, n_blocks, n_tiles = words(0, 100), 40, []
+    texts = [" ".join([*original, f"edit{number}"]) for number in range(16 * n_blocks)]
+    # The first of these reaches the threshold with one near copy alone, and the second with none.
+    texts += [" ".join([*original, "edit7", *words(1, 24)]), " ".join(original + words(2, 30))]
+    with_signatures = tiles.with_signatures
+
+    def counting(chosen, blocks):
+        n_tiles.append(chosen.count())
+        return with_signatures(chosen, blocks)
+
+    monkeypatch.setattr(tiles, "with_signatures", counting)
+
+    kept = drop_near_duplicates(documents_of(spark, texts), texts_per_block=16)
+
+    assert by_id(kept, "doc_id") == [0, len(texts) - 1]
+    assert sum(n_tiles) < 4 * n_blocks
 
 
 ODD_ROWS = [

@@ -128,19 +128,23 @@ def scan_secrets(
     string of 12 or more credential characters is added, with the kind ``inferred``, if some format
     makes it ``min_log_odds`` bits likelier than ordinary text does.
 
+    A rule's span is its whole match, so that of an assignment begins at the name. The secret itself
+    runs from the span's ``secret_start`` to its end, and only that part is scored.
+
     Each row is scanned alone and whole. A null or empty text has no spans.
     """
     shared = documents.sparkSession.sparkContext.broadcast(grammar)
     return with_text_results(
         documents,
         lambda texts: ((_spans(text, shared.value, min_log_odds),) for text in texts),
-        "secrets array<struct<kind string, start int, end int, format string, log_odds double>>",
+        "secrets array<struct<kind string, start int, end int, format string, log_odds double, "
+        "secret_start int>>",
     )
 
 
 def _spans(text: str, grammar: CredentialGrammar, min_log_odds: float) -> list[tuple]:
     spans = [
-        (kind, *match.span(rule.group), *grammar.score(match[rule.group]))
+        (kind, *match.span(), *grammar.score(match[rule.group]), match.start(rule.group))
         for kind, rule in RULES.items()
         for match in re.finditer(rule.pattern, text, re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -153,7 +157,7 @@ def _spans(text: str, grammar: CredentialGrammar, min_log_odds: float) -> list[t
         if kind is None or log_odds < min_log_odds:
             continue
         if covered_to[bisect_right(starts, match.start())] < match.end():
-            spans.append((INFERRED, *match.span(), kind, log_odds))
+            spans.append((INFERRED, *match.span(), kind, log_odds, match.start()))
     return sorted(spans, key=lambda span: span[1])
 
 

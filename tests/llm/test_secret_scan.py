@@ -30,7 +30,7 @@ def invented(prefix, alphabet, length, count, seed=0):
 
 def rule_spans(text):
     found = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, shortest) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -101,4 +101,49 @@ def test_the_query_matches_the_rules_and_adds_bare_credentials(spark, tmp_path):
         assert digest == hashlib.sha256(spans.encode()).hexdigest()
         assert counts == [spans.count(kind) for kind, *_ in PATTERNS]
     assert found[0] == (0, 0, 0, hashlib.sha256().hexdigest(), "inferred:6:24,inferred:28:68")
-    assert found[3][-1] == "assign:14:38,hex:14:38,access:40:60"
+    assert found[3][-1] == "assign:2:38,hex:14:38,access:40:60"
+
+
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    expected = {
+        "password=abcdef": (1, 0, 0, "assign:0:15"),
+        "password=abcde": (0, 0, 0, ""),
+        f'😀 my_TOKEN = "{"0f" * 12}"': (1, 0, 1, "assign:5:38,hex:14:38"),
+        f"apikey:AKIA{'Z' * 16}": (1, 1, 0, "assign:0:27,access:7:27"),
+        f"{'0' * 23}api_key=uvwxyz": (1, 0, 1, "hex:0:24,assign:23:37"),
+    }
+    documents_of(spark, list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+
+    result = secret_scan(spark, str(tmp_path))
+    found = by_id(result, "n_assign", "n_access", "n_hex", "spans", "base_sha256")
+
+    assert found == [
+        (*counts, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for *counts, spans in expected.values()
+    ]
+
+
+def test_the_value_of_an_assignment_is_located_and_scored_without_its_name(spark):
+    *known, unseen = invented("shop_", BASE62, 24, 101)
+    labelled = [("shop", secret) for secret in known]
+    credentials = literal_frame(spark, labelled, "kind string, secret string")
+    documents = documents_of(spark, [f"😀 secret: '{unseen}'", unseen])
+
+    grammar = CredentialGrammar.fit(credentials, documents_of(spark, [prose(0, 30)]))
+    [assigned], [bare] = by_id(scan_secrets(documents, grammar), "secrets")
+
+    assert (assigned["start"], assigned["secret_start"], assigned["end"]) == (2, 11, 40)
+    assert (bare["start"], bare["secret_start"], bare["end"]) == (0, 0, 29)
+    assert (assigned["format"], assigned["log_odds"]) == ("shop", bare["log_odds"])
+
+
+def test_a_rule_comes_before_an_inferred_span_with_the_same_start(spark):
+    *known, unseen = invented(f"{'0f' * 12}-", BASE62, 12, 101)
+    labelled = [("depot", secret) for secret in known]
+    credentials = literal_frame(spark, labelled, "kind string, secret string")
+
+    grammar = CredentialGrammar.fit(credentials, documents_of(spark, [prose(0, 30)]))
+    [found] = by_id(scan_secrets(documents_of(spark, [unseen]), grammar), "secrets")
+
+    spans = [(span["kind"], span["start"], span["end"]) for span in found]
+    assert spans == [("hex", 0, 24), ("inferred", 0, 37)]

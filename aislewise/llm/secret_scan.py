Search for secrets only where a text can hold one

Symptom: secret_scan used 412 CPU seconds per GB of documents, two thirds of them in Python.
Evidence: Python tried the assignment, hex and candidate patterns at every character, which was nearly all of its time in a profile; over 0.51 GB the scan stage took 105 task seconds and the bigram count 47.
Fix: Find long runs of credential characters with a literal search and try the candidate, hex and access patterns only there; try the assignment pattern only on texts that hold one of its names. Every text is still read whole, and the spans are the same.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 528 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3410 -> 1463 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 242 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -27,11 +27,31 @@ from aislewise.operators.ranking import top_per_group
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern, in the syntax that Python and Java share, whose ``group`` is the secret."""
+    """A pattern, in the syntax that Python and Java share, whose ``group`` is the secret.
+
+    Every match must hold one of the lower-case ``keywords``, in any case. A rule without keywords
+    must match only inside candidates, the strings of 12 or more credential characters.
+    """
 
     pattern: str
     group: int
     min_length: int
+    keywords: tuple[bytes, ...] = ()
+
+    def matches(self, text: str, candidates: list[re.Match]) -> Iterator[re.Match]:
+        """The matches in a text with these candidates, searched for only where one can be."""
+        if self.keywords:
+            lowered = _as_ascii(text).lower()
+            if any(keyword in lowered for keyword in self.keywords):
+                yield from self._compiled.finditer(text)
+        else:
+            for candidate in candidates:
+                if len(candidate[0]) >= self.min_length:
+                    yield from self._compiled.finditer(text, *candidate.span())
+
+    @cached_property
+    def _compiled(self) -> re.Pattern:
+        return re.compile(self.pattern, re.ASCII)
 
 
 RULES = {
@@ -40,6 +60,7 @@ RULES = {
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
+        keywords=(b"passw", b"secret", b"token", b"apikey", b"api_key"),
     ),
     "access": Rule(r"AKIA[A-Z0-9]+", group=0, min_length=20),
     "hex": Rule(r"[0-9a-f]{24,}", group=0, min_length=24),
@@ -47,6 +68,10 @@ RULES = {
 INFERRED = "inferred"
 
 _CANDIDATE = re.compile(r"""[\w+/-][\w+/.-]{10,}[\w+/-](?:==?(?![\w"'=]))?""", re.ASCII)
+# With every credential character turned into an x, a long run of them starts with a literal. The
+# search skips ahead to a literal, whereas it would try ``x{12,}`` at every position.
+_CREDENTIAL_CHARACTERS_AS_X = re.sub(rb"[\w+/.-]", b"x", bytes(range(256)))
+_LONG_RUN = re.compile(b"x" * 12 + b"x*")
 _MIN_EXAMPLES = 10
 _MAX_EXAMPLE_LENGTH = 256
 _MAX_KINDS = 1000
@@ -143,16 +168,17 @@ def scan_secrets(
 
 
 def _spans(text: str, grammar: CredentialGrammar, min_log_odds: float) -> list[tuple]:
+    candidates = list(_candidates(text))
     spans = [
         (kind, *match.span(), *grammar.score(match[rule.group]), match.start(rule.group))
         for kind, rule in RULES.items()
-        for match in re.finditer(rule.pattern, text, re.ASCII)
+        for match in rule.matches(text, candidates)
         if len(match[rule.group]) >= rule.min_length
     ]
     spans.sort(key=lambda span: span[1])
     starts = [span[1] for span in spans]
     covered_to = list(accumulate((span[2] for span in spans), max, initial=0))
-    for match in _CANDIDATE.finditer(text):
+    for match in candidates:
         kind, log_odds = grammar.score(match[0])
         if kind is None or log_odds < min_log_odds:
             continue
@@ -161,13 +187,26 @@ def _spans(text: str, grammar: CredentialGrammar, min_log_odds: float) -> list[t
     return sorted(spans, key=lambda span: span[1])
 
 
+def _candidates(text: str) -> Iterator[re.Match]:
+    """All matches of ``_CANDIDATE``. A long run of credential characters holds one at most."""
+    for run in _LONG_RUN.finditer(_as_ascii(text).translate(_CREDENTIAL_CHARACTERS_AS_X)):
+        # The pattern reads on past the run: two characters of padding, and the one after them.
+        if match := _CANDIDATE.search(text, run.start(), run.end() + 3):
+            yield match
+
+
+def _as_ascii(text: str) -> bytes:
+    """The text with a question mark for each code point beyond ASCII, so that offsets stay."""
+    return text.encode("ascii", "replace")
+
+
 def _background(corpus: DataFrame) -> np.ndarray:
     """Count the bigrams of all candidates in the corpus, with add-one smoothing."""
 
     def counted(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts = np.zeros(_ASCII**2, np.int64)
         for (text,) in rows:
-            if candidates := _CANDIDATE.findall(decode(text)):
+            if candidates := [match[0] for match in _candidates(decode(text))]:
                 np.add.at(counts, _bigrams(candidates), 1)
         return zip(np.flatnonzero(counts).tolist(), counts[counts > 0].tolist())
 

@@ -5,14 +5,17 @@ import math
 import random
 import re
 import string
+from unittest.mock import Mock
 
 import pytest
 
+from aislewise.llm import secret_scan as scanner
 from aislewise.llm.automata import Automaton
 from aislewise.llm.queries import secret_scan
-from aislewise.llm.secret_scan import CredentialGrammar, scan_secrets
+from aislewise.llm.secret_scan import RULES, CredentialGrammar, scan_secrets
 from aislewise.operators.frames import literal_frame
 from tests.llm.corpus import by_id, documents_of, prose
+from tests.support.tables import assert_same_rows
 
 HEX, BASE62 = "0123456789abcdef", string.digits + string.ascii_letters
 ASSIGNED = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
@@ -38,6 +41,14 @@ def rule_spans(text):
     return [span for *_, span in found]
 
 
+def jumbled_texts(count):
+    """Pieces of credentials, run together with padding, dots and characters beyond ASCII."""
+    pieces = ["password", "PassWd", "SECRET", "token", "apiKey", "API_key", "paſſword", "AKIA"]
+    pieces += ["0f" * 6, "Z" * 8, "a" * 11, "." * 12, "==", *"=:'\" .-_+/x?\n\0é😀İ\u212a٣"]
+    draw = random.Random(0)
+    return ["".join(draw.choices(pieces, k=draw.randint(0, 30))) for _ in range(count)]
+
+
 def test_formats_with_one_body_share_states_and_keep_their_length():
     examples = invented("live_", BASE62, 20, 200) + invented("demo_", BASE62, 20, 200)
     automaton = Automaton.infer(examples)
@@ -147,3 +158,31 @@ def test_a_rule_comes_before_an_inferred_span_with_the_same_start(spark):
 
     spans = [(span["kind"], span["start"], span["end"]) for span in found]
     assert spans == [("hex", 0, 24), ("inferred", 0, 37)]
+
+
+def test_the_narrowed_search_finds_what_a_search_of_the_whole_text_finds():
+    for text in jumbled_texts(20_000):
+        candidates = [match.span() for match in scanner._candidates(text)]
+        spans = scanner._spans(text, CredentialGrammar({}, None), 10.0)
+
+        assert candidates == [match.span() for match in scanner._CANDIDATE.finditer(text)]
+        assert [f"{kind}:{start}:{end}" for kind, start, end, *_ in spans] == rule_spans(text)
+
+
+def test_no_pattern_is_tried_on_a_text_of_ordinary_words(monkeypatch):
+    pattern = Mock()
+    monkeypatch.setattr(scanner, "_CANDIDATE", pattern)
+    for rule in RULES.values():
+        monkeypatch.setitem(vars(rule), "_compiled", pattern)
+
+    assert scanner._spans(f"Café: {prose(0, 1000)}", CredentialGrammar({}, None), 10.0) == []
+    assert pattern.mock_calls == []
+
+
+def test_null_empty_and_repeated_documents_each_keep_their_row(spark, tmp_path):
+    rows = [(1, "token=abcdef"), (1, "token=abcdef"), (1, None), (2, ""), (None, f"é {'0f' * 12}")]
+    documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    found = secret_scan(spark, str(tmp_path)).select("doc_id", "spans")
+
+    assert_same_rows(found, [(1, "assign:0:12")] * 2 + [(1, ""), (2, ""), (None, "hex:2:26")])

Let the secret rules turn down a position sooner

Symptom: secret_scan still used 129 JVM CPU seconds per GB, nearly all in the stage that runs the rules' patterns in Java.
Evidence: That stage took 56 CPU seconds over 0.51 GB. Timed alone, the assignment pattern cost most, as it tries five names at every character; the hex pattern came next.
Fix: The assignment pattern looks at two letters before it tries the names, and the hex pattern lists its characters instead of two ranges. Both match exactly what they matched before.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 528 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3410 -> 1463 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 242 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -56,14 +56,16 @@ class Rule:
 
 RULES = {
     "assign": Rule(
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        # One look at the names' first two letters spares most positions a try of every name.
+        r"""(?i)(?=[apst][aeop])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
         keywords=(b"passw", b"secret", b"token", b"apikey", b"api_key"),
     ),
     "access": Rule(r"AKIA[A-Z0-9]+", group=0, min_length=20),
-    "hex": Rule(r"[0-9a-f]{24,}", group=0, min_length=24),
+    # Java looks listed characters up in one table, but tests ranges one after another.
+    "hex": Rule(r"[0123456789abcdef]{24,}", group=0, min_length=24),
 }
 INFERRED = "inferred"
 

@@ -12,7 +12,7 @@ import pytest
 from aislewise.llm import secret_scan as scanner
 from aislewise.llm.automata import Automaton
 from aislewise.llm.queries import secret_scan
-from aislewise.llm.secret_scan import RULES, CredentialGrammar, scan_secrets
+from aislewise.llm.secret_scan import RULES, CredentialGrammar, credentials_by_rule, scan_secrets
 from aislewise.operators.frames import literal_frame
 from tests.llm.corpus import by_id, documents_of, prose
 from tests.support.tables import assert_same_rows
@@ -186,3 +186,27 @@ def test_null_empty_and_repeated_documents_each_keep_their_row(spark, tmp_path):
     found = secret_scan(spark, str(tmp_path)).select("doc_id", "spans")
 
     assert_same_rows(found, [(1, "assign:0:12")] * 2 + [(1, ""), (2, ""), (None, "hex:2:26")])
+
+
+def test_java_finds_the_same_secrets_with_the_rules_as_python_with_plain_patterns(spark):
+    texts = [None, "", *jumbled_texts(5000)]
+
+    found = credentials_by_rule(documents_of(spark, texts))
+
+    expected = [
+        (kind, match[group])
+        for text in texts
+        for kind, pattern, group, shortest in PATTERNS
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= shortest
+    ]
+    assert {kind for kind, _ in expected} == set(RULES)
+    assert_same_rows(found, expected)
+
+
+def test_the_assignment_rule_starts_with_a_lookahead_that_lets_all_its_names_through():
+    rule = RULES["assign"]
+    [lookahead] = re.findall(r"^\(\?i\)\(\?=(.*?)\)", rule.pattern)
+
+    assert all(re.match(lookahead, keyword.decode()) for keyword in rule.keywords)
+    assert not re.search(lookahead, "the quick brown fox")

@@ -58,12 +58,11 @@ def stored_totals(spark: SparkSession, lake: Lake) -> DataFrame:
             "curated": lake.published(spark, dataset),
             "serving": lake.serving.read(dataset, split_by=units),
         }
+        # With the labels added last, Spark sums only once where both stores read the same files.
         totals += [
-            rows.groupBy(
-                F.lit(dataset).alias("dataset"),
-                F.lit(store).alias("store"),
-                F.col(flag).alias("flag"),
-            ).agg(F.count("*").alias("row_count"), F.sum(units).alias("units"))
+            rows.groupBy(F.col(flag).alias("flag"))
+            .agg(F.count("*").alias("row_count"), F.sum(units).alias("units"))
+            .select(F.lit(dataset).alias("dataset"), F.lit(store).alias("store"), "*")
             for store, rows in stores.items()
         ]
     return reduce(DataFrame.unionByName, totals)

@@ -84,7 +84,11 @@ class Lake:
 
     def published(self, spark: SparkSession, name: str) -> DataFrame:
         """The latest version of a curated dataset that ``publish`` wrote."""
-        return spark.read.parquet(VersionedFolder(spark, self.curated(name)).latest().path)
+        path = VersionedFolder(spark, self.curated(name)).latest().path
+        if isinstance(self.serving, CatalogStore):
+            # Spark shares work between a dataset and its view only if both name the files alike.
+            return spark.table(f"parquet.{quoted_name(path)}")
+        return spark.read.parquet(path)
 
     def serve(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a serving table and return it as dashboards now see it."""

@@ -11,6 +11,7 @@ from aislewise.sinks.lake import Lake
 from aislewise.sources.csv_files import export_csv
 from aislewise.sources.feeds import ORDERS
 from aislewise.sources.tables import load_table
+from tests.support.plans import executed_plan
 from tests.support.records import order, stock_count, update
 from tests.support.tables import assert_same_rows, raw_table, rows_of, run_sql
 
@@ -70,6 +71,36 @@ def test_the_refresh_fills_a_database_and_can_be_repeated(spark, small_tables, t
     assert_same_rows(database.read("supply_chain"), curated_orders)
 
 
+class TestStoredTotals:
+    @pytest.fixture(autouse=True)
+    def publish_repeated_orders_and_no_stock(self, spark, lake):
+        late = order("A", order_qty="3", delivery_time_days="6")
+        lake.publish(refresh.ORDERS_TABLE, orders_of(spark, late, late, order(""), order(None)))
+        lake.publish(refresh.INVENTORY_TABLE, counts_of(spark))
+
+    def test_files_that_both_stores_share_are_scanned_once(self, spark, lake):
+        plan = executed_plan(refresh.stored_totals(spark, lake))
+
+        assert plan.count("FileScan") == 1
+
+    def test_repeats_and_blank_ids_count_and_an_empty_dataset_has_no_row(self, spark, lake):
+        expected = [
+            ("supply_chain", store, *figures)
+            for store in ("curated", "serving")
+            for figures in (("Delayed", 2, 6), ("On-Time", 1, 0))
+        ]
+        assert_same_rows(refresh.stored_totals(spark, lake), expected)
+
+    def test_a_serving_table_that_differs_shows_its_own_figures(self, spark, lake):
+        other = orders_of(spark, order("B", order_qty="7")).replace("On-Time", None)
+        lake.serving.replace(refresh.ORDERS_TABLE, other)
+
+        assert_same_rows(
+            refresh.stored_totals(spark, lake).drop("dataset"),
+            [("curated", "Delayed", 2, 6), ("curated", "On-Time", 1, 0), ("serving", None, 1, 7)],
+        )
+
+
 def test_rejected_rows_are_stored_with_all_their_raw_columns(spark, lake):
     broken = order(None, region=None, order_qty=" 3.0 ")
     raw_orders = raw_table(spark, "supply_orders_raw", [broken, order("A")])

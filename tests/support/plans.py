@@ -11,6 +11,12 @@ def physical_plan(rows, mode="simple"):
     return text.getvalue()
 
 
+def executed_plan(rows):
+    """Run a query, and give the plan that adaptive execution ended with."""
+    rows.collect()
+    return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+
 @contextmanager
 def started_jobs(spark):
     """A list that holds, once the block has ended, the ids of the Spark jobs that it started."""

Look for assigned secrets from their sign backwards

Symptom: secret_scan used 137 CPU seconds per GB of documents, 49 of them in Python.
Evidence: The scanning stage took 21 task seconds over 0.51 GB. A profile showed it lower-casing every text and searching it once per keyword, then running the assignment pattern over any text that merely mentions a word such as "token".
Fix: Look back for a keyword from each colon or equals sign, in one pass, and run the pattern only on texts where there is one. The patterns and the spans are unchanged. Texts with many signs, such as source code, gain little.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 528 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3410 -> 1463 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 242 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -29,8 +29,9 @@ from aislewise.operators.ranking import top_per_group
 class Rule:
     """A pattern, in the syntax that Python and Java share, whose ``group`` is the secret.
 
-    Every match must hold one of the lower-case ``keywords``, in any case. A rule without keywords
-    must match only inside candidates, the strings of 12 or more credential characters.
+    Every match must hold one of the lower-case ``keywords``, in any case, before a colon or equals
+    sign, with only quotes and spaces between them. A rule without keywords must match only inside
+    candidates, the strings of 12 or more credential characters.
     """
 
     pattern: str
@@ -41,14 +42,24 @@ class Rule:
     def matches(self, text: str, candidates: list[re.Match]) -> Iterator[re.Match]:
         """The matches in a text with these candidates, searched for only where one can be."""
         if self.keywords:
-            lowered = _as_ascii(text).lower()
-            if any(keyword in lowered for keyword in self.keywords):
+            if self._assigns_to_keyword(text):
                 yield from self._compiled.finditer(text)
         else:
             for candidate in candidates:
                 if len(candidate[0]) >= self.min_length:
                     yield from self._compiled.finditer(text, *candidate.span())
 
+    def _assigns_to_keyword(self, text: str) -> bool:
+        if ":" not in text and "=" not in text:
+            return False
+        folded = _as_ascii(text).translate(_LOWER_WITH_COLON_AS_EQUALS, delete=b" \"'")
+        return self._sign_after_keyword.search(folded) is not None
+
+    @cached_property
+    def _sign_after_keyword(self) -> re.Pattern:
+        """Looks back from each sign, so that one pass over a text does for all keywords."""
+        return re.compile(b"=(?:%s)" % b"|".join(b"(?<=%s=)" % word for word in self.keywords))
+
     @cached_property
     def _compiled(self) -> re.Pattern:
         return re.compile(self.pattern, re.ASCII)
@@ -61,7 +72,7 @@ RULES = {
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
-        keywords=(b"passw", b"secret", b"token", b"apikey", b"api_key"),
+        keywords=(b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key"),
     ),
     "access": Rule(r"AKIA[A-Z0-9]+", group=0, min_length=20),
     # Java looks listed characters up in one table, but tests ranges one after another.
@@ -74,6 +85,7 @@ _CANDIDATE = re.compile(r"""[\w+/-][\w+/.-]{10,}[\w+/-](?:==?(?![\w"'=]))?""", r
 # search skips ahead to a literal, whereas it would try ``x{12,}`` at every position.
 _CREDENTIAL_CHARACTERS_AS_X = re.sub(rb"[\w+/.-]", b"x", bytes(range(256)))
 _LONG_RUN = re.compile(b"x" * 12 + b"x*")
+_LOWER_WITH_COLON_AS_EQUALS = bytes(range(256)).lower().replace(b":", b"=")
 _MIN_EXAMPLES = 10
 _MAX_EXAMPLE_LENGTH = 256
 _MAX_KINDS = 1000

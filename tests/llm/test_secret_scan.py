@@ -179,6 +179,23 @@ def test_no_pattern_is_tried_on_a_text_of_ordinary_words(monkeypatch):
     assert pattern.mock_calls == []
 
 
+@pytest.mark.parametrize("text", ["a secret password", "Note: tokens = split(token)"])
+def test_the_assignment_pattern_is_not_tried_where_names_are_only_mentioned(monkeypatch, text):
+    pattern = Mock(**{"finditer.return_value": []})
+    monkeypatch.setitem(vars(RULES["assign"]), "_compiled", pattern)
+
+    assert list(RULES["assign"].matches(text, [])) == []
+    assert pattern.mock_calls == []
+
+
+@pytest.mark.parametrize("name", ["Password", "passwd", "SECRET", "token", "apiKey", "API_KEY"])
+def test_every_name_is_found_whatever_parts_it_from_its_sign(name):
+    for sign in ("=", ":", "':", '" =', f"{' ' * 100}: "):
+        text = f"é😀 a=b {name}{sign}uvwxyz"
+
+        assert [match.span() for match in RULES["assign"].matches(text, [])] == [(7, len(text))]
+
+
 def test_null_empty_and_repeated_documents_each_keep_their_row(spark, tmp_path):
     rows = [(1, "token=abcdef"), (1, "token=abcdef"), (1, None), (2, ""), (None, f"é {'0f' * 12}")]
     documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

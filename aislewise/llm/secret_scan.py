Count the secret scan's bigrams in batches

Symptom: secret_scan spent nearly as long counting the character pairs of ordinary strings as it did scanning for secrets.
Evidence: The counting stage took 19 task seconds over 0.51 GB, 6 of them in the JVM. A profile showed several NumPy calls for every text, mostly on a few dozen characters.
Fix: Gather candidates across texts and count them about 16,000 characters at a time. Every candidate is still counted, and a very long text no longer has all its pairs in memory at once.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 528 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3410 -> 1463 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 242 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -89,6 +89,7 @@ _LOWER_WITH_COLON_AS_EQUALS = bytes(range(256)).lower().replace(b":", b"=")
 _MIN_EXAMPLES = 10
 _MAX_EXAMPLE_LENGTH = 256
 _MAX_KINDS = 1000
+_BATCH_CHARACTERS = 2**14
 _ASCII = 128
 
 
@@ -219,9 +220,9 @@ def _background(corpus: DataFrame) -> np.ndarray:
 
     def counted(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts = np.zeros(_ASCII**2, np.int64)
-        for (text,) in rows:
-            if candidates := [match[0] for match in _candidates(decode(text))]:
-                np.add.at(counts, _bigrams(candidates), 1)
+        candidates = (match[0] for (text,) in rows for match in _candidates(decode(text)))
+        for batch in _batches(candidates):
+            counts += np.bincount(_bigrams(batch), minlength=len(counts))
         return zip(np.flatnonzero(counts).tolist(), counts[counts > 0].tolist())
 
     partial = map_rows(corpus.select(text_bytes()), counted, "bigram int, count bigint")
@@ -231,6 +232,19 @@ def _background(corpus: DataFrame) -> np.ndarray:
     return np.log2(counts / counts.sum(axis=1, keepdims=True)).ravel()
 
 
+def _batches(candidates: Iterator[str]) -> Iterator[list[str]]:
+    """Lists with enough characters to be worth a call to NumPy, and few enough to stay small."""
+    batch, size = [], 0
+    for candidate in candidates:
+        batch.append(candidate)
+        size += len(candidate)
+        if size >= _BATCH_CHARACTERS:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _bigrams(candidates: list[str]) -> np.ndarray:
     """The numbers of all pairs of neighbours, with a space for a string's start and end."""
     codes = np.frombuffer(f" {' '.join(candidates)} ".encode("ascii"), np.uint8).astype(np.intp)

@@ -7,6 +7,7 @@ import re
 import string
 from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from aislewise.llm import secret_scan as scanner
@@ -196,6 +197,32 @@ def test_every_name_is_found_whatever_parts_it_from_its_sign(name):
         assert [match.span() for match in RULES["assign"].matches(text, [])] == [(7, len(text))]
 
 
+def test_the_background_counts_every_bigram_of_null_repeated_and_long_texts(spark):
+    texts = [None, "", *jumbled_texts(3000) * 2, "ab" * 20_000, "the_last_candidate"]
+
+    background = scanner._background(documents_of(spark, texts).coalesce(2))
+
+    counts = np.ones((128, 128))
+    for text in filter(None, texts):
+        for candidate in scanner._CANDIDATE.findall(text):
+            for first, second in zip(f" {candidate}", f"{candidate} "):
+                counts[ord(first), ord(second)] += 1
+    assert np.array_equal(background, np.log2(counts / counts.sum(axis=1, keepdims=True)).ravel())
+
+
+def test_bigrams_are_counted_in_small_batches_that_span_texts(spark, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(scanner, "map_rows", map_rows := Mock(wraps=scanner.map_rows))
+        scanner._background(documents_of(spark, [None]))
+    count_partition = map_rows.call_args.args[1]
+    monkeypatch.setattr(scanner, "_bigrams", bigrams := Mock(wraps=scanner._bigrams))
+
+    counts = dict(count_partition(iter([(b"internationalization",)] * 5000)))
+
+    assert sum(counts.values()) == 21 * 5000
+    assert 1 < bigrams.call_count < 50
+
+
 def test_null_empty_and_repeated_documents_each_keep_their_row(spark, tmp_path):
     rows = [(1, "token=abcdef"), (1, "token=abcdef"), (1, None), (2, ""), (None, f"é {'0f' * 12}")]
     documents_of(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")

Find the secret scan's candidates by substring search

Symptom: Both Python passes of secret_scan spent most of their time looking for long runs of credential characters.
Evidence: Python took 43 CPU seconds per GB. In a profile the largest part was the pattern that finds those runs, which steps through every character.
Fix: Mark the characters in a Latin-1 copy of the text and find the runs with bytes.find, which skips ahead. The candidates are the same.
Effect, together with 5 more commits on this code: at 0.6 GB of input CPU 528 -> 374 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3410 -> 1463 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 242 -> 194 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -52,7 +52,7 @@ class Rule:
     def _assigns_to_keyword(self, text: str) -> bool:
         if ":" not in text and "=" not in text:
             return False
-        folded = _as_ascii(text).translate(_LOWER_WITH_COLON_AS_EQUALS, delete=b" \"'")
+        folded = _as_bytes(text).translate(_LOWER_WITH_COLON_AS_EQUALS, delete=b" \"'")
         return self._sign_after_keyword.search(folded) is not None
 
     @cached_property
@@ -81,10 +81,10 @@ RULES = {
 INFERRED = "inferred"
 
 _CANDIDATE = re.compile(r"""[\w+/-][\w+/.-]{10,}[\w+/-](?:==?(?![\w"'=]))?""", re.ASCII)
-# With every credential character turned into an x, a long run of them starts with a literal. The
-# search skips ahead to a literal, whereas it would try ``x{12,}`` at every position.
-_CREDENTIAL_CHARACTERS_AS_X = re.sub(rb"[\w+/.-]", b"x", bytes(range(256)))
-_LONG_RUN = re.compile(b"x" * 12 + b"x*")
+# With an x for every credential character and a space for any other, long runs are found by a
+# substring search, which skips ahead where a pattern would look at every character.
+_X_OR_SPACE = re.sub(rb"[^x]", b" ", re.sub(rb"[\w+/.-]", b"x", bytes(range(256))))
+_LONG_RUN = b"x" * 12
 _LOWER_WITH_COLON_AS_EQUALS = bytes(range(256)).lower().replace(b":", b"=")
 _MIN_EXAMPLES = 10
 _MAX_EXAMPLE_LENGTH = 256
@@ -204,15 +204,23 @@ def _spans(text: str, grammar: CredentialGrammar, min_log_odds: float) -> list[t
 
 def _candidates(text: str) -> Iterator[re.Match]:
     """All matches of ``_CANDIDATE``. A long run of credential characters holds one at most."""
-    for run in _LONG_RUN.finditer(_as_ascii(text).translate(_CREDENTIAL_CHARACTERS_AS_X)):
+    for start, end in _long_runs(text):
         # The pattern reads on past the run: two characters of padding, and the one after them.
-        if match := _CANDIDATE.search(text, run.start(), run.end() + 3):
+        if match := _CANDIDATE.search(text, start, end + 3):
             yield match
 
 
-def _as_ascii(text: str) -> bytes:
-    """The text with a question mark for each code point beyond ASCII, so that offsets stay."""
-    return text.encode("ascii", "replace")
+def _long_runs(text: str) -> Iterator[tuple[int, int]]:
+    """The start and end of each run of 12 or more credential characters."""
+    marks, end = _as_bytes(text).translate(_X_OR_SPACE) + b" ", 0
+    while (start := marks.find(_LONG_RUN, end)) >= 0:
+        end = marks.find(b" ", start)
+        yield start, end
+
+
+def _as_bytes(text: str) -> bytes:
+    """The text with a question mark for each code point beyond a byte, so that offsets stay."""
+    return text.encode("latin-1", "replace")
 
 
 def _background(corpus: DataFrame) -> np.ndarray:

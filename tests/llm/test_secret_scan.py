@@ -170,6 +170,15 @@ def test_the_narrowed_search_finds_what_a_search_of_the_whole_text_finds():
         assert [f"{kind}:{start}:{end}" for kind, start, end, *_ in spans] == rule_spans(text)
 
 
+def test_long_runs_end_at_any_other_character_and_at_the_end_of_the_text():
+    parted = [f"{'a' * 12}{chr(code)}{'b' * n}" for code in range(512) for n in (11, 12)]
+
+    for text in ("", *parted, *jumbled_texts(2000)):
+        expected = [run.span() for run in re.finditer(r"(?a)[\w+/.-]{12,}", text)]
+
+        assert list(scanner._long_runs(text)) == expected
+
+
 def test_no_pattern_is_tried_on_a_text_of_ordinary_words(monkeypatch):
     pattern = Mock()
     monkeypatch.setattr(scanner, "_CANDIDATE", pattern)

Shuffle only a 16-byte fingerprint to find repeated rows

Symptom: supply_feed_quality wrote and read 97 MB of shuffle for 53 MB of input.
Evidence: Almost every row is distinct, and each crossed the shuffle as 32 incompressible bytes of digest with its failed checks and a count: 77 MB for 1,952,702 order rows.
Fix: Shuffle just the first 128 bits of each row's SHA-256, and sum the failures in a scan of their own. Narrower rows make Spark merge more of them into a task, so keeping the failures beside them would have raised task memory.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 401 -> 377 s, shuffle 2.33 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.00 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 537 -> 168 MB; at 6 GB of input CPU 1962 -> 1352 s, shuffle 13.97 -> 3.00 GB, spill 10.11 -> 0.00 GB, read 3.21 -> 6.02 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 1174 -> 336 MB; with hot keys, at 1 GB of input CPU 441 -> 399 s, shuffle 2.32 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.00 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 537 -> 168 MB.

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 
 def row_fingerprint(columns: Sequence[str]) -> Column:
-    """The SHA-256 of some text columns, as 32 bytes. Null equals only null."""
+    """The first 16 bytes of the SHA-256 of some text columns. Null equals only null.
+
+    Among a trillion different rows, the chance that any two share them is below 1 in 10^14.
+    """
     # The lengths tell null from empty text, and a comma inside a value from one between values.
     lengths = (F.coalesce(F.octet_length(name), F.lit(-1)).cast("string") for name in columns)
-    return F.unhex(F.sha2(F.concat_ws(",", *lengths, *columns), 256))
+    return F.unhex(F.substring(F.sha2(F.concat_ws(",", *lengths, *columns), 256), 1, 32))

@@ -4,7 +4,7 @@ import pytest
 
 from aislewise.plans.supply import coverage, inventory, refresh, replenishment
 from aislewise.plans.supply.curation import clean_inventory, clean_orders
-from aislewise.plans.supply.quality import quarantine_rejects
+from aislewise.plans.supply.quality import feed_defects, quarantine_rejects
 from aislewise.plans.supply.sql import SUPPLY_CHAIN_REFRESH_SQL
 from aislewise.plans.supply.updates import OrderTable
 from aislewise.sinks.lake import Lake
@@ -111,6 +111,33 @@ def test_rejected_rows_are_stored_with_all_their_raw_columns(spark, lake):
     assert rows_of(stored) == [(*map(broken.get, ORDERS.columns), "order_id,region")]
 
 
+def test_only_equal_rows_are_repeats_and_every_copy_counts_as_failing(spark):
+    lookalikes = [
+        order("A", product=None),
+        order("A", product=""),
+        order("A", product=None, status=""),
+        order("A", product="x,y", status="z"),
+        order("A", product="x", status="y,z"),
+    ]
+    records = [*lookalikes, *[order("A", order_qty="1")] * 2, *[{}] * 3]
+    raw_orders = raw_table(spark, "supply_orders_raw", records).repartition(4)
+
+    defects = feed_defects(raw_orders, raw_table(spark, "inventory_raw", []))
+
+    assert_same_rows(
+        defects.where("feed = 'orders'").drop("feed"),
+        [
+            ("repeated_row", 3, 10),
+            ("missing_key", 3, 10),
+            ("bad_qty", 8, 10),
+            ("bad_days", 10, 10),
+            ("bad_date", 10, 10),
+            ("delivered_before_ordered", 0, 10),
+        ],
+    )
+    assert rows_of(defects.where("feed = 'inventory'").drop("feed", "check_name")) == [(0, 0)] * 6
+
+
 class TestOrderTable:
     @pytest.fixture
     def table(self, spark, tmp_path):

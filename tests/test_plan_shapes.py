@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from aislewise.functions.fingerprints import row_fingerprint
 from aislewise.operators.ordered import with_previous
 from aislewise.operators.ranking import top_per_group
 from aislewise.plans.cart.events import REASON, parse_events
 from aislewise.plans.cart.reasons import reason_counts
 from aislewise.plans.segments.queries import customer_segments
 from aislewise.plans.supply.curation import clean_inventory, clean_orders
+from aislewise.plans.supply.quality import feed_defects
 from aislewise.plans.supply.queries import inventory_current, stock_at_order_time
 from aislewise.plans.survey.recommendations import effectiveness
 from aislewise.plans.survey.scoring import recommendation_respondents
@@ -38,6 +40,16 @@ def test_curation_does_not_shuffle(table):
     assert "Exchange" not in physical_plan(clean_inventory(table("inventory_raw")))
 
 
+def test_finding_repeats_shuffles_only_a_short_fingerprint_per_distinct_row(table):
+    orders = table("supply_orders_raw")
+
+    plan = physical_plan(feed_defects(orders, table("inventory_raw")))
+
+    shuffled = re.findall(r"Exchange hashpartitioning.*\n\W*(.*)", re.sub(r"#\d+", "", plan))
+    assert shuffled == ["HashAggregate(keys=[row], functions=[])"] * 2
+    assert len(orders.select(row_fingerprint(ORDERS.columns)).first()[0]) == 16
+
+
 def order_files(spark, count, records):
     """That many files, each in a partition of its own."""
     content = F.concat(F.lit("order_id"), F.repeat(F.lit("\nA"), records)).alias("content")
